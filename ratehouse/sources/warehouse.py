@@ -5,7 +5,6 @@ import re
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -45,27 +44,29 @@ class Warehouse:
 
     Tables are external tables of ``database`` in folders under ``root``, so a session without a
     lasting metastore finds them again. Dated tables get one partition per ``grain``: the date
-    column itself for days, an extra column ``period`` for months and years.
+    column itself for days, an extra column ``period`` for months and years. A warehouse keeps
+    the grain that it was made with, by default month.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, database: str = "ratehouse", grain: str = "month"
+        self, spark: SparkSession, root: str, database: str = "ratehouse", grain: str | None = None
     ):
-        if grain not in GRAINS:
+        if grain is not None and grain not in GRAINS:
             raise ValueError(f"grain must be one of {', '.join(GRAINS)}, not {grain!r}")
         if not re.fullmatch(r"\w+", database):
             raise ValueError(f"{database!r} is not a database name")
-        self.spark, self.database, self.grain = spark, database, grain
+        self.spark, self.database = spark, database
         self.root = files.qualified(spark, root)
         self._registered: set[str] = set()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(self.root)}")
-        location = unquote(spark.catalog.getDatabase(database).locationUri)
+        location = spark.catalog.getDatabase(database).locationUri
         if files.qualified(spark, location) != self.root:
             raise ValueError(f"Database {database} lies in {location}, not in {self.root}")
+        self.grain = self._settle_grain(grain)
 
     @classmethod
     def temporary(
-        cls, spark: SparkSession, rates: DataFrame | None = None, grain: str = "month"
+        cls, spark: SparkSession, rates: DataFrame | None = None, grain: str | None = None
     ) -> "Warehouse":
         """A new warehouse that lasts as long as the application, with a copy of ``rates``."""
         root = scratch_path(spark, "warehouse")
@@ -142,6 +143,14 @@ class Warehouse:
         ready.remove()
         staged.remove()
 
+    def _settle_grain(self, wanted: str | None) -> str:
+        settled = files.names_in(self.spark, f"{self.root}/grain")
+        grain = settled[0] if settled else wanted or "month"
+        if wanted not in (None, grain):
+            raise ValueError(f"{self.root} is partitioned by {grain}, not by {wanted}")
+        files.touch(self.spark, f"{self.root}/grain/{grain}")
+        return grain
+
     def _finish_stopped_merges(self, table: Table) -> None:
         merges = self._merges_folder(table)
         for name in files.names_in(self.spark, merges):

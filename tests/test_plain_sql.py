@@ -14,7 +14,8 @@ from ratehouse.quality import plain_sql as quality_sql
 from ratehouse.quality import queries as quality
 from ratehouse.streaming import plain_sql as streaming_sql
 from ratehouse.streaming import queries as streaming
-from tests.support import assert_same_table, run_sql
+from tests import awkward
+from tests.support import assert_same_table, run_sql, write_inputs
 
 STATEMENTS = {
     plans.daily_run: plans_sql.MART_AFTER_DAILY_LOAD,
@@ -77,7 +78,33 @@ STATEMENTS = {
     streaming.stream_hourly_intake: streaming_sql.HOURLY_INTAKE,
 }
 
+each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_returns_what_its_sql_states(spark, data_dir, query):
+
+@pytest.fixture(scope="module")
+def awkward_dir(tmp_path_factory):
+    return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward.tables())
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    return write_inputs(tmp_path_factory.mktemp("empty"))
+
+
+def assert_matches_sql(spark, data_dir, query):
     assert_same_table(query(spark, data_dir).toArrow(), run_sql(data_dir, STATEMENTS[query]))
+
+
+@each_query
+def test_on_sample_tables(spark, sample_dir, query):
+    assert_matches_sql(spark, sample_dir, query)
+
+
+@each_query
+def test_on_awkward_tables_with_oversized_groups(spark, small_tasks, awkward_dir, query):
+    assert_matches_sql(spark, awkward_dir, query)
+
+
+@each_query
+def test_on_empty_tables(spark, empty_dir, query):
+    assert_matches_sql(spark, empty_dir, query)

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from ratehouse.schemas import INPUTS
+from ratehouse.schemas import INPUTS, ddl
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -38,7 +38,7 @@ def arrow_table(columns, rows):
 
 def frame(spark, columns, rows):
     """Tuples as a DataFrame with declared columns."""
-    return spark.createDataFrame(arrow_table(columns, rows))
+    return spark.createDataFrame(arrow_table(columns, rows), ddl(columns))
 
 
 def write_inputs(folder, **tables):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ratehouse.functions.numbers import is_finite
 from ratehouse.operators.groups import Groups
-from ratehouse.operators.rows import distinct_dates, last_by
+from ratehouse.operators.rows import last_by
 from ratehouse.schemas import LOAD_KEY, RATE_KEY, RATES
 from ratehouse.sources.scratch import materialize
 from ratehouse.sources.warehouse import RATES_TABLE, Table, Warehouse
@@ -34,9 +34,9 @@ def loadable(inserts: DataFrame) -> DataFrame:
     return inserts.dropna(subset=RATE_KEY).where(is_finite("rate"))
 
 
-def loadable_once(inserts: DataFrame, *carried: str) -> DataFrame:
+def loadable_once(inserts: DataFrame) -> DataFrame:
     """One row per loadable ``insert_id``. A row delivered twice is equal in every column."""
-    return loadable(inserts).select("insert_id", *carried, *RATES).distinct()
+    return loadable(inserts).select("insert_id", *RATES).distinct()
 
 
 def append_complete_batches(warehouse: Warehouse, inserts: DataFrame) -> DataFrame:
@@ -79,7 +79,7 @@ def append_new(
 
     Only the partitions of the incoming dates are read.
     """
-    stored = warehouse.read(RATES_TABLE, distinct_dates(incoming))
+    stored = warehouse.read_dates_of(RATES_TABLE, incoming)
     new_rows = materialize(without_stored_keys(incoming, stored, key))
     if not new_rows.isEmpty():
         warehouse.append(RATES_TABLE, new_rows)
@@ -93,7 +93,7 @@ def upsert(warehouse: Warehouse, inserts: DataFrame) -> DataFrame:
     insert are left alone, and running again completes a stopped merge.
     """
     candidates = loadable(inserts).select(*SEND_ORDER, *RATES)
-    stored = warehouse.read(RATES_TABLE, distinct_dates(candidates))
+    stored = warehouse.read_dates_of(RATES_TABLE, candidates)
     known = stored_keys(stored, RATE_KEY).withColumn("origin", F.lit("updated"))
     winners = materialize(
         last_by(candidates, RATE_KEY, SEND_ORDER)

@@ -5,7 +5,6 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratehouse.functions.dates import among_dates
 from ratehouse.functions.object_keys import parse_key
 from ratehouse.functions.strict_json import has_null_value
 from ratehouse.ingest.landing import OBJECT, VERSION_ORDER, current_versions
@@ -17,7 +16,7 @@ from ratehouse.ingest.payloads import (
     range_quotes,
 )
 from ratehouse.operators.groups import Groups
-from ratehouse.operators.rows import cached, distinct_dates, evaluate_once, last_by
+from ratehouse.operators.rows import cached, last_by, on_dates_of
 from ratehouse.schemas import RATE_KEY, RATES
 from ratehouse.sources.scratch import materialize
 from ratehouse.sources.warehouse import Table, Warehouse
@@ -43,19 +42,10 @@ def decode_objects(versions: DataFrame) -> DataFrame:
     The key decides which shape a body is read in. A daily object becomes a range of one day.
     """
     keyed = _with_key_parts(current_versions(versions.select(*OBJECT, *VERSION_ORDER, "body")))
-    kind = F.col("key.kind")
-    one_day = F.array(F.struct(F.col("key.start").alias("date"), "rates"))
-    verdict = F.when(is_ok() & F.isnull("base_currency"), "no_base").otherwise(F.col("verdict"))
-    daily = decode_daily_bodies(keyed.where(kind == "daily"))
-    decoded = (
-        daily.withColumns({"days": one_day, "verdict": verdict})
-        .unionByName(decode_range_bodies(keyed.where(kind == "range")), allowMissingColumns=True)
-        .unionByName(
-            keyed.where(kind == "other").withColumn("verdict", F.lit("stray_key")),
-            allowMissingColumns=True,
-        )
-    )
-    return decoded.select(*OBJECT, *VERSION_ORDER, "verdict", "base_currency", "days")
+    kind = F.col("kind")
+    decoded = decode_range_bodies(keyed, single_day=F.when(kind == "daily", F.col("start")))
+    verdict = F.when(kind == "other", "stray_key").otherwise(F.col("verdict")).alias("verdict")
+    return decoded.select(*OBJECT, *VERSION_ORDER, verdict, "base_currency", "days")
 
 
 def latest_quotes(decoded: DataFrame) -> DataFrame:
@@ -76,11 +66,10 @@ def replay(warehouse: Warehouse, versions: DataFrame) -> DataFrame:
 def unmatched_quotes(versions: DataFrame, rates: DataFrame) -> DataFrame:
     """Quotes of current objects that the rates table lacks (missing) or has otherwise (differs)."""
     decoded = materialize(decode_objects(versions).where(is_ok()))
-    stored = rates.where(among_dates("date", distinct_dates(range_days(decoded))))
+    stored = on_dates_of(rates, range_days(decoded))
     # One aggregate over both sides leaves a row per distinct rate, however often it is repeated.
-    both = range_quotes(decoded).withColumn("raw", F.lit(True)).unionByName(
-        stored.select(*RATES, F.lit(False).alias("raw"))
-    )
+    landed = range_quotes(decoded).withColumn("raw", F.lit(True))
+    both = landed.unionByName(stored.select(*RATES, F.lit(False).alias("raw")))
     distinct_rates = both.groupBy(*RATES).agg(
         F.count_if("raw").alias("objects"), F.bool_or(~F.col("raw")).alias("stored")
     )
@@ -95,23 +84,23 @@ def inventory(versions: DataFrame) -> DataFrame:
     objects = last_by(sizes, OBJECT, VERSION_ORDER, versions=F.count("*"), kept=F.sum("bytes"))
     return (
         _with_key_parts(objects)
-        .groupBy("feed_id", "key.kind")
+        .groupBy("feed_id", "kind")
         .agg(
             F.count("*").alias("objects"),
             F.sum("versions").alias("versions"),
             F.sum("bytes").alias("current_bytes"),
             F.sum(F.col("kept") - F.col("bytes")).alias("superseded_bytes"),
-            F.min(F.least("key.start", "key.end")).alias("first_date"),
-            F.max(F.greatest("key.start", "key.end")).alias("last_date"),
+            F.min(F.least("start", "end")).alias("first_date"),
+            F.max(F.greatest("start", "end")).alias("last_date"),
         )
     )
 
 
 def rate_revisions(versions: DataFrame) -> DataFrame:
     """The rates that changed, came or went between readable versions of a day's object."""
-    daily = decode_daily_bodies(_with_key_parts(versions).where(F.col("key.kind") == "daily"))
+    daily = decode_daily_bodies(_with_key_parts(versions).where(F.col("kind") == "daily"))
     readable = daily.where(~has_null_value(F.col("rates"))).select(
-        *OBJECT, *VERSION_ORDER, F.col("key.start").alias("date"), "rates"
+        *OBJECT, *VERSION_ORDER, F.col("start").alias("date"), "rates"
     )
     compared = Groups(versions, OBJECT).with_trailing(
         readable, VERSION_ORDER, 1, before=F.lag("rates").over
@@ -129,4 +118,4 @@ def rate_revisions(versions: DataFrame) -> DataFrame:
 
 
 def _with_key_parts(objects: DataFrame) -> DataFrame:
-    return evaluate_once(objects, key=parse_key(F.col("object_key")))
+    return objects.select("*", F.inline(F.array(parse_key(F.col("object_key")))))

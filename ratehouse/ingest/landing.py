@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ratehouse.functions.object_keys import daily_key, parse_key, range_key
 from ratehouse.ingest.payloads import fetch_succeeded
-from ratehouse.operators.rows import distinct_dates, last_by
+from ratehouse.operators.rows import last_by
 from ratehouse.schemas import LAKE_OBJECTS
 from ratehouse.sources.scratch import materialize
 from ratehouse.sources.warehouse import Table, Warehouse
@@ -79,7 +79,7 @@ def land(warehouse: Warehouse, answers: DataFrame) -> DataFrame:
     """
     candidates = answers.select(*OBJECT, "key_date", *FETCH_ORDER, "body")
     winners = last_by(candidates, OBJECT, FETCH_ORDER, answers=F.count("*"))
-    stored = warehouse.read(RAW_ZONE, distinct_dates(candidates, "key_date")).select(
+    stored = warehouse.read_dates_of(RAW_ZONE, candidates).select(
         *OBJECT, *VERSION_ORDER, F.sha2("body", 256).alias("digest")
     )
     landed = materialize(winners.join(current_versions(stored), OBJECT, "left"))

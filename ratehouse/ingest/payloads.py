@@ -26,7 +26,7 @@ def decode_daily_bodies(rows: DataFrame) -> DataFrame:
     whatever its value) and ``verdict``. An answer without quotes needs no base.
     """
     typed = evaluate_once(
-        _with_document(rows, DAILY_BODY),
+        _with_document(rows, F.col("_json").try_cast(DAILY_BODY)),
         base_currency=json_string(F.col("_document.base")),
         published=iso_date(json_string(F.col("_document.date"))),
         rates=json_numbers(F.col("_document.rates")),
@@ -44,18 +44,22 @@ def decode_daily_bodies(rows: DataFrame) -> DataFrame:
     return judged.drop("_json", "_document")
 
 
-def decode_range_bodies(rows: DataFrame) -> DataFrame:
+def decode_range_bodies(rows: DataFrame, single_day: Column | None = None) -> DataFrame:
     """Read ``body`` as ``{"base": ..., "rates": {date: {code: number}}}``.
 
     Adds ``base_currency``, ``days`` (an array of date and rates), ``is_json`` and ``verdict``.
+    Where ``single_day`` gives a date, the body is a daily one and is read as a range of that day.
     """
+    document = F.col("_json").try_cast(RANGE_BODY)
+    if single_day is not None:
+        document = F.when(single_day.isNull(), document).otherwise(_as_range_of(single_day))
 
     def typed_day(entry: Column) -> Column:
         date, rates = iso_date(entry["key"]), json_numbers(entry["value"])
         return F.struct(date.alias("date"), rates.alias("rates"))
 
     typed = evaluate_once(
-        _with_document(rows, RANGE_BODY),
+        _with_document(rows, document),
         base_currency=json_string(F.col("_document.base")),
         days=F.transform(F.map_entries("_document.rates"), typed_day),
     )
@@ -122,7 +126,16 @@ def range_quotes(decoded: DataFrame, *carried: str) -> DataFrame:
     return range_days(decoded, *carried).select(*carried, "date", "base_currency", explode_rates())
 
 
-def _with_document(rows: DataFrame, schema: str) -> DataFrame:
-    """Add ``_json`` and ``_document``, in which whatever has the wrong shape is null."""
-    parsed = with_json(rows, "body", "_json")
-    return evaluate_once(parsed, _document=F.col("_json").try_cast(schema))
+def _with_document(rows: DataFrame, document: Column) -> DataFrame:
+    """Add ``_json`` and its cast ``_document``, in which whatever has the wrong shape is null."""
+    return evaluate_once(with_json(rows, "body", "_json"), _document=document)
+
+
+def _as_range_of(day: Column) -> Column:
+    def reshape(daily: Column) -> Column:
+        rates = F.when(daily["rates"].isNotNull(), F.create_map(day.cast("string"), daily["rates"]))
+        document = F.struct(daily["base"].alias("base"), rates.alias("rates"))
+        return F.when(daily.isNotNull(), document)
+
+    # As the argument of a lambda, the cast is evaluated once rather than at every use.
+    return F.transform(F.array(F.col("_json").try_cast(DAILY_BODY)), reshape)[0]

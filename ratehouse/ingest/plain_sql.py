@@ -28,7 +28,8 @@ def _date(text: str, digits: str = "2") -> str:
 
 
 _FINITE_NUMBER = """CASE WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-    AND isfinite(try_cast(content::VARCHAR AS DOUBLE)) THEN try_cast(content::VARCHAR AS DOUBLE) END"""
+    AND isfinite(try_cast(content::VARCHAR AS DOUBLE))
+    THEN try_cast(content::VARCHAR AS DOUBLE) END"""
 
 
 def _documents(source: str, id_column: str) -> str:
@@ -177,6 +178,14 @@ SELECT fetch_id, start_date, end_date, verdict,
 FROM requests LEFT JOIN request_quotes USING (fetch_id)
 GROUP BY fetch_id, start_date, end_date, verdict"""
 
+DAILY_QUOTES = f"WITH {ANSWER_CTES} SELECT * FROM answer_quotes"
+
+RANGE_QUOTES = f"WITH {REQUEST_CTES} SELECT * EXCLUDE (fetched_at) FROM request_quotes"
+
+KEYS_ON_INCOMING_DATES = f"""
+WITH {INSERT_CTES}
+SELECT DISTINCT date, target_currency FROM exchange_rates SEMI JOIN deliveries USING (date)"""
+
 LANDED_DAILY_OBJECTS = f"""
 WITH {ANSWER_CTES},
 landing AS (
@@ -222,7 +231,8 @@ WITH {INSERT_CTES},
 winners AS (
     SELECT date, base_currency, target_currency, rate FROM inserts
     QUALIFY row_number() OVER (
-        PARTITION BY date, base_currency, target_currency ORDER BY sent_at DESC, insert_id DESC) = 1)
+        PARTITION BY date, base_currency, target_currency ORDER BY sent_at DESC, insert_id DESC
+    ) = 1)
 SELECT *, 'updated' AS origin
 FROM winners SEMI JOIN exchange_rates USING (date, base_currency, target_currency)
 UNION ALL SELECT *, 'inserted'

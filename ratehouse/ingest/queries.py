@@ -1,34 +1,49 @@
-"""The loading steps, run on a folder of input tables. They write to a temporary warehouse."""
+"""The loading steps, run on a folder of input tables. They write to a trial warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ratehouse.ingest import exports, history, inserts, lake, landing, payloads, uploads, validation
-from ratehouse.operators.rows import cached
+from ratehouse.operators.rows import cached, on_dates_of
 from ratehouse.schemas import RATES
 from ratehouse.sources.inputs import read_documents, read_input, read_rates
-from ratehouse.sources.scratch import materialize, scratch_path
-from ratehouse.sources.warehouse import RATES_TABLE, Warehouse
+from ratehouse.sources.scratch import materialize
+from ratehouse.sources.trials import trial_folder, trial_warehouse, trial_warehouse_with_rates
+from ratehouse.sources.warehouse import RATES_TABLE
 
 
 def daily_payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every daily answer and quarantine the refused ones."""
     answers = read_documents(spark, data_dir, "daily_payloads")
+    warehouse = trial_warehouse(spark, data_dir)
     with cached(payloads.decode_answers(answers)) as decoded:
-        validation.quarantine(Warehouse.temporary(spark), validation.DAILY_QUARANTINE, decoded)
+        validation.quarantine(warehouse, validation.DAILY_QUARANTINE, decoded)
         return materialize(validation.daily_verdicts(decoded))
 
 
 def range_payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every backfill request and quarantine the refused ones."""
     requests = read_documents(spark, data_dir, "range_payloads")
+    warehouse = trial_warehouse(spark, data_dir)
     with cached(payloads.decode_requests(requests)) as decoded:
-        validation.quarantine(Warehouse.temporary(spark), validation.RANGE_QUARANTINE, decoded)
+        validation.quarantine(warehouse, validation.RANGE_QUARANTINE, decoded)
         return materialize(validation.range_verdicts(decoded))
 
 
+def daily_payload_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview the rows that the valid daily answers hold, without loading them."""
+    answers = read_documents(spark, data_dir, "daily_payloads")
+    return payloads.daily_quotes(payloads.decode_answers(answers), "fetch_id")
+
+
+def range_payload_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview the rows that the valid backfill answers hold, without loading them."""
+    requests = read_documents(spark, data_dir, "range_payloads")
+    return payloads.range_quotes(payloads.decode_requests(requests), "fetch_id")
+
+
 def raw_daily_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the daily answers in a copy of the raw zone and list the objects written."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = trial_warehouse(spark, data_dir)
     landing.import_versions(warehouse, read_input(spark, data_dir, "lake_objects"))
     answers = read_documents(spark, data_dir, "daily_payloads")
     with cached(payloads.decode_answers(answers)) as decoded:
@@ -39,32 +54,38 @@ def raw_range_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the backfill answers in an empty raw zone and list the objects written."""
     requests = read_documents(spark, data_dir, "range_payloads")
     with cached(payloads.decode_requests(requests)) as decoded:
-        return landing.land_requests(Warehouse.temporary(spark), decoded).drop("replaced")
+        return landing.land_requests(trial_warehouse(spark, data_dir), decoded).drop("replaced")
 
 
 def required_columns_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the complete insert batches to an empty rates table and report on every batch."""
     waiting = read_input(spark, data_dir, "rate_inserts")
-    return inserts.append_complete_batches(Warehouse.temporary(spark), waiting)
+    return inserts.append_complete_batches(trial_warehouse(spark, data_dir), waiting)
+
+
+def existing_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates and targets that the rates table already has on the inserts' dates."""
+    incoming = inserts.loadable(read_input(spark, data_dir, "rate_inserts"))
+    return inserts.stored_keys(on_dates_of(read_rates(spark, data_dir), incoming))
 
 
 def deduplicated_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the inserts with a new date and target to a copy of the rates table."""
-    warehouse = Warehouse.temporary(spark, read_rates(spark, data_dir))
+    warehouse = trial_warehouse_with_rates(spark, data_dir)
     incoming = inserts.loadable(read_input(spark, data_dir, "rate_inserts"))
     return inserts.append_new(warehouse, incoming.select("insert_id", *RATES))
 
 
 def rate_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the inserts into a copy of the rates table and return it with each row's origin."""
-    warehouse = Warehouse.temporary(spark, read_rates(spark, data_dir))
+    warehouse = trial_warehouse_with_rates(spark, data_dir)
     winners = inserts.upsert(warehouse, read_input(spark, data_dir, "rate_inserts"))
     return inserts.with_origin(warehouse.read(RATES_TABLE), winners)
 
 
 def rate_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the table of rate versions."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = trial_warehouse(spark, data_dir)
     versions = history.rate_versions(read_input(spark, data_dir, "rate_inserts"))
     warehouse.replace(history.RATE_HISTORY, versions)
     return warehouse.read(history.RATE_HISTORY)
@@ -73,18 +94,19 @@ def rate_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_autodetect_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploaded files without a given schema and list the columns detected."""
     files = read_documents(spark, data_dir, "csv_files")
-    return uploads.load_with_detected_schemas(Warehouse.temporary(spark), files)
+    return uploads.load_with_detected_schemas(trial_warehouse(spark, data_dir), files)
 
 
 def csv_rate_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the faultless uploaded rate files into an empty rates table."""
     files = read_documents(spark, data_dir, "csv_files")
-    return uploads.import_rate_files(Warehouse.temporary(spark), files)
+    return uploads.import_rate_files(trial_warehouse(spark, data_dir), files)
 
 
 def lake_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild a rates table from the raw zone."""
-    return lake.replay(Warehouse.temporary(spark), read_input(spark, data_dir, "lake_objects"))
+    versions = read_input(spark, data_dir, "lake_objects")
+    return lake.replay(trial_warehouse(spark, data_dir), versions)
 
 
 def lake_table_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,8 +127,7 @@ def lake_rate_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_payload_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the rates table out as daily JSON documents and return them."""
-    path = scratch_path(spark, "documents")
-    return exports.export_daily_documents(read_rates(spark, data_dir), path)
+    return exports.export_daily_documents(read_rates(spark, data_dir), trial_folder(spark))
 
 
 def date_range_export(
@@ -118,6 +139,6 @@ def date_range_export(
 
 def partitioned_clustered_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the rates with a partition per date, clustered by currency, and list the partitions."""
-    warehouse = Warehouse.temporary(spark, grain="day")
+    warehouse = trial_warehouse(spark, data_dir, grain="day")
     exports.rewrite_clustered(warehouse, read_rates(spark, data_dir))
     return exports.partition_contents(warehouse.read(RATES_TABLE))

@@ -11,7 +11,7 @@ from ratehouse.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
-DAILY_QUARANTINE = Table("daily_quarantine", {**DAILY_PAYLOADS, "verdict": "string"})
+DAILY_QUARANTINE = Table("daily_quarantine", {**DAILY_PAYLOADS, "verdict": "string"}, dated_by="ds")
 RANGE_QUARANTINE = Table("range_quarantine", {**RANGE_PAYLOADS, "verdict": "string"})
 
 

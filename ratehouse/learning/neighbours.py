@@ -63,8 +63,8 @@ class _Search:
     """Searches among the vectors whose ``draw``, a hash between 0 and 1, is within a share."""
 
     def __init__(self, profiles: Profiles, tile_rows: int):
-        draw = F.xxhash64(*PAIR) / 2.0**64 + 0.5
-        self._vectors = profiles.vectors.select("id", "dates", "weights", draw.alias("draw"))
+        hashed = profiles.vectors.select("id", "dates", "weights", F.xxhash64(*PAIR).alias("hash"))
+        self._vectors = hashed.withColumn("draw", F.col("hash") / 2.0**64 + 0.5)
         self._calendar, self._tile_rows = profiles.calendar, tile_rows
         self._size = self._vectors.count()
 
@@ -112,7 +112,8 @@ class _Search:
         """Match each cell's visitors with its members. A large cell is cut into many tiles."""
         calendar = self._calendar
         is_member = (F.col("place") <= _CELLS_JOINED) & (F.col("draw") <= share)
-        visits = leaders.join(self._vectors.select("id", "draw"), "id").withColumn("member", is_member)
+        draws = self._vectors.select("id", "draw")
+        visits = leaders.join(draws, "id").withColumn("member", is_member)
         sized = Groups(leaders, ["other"]).with_totals(
             visits, visitors=F.count("*"), members=F.count_if("member")
         )
@@ -125,14 +126,18 @@ class _Search:
             sized.where(F.col("members") > 0)
             .select("*", F.inline(tiles))
             .select(
-                *["id", "other", "row", "column"],
+                "id",
+                "other",
+                "row",
+                "column",
                 (F.col("row") == row).alias("seeks"),
                 (F.col("member") & (F.col("column") == column)).alias("offered"),
             )
         )
 
         def meet(tile: pa.Table) -> pa.Table:
-            return _closest(tile.filter(tile["seeks"]), tile.filter(tile["offered"]), calendar, count)
+            seekers, offered = tile.filter(tile["seeks"]), tile.filter(tile["offered"])
+            return _closest(seekers, offered, calendar, count)
 
         with_vectors = placed.join(self._vectors.drop("draw"), "id")
         return with_vectors.groupBy("other", "row", "column").applyInArrow(meet, _MATCHES)
@@ -156,7 +161,7 @@ def _closest(seekers: pa.Table, offered: pa.Table, calendar: pa.Array, count: in
     ids, others = seekers["id"].to_numpy(), offered["id"].to_numpy()
     similarity = to_matrix(seekers, calendar) @ to_matrix(offered, calendar).T
     # Ties fall differently for each seeker, so that equal vectors do not all crowd into one cell.
-    nudge = 1e-12 * np.sin(np.outer(np.sqrt(ids + 2), np.sqrt(others + 3)))
+    nudge = np.bitwise_xor.outer(seekers["hash"].to_numpy(), offered["hash"].to_numpy()) * 1e-31
     count = min(count, len(others))
     best = np.argpartition(nudge - similarity, count - 1, axis=1)[:, :count]
     return pa.table(

@@ -62,8 +62,9 @@ def _attributed(spans: DataFrame) -> DataFrame:
     base_is_likelier = F.coalesce((F.col("step") < 0) != _is_redenomination(), F.lit(False))
     lead = F.col("for_base_currency") - F.col("for_target_currency")
     is_base = (lead > 0) | ((lead == 0) & base_is_likelier)
+    currency = F.when(is_base, F.col("base_currency")).otherwise(F.col("target_currency"))
     return breaks.select(
-        F.when(is_base, F.col("base_currency")).otherwise(F.col("target_currency")).alias("currency"),
+        currency.alias("currency"),
         "date",
         "kind",
         F.when(is_base, -F.col("step")).otherwise(F.col("step")).alias("step"),

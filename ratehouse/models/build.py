@@ -1,12 +1,9 @@
 """Building the models in a warehouse: staging as a view, the marts as tables."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ratehouse.models import marts
 from ratehouse.models.marts import CURRENCY_MART, DAILY_MART
-from ratehouse.operators.groups import Groups
-from ratehouse.sources.scratch import materialize
 from ratehouse.sources.warehouse import RATES_TABLE, Warehouse
 
 STAGING_VIEW = "stg_exchange_rates"
@@ -40,33 +37,3 @@ def build_models(warehouse: Warehouse, source: str | None = None) -> None:
     staged = create_staging_view(warehouse, source)
     build_daily_mart(warehouse, staged)
     build_currency_mart(warehouse, staged)
-
-
-def refreshed_stretch(rates: DataFrame, since: DataFrame) -> DataFrame:
-    """The mart rows of each target in ``since`` from its date ``since`` on.
-
-    Of the earlier history only six rows per target reach the shuffle: all that an average needs.
-    """
-    touched = Groups(rates, ["target_currency"]).join(rates, since, "inner")
-    is_affected = F.col("date") >= F.col("since")
-    lead_in = marts.last_rows(touched.where(~is_affected), marts.AVERAGED_ROWS - 1).drop("place")
-    averaged = marts.with_rolling_average(touched.where(is_affected).unionByName(lead_in), rates)
-    return averaged.where(is_affected).select(*DAILY_MART.columns)
-
-
-def refresh_daily_mart(warehouse: Warehouse, added: DataFrame) -> DataFrame:
-    """Update the stored daily mart for rows ``added`` to the rates table; return the new stretch.
-
-    The stretch is computed from the rates table and replaces the stored one, so a refresh can
-    be repeated. Partitions before the earliest added row are not rewritten.
-    """
-    since = materialize(added.groupBy("target_currency").agg(F.min("date").alias("since")))
-    stretch = materialize(refreshed_stretch(warehouse.read(RATES_TABLE), since))
-
-    def replace_stretch(stored: DataFrame, refreshed: DataFrame) -> DataFrame:
-        marked = Groups(stored, ["target_currency"]).join(stored, since, "left")
-        unaffected = marked.where(F.isnull("since") | (F.col("date") < F.col("since")))
-        return unaffected.drop("since").unionByName(refreshed)
-
-    warehouse.merge(DAILY_MART, stretch, replace_stretch)
-    return stretch

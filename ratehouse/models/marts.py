@@ -40,14 +40,14 @@ def staged(rates: DataFrame) -> DataFrame:
     return rates.selectExpr(*STAGING_COLUMNS)
 
 
-def with_rolling_average(rates: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
+def with_rolling_average(rates: DataFrame, targets: Groups | None = None) -> DataFrame:
     """Add ``rate_7day_avg``: the mean of a row and up to six before it of the same target.
 
     It spans rows, not days. Gaps stretch it, repeated rows shorten it and bases are mixed.
-    Rows that are costly to compute can name the table they come from in ``sized_by``.
+    ``targets`` saves sizing the target currencies where that has been done already.
     """
     reach = AVERAGED_ROWS - 1
-    return Groups(rates if sized_by is None else sized_by, ["target_currency"]).with_trailing(
+    return (targets or Groups(rates, ["target_currency"])).with_trailing(
         rates,
         MART_ORDER,
         reach,

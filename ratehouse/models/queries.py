@@ -1,38 +1,40 @@
-"""The models, built from a folder of input tables. They write to a temporary warehouse."""
+"""The models, built from a folder of input tables. They write to a trial warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratehouse.ingest.inserts import loadable, loadable_once
-from ratehouse.models import build, checks, dashboard, marts
+from ratehouse.ingest.inserts import loadable_once
+from ratehouse.models import build, checks, dashboard, marts, refresh
 from ratehouse.models.marts import CURRENCY_MART, DAILY_MART
+from ratehouse.schemas import RATES
 from ratehouse.sources.inputs import input_identifier, read_input, read_rates
-from ratehouse.sources.warehouse import RATES_TABLE, Warehouse
+from ratehouse.sources.scratch import materialize
+from ratehouse.sources.trials import trial_warehouse
 
 
 def staging_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the staging view on the rates table and read it."""
     source = input_identifier(spark, data_dir, "exchange_rates")
-    return build.create_staging_view(Warehouse.temporary(spark), source)
+    return build.create_staging_view(trial_warehouse(spark, data_dir), source)
 
 
 def daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily mart and read it newest date first."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = trial_warehouse(spark, data_dir)
     build.build_daily_mart(warehouse, marts.staged(read_rates(spark, data_dir)))
     return warehouse.read(DAILY_MART).orderBy(F.desc("date"))
 
 
 def by_currency_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the by-currency mart and read it highest average first."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = trial_warehouse(spark, data_dir)
     build.build_currency_mart(warehouse, marts.staged(read_rates(spark, data_dir)))
     return warehouse.read(CURRENCY_MART).orderBy(F.desc("avg_rate"))
 
 
 def model_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all models and set what the two marts hold for each currency side by side."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = trial_warehouse(spark, data_dir)
     build.build_models(warehouse, input_identifier(spark, data_dir, "exchange_rates"))
     daily = (
         warehouse.read(DAILY_MART)
@@ -44,7 +46,7 @@ def model_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all models, then check them, the rates table and the waiting inserts for nulls."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = trial_warehouse(spark, data_dir)
     source = input_identifier(spark, data_dir, "exchange_rates")
     build.build_models(warehouse, source)
     return checks.run_checks(warehouse, source, read_input(spark, data_dir, "rate_inserts"))
@@ -53,11 +55,10 @@ def check_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily mart, append the inserts, and refresh only the stretch that they affect."""
     rates = read_rates(spark, data_dir)
-    inserts = read_input(spark, data_dir, "rate_inserts")
-    warehouse = Warehouse.temporary(spark, rates)
+    warehouse = trial_warehouse(spark, data_dir)
     build.build_daily_mart(warehouse, rates)
-    warehouse.append(RATES_TABLE, loadable_once(inserts))
-    return build.refresh_daily_mart(warehouse, loadable(inserts))
+    added = materialize(loadable_once(read_input(spark, data_dir, "rate_inserts")).select(*RATES))
+    return refresh.refresh_daily_mart(warehouse, rates.unionByName(added), added)
 
 
 def dashboard_currency_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratehouse.functions.dates import among_dates
+
 Order = Sequence[Column | str]
 
 
@@ -65,3 +67,8 @@ def distinct_dates(rows: DataFrame, day: Column | str = "date") -> list[datetime
     """The dates that occur, in order. The calendar bounds their number, whatever the rows'."""
     days = rows.select(day).dropna().distinct()
     return sorted(row[0] for row in days.collect())
+
+
+def on_dates_of(rows: DataFrame, other: DataFrame) -> DataFrame:
+    """The rows whose ``date`` occurs in ``other``. Unlike a semi join, this prunes the scan."""
+    return rows.where(among_dates("date", distinct_dates(other)))

@@ -10,13 +10,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratehouse.functions.dates import among_dates, parse_bounds
+from ratehouse.functions.dates import parse_bounds
 from ratehouse.ingest.inserts import stored_keys
 from ratehouse.ingest.landing import FETCH_ORDER, land_requests
 from ratehouse.ingest.payloads import decode_requests, is_ok, range_days, range_quotes, with_bounds
 from ratehouse.ingest.validation import RANGE_QUARANTINE, quarantine
 from ratehouse.operators.groups import Groups
-from ratehouse.operators.rows import cached, distinct_dates, first_by
+from ratehouse.operators.rows import cached, first_by
 from ratehouse.schemas import LOAD_KEY, RATE_KEY, RATES
 from ratehouse.sources.scratch import materialize
 from ratehouse.sources.warehouse import RATES_TABLE, Table, Warehouse
@@ -57,7 +57,7 @@ def run_backfill(
     with cached(decode_requests(_asking_for(requests, start, end))) as decoded:
         land_requests(warehouse, decoded)
         quarantine(warehouse, RANGE_QUARANTINE, decoded)
-        stored = warehouse.read(RATES_TABLE, distinct_dates(range_days(decoded)))
+        stored = warehouse.read_dates_of(RATES_TABLE, range_days(decoded))
         plan = plan_backfill(decoded, stored)
         metrics = materialize(plan.metrics)
     inserted = 0 if plan.rows.isEmpty() else warehouse.append(RATES_TABLE, plan.rows)
@@ -66,11 +66,6 @@ def run_backfill(
     return Backfill(plan.rows, metrics)
 
 
-def on_quoted_dates(rates: DataFrame, decoded: DataFrame) -> DataFrame:
-    """The stored rates of the dates that valid requests name; other dates are not read."""
-    return rates.where(among_dates("date", distinct_dates(range_days(decoded))))
-
-
 def key_collisions(decoded: DataFrame, stored: DataFrame) -> DataFrame:
     """Quotes whose date and target are stored, but only under other bases.
 

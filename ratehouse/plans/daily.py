@@ -12,7 +12,7 @@ from ratehouse.ingest.payloads import daily_quotes, decode_answers
 from ratehouse.ingest.validation import DAILY_QUARANTINE, quarantine
 from ratehouse.models.build import build_models
 from ratehouse.models.checks import run_checks
-from ratehouse.operators.rows import cached, distinct_dates
+from ratehouse.operators.rows import cached
 from ratehouse.schemas import RATES
 from ratehouse.sources.warehouse import RATES_TABLE, Table, Warehouse
 
@@ -23,7 +23,7 @@ RATES_BY_ANSWER = Table(
     {"fetch_id": "bigint", **RATES},
     required=["fetch_id", *RATES],
     dated_by="date",
-    clustered_by=["target_currency"],
+    clustered_by=["fetch_id"],
 )
 
 
@@ -59,9 +59,9 @@ def load_answers_once(warehouse: Warehouse, answers: DataFrame) -> int:
     """Append the valid answers that `RATES_BY_ANSWER` lacks, and return the number of rows.
 
     The table is its own record of progress, so there is no second write that could disagree with
-    it. An answer's rows come from one task and have one date, which puts them into one file.
+    it. An answer's rows share their task, date and clustering, which puts them into one file.
     Wherever a load stops, even amid its commit, each answer is there whole or not at all.
     """
-    loaded = warehouse.read(RATES_BY_ANSWER, distinct_dates(answers, "ds"))
+    loaded = warehouse.read_dates_of(RATES_BY_ANSWER, answers.withColumnRenamed("ds", "date"))
     waiting = answers.join(loaded.select("fetch_id").distinct(), "fetch_id", "anti")
     return warehouse.append(RATES_BY_ANSWER, daily_quotes(decode_answers(waiting), "fetch_id"))

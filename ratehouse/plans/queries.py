@@ -1,20 +1,21 @@
-"""The scheduled jobs, run on a folder of input tables. They write to a temporary warehouse."""
+"""The scheduled jobs, run on a folder of input tables. They write to a trial warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ratehouse.functions.dates import among_dates
-from ratehouse.ingest.payloads import decode_requests
+from ratehouse.ingest.payloads import decode_requests, range_days
 from ratehouse.models.marts import DAILY_MART
-from ratehouse.operators.rows import distinct_dates
+from ratehouse.operators.rows import distinct_dates, on_dates_of
 from ratehouse.plans import backfill, daily
 from ratehouse.sources.inputs import read_documents, read_rates
 from ratehouse.sources.scratch import materialize
+from ratehouse.sources.trials import trial_warehouse, trial_warehouse_with_rates
 from ratehouse.sources.warehouse import Warehouse
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job for all waiting days on a copy of the rates table; return the mart."""
-    warehouse = Warehouse.temporary(spark, read_rates(spark, data_dir))
+    warehouse = trial_warehouse_with_rates(spark, data_dir)
     daily.run_daily(warehouse, read_documents(spark, data_dir, "daily_payloads"))
     return warehouse.read(DAILY_MART)
 
@@ -23,7 +24,7 @@ def daily_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the earlier half of the days and stop, then restart over all; return the table."""
     answers = read_documents(spark, data_dir, "daily_payloads")
     days = distinct_dates(answers, "ds")
-    stopped = Warehouse.temporary(spark)
+    stopped = trial_warehouse(spark, data_dir)
     daily.load_answers_once(stopped, answers.where(among_dates("ds", days[: len(days) // 2])))
     restarted = Warehouse(spark, stopped.root, stopped.database)
     daily.load_answers_once(restarted, answers)
@@ -32,7 +33,7 @@ def daily_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all waiting backfills on a copy of the rates table; return the appended rows."""
-    warehouse = Warehouse.temporary(spark, read_rates(spark, data_dir))
+    warehouse = trial_warehouse_with_rates(spark, data_dir)
     return backfill.run_backfill(warehouse, read_documents(spark, data_dir, "range_payloads")).rows
 
 
@@ -49,4 +50,4 @@ def backfill_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def _requests_and_stored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     requests = read_documents(spark, data_dir, "range_payloads")
     decoded = materialize(decode_requests(requests).drop("body"))
-    return decoded, backfill.on_quoted_dates(read_rates(spark, data_dir), decoded)
+    return decoded, on_dates_of(read_rates(spark, data_dir), range_days(decoded))

@@ -39,8 +39,8 @@ def gaps(rates: DataFrame) -> DataFrame:
     days = days.repartition(*PAIR).join(F.broadcast(_expected_calendar(rates)), "date")
 
     # A weekend row can start or end a pair's span, but it does not split a run.
-    is_inner = F.lag("date").over(by_date()).isNotNull() & F.lead("date").over(by_date()).isNotNull()
-    marks = days.withColumn("inner", is_inner).where(is_weekday("date") | ~F.col("inner"))
+    is_end = F.isnull(F.lag("date").over(by_date())) | F.isnull(F.lead("date").over(by_date()))
+    marks = days.withColumn("is_end", is_end).where(is_weekday("date") | F.col("is_end"))
     return marks.select(
         *PAIR,
         F.lag("next_expected").over(by_date()).alias("gap_start"),
@@ -49,10 +49,38 @@ def gaps(rates: DataFrame) -> DataFrame:
     ).where(F.col("missing_days") > 0)
 
 
+def backfill_ranges(missing: DataFrame, bridged_days: int = 7) -> DataFrame:
+    """The date ranges to request for each base so that all of its `gaps` are covered.
+
+    One request fetches every target of a base, so gaps that overlap, or begin at most
+    ``bridged_days`` after another ends, share a range.
+    """
+    starts = missing.groupBy("base_currency", "gap_start").agg(
+        F.max("gap_end").alias("gap_end"),
+        F.count("*").alias("gaps"),
+        F.sum("missing_days").alias("missing_rates"),
+    )
+    in_order = Window.partitionBy("base_currency").orderBy("gap_start")
+    covered_through = F.max("gap_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        starts.withColumn("is_apart", F.datediff("gap_start", covered_through) > bridged_days)
+        .withColumn("range", F.count_if("is_apart").over(in_order))
+        .groupBy("base_currency", "range")
+        .agg(
+            F.min("gap_start").alias("start_date"),
+            F.max("gap_end").alias("end_date"),
+            F.sum("gaps").alias("gaps"),
+            F.sum("missing_rates").alias("missing_rates"),
+        )
+        .drop("range")
+    )
+
+
 def freshness(rates: DataFrame) -> DataFrame:
     """Each pair's latest rate, its lag behind the table's last date, and since when it stands."""
     moved = ~F.col("rate").eqNullSafe(F.col("previous_rate"))
-    latest = with_changes(pair_histories(rates)).groupBy(*PAIR).agg(
+    histories = with_changes(pair_histories(rates))
+    latest = histories.groupBy(*PAIR).agg(
         F.max("date").alias("last_date"),
         F.max_by("rate", "date").alias("rate"),
         F.max(F.when(moved, F.col("date"))).alias("unchanged_since"),
@@ -77,13 +105,13 @@ def distinct_counts(rates: DataFrame) -> DataFrame:
     monthly = rates.groupBy(F.trunc("date", "month").alias("month")).agg(
         F.count("*").alias("row_count"), *sketches
     )
-    periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
+    periods = [F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all")]
     estimates = [
         F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_BITS)).alias(name)
         for name in counted
     ]
     return (
-        monthly.withColumn("period", F.explode(periods))
+        monthly.withColumn("period", F.explode(F.array(*periods)))
         .groupBy("period")
         .agg(F.sum("row_count").alias("row_count"), *estimates)
     )

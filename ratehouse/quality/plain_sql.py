@@ -25,6 +25,17 @@ SELECT base_currency, target_currency, min(date) AS gap_start, max(date) AS gap_
     count(*) AS missing_days
 FROM missed GROUP BY base_currency, target_currency, run"""
 
+BACKFILL_RANGES = f"""
+WITH gaps AS ({GAPS}),
+starts AS (
+    SELECT DISTINCT base_currency, gap_start FROM gaps later
+    WHERE NOT EXISTS (
+        FROM gaps WHERE base_currency = later.base_currency AND gap_start < later.gap_start
+            AND gap_end + 7 >= later.gap_start))
+SELECT base_currency, starts.gap_start AS start_date, max(gap_end) AS end_date, count(*) AS gaps,
+    sum(missing_days)::BIGINT AS missing_rates
+FROM gaps ASOF JOIN starts USING (base_currency, gap_start) GROUP BY ALL"""
+
 FRESHNESS = f"""
 WITH {HISTORY_CTES}
 SELECT base_currency, target_currency, max(date) AS last_date, arg_max(rate, date) AS rate,
@@ -65,6 +76,18 @@ SELECT * EXCLUDE (near),
     rate / local_median AS ratio
 FROM surrounded WHERE ratio > 1.25 OR ratio < 0.8"""
 
+REPAIRED_SPIKES = f"""
+WITH attempts AS (
+    SELECT *, rate * pow(10, round(log10(local_median / rate))) AS shifted,
+        abs(shifted / local_median - 1) <= abs(1 / rate / local_median - 1) AS slipped,
+        if(slipped, shifted, 1 / rate) AS best, best / local_median BETWEEN 0.9 AND 1.1 AS fits
+    FROM ({SPIKES}))
+SELECT * EXCLUDE (shifted, slipped, best, fits),
+    CASE WHEN NOT fits THEN 'unexplained' WHEN slipped THEN 'decimal_slip' ELSE 'inverted' END
+        AS cause,
+    if(fits, best, NULL) AS repaired_rate
+FROM attempts"""
+
 INCONSISTENT_QUOTES = f"""
 WITH {HISTORY_CTES}, anchors AS (FROM daily WHERE target_currency = 'QZD')
 SELECT quote.*, of_base.rate / of_target.rate AS implied_rate, quote.rate / implied_rate AS ratio

@@ -46,6 +46,29 @@ def spikes(histories: DataFrame, reach: int = 5, low: float = 0.8, high: float =
     )
 
 
+def with_repairs(found: DataFrame, low: float = 0.9, high: float = 1.1) -> DataFrame:
+    """Add the likely ``cause`` of each of the `spikes` and the ``repaired_rate`` that undoes it.
+
+    Moving the decimal point and inverting the quote are both tried. The one that comes nearer
+    to the local median is taken, provided that their ratio is between ``low`` and ``high``.
+    """
+    rate, median = F.col("rate"), F.col("local_median")
+    attempts = {
+        "decimal_slip": rate * F.pow(10.0, F.rint(F.log10(median) - F.log10(rate))),
+        "inverted": 1 / rate,
+    }
+    repairs = [
+        F.struct(F.abs(value / median - 1), F.lit(cause).alias("cause"), value.alias("rate"))
+        for cause, value in attempts.items()
+    ]
+    repair = F.when((F.col("best.rate") / median).between(low, high), F.col("best"))
+    return found.withColumn("best", F.least(*repairs)).select(
+        *found.columns,
+        F.coalesce(repair["cause"], F.lit("unexplained")).alias("cause"),
+        repair["rate"].alias("repaired_rate"),
+    )
+
+
 def inconsistent_quotes(
     daily: DataFrame, vehicle: str = REPORTING_CURRENCY, low: float = 0.999, high: float = 1.001
 ) -> DataFrame:

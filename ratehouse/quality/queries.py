@@ -7,12 +7,12 @@ from ratehouse.ingest.payloads import decode_answers
 from ratehouse.models.pairs import daily_rates, pair_histories
 from ratehouse.quality import coverage, fetches, plausibility
 from ratehouse.sources.inputs import read_documents, read_input, read_rates
-from ratehouse.sources.warehouse import Warehouse
+from ratehouse.sources.trials import trial_warehouse
 
 
 def table_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the distinct rows as a temporary warehouse's rates table, and mark conflicts."""
-    return coverage.deduplicate(Warehouse.temporary(spark), read_rates(spark, data_dir))
+    """Write the distinct rows as a trial warehouse's rates table, and mark conflicts."""
+    return coverage.deduplicate(trial_warehouse(spark, data_dir), read_rates(spark, data_dir))
 
 
 def missing_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +20,11 @@ def missing_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.gaps(read_rates(spark, data_dir))
 
 
+def backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date ranges to request for each base in order to close all gaps."""
+    return coverage.backfill_ranges(coverage.gaps(read_rates(spark, data_dir)))
+
+
 def latest_rates_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's latest rate and how stale it is."""
     return coverage.freshness(read_rates(spark, data_dir))
@@ -52,6 +57,11 @@ def rate_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return plausibility.spikes(pair_histories(read_rates(spark, data_dir)))
 
 
+def spike_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely cause of each isolated bad rate, and the rate that was probably meant."""
+    return plausibility.with_repairs(rate_spikes(spark, data_dir))
+
+
 def triangular_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quotes that are over a thousandth away from the rate implied by the vehicle currency."""
     return plausibility.inconsistent_quotes(daily_rates(read_rates(spark, data_dir)))

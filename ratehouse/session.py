@@ -1,8 +1,5 @@
 """The Spark session that the jobs run in, and the library's own settings."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import SparkSession
 
 GROUP_ROWS_SETTING = "spark.ratehouse.groupRows"
@@ -32,14 +29,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@contextmanager
-def setting_if_unset(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Give a setting a value for a block, unless the session has one of its own."""
-    is_unset = spark.conf.get(name, None) is None
-    if is_unset:
+def set_default(spark: SparkSession, name: str, value: int | str) -> None:
+    """Give a setting a value unless the session has one of its own."""
+    if spark.conf.get(name, None) is None:
         spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        if is_unset:
-            spark.conf.unset(name)

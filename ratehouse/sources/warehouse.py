@@ -2,7 +2,6 @@
 
 import datetime
 import re
-import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -13,12 +12,20 @@ from pyspark.sql import functions as F
 from ratehouse.functions.dates import among_dates
 from ratehouse.operators.rows import distinct_dates
 from ratehouse.schemas import RATES, ddl
+from ratehouse.session import set_default
 from ratehouse.sources import files
-from ratehouse.sources.scratch import scratch_path
 
 # For each partition grain, the date fields that lead to the first day of a period.
 GRAINS = {"day": {}, "month": {"day": 1}, "year": {"month": 1, "day": 1}}
 
+# How many tasks share a partition's rows by their clustering, before Spark splits them further.
+_WRITERS_PER_PARTITION = 8
+
+# Spark's default is a task for each partition folder, which costs more than listing it.
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Table:
@@ -64,17 +71,7 @@ class Warehouse:
         if files.qualified(spark, location) != self.root:
             raise ValueError(f"Database {database} lies in {location}, not in {self.root}")
         self.grain = self._settle_grain(grain)
-
-    @classmethod
-    def temporary(
-        cls, spark: SparkSession, rates: DataFrame | None = None, grain: str | None = None
-    ) -> "Warehouse":
-        """A new warehouse that lasts as long as the application, with a copy of ``rates``."""
-        root = scratch_path(spark, "warehouse")
-        warehouse = cls(spark, root, f"ratehouse_{uuid.uuid4().hex}", grain)
-        if rates is not None:
-            warehouse.append(RATES_TABLE, rates)
-        return warehouse
+        set_default(spark, _LISTING_TASKS_SETTING, max(spark.sparkContext.defaultParallelism, 16))
 
     def exists(self, table: Table) -> bool:
         """Whether the table has ever been written."""
@@ -100,6 +97,11 @@ class Warehouse:
             rows = rows.where(among_dates(table.dated_by, days))
         return rows
 
+    def read_dates_of(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The table's rows on the dates that ``rows`` have in the same column."""
+        is_prunable = table.dated_by and self.exists(table)
+        return self.read(table, distinct_dates(rows, table.dated_by) if is_prunable else None)
+
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows and return their number. A null in a required column fails the whole write."""
         self._finish_stopped_merges(table)
@@ -107,7 +109,7 @@ class Warehouse:
 
     def append_missing(self, table: Table, rows: DataFrame, key: Sequence[str]) -> int:
         """Add the rows whose unique ``key`` the table lacks, and return their number."""
-        return self.append(table, rows.join(self.read(table), list(key), "anti"))
+        return self.append(table, rows.join(self.read_dates_of(table, rows), list(key), "anti"))
 
     def replace(self, table: Table, rows: DataFrame, gather: bool = True) -> int:
         """Replace the whole table and return the number of rows.
@@ -119,9 +121,7 @@ class Warehouse:
         laid_out = self._gathered(table, rows) if gather else self._conformed(table, rows)
         return self._insert(table, laid_out, overwrite=True)
 
-    def merge(
-        self, table: Table, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
+    def merge(self, table: Table, changes: DataFrame, combine: Combine) -> None:
         """Rewrite the partitions that ``changes`` touch as ``combine(stored, changes)``.
 
         ``combine`` must leave a row in each of them. The new content is complete in a folder of
@@ -211,7 +211,12 @@ class Warehouse:
     def _gathered(self, table: Table, rows: DataFrame) -> DataFrame:
         """Rows in tasks of even size: small partitions share one and large ones get many."""
         partition = self._partition_column(table)
-        return self._conformed(table, rows).hint("rebalance", *filter(None, [partition]))
+        conformed = self._conformed(table, rows)
+        if partition is None:
+            return conformed.hint("rebalance")
+        writer = F.pmod(F.xxhash64(partition, *table.clustered_by), F.lit(_WRITERS_PER_PARTITION))
+        shared_out = conformed.withColumn("_writer", writer).hint("rebalance", partition, "_writer")
+        return shared_out.drop("_writer")
 
     def _clustered(self, table: Table, rows: DataFrame) -> DataFrame:
         order = [*filter(None, [self._partition_column(table)]), *table.clustered_by]

@@ -16,7 +16,7 @@ from ratehouse.models.marts import AVERAGED_ROWS, MART_ORDER, last_rows
 from ratehouse.operators.rows import last_by, top_by
 from ratehouse.schemas import PAIR, RATE_KEY, RATES
 from ratehouse.sources.warehouse import Table, Warehouse
-from ratehouse.streaming.runner import has_started, maintain
+from ratehouse.streaming.runner import has_started, maintain, update_summary
 
 ROLLING_BOARD = Table(
     "rolling_average_board",
@@ -24,7 +24,7 @@ ROLLING_BOARD = Table(
         **RATES,
         "rate_7day_avg": "double",
         "rows_used": "int",
-        "recent": "array<struct<date: date, base_currency: string, rate: double, row_id: string>>",
+        "recent": "array<struct<date date, base_currency string, rate double, row_id string>>",
     },
     clustered_by=["target_currency"],
 )
@@ -35,7 +35,7 @@ LATEST_BOARD = Table(
         "previous_date": "date",
         "previous_rate": "double",
         "change": "double",
-        "recent": "array<struct<date: date, rate: double, sent_at: timestamp_ntz, insert_id: long>>",
+        "recent": "array<struct<date date, rate double, sent_at timestamp_ntz, insert_id bigint>>",
     },
     clustered_by=PAIR,
 )
@@ -84,9 +84,10 @@ def _start(
     def combine(stored: DataFrame, batch: DataFrame) -> DataFrame:
         return summarize(stored.select(*board.clustered_by, F.inline("recent")).unionByName(batch))
 
-    return maintain(
-        warehouse, board, arriving, lambda batch: warehouse.merge(board, batch, combine), every
-    )
+    def add_batch(batch: DataFrame, _: int) -> None:
+        update_summary(warehouse, board, batch, combine)
+
+    return maintain(warehouse, board, arriving, add_batch, every)
 
 
 def _newest_first(*columns: str) -> Column:

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ratehouse.functions.dates import among_dates
 from ratehouse.ingest.inserts import SEND_ORDER, loadable, stored_keys
 from ratehouse.ingest.landing import FETCH_ORDER
 from ratehouse.ingest.payloads import decode_answers, explode_rates, is_ok
 from ratehouse.ingest.validation import DAILY_QUARANTINE, quarantine
-from ratehouse.operators.rows import cached, distinct_dates, first_by, last_by
+from ratehouse.operators.rows import cached, first_by, last_by, on_dates_of
 from ratehouse.schemas import LOAD_KEY, RATES
 from ratehouse.sources.warehouse import Table, Warehouse
 from ratehouse.streaming.runner import maintain
@@ -39,7 +38,7 @@ def start_daily_load(
 ) -> StreamingQuery:
     """Keep the rows of each feed's last valid answer for each day in `FEED_RATES`."""
 
-    def load(batch: DataFrame) -> None:
+    def load(batch: DataFrame, _: int) -> None:
         with cached(decode_answers(batch)) as decoded:
             quarantine(warehouse, DAILY_QUARANTINE, decoded)
             valid = decoded.where(is_ok()).select(
@@ -60,8 +59,8 @@ def start_new_keys(
 ) -> StreamingQuery:
     """Keep the first insert sent for each date and target that ``rates`` lacks in `NEW_KEYS`."""
 
-    def load(batch: DataFrame) -> None:
-        known = stored_keys(rates.where(among_dates("date", distinct_dates(batch))))
+    def load(batch: DataFrame, _: int) -> None:
+        known = stored_keys(on_dates_of(rates, batch))
         with cached(first_by(batch, LOAD_KEY, SEND_ORDER).join(known, LOAD_KEY, "anti")) as new:
             warehouse.merge(NEW_KEYS, new, _keep_first_inserts)
 

@@ -35,7 +35,8 @@ WITH {INSERT_CTES},
 corrected AS (
     SELECT date, base_currency, target_currency, rate FROM inserts WHERE rate > 0
     QUALIFY row_number() OVER (
-        PARTITION BY date, base_currency, target_currency ORDER BY sent_at DESC, insert_id DESC) = 1)
+        PARTITION BY date, base_currency, target_currency ORDER BY sent_at DESC, insert_id DESC
+    ) = 1)
 SELECT *, lag(date) OVER pair AS previous_date, lag(rate) OVER pair AS previous_rate,
     rate / lag(rate) OVER pair - 1 AS change
 FROM corrected {PAIR_WINDOW} QUALIFY lead(date) OVER pair IS NULL"""

@@ -1,16 +1,15 @@
-"""The streams, run into a temporary warehouse until they have caught up with the input tables."""
+"""The streams, run into a trial warehouse until they have caught up with the input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratehouse.models.marts import CURRENCY_MART
 from ratehouse.sources.inputs import read_rates, stream_input
-from ratehouse.sources.warehouse import Warehouse
+from ratehouse.sources.trials import trial_warehouse
 from ratehouse.streaming import boards, loads, totals
 
 
 def stream_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each feed's last valid answer for each day."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = trial_warehouse(spark, data_dir)
     answers = stream_input(spark, data_dir, "daily_payloads")
     loads.start_daily_load(warehouse, answers).awaitTermination()
     return loads.feed_rates(warehouse)
@@ -18,34 +17,39 @@ def stream_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_new_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first insert sent for each date and target that the rates table lacks."""
-    warehouse, inserts = Warehouse.temporary(spark), stream_input(spark, data_dir, "rate_inserts")
+    warehouse = trial_warehouse(spark, data_dir)
+    inserts = stream_input(spark, data_dir, "rate_inserts")
     loads.start_new_keys(warehouse, inserts, read_rates(spark, data_dir)).awaitTermination()
     return warehouse.read(loads.NEW_KEYS).drop("sent_at")
 
 
 def stream_currency_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The by-currency mart over the rates table and all inserts."""
-    warehouse, inserts = Warehouse.temporary(spark), stream_input(spark, data_dir, "rate_inserts")
+    warehouse = trial_warehouse(spark, data_dir)
+    inserts = stream_input(spark, data_dir, "rate_inserts")
     totals.start_currency_stats(warehouse, inserts, read_rates(spark, data_dir)).awaitTermination()
-    return warehouse.read(CURRENCY_MART)
+    return totals.read_totals(warehouse, totals.LIVE_CURRENCY_MART)
 
 
 def stream_rolling_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each currency's newest seven-row average over the rates table and all inserts."""
-    warehouse, inserts = Warehouse.temporary(spark), stream_input(spark, data_dir, "rate_inserts")
+    warehouse = trial_warehouse(spark, data_dir)
+    inserts = stream_input(spark, data_dir, "rate_inserts")
     boards.start_rolling_average(warehouse, inserts, read_rates(spark, data_dir)).awaitTermination()
     return boards.read_board(warehouse, boards.ROLLING_BOARD)
 
 
 def stream_latest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's newest inserted rate and its move since the date before."""
-    warehouse, inserts = Warehouse.temporary(spark), stream_input(spark, data_dir, "rate_inserts")
+    warehouse = trial_warehouse(spark, data_dir)
+    inserts = stream_input(spark, data_dir, "rate_inserts")
     boards.start_latest_rates(warehouse, inserts).awaitTermination()
     return boards.read_board(warehouse, boards.LATEST_BOARD)
 
 
 def stream_hourly_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows delivered, distinct, incomplete and late in each hour."""
-    warehouse, inserts = Warehouse.temporary(spark), stream_input(spark, data_dir, "rate_inserts")
+    warehouse = trial_warehouse(spark, data_dir)
+    inserts = stream_input(spark, data_dir, "rate_inserts")
     totals.start_hourly_intake(warehouse, inserts).awaitTermination()
-    return warehouse.read(totals.HOURLY_INTAKE)
+    return totals.read_totals(warehouse, totals.HOURLY_INTAKE)

@@ -1,6 +1,8 @@
 """Starting streams whose progress and results lie in a warehouse.
 
-After a stop, Spark repeats the last unfinished batch. Every sink in this package is a merge that
+No row may be dropped for being late, so no watermark could ever clear Spark's state store, and
+its custom operators would get all rows of a busy key in one task. These streams keep their state
+in warehouse tables instead. After a stop Spark repeats the last unfinished batch, and every sink
 gives the same table when it is applied twice, so each row counts exactly once.
 """
 
@@ -9,12 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ratehouse.session import setting_if_unset
 from ratehouse.sources import files
-from ratehouse.sources.warehouse import Table, Warehouse
-
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from ratehouse.sources.warehouse import Combine, Table, Warehouse
 
 
 def has_started(warehouse: Warehouse, table: Table) -> bool:
@@ -26,24 +24,34 @@ def maintain(
     warehouse: Warehouse,
     table: Table,
     stream: DataFrame,
-    apply_batch: Callable[[DataFrame], None],
+    apply_batch: Callable[[DataFrame, int], None],
     every: str | None,
 ) -> StreamingQuery:
     """Start or resume the stream that keeps ``table`` current through ``apply_batch``.
 
     With ``every``, such as "5 minutes", it keeps running. Without, it works through the files
-    that have arrived and then stops. State is kept in RocksDB unless the session says otherwise.
+    that have arrived and then stops.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = (
+    return (
         stream.writeStream.queryName(f"{warehouse.database}.{table.name}")
-        .outputMode("update")
         .option("checkpointLocation", _checkpoint(warehouse, table))
         .trigger(**trigger)
-        .foreachBatch(lambda batch, _: apply_batch(batch))
+        .foreachBatch(apply_batch)
+        .start()
     )
-    with setting_if_unset(warehouse.spark, _STATE_STORE_SETTING, _STATE_ON_DISK):
-        return writer.start()
+
+
+def update_summary(warehouse: Warehouse, table: Table, batch: DataFrame, combine: Combine) -> None:
+    """Merge a batch into a table with one row per clustering key. Other keys pass unchanged."""
+    keys = list(table.clustered_by)
+    touched = batch.select(*keys).distinct()
+
+    def combine_touched(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        updated = combine(stored.join(touched, keys, "semi"), changes)
+        return stored.join(touched, keys, "anti").unionByName(updated)
+
+    warehouse.merge(table, batch, combine_touched)
 
 
 def _checkpoint(warehouse: Warehouse, table: Table) -> str:

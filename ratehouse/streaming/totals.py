@@ -1,12 +1,11 @@
-"""Running totals over the inserts, as stateful aggregations.
+"""Running totals over the inserts, in which each insert counts once however often it comes.
 
-No insert may be dropped for being late and a copy can come at any time, so there is no
-watermark and the state remembers every insert id. Each batch emits the new totals of the keys
-it touched, and they overwrite the stored ones.
+A ledger notes the batch in which each insert was first seen. Copies share their ``sent_at``, so
+a batch consults only the ledger's partitions for its own days. Each total notes the last batch
+that it includes, so a repeated batch is not added again.
 """
 
-from dataclasses import replace
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,16 +17,18 @@ from ratehouse.models.marts import CURRENCY_MART, combined_stats, currency_stats
 from ratehouse.operators.rows import cached
 from ratehouse.schemas import RATES
 from ratehouse.sources.warehouse import Table, Warehouse
-from ratehouse.streaming.runner import has_started, maintain
+from ratehouse.streaming.runner import has_started, maintain, update_summary
 
-STATS_AT_START = replace(CURRENCY_MART, name=f"{CURRENCY_MART.name}_at_start")
+_INTAKE_COUNTS = ["deliveries", "inserts", "incomplete", "late"]
 
+LIVE_CURRENCY_MART = Table(
+    f"{CURRENCY_MART.name}_live",
+    {**CURRENCY_MART.columns, "last_batch": "bigint"},
+    clustered_by=["target_currency"],
+)
 HOURLY_INTAKE = Table(
     "hourly_intake",
-    {
-        "hour_start": "timestamp_ntz",
-        **dict.fromkeys(["deliveries", "inserts", "incomplete", "late"], "bigint"),
-    },
+    {"hour_start": "timestamp_ntz", **dict.fromkeys([*_INTAKE_COUNTS, "last_batch"], "bigint")},
     clustered_by=["hour_start"],
 )
 
@@ -35,54 +36,80 @@ HOURLY_INTAKE = Table(
 def start_currency_stats(
     warehouse: Warehouse, inserts: DataFrame, rates: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the by-currency mart equal to one built from ``rates`` and all inserts so far.
+    """Keep `LIVE_CURRENCY_MART` equal to a mart built from ``rates`` and all inserts so far.
 
     ``rates`` is summarised once, on the first start.
     """
-    if not has_started(warehouse, CURRENCY_MART):
-        warehouse.replace(STATS_AT_START, currency_stats(rates), gather=False)
-        warehouse.replace(CURRENCY_MART, warehouse.read(STATS_AT_START), gather=False)
-
-    def combine(stored: DataFrame, totals: DataFrame) -> DataFrame:
-        at_start = warehouse.read(STATS_AT_START).join(totals, "target_currency", "semi")
-        return _overwrite(stored, combined_stats(totals.unionByName(at_start)), "target_currency")
-
-    def store(batch: DataFrame) -> None:
-        with cached(batch) as totals:
-            warehouse.merge(CURRENCY_MART, totals, combine)
-
-    once = loadable(inserts).select("insert_id", "target_currency", "rate")
-    totals = currency_stats(once.dropDuplicates(["insert_id"]))
-    return maintain(warehouse, CURRENCY_MART, totals, store, every)
+    if not has_started(warehouse, LIVE_CURRENCY_MART):
+        at_start = currency_stats(rates).withColumn("last_batch", F.lit(-1))
+        warehouse.replace(LIVE_CURRENCY_MART, at_start, gather=False)
+    arriving = loadable(inserts).select("insert_id", "sent_at", "target_currency", "rate")
+    return _start(warehouse, LIVE_CURRENCY_MART, arriving, _stats_of_new, combined_stats, every)
 
 
 def start_hourly_intake(
     warehouse: Warehouse, inserts: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Count each hour's deliveries and its distinct, incomplete and late inserts."""
-    deliveries = inserts.select(
+    """Count each hour's deliveries and distinct, incomplete and late inserts in `HOURLY_INTAKE`."""
+    arriving = inserts.select(
         "insert_id",
-        hour_start(F.col("sent_at")).alias("hour_start"),
+        "sent_at",
         F.greatest(*map(F.isnull, RATES)).alias("incomplete"),
         (F.datediff(F.col("sent_at").cast("date"), "date") > 1).alias("late"),
     )
-    # Each delivery counts once as a bare hour, and each distinct insert once with its flags.
-    marks = deliveries.dropDuplicates(["insert_id"]).unionByName(
-        deliveries.select("hour_start"), allowMissingColumns=True
-    )
-    totals = marks.groupBy("hour_start").agg(
-        F.count_if(F.isnull("insert_id")).alias("deliveries"),
-        F.count("insert_id").alias("inserts"),
-        F.count_if("incomplete").alias("incomplete"),
-        F.count_if("late").alias("late"),
-    )
+    return _start(warehouse, HOURLY_INTAKE, arriving, _hourly_counts, _combined_counts, every)
+
+
+def read_totals(warehouse: Warehouse, table: Table) -> DataFrame:
+    """A table's totals, without the note of their last batch."""
+    return warehouse.read(table).drop("last_batch")
 
-    def store(batch: DataFrame) -> None:
-        with cached(batch) as hours:
-            warehouse.merge(HOURLY_INTAKE, hours, partial(_overwrite, key="hour_start"))
 
-    return maintain(warehouse, HOURLY_INTAKE, totals, store, every)
+def _start(
+    warehouse: Warehouse,
+    table: Table,
+    arriving: DataFrame,
+    summarize: Callable[[DataFrame], DataFrame],
+    add_up: Callable[[DataFrame], DataFrame],
+    every: str | None,
+) -> StreamingQuery:
+    """``summarize`` totals distinct inserts, which have ``copies`` and ``is_new``."""
+    columns = {"insert_id": "bigint", "sent_on": "date", "first_batch": "bigint"}
+    ledger = Table(f"{table.name}_ledger", columns, dated_by="sent_on", clustered_by=["insert_id"])
+
+    def add_batch(batch: DataFrame, number: int) -> None:
+        def combine(stored: DataFrame, totals: DataFrame) -> DataFrame:
+            included = stored.where(F.col("last_batch") == number)
+            due = totals.join(included, list(table.clustered_by), "anti")
+            added = add_up(stored.drop("last_batch").unionByName(due))
+            return added.withColumn("last_batch", F.lit(number))
+
+        distinct = batch.groupBy(*batch.columns).agg(F.count("*").alias("copies"))
+        seen = warehouse.read_dates_of(ledger, batch).drop("sent_on")
+        is_new = F.isnull("first_batch") | (F.col("first_batch") == number)
+        with cached(distinct.join(seen, "insert_id", "left")) as inserts:
+            batch_totals = summarize(inserts.withColumn("is_new", is_new))
+            update_summary(warehouse, table, batch_totals, combine)
+            unseen = inserts.where(F.isnull("first_batch"))
+            warehouse.append(ledger, unseen.withColumn("first_batch", F.lit(number)))
+
+    dated = arriving.withColumn("sent_on", F.col("sent_at").cast("date"))
+    return maintain(warehouse, table, dated, add_batch, every)
+
+
+def _stats_of_new(inserts: DataFrame) -> DataFrame:
+    return currency_stats(inserts.where("is_new"))
+
+
+def _hourly_counts(inserts: DataFrame) -> DataFrame:
+    is_new = F.col("is_new")
+    return inserts.groupBy(hour_start(F.col("sent_at")).alias("hour_start")).agg(
+        F.sum("copies").alias("deliveries"),
+        F.count_if(is_new).alias("inserts"),
+        F.count_if(is_new & F.col("incomplete")).alias("incomplete"),
+        F.count_if(is_new & F.col("late")).alias("late"),
+    )
 
 
-def _overwrite(stored: DataFrame, totals: DataFrame, key: str) -> DataFrame:
-    return stored.join(totals, key, "anti").unionByName(totals)
+def _combined_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in _INTAKE_COUNTS))

@@ -1,13 +1,15 @@
 """The shared Spark session, warehouses and folders of input tables."""
 
 import os
+import uuid
 
 import pytest
 
+from ratehouse.schemas import RATES
 from ratehouse.session import GROUP_ROWS_SETTING, session_builder
-from ratehouse.sources.warehouse import Warehouse
-
-pytest.register_assert_rewrite("tests.support")
+from ratehouse.sources.warehouse import RATES_TABLE, Warehouse
+from tests import awkward
+from tests.support import frame, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -29,8 +31,22 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def warehouse(spark):
-    return Warehouse.temporary(spark)
+def new_warehouse(spark, tmp_path_factory):
+    """Make a warehouse whose rates table holds the given rows."""
+
+    def make(rates=None, grain=None):
+        root = str(tmp_path_factory.mktemp("warehouse"))
+        made = Warehouse(spark, root, f"test_{uuid.uuid4().hex}", grain)
+        if rates:
+            made.append(RATES_TABLE, frame(spark, RATES, rates))
+        return made
+
+    return make
+
+
+@pytest.fixture
+def warehouse(new_warehouse):
+    return new_warehouse()
 
 
 @pytest.fixture
@@ -64,3 +80,8 @@ def sample_dir():
 @pytest.fixture(scope="session")
 def larger_sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward.tables())

@@ -10,7 +10,7 @@ import pytest
 
 from ratehouse.ingest import exports, queries
 from ratehouse.schemas import RATES
-from ratehouse.sources.warehouse import RATES_TABLE, Warehouse
+from ratehouse.sources.warehouse import RATES_TABLE
 from tests.awkward import ODD_CODES
 from tests.support import day, frame, run_sql, tuples
 
@@ -51,7 +51,7 @@ def test_an_extract_includes_both_bounds_and_comes_newest_first(spark):
     rates = frame(spark, RATES, [(day(n), "AAA", "BBB", 1.0) for n in [0, 1, 2, 3, 1_000_000]])
 
     def extract(*bounds):
-        return [(row.row_no, row.date) for row in exports.numbered_extract(rates, *bounds).collect()]
+        return exports.numbered_extract(rates, *bounds).select("row_no", "date").collect()
 
     assert extract("2024-1-2", "2024-01-03") == [(1, day(2)), (2, day(1))]
     assert extract("2024-1-2", "2024-1-2") == [(1, day(1))]
@@ -61,11 +61,11 @@ def test_an_extract_includes_both_bounds_and_comes_newest_first(spark):
         extract("2024-02-30")
 
 
-def test_a_large_date_is_cut_into_files_of_separate_currencies(spark, setting):
+def test_a_large_date_is_cut_into_files_of_separate_currencies(spark, new_warehouse, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = [(day(0), "AAA", f"{n * 37 % 200:03}", 1.0) for n in range(400)]
     rows.append((day(1), "AAA", "BBB", 1.0))
-    warehouse = Warehouse.temporary(spark, grain="day")
+    warehouse = new_warehouse(grain="day")
     for _ in range(2):
         exports.rewrite_clustered(warehouse, frame(spark, RATES, rows))
         assert tuples(warehouse.read(RATES_TABLE)) == sorted(rows)

@@ -6,7 +6,7 @@ import pytest
 
 from ratehouse.ingest import inserts, uploads
 from ratehouse.schemas import CSV_FILES, RATE_INSERTS, RATE_KEY, RATES
-from ratehouse.sources.warehouse import RATES_TABLE, Warehouse
+from ratehouse.sources.warehouse import RATES_TABLE
 from tests.awkward import CSV_CONTENTS
 from tests.support import day, frame, moment, tuples
 
@@ -32,8 +32,8 @@ def test_a_batch_with_a_null_is_refused_whole_and_reported(spark, warehouse, cap
     assert [record.levelname for record in caplog.records] == ["ERROR"]
 
 
-def test_new_keys_are_appended_with_their_repeats_and_only_once(spark):
-    warehouse = Warehouse.temporary(spark, frame(spark, RATES, [STORED]))
+def test_new_keys_are_appended_with_their_repeats_and_only_once(spark, new_warehouse):
+    warehouse = new_warehouse([STORED])
     incoming = frame(spark, RATES, [OTHER_BASE, NEXT_DAY, NEXT_DAY])
     assert tuples(inserts.append_new(warehouse, incoming)) == [NEXT_DAY, NEXT_DAY]
     written = set(warehouse.read(RATES_TABLE).inputFiles())
@@ -47,8 +47,8 @@ def test_everything_is_new_to_a_missing_table(spark, warehouse):
     assert tuples(warehouse.read(RATES_TABLE)) == [STORED, OTHER_BASE]
 
 
-def test_an_upsert_can_be_repeated(spark):
-    warehouse = Warehouse.temporary(spark, frame(spark, RATES, 2 * [STORED, OTHER_BASE]))
+def test_an_upsert_can_be_repeated(spark, new_warehouse):
+    warehouse = new_warehouse(2 * [STORED, OTHER_BASE])
     corrected = (*STORED[:3], 1.5)
     sent = [(1, 1, moment(2), *corrected), (2, 1, moment(1), *STORED), (3, 1, moment(1), *NEXT_DAY)]
     for origins in [["updated", "inserted"], ["updated", "updated"]]:

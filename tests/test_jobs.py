@@ -14,7 +14,7 @@ from ratehouse.ingest.validation import DAILY_QUARANTINE, RANGE_QUARANTINE
 from ratehouse.models.marts import CURRENCY_MART, DAILY_MART
 from ratehouse.plans.backfill import BACKFILL_LOG, run_backfill
 from ratehouse.plans.daily import RATES_BY_ANSWER, DailyRun, load_answers_once, run_daily
-from ratehouse.schemas import DAILY_PAYLOADS, RANGE_PAYLOADS, RATES
+from ratehouse.schemas import DAILY_PAYLOADS, RANGE_PAYLOADS
 from ratehouse.sources.warehouse import RATES_TABLE, Warehouse
 from ratehouse.streaming.boards import LATEST_BOARD
 from tests.awkward import HEADER
@@ -77,9 +77,10 @@ def test_a_restarted_load_adds_exactly_the_answers_that_are_missing(spark, wareh
     assert tuples(restarted.read(RATES_BY_ANSWER)) == complete
 
 
-def test_each_backfill_sees_what_the_earlier_ones_added(spark):
-    warehouse = Warehouse.temporary(spark, frame(spark, RATES, 2 * [(day(0), "OLD", "X", 9.0)]))
-    done = run_backfill(warehouse, frame(spark, RANGE_PAYLOADS, REQUESTS), "2024-01-01", "2024-1-31")
+def test_each_backfill_sees_what_the_earlier_ones_added(spark, new_warehouse):
+    warehouse = new_warehouse(2 * [(day(0), "OLD", "X", 9.0)])
+    requests = frame(spark, RANGE_PAYLOADS, REQUESTS)
+    done = run_backfill(warehouse, requests, "2024-01-01", "2024-1-31")
     assert tuples(done.rows) == [
         (day(0), "AAA", "Y", 1.0, 1),
         (day(1), "AAA", "X", 1.0, 1),

@@ -14,7 +14,6 @@ from ratehouse.models.pairs import weekday_histories
 from ratehouse.models.plain_sql import WEEKDAY_HISTORY_CTES
 from ratehouse.schemas import PAIR, RATES
 from ratehouse.sources.inputs import read_rates
-from tests import awkward
 from tests.support import frame, run_sql, tuples, write_inputs
 
 WEEKDAYS = list(pd.bdate_range("2023-01-02", periods=400).date)
@@ -49,11 +48,9 @@ def by_pair(rows):
     return rows.toPandas().set_index(PAIR).sort_index()
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward"])
-def data_dir(request, tmp_path_factory, larger_sample_dir):
-    if request.param == "sample":
-        return larger_sample_dir
-    return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward.tables())
+@pytest.fixture(params=["larger_sample_dir", "awkward_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
 
 
 def share_of_good_matches(found, data_dir, tolerance):
@@ -160,7 +157,8 @@ def test_bands_hold_on_later_dates_and_beat_a_constant_band(spark, larger_sample
     assert len(change) == is_forecast.loc[:, is_test].values.sum() and (low <= high).all()
     assert coverage >= 0.85
     assert loss <= 0.95 * mean_loss(change, -constant, constant)
-    assert tuple(forecast.score_bands(bands).first()) == pytest.approx((len(change), coverage, loss))
+    scores = tuple(forecast.score_bands(bands).first())
+    assert scores == pytest.approx((len(change), coverage, loss))
 
 
 def test_a_band_depends_only_on_earlier_dates(spark):

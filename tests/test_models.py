@@ -4,11 +4,11 @@ import math
 
 import pytest
 
-from ratehouse.models import build, checks, marts, pairs, queries
+from ratehouse.models import build, checks, marts, pairs, queries, refresh
 from ratehouse.models.marts import CURRENCY_MART, DAILY_MART
 from ratehouse.schemas import RATES
 from ratehouse.sources.inputs import input_identifier, read_rates
-from ratehouse.sources.warehouse import RATES_TABLE, Warehouse
+from ratehouse.sources.warehouse import RATES_TABLE
 from tests.support import assert_same_table, day, final_plan, frame, tuples, write_inputs
 
 # Ten rates, ten days apart.
@@ -34,8 +34,8 @@ def test_one_nan_makes_all_three_statistics_nan(spark):
     assert all(map(math.isnan, statistics)) and records == 11
 
 
-def test_the_view_shows_later_appends_and_the_marts_wait_for_a_build(spark):
-    warehouse = Warehouse.temporary(spark, frame(spark, RATES, HISTORY[:4]))
+def test_the_view_shows_later_appends_and_the_marts_wait_for_a_build(spark, new_warehouse):
+    warehouse = new_warehouse(HISTORY[:4])
     build.build_models(warehouse)
     warehouse.append(RATES_TABLE, frame(spark, RATES, HISTORY[4:]))
     assert tuples(spark.table(f"{warehouse.database}.stg_exchange_rates")) == HISTORY
@@ -62,17 +62,18 @@ def test_a_null_in_the_source_fails_the_checks(spark, warehouse, tmp_path):
     assert warehouse.read(checks.CHECK_RESULTS).where("NOT passed").count() == 3
 
 
-def test_a_refreshed_mart_equals_a_rebuilt_one(spark):
+def test_a_refreshed_mart_equals_a_rebuilt_one(spark, new_warehouse):
     untouched = [(day(85), "AAA", "CCC", 1.0)]
-    warehouse = Warehouse.temporary(spark, frame(spark, RATES, HISTORY + untouched))
+    warehouse = new_warehouse(HISTORY + untouched)
     build.build_models(warehouse)
     early_files = {path for path in warehouse.read(DAILY_MART).inputFiles() if "2024-01" in path}
     added = frame(spark, RATES, [(day(80), "ZZZ", "BBB", 50.0), (day(200), "AAA", "NEW", 2.0)])
     warehouse.append(RATES_TABLE, added)
-    rebuilt = marts.with_rolling_average(warehouse.read(RATES_TABLE)).toArrow()
+    rates = warehouse.read(RATES_TABLE)
+    rebuilt = marts.with_rolling_average(rates).toArrow()
 
     for _ in range(2):
-        assert build.refresh_daily_mart(warehouse, added).count() == 4
+        assert refresh.refresh_daily_mart(warehouse, rates, added).count() == 4
         assert_same_table(warehouse.read(DAILY_MART).toArrow(), rebuilt)
     assert early_files < set(warehouse.read(DAILY_MART).inputFiles())
 

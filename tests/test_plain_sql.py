@@ -14,7 +14,6 @@ from ratehouse.quality import plain_sql as quality_sql
 from ratehouse.quality import queries as quality
 from ratehouse.streaming import plain_sql as streaming_sql
 from ratehouse.streaming import queries as streaming
-from tests import awkward
 from tests.support import assert_same_table, run_sql, write_inputs
 
 STATEMENTS = {
@@ -33,9 +32,12 @@ STATEMENTS = {
     models.dashboard_rate_evolution: models_sql.RATE_EVOLUTION,
     ingest.daily_payload_validation: ingest_sql.DAILY_VERDICTS,
     ingest.range_payload_validation: ingest_sql.RANGE_VERDICTS,
+    ingest.daily_payload_flatten: ingest_sql.DAILY_QUOTES,
+    ingest.range_payload_flatten: ingest_sql.RANGE_QUOTES,
     ingest.raw_daily_landing: ingest_sql.LANDED_DAILY_OBJECTS,
     ingest.raw_range_landing: ingest_sql.LANDED_RANGE_OBJECTS,
     ingest.required_columns_append: ingest_sql.BATCH_COMPLETENESS,
+    ingest.existing_key_lookup: ingest_sql.KEYS_ON_INCOMING_DATES,
     ingest.deduplicated_append: ingest_sql.ROWS_WITH_NEW_KEYS,
     ingest.rate_upsert: ingest_sql.MERGED_RATES,
     ingest.rate_version_history: ingest_sql.RATE_VERSIONS,
@@ -49,11 +51,13 @@ STATEMENTS = {
     ingest.partitioned_clustered_layout: ingest_sql.CONTENTS_BY_DATE,
     quality.table_deduplication: quality_sql.DISTINCT_ROWS,
     quality.missing_day_gaps: quality_sql.GAPS,
+    quality.backfill_plan: quality_sql.BACKFILL_RANGES,
     quality.latest_rates_freshness: quality_sql.FRESHNESS,
     quality.daily_fetch_health: quality_sql.FETCH_HEALTH,
     quality.carried_forward_answers: quality_sql.CARRIED_FORWARD,
     quality.incoming_jump_check: quality_sql.JUMPS,
     quality.rate_spikes: quality_sql.SPIKES,
+    quality.spike_repairs: quality_sql.REPAIRED_SPIKES,
     quality.triangular_consistency: quality_sql.INCONSISTENT_QUOTES,
     analytics.daily_changes: analytics_sql.DAILY_CHANGES,
     analytics.calendar_week_average: analytics_sql.WEEK_AVERAGES,
@@ -81,11 +85,6 @@ STATEMENTS = {
 each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward.tables())
-
-
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("empty"))

@@ -45,7 +45,8 @@ def search(graph, start):
             hops, _, price = reached[via]
             for code in {code for pair in graph if via in pair for code in pair} - set(reached):
                 direct = graph.get((via, code))
-                reached[code] = hops + 1, via, price * direct if direct else price / graph[code, via]
+                carried = price * direct if direct else price / graph[code, via]
+                reached[code] = hops + 1, via, carried
         level = set(reached) - known
     return reached
 

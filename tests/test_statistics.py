@@ -5,6 +5,7 @@ import random
 import statistics
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from itertools import product
 
 import pytest
 
@@ -55,8 +56,7 @@ def test_percentiles_are_within_half_a_percent_in_rank(spark, larger_sample_dir)
             ordered[target].append(rate)
 
     estimates = tuples(distributions.rate_percentiles(rates))
-    wanted = [(target, percentile) for target in sorted(ordered) for percentile in [1, 25, 50, 75, 99]]
-    assert [row[:2] for row in estimates] == wanted
+    assert [row[:2] for row in estimates] == list(product(sorted(ordered), [1, 25, 50, 75, 99]))
     for target, percentile, count, rate in estimates:
         first, last = bisect_left(ordered[target], rate) + 1, bisect_right(ordered[target], rate)
         slack = 0.005 * count + 1
@@ -96,6 +96,18 @@ def test_misspelled_codes_get_a_suggestion(spark):
     ]
 
 
+def test_spikes_are_explained_and_a_lasting_step_is_no_spike(spark):
+    rates = [4.0] * 30 + [8.0] * 10
+    rates[3], rates[10], rates[17] = 400.0, 0.25, 1.7
+    rows = [(day(n), "AAA", "BBB", rate) for n, rate in enumerate(rates)]
+    found = plausibility.spikes(pair_histories(frame(spark, RATES, rows)))
+    assert tuples(plausibility.with_repairs(found), "date", "cause", "repaired_rate") == [
+        (day(3), "decimal_slip", 4.0),
+        (day(10), "inverted", 4.0),
+        (day(17), "unexplained", None),
+    ]
+
+
 def test_amounts_are_converted_at_the_last_rate_on_or_before_their_day(spark, small_tasks):
     quotes = [(1, "QZD", 2.0), (1, "QZD", 9.0), (2, "QZD", 0.0), (2, "BBB", 7.0), (5, "QZD", 3.0)]
     rates = frame(spark, RATES, [(day(n), "AAA", *quote) for n, *quote in quotes])

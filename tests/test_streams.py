@@ -1,6 +1,8 @@
 """Streams reach the same result however their input is split, ordered and interrupted."""
 
 import os
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,13 +10,12 @@ from pyspark.errors import StreamingQueryException
 
 from ratehouse.ingest.plain_sql import DAILY_VERDICTS
 from ratehouse.ingest.validation import DAILY_QUARANTINE
-from ratehouse.models.marts import CURRENCY_MART
 from ratehouse.schemas import INPUTS
 from ratehouse.sources.inputs import read_rates, stream_input
 from ratehouse.sources.warehouse import Warehouse
 from ratehouse.streaming import boards, loads, plain_sql, totals
 from tests import awkward
-from tests.support import arrow_table, assert_same_table, run_sql, write_inputs
+from tests.support import arrow_table, assert_same_table, run_sql
 
 
 class StopsAfterMerging(Warehouse):
@@ -25,73 +26,82 @@ class StopsAfterMerging(Warehouse):
         raise InterruptedError("stopped by the test")
 
 
-@pytest.fixture(scope="module")
-def data_dir(tmp_path_factory):
-    return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward.tables())
-
-
 @pytest.fixture
-def rates(spark, data_dir):
-    return read_rates(spark, data_dir)
+def rates(spark, awkward_dir):
+    return read_rates(spark, awkward_dir)
 
 
 @pytest.fixture
 def run_in_sittings(spark, warehouse, tmp_path):
-    """Deliver a table as three files, each dated before the last, and fail amid the second."""
+    """Deliver a table as three files, each dated before the last.
+
+    The second batch fails halfway. The third is applied in full, but its commit is lost.
+    """
 
     def run(start, table, *arguments):
         rows = awkward.tables()[table]
         folder = tmp_path / f"{table}.parquet"
         folder.mkdir()
 
-        def sitting(number, kind):
+        def deliver(number):
             path = folder / f"{number}.parquet"
             pq.write_table(arrow_table(INPUTS[table], rows[number::3]), path)
             os.utime(path, (0, 10**9 - number * 10**7))
+
+        def catch_up(kind=Warehouse):
             reopened = kind(spark, warehouse.root, warehouse.database)
             arriving = stream_input(spark, str(tmp_path), table, batch_bytes=1)
             start(reopened, arriving, *arguments).awaitTermination()
 
-        sitting(0, Warehouse)
+        deliver(0)
+        catch_up()
+        deliver(1)
         with pytest.raises(StreamingQueryException, match="stopped by the test"):
-            sitting(1, StopsAfterMerging)
-        sitting(2, Warehouse)
+            catch_up(StopsAfterMerging)
+        deliver(2)
+        catch_up()
+        (commits,) = Path(urlparse(warehouse.root).path).glob("checkpoints/*/commits")
+        for name in ["2", ".2.crc"]:
+            (commits / name).unlink()
+        catch_up()
 
     return run
 
 
-def assert_holds(rows, data_dir, statement):
-    expected = run_sql(data_dir, statement)
+def assert_holds(rows, awkward_dir, statement):
+    expected = run_sql(awkward_dir, statement)
     assert_same_table(rows.select(expected.schema.names).toArrow(), expected)
 
 
-def test_daily_load(warehouse, data_dir, run_in_sittings):
+def test_daily_load(warehouse, awkward_dir, run_in_sittings):
     run_in_sittings(loads.start_daily_load, "daily_payloads")
-    assert_holds(loads.feed_rates(warehouse), data_dir, plain_sql.RATES_OF_LAST_ANSWERS)
+    assert_holds(loads.feed_rates(warehouse), awkward_dir, plain_sql.RATES_OF_LAST_ANSWERS)
     refused = f"SELECT fetch_id, verdict FROM ({DAILY_VERDICTS}) WHERE verdict <> 'ok'"
-    assert_holds(warehouse.read(DAILY_QUARANTINE), data_dir, refused)
+    assert_holds(warehouse.read(DAILY_QUARANTINE), awkward_dir, refused)
 
 
-def test_new_keys(warehouse, data_dir, rates, run_in_sittings):
+def test_new_keys(warehouse, awkward_dir, rates, run_in_sittings):
     run_in_sittings(loads.start_new_keys, "rate_inserts", rates)
-    assert_holds(warehouse.read(loads.NEW_KEYS), data_dir, plain_sql.FIRST_INSERTS_OF_NEW_KEYS)
+    assert_holds(warehouse.read(loads.NEW_KEYS), awkward_dir, plain_sql.FIRST_INSERTS_OF_NEW_KEYS)
 
 
-def test_currency_stats(warehouse, data_dir, rates, run_in_sittings):
+def test_currency_stats(warehouse, awkward_dir, rates, run_in_sittings):
     run_in_sittings(totals.start_currency_stats, "rate_inserts", rates)
-    assert_holds(warehouse.read(CURRENCY_MART), data_dir, plain_sql.CURRENCY_STATS_WITH_INSERTS)
+    mart = warehouse.read(totals.LIVE_CURRENCY_MART)
+    assert_holds(mart, awkward_dir, plain_sql.CURRENCY_STATS_WITH_INSERTS)
 
 
-def test_hourly_intake(warehouse, data_dir, run_in_sittings):
+def test_hourly_intake(warehouse, awkward_dir, run_in_sittings):
     run_in_sittings(totals.start_hourly_intake, "rate_inserts")
-    assert_holds(warehouse.read(totals.HOURLY_INTAKE), data_dir, plain_sql.HOURLY_INTAKE)
+    assert_holds(warehouse.read(totals.HOURLY_INTAKE), awkward_dir, plain_sql.HOURLY_INTAKE)
 
 
-def test_rolling_average(warehouse, data_dir, rates, run_in_sittings):
+def test_rolling_average(warehouse, awkward_dir, rates, run_in_sittings):
     run_in_sittings(boards.start_rolling_average, "rate_inserts", rates)
-    assert_holds(warehouse.read(boards.ROLLING_BOARD), data_dir, plain_sql.NEWEST_ROLLING_AVERAGES)
+    board = warehouse.read(boards.ROLLING_BOARD)
+    assert_holds(board, awkward_dir, plain_sql.NEWEST_ROLLING_AVERAGES)
 
 
-def test_latest_rates(warehouse, data_dir, run_in_sittings):
+def test_latest_rates(warehouse, awkward_dir, run_in_sittings):
     run_in_sittings(boards.start_latest_rates, "rate_inserts")
-    assert_holds(warehouse.read(boards.LATEST_BOARD), data_dir, plain_sql.LATEST_MOVES)
+    assert_holds(warehouse.read(boards.LATEST_BOARD), awkward_dir, plain_sql.LATEST_MOVES)

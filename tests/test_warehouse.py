@@ -29,9 +29,9 @@ def test_a_missing_table_is_empty_and_reading_does_not_create_it(warehouse):
 
 
 @pytest.mark.parametrize("grain", ["day", "month", "year"])
-def test_append_adds_and_replace_replaces(spark, setting, grain):
+def test_append_adds_and_replace_replaces(spark, new_warehouse, setting, grain):
     setting("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    warehouse = Warehouse.temporary(spark, frame(spark, RATES, JANUARY), grain)
+    warehouse = new_warehouse(JANUARY, grain)
     assert warehouse.append(RATES_TABLE, frame(spark, RATES, JANUARY + MARCH)) == 4
     assert tuples(warehouse.read(RATES_TABLE)) == sorted(2 * JANUARY + MARCH)
     assert tuples(warehouse.read(RATES_TABLE, [day(1)])) == 2 * JANUARY[2:]
@@ -47,8 +47,8 @@ def test_a_null_in_a_required_column_fails_the_whole_write(spark, warehouse, col
     assert warehouse.read(RATES_TABLE).isEmpty()
 
 
-def test_reading_a_day_skips_other_partitions(spark):
-    warehouse = Warehouse.temporary(spark, frame(spark, RATES, JANUARY + MARCH))
+def test_reading_a_day_skips_other_partitions(new_warehouse):
+    warehouse = new_warehouse(JANUARY + MARCH)
     (january,) = (path for path in data_files(warehouse) if "2024-01-01" in path.parent.name)
     assert pq.read_table(january)["target_currency"].to_pylist() == ["BBB", "BBB", "CCC"]
     # Damaged on purpose, so that any read of the file fails.
@@ -65,23 +65,23 @@ def test_a_new_catalog_finds_the_tables_again(spark, tmp_path):
         Warehouse(spark, str(tmp_path / "elsewhere"), "first_catalog")
 
 
-def test_a_warehouse_keeps_the_grain_it_was_made_with(spark):
-    made = Warehouse.temporary(spark, frame(spark, RATES, MARCH), grain="year")
+def test_a_warehouse_keeps_the_grain_it_was_made_with(spark, new_warehouse):
+    made = new_warehouse(MARCH, grain="year")
     assert tuples(Warehouse(spark, made.root, made.database).read(RATES_TABLE, [day(70)])) == MARCH
     with pytest.raises(ValueError, match="by year"):
         Warehouse(spark, made.root, made.database, grain="month")
 
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark):
-    warehouse = Warehouse.temporary(spark, frame(spark, RATES, JANUARY + MARCH))
+def test_a_merge_rewrites_only_the_partitions_it_touches(spark, new_warehouse):
+    warehouse = new_warehouse(JANUARY + MARCH)
     before = data_files(warehouse)
     warehouse.merge(RATES_TABLE, frame(spark, RATES, LATER_IN_MARCH), DataFrame.unionByName)
     assert tuples(warehouse.read(RATES_TABLE)) == sorted(JANUARY + MARCH + LATER_IN_MARCH)
     assert [path.parent.name for path in before & data_files(warehouse)] == ["period=2024-01-01"]
 
 
-def test_a_merge_that_stopped_with_a_partition_gone_is_finished_once(spark, monkeypatch):
-    warehouse = Warehouse.temporary(spark, frame(spark, RATES, MARCH))
+def test_a_merge_stopped_amid_its_commit_is_finished_once(spark, new_warehouse, monkeypatch):
+    warehouse = new_warehouse(MARCH)
 
     def stop_amid_the_commit(*_):
         for path in data_files(warehouse):

@@ -66,13 +66,8 @@ def betas(
     histories: DataFrame, benchmark: str = REPORTING_CURRENCY, min_matches: int = 20
 ) -> DataFrame:
     """How each pair's changes follow those of ``benchmark`` against the same base."""
-    interval = ["base_currency", "date", "previous_date"]
-    moves = clipped_changes(histories)
-    is_benchmark = F.col("target_currency") == benchmark
-    leads = moves.where(is_benchmark).select(*interval, F.col("change").alias("lead"))
     moments = (
-        moves.where(~is_benchmark)
-        .join(leads, interval)
+        _beside_benchmark(histories, benchmark)
         .groupBy(*PAIR)
         .agg(
             F.count("*").alias("matches"),
@@ -100,3 +95,21 @@ def strength_index(histories: DataFrame, sized_by: DataFrame | None = None) -> D
     steps = days.median(ratios, "ratio").withColumnsRenamed({"size": "pairs", "median": "step"})
     so_far = Window.partitionBy("base_currency").orderBy("date")
     return steps.withColumn("strength", 100 * F.product("step").over(so_far))
+
+
+def _beside_benchmark(histories: DataFrame, benchmark: str) -> DataFrame:
+    """Each pair's ``change`` with the benchmark's ``lead`` between the same two dates.
+
+    Whole histories are joined as one row each, so a pair's matches come out next to each other
+    and are aggregated where they are, without another shuffle of every change.
+    """
+    both_dates = F.unix_date("date") * 2**32 + F.unix_date("previous_date")
+    moves = F.map_from_entries(F.collect_list(F.struct(both_dates, "change")))
+    pairs = clipped_changes(histories).groupBy(*PAIR).agg(moves.alias("moves"))
+    is_benchmark = F.col("target_currency") == benchmark
+    leads = pairs.where(is_benchmark).select("base_currency", F.col("moves").alias("leads"))
+    side_by_side = F.map_zip_with(
+        "moves", "leads", lambda _, own, lead: F.struct(own.alias("change"), lead.alias("lead"))
+    )
+    joined = pairs.where(~is_benchmark).join(leads, "base_currency")
+    return joined.select(*PAIR, F.inline(F.map_values(side_by_side))).dropna()

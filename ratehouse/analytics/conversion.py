@@ -3,48 +3,47 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratehouse.models.pairs import daily_rates, lowest_rates, usable
 from ratehouse.operators.as_of import with_rate_as_of
+from ratehouse.operators.groups import Groups
 from ratehouse.schemas import REPORTING_CURRENCY
 
 
-def anchor_rates(daily: DataFrame, reporting: str = REPORTING_CURRENCY) -> DataFrame:
-    """Each ``currency`` that is quoted as a base against ``reporting``, with date and rate."""
-    anchors = daily.where(F.col("target_currency") == reporting)
+def anchor_rates(rates: DataFrame, reporting: str = REPORTING_CURRENCY) -> DataFrame:
+    """The daily rates of each ``currency`` that is quoted as a base against ``reporting``."""
+    anchors = daily_rates(rates.where(F.col("target_currency") == reporting))
     return anchors.select("date", F.col("base_currency").alias("currency"), "rate")
 
 
-def rebase(daily: DataFrame, reporting: str = REPORTING_CURRENCY) -> DataFrame:
+def rebase(rates: DataFrame, reporting: str = REPORTING_CURRENCY) -> DataFrame:
     """Restate each daily rate as units of a currency per unit of ``reporting``.
 
     A quote needs its base's rate against ``reporting`` on the same date. The result's column is
     named after the reporting currency, such as ``per_qzd``.
     """
     base, target = F.col("base_currency"), F.col("target_currency")
-    anchors = anchor_rates(daily, reporting).toDF("date", "base_currency", "anchor")
-    anchor = F.when(base == reporting, 1.0).otherwise(F.col("anchor"))
+    anchor = F.when(base == reporting, 1.0).when(target == reporting, F.col("rate"))
+    anchored = Groups(rates, ["date", "base_currency"]).with_totals(
+        usable(rates).where(base != target), lowest_rates, anchor=F.min(anchor)
+    )
     units = F.when(target == reporting, 1.0).otherwise(F.col("rate"))
-    return (
-        daily.where(base != target)
-        .join(anchors, ["date", "base_currency"], "left")
-        .where(anchor.isNotNull())
-        .select(
-            "date",
-            base.alias("via_base"),
-            F.when(target == reporting, base).otherwise(target).alias("currency"),
-            (units / anchor).alias(f"per_{reporting.lower()}"),
-        )
+    return anchored.where(F.col("anchor").isNotNull()).select(
+        "date",
+        base.alias("via_base"),
+        F.when(target == reporting, base).otherwise(target).alias("currency"),
+        (units / F.col("anchor")).alias(f"per_{reporting.lower()}"),
     )
 
 
 def convert_amounts(
-    amounts: DataFrame, daily: DataFrame, reporting: str = REPORTING_CURRENCY
+    amounts: DataFrame, rates: DataFrame, reporting: str = REPORTING_CURRENCY
 ) -> DataFrame:
     """Convert each ``amount`` in a ``currency`` at the last rate on or before its ``date``.
 
     Adds ``rate_date`` and a column named after the reporting currency, such as ``amount_qzd``.
     Both are null where there is no such rate.
     """
-    priced = with_rate_as_of(amounts, anchor_rates(daily, reporting), ["currency"], same_day=True)
+    priced = with_rate_as_of(amounts, anchor_rates(rates, reporting), ["currency"], same_day=True)
     return priced.select(
         *amounts.columns,
         F.col("as_of.date").alias("rate_date"),

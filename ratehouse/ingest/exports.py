@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import parse_bounds
 from ratehouse.functions.numbers import is_finite
-from ratehouse.operators.groups import number_rows
-from ratehouse.schemas import RATE_KEY, RATES
+from ratehouse.models.pairs import lowest_rates
+from ratehouse.operators.groups import Groups, in_even_ranges, number_rows
+from ratehouse.schemas import RATES
 from ratehouse.sources.scratch import materialize
 from ratehouse.sources.warehouse import RATES_TABLE, Warehouse
 
@@ -15,14 +16,16 @@ def daily_documents(rates: DataFrame) -> DataFrame:
     """One JSON ``body`` per date and base in the shape of a daily answer.
 
     JSON has no NaN or infinity and a name holds one value, so each target gets its lowest finite
-    rate. Repeats are reduced first: what is gathered in one place is exactly one document.
+    rate. Masses of repeats are reduced first, so no task gathers much more than its documents.
     """
-    lowest = rates.where(is_finite("rate")).groupBy(*RATE_KEY).agg(F.min("rate").alias("rate"))
+    key = ["date", "base_currency"]
+    finite = Groups(rates, key).thinned(rates.where(is_finite("rate")).select(*RATES), lowest_rates)
+    lowest = lowest_rates(finite.repartition(*key))
     members = F.sort_array(F.collect_list(F.struct("target_currency", "rate")))
     document = F.struct(
         F.col("base_currency").alias("base"), "date", F.map_from_entries(members).alias("rates")
     )
-    return lowest.groupBy("date", "base_currency").agg(
+    return lowest.groupBy(*key).agg(
         F.count("*").alias("quotes"), F.to_json(document).alias("body")
     )
 
@@ -50,12 +53,9 @@ def rewrite_clustered(warehouse: Warehouse, rates: DataFrame) -> int:
     """Replace the rates table by ``rates`` so that each file holds one stretch of currencies.
 
     Range partitioning cuts a large date into files with separate currency ranges, which lets a
-    reader of one currency skip the others by their statistics. The number of the reading task
-    comes last so that even a mass of equal rows is cut.
+    reader of one currency skip the others by their statistics.
     """
-    ranged = rates.withColumn("_reader", F.spark_partition_id()).repartitionByRange(
-        "date", "target_currency", "base_currency", "_reader"
-    )
+    ranged = in_even_ranges(rates, ["date", "target_currency", "base_currency"])
     return warehouse.replace(RATES_TABLE, ranged, gather=False)
 
 

@@ -31,8 +31,10 @@ def rate_versions(inserts: DataFrame) -> DataFrame:
     sent = loadable(inserts).select(*SEND_ORDER, *RATES)
     keys = Groups(sent, RATE_KEY)
     compared = keys.with_trailing(sent, SEND_ORDER, 1, previous_rate=F.lag("rate").over)
-    openers = compared.where(~F.col("rate").eqNullSafe(F.col("previous_rate")))
+    openers = keys.settled(compared.where(~F.col("rate").eqNullSafe(F.col("previous_rate"))))
     versions = keys.with_number(openers, SEND_ORDER, "version").select(
         *RATE_KEY, F.col("version").cast("int"), "rate", F.col("sent_at").alias("valid_from")
     )
-    return keys.with_trailing(versions, [F.desc("version")], 1, valid_to=F.lag("valid_from").over)
+    return keys.with_trailing(
+        keys.settled(versions), [F.desc("version")], 1, valid_to=F.lag("valid_from").over
+    )

@@ -67,13 +67,15 @@ def unmatched_quotes(versions: DataFrame, rates: DataFrame) -> DataFrame:
     """Quotes of current objects that the rates table lacks (missing) or has otherwise (differs)."""
     decoded = materialize(decode_objects(versions).where(is_ok()))
     stored = on_dates_of(rates, range_days(decoded))
-    # One aggregate over both sides leaves a row per distinct rate, however often it is repeated.
-    landed = range_quotes(decoded).withColumn("raw", F.lit(True))
-    both = landed.unionByName(stored.select(*RATES, F.lit(False).alias("raw")))
-    distinct_rates = both.groupBy(*RATES).agg(
-        F.count_if("raw").alias("objects"), F.bool_or(~F.col("raw")).alias("stored")
-    )
-    marked = Groups(both, RATE_KEY).with_totals(distinct_rates, key_stored=F.max("stored"))
+    landed = range_quotes(decoded).withColumn("stored", F.lit(False))
+    both = landed.unionByName(stored.select(*RATES, F.lit(True).alias("stored")))
+
+    def by_rate(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*RATES).agg(
+            F.count_if(~F.col("stored")).alias("objects"), F.bool_or("stored").alias("stored")
+        )
+
+    marked = Groups(both, RATE_KEY).with_totals(both, by_rate, key_stored=F.max("stored"))
     finding = F.when(F.col("key_stored"), "differs").otherwise("missing")
     return marked.where(~F.col("stored")).select(*RATES, finding.alias("finding"), "objects")
 

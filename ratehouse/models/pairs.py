@@ -21,20 +21,24 @@ def usable(rates: DataFrame) -> DataFrame:
     return rates.where((F.col("rate") > 0) & is_finite("rate")).select(*RATES)
 
 
+def lowest_rates(rates: DataFrame) -> DataFrame:
+    """One row per date and pair, with the lowest of their rates."""
+    return rates.groupBy(*RATE_KEY).agg(F.min("rate").alias("rate"))
+
+
 def daily_rates(rates: DataFrame) -> DataFrame:
     """One row per date and pair, with the lowest usable rate stored for them."""
-    return usable(rates).groupBy(*RATE_KEY).agg(F.min("rate").alias("rate"))
+    return lowest_rates(usable(rates))
+
+
+def thinned_rates(rates: DataFrame) -> DataFrame:
+    """The usable rows, but only the daily rates of pairs with more rows than a task should get."""
+    return Groups(rates, PAIR).thinned(usable(rates), lowest_rates)
 
 
 def pair_histories(rates: DataFrame) -> DataFrame:
-    """`daily_rates` distributed by pair, so that no later step per pair has to shuffle again.
-
-    Oversized pairs are reduced to their daily rates before they are brought together.
-    """
-    rows, oversized = Groups(rates, PAIR).split(usable(rates))
-    if oversized is not None:
-        rows = rows.unionByName(daily_rates(oversized))
-    return daily_rates(rows.repartition(*PAIR))
+    """`daily_rates` distributed by pair, so that no later step per pair has to shuffle again."""
+    return lowest_rates(thinned_rates(rates).repartition(*PAIR))
 
 
 def weekday_histories(rates: DataFrame) -> DataFrame:

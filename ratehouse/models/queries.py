@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ratehouse.ingest.inserts import loadable_once
 from ratehouse.models import build, checks, dashboard, marts, refresh
 from ratehouse.models.marts import CURRENCY_MART, DAILY_MART
+from ratehouse.operators.groups import sorted_evenly
 from ratehouse.schemas import RATES
 from ratehouse.sources.inputs import input_identifier, read_input, read_rates
 from ratehouse.sources.scratch import materialize
@@ -22,14 +23,14 @@ def daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily mart and read it newest date first."""
     warehouse = trial_warehouse(spark, data_dir)
     build.build_daily_mart(warehouse, marts.staged(read_rates(spark, data_dir)))
-    return warehouse.read(DAILY_MART).orderBy(F.desc("date"))
+    return sorted_evenly(warehouse.read(DAILY_MART), [F.desc("date")])
 
 
 def by_currency_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the by-currency mart and read it highest average first."""
     warehouse = trial_warehouse(spark, data_dir)
     build.build_currency_mart(warehouse, marts.staged(read_rates(spark, data_dir)))
-    return warehouse.read(CURRENCY_MART).orderBy(F.desc("avg_rate"))
+    return sorted_evenly(warehouse.read(CURRENCY_MART), [F.desc("avg_rate")])
 
 
 def model_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,8 @@ def _stretch(rates: DataFrame, since: DataFrame, targets: Groups) -> DataFrame:
     marked = targets.join(needed, since, "inner")
     is_affected = F.col("date") >= F.col("since")
     rows = _lead_in(marked.where(~is_affected)).unionByName(marked.where(is_recent & is_affected))
-    return with_rolling_average(rows, targets).where(is_affected).select(*DAILY_MART.columns)
+    averaged = with_rolling_average(targets.settled(rows), targets)
+    return averaged.where(is_affected).select(*DAILY_MART.columns)
 
 
 def _lead_in(rates: DataFrame) -> DataFrame:

@@ -9,22 +9,22 @@ from ratehouse.operators.groups import Groups
 
 
 def with_rate_as_of(
-    rows: DataFrame, daily: DataFrame, keys: Sequence[str], same_day: bool
+    rows: DataFrame, rates: DataFrame, keys: Sequence[str], same_day: bool
 ) -> DataFrame:
-    """Add ``as_of``: the latest date and rate of the row's key before its ``date``, or null.
+    """Add ``as_of``: the key's latest date before the row's ``date``, and its lowest rate then.
 
-    ``daily`` has one rate per key and date; with ``same_day`` that of the row's own date counts.
-    Only the distinct dates asked for enter the window, so it holds at most two rows per key and
-    calendar day, however many rows ask.
+    With ``same_day`` the row's own date counts too. No key may be oversized in ``rates``. In
+    ``rows`` any may be, because only the distinct dates asked for enter the window.
     """
     dated = [*keys, "date"]
-    known = daily.select(*dated, F.struct("date", "rate").alias("_known"))
-    timeline = known.unionByName(rows.select(*dated).distinct(), allowMissingColumns=True)
-    is_question = F.isnull("_known")
+    questions = rows.select(*dated).distinct()
+    timeline = rates.select(*dated, "rate").unionByName(questions, allowMissingColumns=True)
+    lowest_last = F.desc_nulls_last("rate") if same_day else F.desc_nulls_first("rate")
     so_far = (
         Window.partitionBy(*keys)
-        .orderBy("date", is_question.asc() if same_day else is_question.desc())
+        .orderBy("date", lowest_last)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    answers = timeline.withColumn("as_of", F.last("_known", ignorenulls=True).over(so_far))
-    return Groups(rows, dated).join(rows, answers.where(is_question).drop("_known"), "left")
+    known = F.when(F.col("rate").isNotNull(), F.struct("date", "rate"))
+    answers = timeline.withColumn("as_of", F.last(known, ignorenulls=True).over(so_far))
+    return Groups(rows, dated).join(rows, answers.where(F.isnull("rate")).drop("rate"), "left")

@@ -5,9 +5,11 @@ whose other side is an aggregate. `Groups` finds the few keys that hold more tha
 of the rows and gives them a plan of their own. All other keys take the plain window or join.
 """
 
+import operator
 from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ratehouse.operators.rows import Order
@@ -17,6 +19,9 @@ from ratehouse.sources.scratch import checkpoint, materialize
 # Rows that a group at the size limit is expected to contribute to the estimate of its size.
 _ESTIMATE_ROWS = 200
 
+# An aggregation by keys that include those of the groups.
+Aggregate = Callable[[DataFrame], DataFrame]
+
 
 class Groups:
     """The groups that ``keys`` form in ``sized_by``, and operations on rows with those keys.
@@ -28,15 +33,22 @@ class Groups:
 
     def __init__(self, sized_by: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
-        self._task_rows, self._oversized = _find_oversized(sized_by, self.keys)
+        self._task_rows, self._is_oversized = _find_oversized(sized_by, self.keys)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The rows of ordinary groups, and those of oversized groups if there are any."""
-        if self._oversized is None:
+        if self._is_oversized is None:
             return rows, None
-        oversized = F.broadcast(self._oversized)
-        is_member = F.struct(*self.keys) == F.col("_group")
-        return rows.join(oversized, is_member, "anti"), rows.join(oversized, is_member, "semi")
+        return rows.where(~self._is_oversized.eqNullSafe(True)), rows.where(self._is_oversized)
+
+    def thinned(self, rows: DataFrame, aggregate: Aggregate) -> DataFrame:
+        """The rows, with those of oversized groups replaced by their ``aggregate``."""
+        ordinary, oversized = self.split(rows)
+        return ordinary if oversized is None else ordinary.unionByName(aggregate(oversized))
+
+    def settled(self, rows: DataFrame) -> DataFrame:
+        """One operation's result made ready for the next: stored, if that would read it twice."""
+        return rows if self._is_oversized is None else materialize(rows)
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
         """An inner, left, semi or anti join with ``lookup``, which has one row per key."""
@@ -47,9 +59,17 @@ class Groups:
             return joined
         return joined.unionByName(oversized.join(F.broadcast(oversized_lookup), self.keys, how))
 
-    def with_totals(self, rows: DataFrame, **totals: Column) -> DataFrame:
-        """Add aggregates over its whole group to each row."""
+    def with_totals(
+        self, rows: DataFrame, aggregate: Aggregate | None = None, **totals: Column
+    ) -> DataFrame:
+        """Add totals over its whole group to each row, or to each row of their ``aggregate``.
+
+        For ordinary groups, one shuffle serves both the aggregate and the totals.
+        """
         ordinary, oversized = self.split(rows)
+        if aggregate is not None:
+            ordinary = aggregate(ordinary.repartition(*self.keys))
+            oversized = None if oversized is None else aggregate(oversized)
         group = Window.partitionBy(*self.keys)
         result = ordinary.withColumns({name: total.over(group) for name, total in totals.items()})
         if oversized is None:
@@ -147,47 +167,68 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     return _number_slices(checkpoint(_sorted_slices(rows, order)), [], name)
 
 
+def sorted_evenly(rows: DataFrame, order: Order) -> DataFrame:
+    """Sort a whole table, also if a large share of its rows are tied."""
+    return _with_reader(rows).orderBy(*order, "_reader").drop("_reader")
+
+
+def in_even_ranges(rows: DataFrame, order: Order) -> DataFrame:
+    """Partition rows into consecutive ranges of about equally many rows, whatever their ties.
+
+    The number is fixed because adaptive execution goes by bytes, and copies take next to none.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    return _with_reader(rows).repartitionByRange(tasks, *order, "_reader").drop("_reader")
+
+
 def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
     """The exact number of rows in the largest group, 0 if there are none."""
     return rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
 
 
-def _find_oversized(rows: DataFrame, keys: list[str]) -> tuple[int, DataFrame | None]:
-    """A task's share of the rows, and the keys that are estimated to exceed it.
+def _find_oversized(rows: DataFrame, keys: list[str]) -> tuple[int, Column | None]:
+    """A task's share of the rows, and a filter for the keys that are estimated to exceed it.
 
     At most one key per shuffle partition can exceed an even share, which bounds everything
     that this module collects or broadcasts.
     """
-    spark = rows.sparkSession
-    floor, tasks = group_rows(spark), shuffle_partitions(spark)
+    floor, tasks = group_rows(rows.sparkSession), shuffle_partitions(rows.sparkSession)
     fraction = min(1.0, _ESTIMATE_ROWS / floor)
-    probe = rows.select(*keys).sample(fraction, seed=0)
-    sizes = probe.groupBy(*keys).agg((F.count("*") / fraction).alias("_size"))
-    largest = sizes.where(F.col("_size") > floor).orderBy(F.desc("_size")).limit(tasks).toArrow()
-    if largest.num_rows == 0:
-        return floor, None
-    task_rows = max(floor, int(probe.count() / fraction / tasks))
-    oversized = sum(size > task_rows for size in largest["_size"].to_pylist())
-    if oversized == 0:
+    size, table = (F.count("*") / fraction).alias("_size"), Observation()
+    probe = rows.select(*keys).sample(fraction, seed=0).observe(table, size)
+    key_hash = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in probe.schema))
+    sizes = probe.groupBy(*keys).agg(size, key_hash.alias("_hash"))
+    largest = sizes.where(F.col("_size") > floor).orderBy(F.desc("_size")).take(tasks)
+    task_rows = max(floor, int(table.get["_size"] / tasks)) if largest else floor
+    oversized = [group for group in largest if group["_size"] > task_rows]
+    if not oversized:
         return task_rows, None
-    found = spark.createDataFrame(largest.slice(0, oversized), sizes.schema)
-    return task_rows, found.select(F.struct(*keys).alias("_group"))
+    # The hashes pick the keys. The lists for each column let the scan skip row groups.
+    listed = [_among(key, {group[key] for group in oversized}) for key in keys]
+    hashed = key_hash.isin([group["_hash"] for group in oversized])
+    return task_rows, reduce(operator.and_, [*listed, hashed])
+
+
+def _among(column: str, values: set) -> Column:
+    listed = F.col(column).isin(sorted(values - {None}))
+    return listed | F.isnull(column) if None in values else listed
+
+
+def _with_reader(rows: DataFrame) -> DataFrame:
+    """Tell equal rows apart by the task that reads them.
+
+    Unlike a random salt, this sends each row to the same place when a lost task is run again.
+    """
+    return rows.withColumn("_reader", F.spark_partition_id())
 
 
 def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
     """Cut the sorted rows into slices, within which ``_place`` counts up by one.
 
     The cuts differ from run to run, so the result has to be stored before it is read twice.
-    Equal rows are told apart by the task that read them: a mass of copies can then span slices,
-    and a task that is run again sends each row to the same slice as before.
     """
-    return (
-        rows.withColumn("_reader", F.spark_partition_id())
-        .repartitionByRange(*order, "_reader")
-        .sortWithinPartitions(*order)
-        .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-        .drop("_reader")
-    )
+    places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    return in_even_ranges(rows, order).sortWithinPartitions(*order).withColumns(places)
 
 
 def _number_slices(sliced: DataFrame, keys: list[str], name: str) -> DataFrame:

@@ -73,10 +73,13 @@ def key_collisions(decoded: DataFrame, stored: DataFrame) -> DataFrame:
     """
     quoted = range_quotes(decoded).select(*RATE_KEY, F.lit(False).alias("stored"))
     both = quoted.unionByName(stored.select(*RATE_KEY, F.lit(True).alias("stored")))
-    bases = both.groupBy(*RATE_KEY).agg(
-        F.count_if(~F.col("stored")).alias("requests"), F.bool_or("stored").alias("stored")
-    )
-    counted = Groups(both, LOAD_KEY).with_totals(bases, stored_bases=F.count_if("stored"))
+
+    def by_base(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*RATE_KEY).agg(
+            F.count_if(~F.col("stored")).alias("requests"), F.bool_or("stored").alias("stored")
+        )
+
+    counted = Groups(both, LOAD_KEY).with_totals(both, by_base, stored_bases=F.count_if("stored"))
     colliding = counted.where(~F.col("stored") & (F.col("stored_bases") > 0))
     return colliding.select(*RATE_KEY, "stored_bases", "requests")
 
@@ -99,10 +102,12 @@ def _metrics(decoded: DataFrame, keys: DataFrame, new_rows: DataFrame) -> DataFr
     )
     inserted = new_rows.groupBy("fetch_id", "date").agg(F.count("*").alias("rows_inserted"))
     at_start = keys.groupBy("date").agg(F.count("*").alias("at_start"))
-    dates = Groups(built, ["date"])
-    turns = dates.join(built.join(inserted, ["fetch_id", "date"], "left"), at_start, "left")
+    turns = built.join(inserted, ["fetch_id", "date"], "left")
+    # The broadcast side has one count per date, so the calendar bounds it.
+    turns = turns.join(F.broadcast(at_start), "date", "left").fillna(0)
     totals = (
-        dates.with_total_before(turns.fillna(0), FETCH_ORDER, "rows_inserted", "added")
+        Groups(built, ["date"])
+        .with_total_before(turns, FETCH_ORDER, "rows_inserted", "added")
         .withColumn("existing_keys", F.col("at_start") + F.col("added"))
         .groupBy("fetch_id")
         .agg(*(F.sum(name).alias(name) for name in _FIGURES))

@@ -16,8 +16,11 @@ _SKETCH_BITS = 14
 
 def distinct_rows(rates: DataFrame) -> DataFrame:
     """Each distinct row with its ``copies`` and the number of rates its date and pair have."""
-    counted = rates.groupBy(*RATES).agg(F.count("*").alias("copies"))
-    return Groups(rates, RATE_KEY).with_totals(counted, rates_for_key=F.count("*"))
+
+    def count_copies(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*RATES).agg(F.count("*").alias("copies"))
+
+    return Groups(rates, RATE_KEY).with_totals(rates, count_copies, rates_for_key=F.count("*"))
 
 
 def deduplicate(warehouse: Warehouse, rates: DataFrame) -> DataFrame:
@@ -32,9 +35,7 @@ def gaps(rates: DataFrame) -> DataFrame:
 
     A day is expected if it is a weekday on which the table has any row.
     """
-    days, oversized = Groups(rates, PAIR).split(rates.select(*RATE_KEY))
-    if oversized is not None:
-        days = days.unionByName(oversized.distinct())
+    days = Groups(rates, PAIR).thinned(rates.select(*RATE_KEY), DataFrame.distinct)
     # The calendar has one short row per date, whatever the size of the table.
     days = days.repartition(*PAIR).join(F.broadcast(_expected_calendar(rates)), "date")
 

@@ -7,18 +7,19 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratehouse.analytics.conversion import anchor_rates
 from ratehouse.functions.numbers import median_of_sorted, outside
-from ratehouse.models.pairs import by_date
+from ratehouse.models.pairs import by_date, thinned_rates, usable
 from ratehouse.operators.as_of import with_rate_as_of
 from ratehouse.operators.rows import evaluate_once
-from ratehouse.schemas import PAIR, RATES, REPORTING_CURRENCY
+from ratehouse.schemas import PAIR, RATE_KEY, RATES, REPORTING_CURRENCY
 from ratehouse.sources.scratch import materialize
 
 
-def jumps(incoming: DataFrame, daily: DataFrame, low: float = 0.9, high: float = 1.1) -> DataFrame:
+def jumps(incoming: DataFrame, rates: DataFrame, low: float = 0.9, high: float = 1.1) -> DataFrame:
     """Compare each incoming rate with its pair's last daily rate from before its date."""
     ratio = F.col("rate") / F.col("as_of.rate")
-    return with_rate_as_of(incoming, daily, PAIR, same_day=False).select(
+    return with_rate_as_of(incoming, thinned_rates(rates), PAIR, same_day=False).select(
         "insert_id",
         F.col("as_of.date").alias("reference_date"),
         F.col("as_of.rate").alias("reference_rate"),
@@ -70,16 +71,22 @@ def with_repairs(found: DataFrame, low: float = 0.9, high: float = 1.1) -> DataF
 
 
 def inconsistent_quotes(
-    daily: DataFrame, vehicle: str = REPORTING_CURRENCY, low: float = 0.999, high: float = 1.001
+    rates: DataFrame, vehicle: str = REPORTING_CURRENCY, low: float = 0.999, high: float = 1.001
 ) -> DataFrame:
-    """The daily rates that disagree with the two currencies' own quotes against ``vehicle``."""
+    """The daily rates that disagree with the two currencies' own quotes against ``vehicle``.
+
+    Few targets have such a quote, so that join comes before rows are reduced to daily rates.
+    """
     base, target = F.col("base_currency"), F.col("target_currency")
-    anchors = daily.where(target == vehicle).select("date", "base_currency", "rate")
+    anchors = anchor_rates(rates, vehicle)
     # An implied rate can only be zero by underflow, and then every rate is infinitely far off.
     ratio = F.coalesce(F.try_divide("rate", "implied_rate"), F.lit(math.inf))
     return (
-        daily.where((base != target) & (base != vehicle) & (target != vehicle))
+        usable(rates)
+        .where((base != target) & (base != vehicle) & (target != vehicle))
         .join(anchors.toDF("date", "target_currency", "of_target"), ["date", "target_currency"])
+        .groupBy(*RATE_KEY, "of_target")
+        .agg(F.min("rate").alias("rate"))
         .join(anchors.toDF("date", "base_currency", "of_base"), ["date", "base_currency"])
         .select(*RATES, (F.col("of_base") / F.col("of_target")).alias("implied_rate"))
         .withColumn("ratio", ratio)

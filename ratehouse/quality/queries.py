@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratehouse.ingest.inserts import loadable_once
 from ratehouse.ingest.payloads import decode_answers
-from ratehouse.models.pairs import daily_rates, pair_histories
+from ratehouse.models.pairs import pair_histories
 from ratehouse.quality import coverage, fetches, plausibility
 from ratehouse.sources.inputs import read_documents, read_input, read_rates
 from ratehouse.sources.trials import trial_warehouse
@@ -49,7 +49,7 @@ def carried_forward_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 def incoming_jump_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the waiting inserts that are over a tenth away from their pair's last stored rate."""
     incoming = loadable_once(read_input(spark, data_dir, "rate_inserts"))
-    return plausibility.jumps(incoming, daily_rates(read_rates(spark, data_dir)))
+    return plausibility.jumps(incoming, read_rates(spark, data_dir))
 
 
 def rate_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def spike_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def triangular_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quotes that are over a thousandth away from the rate implied by the vehicle currency."""
-    return plausibility.inconsistent_quotes(daily_rates(read_rates(spark, data_dir)))
+    return plausibility.inconsistent_quotes(read_rates(spark, data_dir))
 
 
 def currency_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = configured or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if spark.sparkContext.master.split("[")[0] != "local":
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return f"file:{tempfile.gettempdir()}"
 

@@ -18,8 +18,8 @@ from ratehouse.sources import files
 # For each partition grain, the date fields that lead to the first day of a period.
 GRAINS = {"day": {}, "month": {"day": 1}, "year": {"month": 1, "day": 1}}
 
-# How many tasks share a partition's rows by their clustering, before Spark splits them further.
-_WRITERS_PER_PARTITION = 8
+# Into how many pieces a partition's rows are cut, before Spark joins or splits those by size.
+_PIECES = {"day": 1, "month": 8, "year": 96}
 
 # Spark's default is a task for each partition folder, which costs more than listing it.
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -209,14 +209,17 @@ class Warehouse:
         return conformed.select(*self._stored_columns(table))
 
     def _gathered(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Rows in tasks of even size: small partitions share one and large ones get many."""
+        """Rows in tasks of even size: small partitions share one and large ones get many.
+
+        Rows stay together if they come from one task and agree in partition and clustering.
+        """
         partition = self._partition_column(table)
         conformed = self._conformed(table, rows)
         if partition is None:
             return conformed.hint("rebalance")
-        writer = F.pmod(F.xxhash64(partition, *table.clustered_by), F.lit(_WRITERS_PER_PARTITION))
-        shared_out = conformed.withColumn("_writer", writer).hint("rebalance", partition, "_writer")
-        return shared_out.drop("_writer")
+        origin = F.xxhash64(F.spark_partition_id(), *table.clustered_by)
+        pieces = conformed.withColumn("_piece", F.pmod(origin, F.lit(_PIECES[self.grain])))
+        return pieces.hint("rebalance", partition, "_piece").drop("_piece")
 
     def _clustered(self, table: Table, rows: DataFrame) -> DataFrame:
         order = [*filter(None, [self._partition_column(table)]), *table.clustered_by]

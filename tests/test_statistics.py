@@ -10,7 +10,7 @@ from itertools import product
 import pytest
 
 from ratehouse.analytics import conversion, distributions
-from ratehouse.models.pairs import daily_rates, pair_histories
+from ratehouse.models.pairs import pair_histories
 from ratehouse.quality import coverage, plausibility
 from ratehouse.schemas import RATES
 from ratehouse.sources.inputs import read_rates
@@ -121,4 +121,4 @@ def test_amounts_are_converted_at_the_last_rate_on_or_before_their_day(spark, sm
         (None, "AAA", 10.0, None, None),
     ]
     amounts = frame(spark, columns, [row[:3] for row in expected])
-    assert tuples(conversion.convert_amounts(amounts, daily_rates(rates))) == expected
+    assert tuples(conversion.convert_amounts(amounts, rates)) == expected

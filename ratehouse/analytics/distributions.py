@@ -33,7 +33,7 @@ def change_buckets(histories: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("changes") / total)
 
 
-def rate_percentiles(rates: DataFrame, accuracy: int = 1000) -> DataFrame:
+def rate_percentiles(rates: DataFrame, accuracy: int = 500) -> DataFrame:
     """Percentiles of each target's n finite rates, off by at most n / ``accuracy`` in rank."""
     fractions = [percentile / 100 for percentile in PERCENTILES]
     sketched = (

@@ -36,18 +36,18 @@ def shortest_routes(rates: DataFrame, reporting: str = REPORTING_CURRENCY) -> Da
     """
     links = usable(rates)
     dates = links.select("date").distinct()
-    frontier = dates.select(
+    origins = dates.select(
         "date",
         F.lit(reporting).alias("currency"),
         F.lit(0).alias("hops"),
         F.lit(reporting).alias("via"),
         F.lit(1.0).alias("price"),
     )
-    reached = []
+    frontier, reached = materialize(origins), []
     while largest_group(links, ["date"]) > group_rows(rates.sparkSession):
         links, frontier = _hop(links, frontier)
         reached.append(frontier)
-    by_date = links.groupBy("date").cogroup(frontier.toDF(*frontier.columns).groupBy("date"))
+    by_date = links.groupBy("date").cogroup(frontier.groupBy("date"))
     reached.append(by_date.applyInArrow(_search_small_graph, frontier.schema))
     routes = reduce(DataFrame.unionByName, reached)
     return routes.withColumnRenamed("price", f"per_{reporting.lower()}")

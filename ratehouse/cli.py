@@ -21,7 +21,8 @@ from ratehouse.plans.daily import load_answers_once, run_daily
 from ratehouse.quality import queries as quality_queries
 from ratehouse.session import session_builder
 from ratehouse.sources.inputs import read_documents, read_input, read_rates, stream_input
-from ratehouse.sources.warehouse import GRAINS, RATES_TABLE, Warehouse
+from ratehouse.sources.tables import GRAINS, RATES_TABLE
+from ratehouse.sources.warehouse import Warehouse
 from ratehouse.streaming import boards, loads, totals
 from ratehouse.streaming import queries as streaming_queries
 

@@ -9,7 +9,8 @@ from ratehouse.models.pairs import lowest_rates
 from ratehouse.operators.groups import Groups, in_even_ranges, number_rows
 from ratehouse.schemas import RATES
 from ratehouse.sources.scratch import materialize
-from ratehouse.sources.warehouse import RATES_TABLE, Warehouse
+from ratehouse.sources.tables import RATES_TABLE
+from ratehouse.sources.warehouse import Warehouse
 
 
 def daily_documents(rates: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ratehouse.ingest.inserts import SEND_ORDER, loadable
 from ratehouse.operators.groups import Groups
 from ratehouse.schemas import PAIR, RATE_KEY, RATES
-from ratehouse.sources.warehouse import Table
+from ratehouse.sources.tables import Table
 
 RATE_HISTORY = Table(
     "rate_history",

@@ -11,7 +11,8 @@ from ratehouse.operators.groups import Groups
 from ratehouse.operators.rows import last_by
 from ratehouse.schemas import LOAD_KEY, RATE_KEY, RATES
 from ratehouse.sources.scratch import materialize
-from ratehouse.sources.warehouse import RATES_TABLE, Table, Warehouse
+from ratehouse.sources.tables import RATES_TABLE, Table
+from ratehouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 

@@ -19,7 +19,8 @@ from ratehouse.operators.groups import Groups
 from ratehouse.operators.rows import cached, last_by, on_dates_of
 from ratehouse.schemas import RATE_KEY, RATES
 from ratehouse.sources.scratch import materialize
-from ratehouse.sources.warehouse import Table, Warehouse
+from ratehouse.sources.tables import Table
+from ratehouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 

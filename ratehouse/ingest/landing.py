@@ -13,7 +13,8 @@ from ratehouse.ingest.payloads import fetch_succeeded
 from ratehouse.operators.rows import last_by
 from ratehouse.schemas import LAKE_OBJECTS
 from ratehouse.sources.scratch import materialize
-from ratehouse.sources.warehouse import Table, Warehouse
+from ratehouse.sources.tables import Table
+from ratehouse.sources.warehouse import Warehouse
 
 OBJECT = ["feed_id", "object_key"]
 VERSION_ORDER = ["written_at", "version_id"]
@@ -49,49 +50,53 @@ def read_object(warehouse: Warehouse, feed_id: int, object_key: str) -> str | No
     return current["body"] if current else None
 
 
-def land_answers(warehouse: Warehouse, decoded: DataFrame) -> DataFrame:
-    """Land the successful daily answers that name ``rates``, under one key per feed and day.
-
-    Returns the objects as described by `land`.
-    """
-    landing = decoded.where(fetch_succeeded() & F.col("names_rates"))
+def daily_objects(decoded: DataFrame) -> DataFrame:
+    """The daily answers to land: successful ones that name ``rates``, keyed by logical day."""
     key = {"object_key": daily_key(F.col("ds")), "key_date": F.col("ds")}
-    return land(warehouse, landing.withColumns(key))
+    return decoded.where(fetch_succeeded() & F.col("names_rates")).withColumns(key)
 
 
-def land_requests(warehouse: Warehouse, decoded: DataFrame) -> DataFrame:
-    """Land the successful range answers that are JSON, whatever they hold, under their bounds.
-
-    Returns the objects as described by `land`.
-    """
-    landing = decoded.where(~F.col("verdict").isin("bad_argument", "http_error") & F.col("is_json"))
+def range_objects(decoded: DataFrame) -> DataFrame:
+    """The range answers to land: successful ones that are JSON at all, keyed by their bounds."""
     start, end = F.col("start_date"), F.col("end_date")
+    lands = start.isNotNull() & end.isNotNull() & fetch_succeeded() & F.col("is_json")
     key = {"object_key": range_key(start, end), "key_date": start}
-    return land(warehouse, landing.withColumns(key))
+    return decoded.where(lands).withColumns(key)
 
 
-def land(warehouse: Warehouse, answers: DataFrame) -> DataFrame:
-    """Make the last fetched answer for each feed and ``object_key`` the current object.
+def land(warehouse: Warehouse, objects: DataFrame) -> int:
+    """Make the last fetched body for each feed and key the current one.
 
-    Returns one row per object with its ``fetch_id`` and ``body``, the number of ``answers`` for
-    it, and whether it ``replaced`` a stored one. A body that is current already is not written
-    again, so landing can be repeated.
+    A body that is current already is not written again, so landing can be repeated. Returns the
+    number of versions written.
     """
-    candidates = answers.select(*OBJECT, "key_date", *FETCH_ORDER, "body")
+    return _write_changed(warehouse, _beside_stored(warehouse, objects))
+
+
+def land_and_list(warehouse: Warehouse, objects: DataFrame) -> DataFrame:
+    """`land`, returning each object with its number of ``answers`` and if it ``replaced`` one."""
+    landed = materialize(_beside_stored(warehouse, objects))
+    _write_changed(warehouse, landed)
+    replaced = F.col("digest").isNotNull()
+    return landed.select(*OBJECT, "fetch_id", "body", "answers", replaced.alias("replaced"))
+
+
+def _beside_stored(warehouse: Warehouse, objects: DataFrame) -> DataFrame:
+    """The last answer for each key, with the time and ``digest`` of the key's current version."""
+    candidates = objects.select(*OBJECT, "key_date", *FETCH_ORDER, "body")
     winners = last_by(candidates, OBJECT, FETCH_ORDER, answers=F.count("*"))
     stored = warehouse.read_dates_of(RAW_ZONE, candidates).select(
         *OBJECT, *VERSION_ORDER, F.sha2("body", 256).alias("digest")
     )
-    landed = materialize(winners.join(current_versions(stored), OBJECT, "left"))
+    return winners.join(current_versions(stored), OBJECT, "left")
+
 
+def _write_changed(warehouse: Warehouse, landed: DataFrame) -> int:
     after_stored = F.col("written_at") + F.expr("INTERVAL 1 MICROSECOND")
-    new_versions = landed.where(~F.sha2("body", 256).eqNullSafe(F.col("digest"))).withColumns(
-        {
-            "version_id": F.col("fetch_id"),
-            "written_at": F.greatest("fetched_at", after_stored),
-            "content_type": F.lit("application/json"),
-        }
-    )
-    warehouse.append(RAW_ZONE, new_versions)
-    replaced = F.col("digest").isNotNull()
-    return landed.select(*OBJECT, "fetch_id", "body", "answers", replaced.alias("replaced"))
+    version = {
+        "version_id": F.col("fetch_id"),
+        "written_at": F.greatest("fetched_at", after_stored),
+        "content_type": F.lit("application/json"),
+    }
+    changed = landed.where(~F.sha2("body", 256).eqNullSafe(F.col("digest")))
+    return warehouse.append(RAW_ZONE, changed.withColumns(version))

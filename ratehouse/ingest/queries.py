@@ -7,8 +7,8 @@ from ratehouse.operators.rows import cached, on_dates_of
 from ratehouse.schemas import RATES
 from ratehouse.sources.inputs import read_documents, read_input, read_rates
 from ratehouse.sources.scratch import materialize
+from ratehouse.sources.tables import RATES_TABLE
 from ratehouse.sources.trials import trial_folder, trial_warehouse, trial_warehouse_with_rates
-from ratehouse.sources.warehouse import RATES_TABLE
 
 
 def daily_payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,14 +47,15 @@ def raw_daily_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     landing.import_versions(warehouse, read_input(spark, data_dir, "lake_objects"))
     answers = read_documents(spark, data_dir, "daily_payloads")
     with cached(payloads.decode_answers(answers)) as decoded:
-        return landing.land_answers(warehouse, decoded)
+        return landing.land_and_list(warehouse, landing.daily_objects(decoded))
 
 
 def raw_range_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the backfill answers in an empty raw zone and list the objects written."""
     requests = read_documents(spark, data_dir, "range_payloads")
+    warehouse = trial_warehouse(spark, data_dir)
     with cached(payloads.decode_requests(requests)) as decoded:
-        return landing.land_requests(trial_warehouse(spark, data_dir), decoded).drop("replaced")
+        return landing.land_and_list(warehouse, landing.range_objects(decoded)).drop("replaced")
 
 
 def required_columns_append(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from ratehouse.functions.dates import iso_date
 from ratehouse.operators.rows import evaluate_once
 from ratehouse.schemas import RATES
 from ratehouse.sources.scratch import materialize
-from ratehouse.sources.warehouse import RATES_TABLE, Table, Warehouse
+from ratehouse.sources.tables import RATES_TABLE, Table
+from ratehouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 

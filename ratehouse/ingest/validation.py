@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ratehouse.ingest.payloads import is_ok
 from ratehouse.schemas import DAILY_PAYLOADS, RANGE_PAYLOADS
-from ratehouse.sources.warehouse import Table, Warehouse
+from ratehouse.sources.tables import Table
+from ratehouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ratehouse.learning.profiles import Profiles, in_chunks, matrix_rows, to_matrix
 from ratehouse.schemas import PAIR, ddl
-from ratehouse.sources.warehouse import Table
+from ratehouse.sources.tables import Table
 
 FACTORS = ["factor_1", "factor_2", "factor_3"]
 LOADINGS = ["loading_1", "loading_2", "loading_3"]

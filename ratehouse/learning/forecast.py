@@ -14,7 +14,8 @@ from ratehouse.functions.numbers import clip
 from ratehouse.models.pairs import LARGEST_MODELLED_MOVE, by_date, clipped_changes
 from ratehouse.schemas import RATE_KEY
 from ratehouse.sources.scratch import materialize
-from ratehouse.sources.warehouse import Table, Warehouse
+from ratehouse.sources.tables import Table
+from ratehouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from ratehouse.models import marts
 from ratehouse.models.marts import CURRENCY_MART, DAILY_MART
-from ratehouse.sources.warehouse import RATES_TABLE, Warehouse
+from ratehouse.sources.tables import RATES_TABLE
+from ratehouse.sources.warehouse import Warehouse
 
 STAGING_VIEW = "stg_exchange_rates"
 

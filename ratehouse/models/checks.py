@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from ratehouse.models.build import STAGING_VIEW
 from ratehouse.models.marts import CURRENCY_MART, DAILY_MART
 from ratehouse.schemas import RATES
-from ratehouse.sources.warehouse import RATES_TABLE, Table, Warehouse
+from ratehouse.sources.tables import RATES_TABLE, Table
+from ratehouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 

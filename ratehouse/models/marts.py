@@ -7,7 +7,7 @@ from ratehouse.functions.numbers import min_or_nan
 from ratehouse.operators.groups import Groups
 from ratehouse.operators.rows import top_by
 from ratehouse.schemas import RATES
-from ratehouse.sources.warehouse import Table
+from ratehouse.sources.tables import Table
 
 AVERAGED_ROWS = 7
 

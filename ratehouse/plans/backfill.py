@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import parse_bounds
 from ratehouse.ingest.inserts import stored_keys
-from ratehouse.ingest.landing import FETCH_ORDER, land_requests
+from ratehouse.ingest.landing import FETCH_ORDER, land, range_objects
 from ratehouse.ingest.payloads import decode_requests, is_ok, range_days, range_quotes, with_bounds
 from ratehouse.ingest.validation import RANGE_QUARANTINE, quarantine
 from ratehouse.operators.groups import Groups
 from ratehouse.operators.rows import cached, first_by
 from ratehouse.schemas import LOAD_KEY, RATE_KEY, RATES
 from ratehouse.sources.scratch import materialize
-from ratehouse.sources.warehouse import RATES_TABLE, Table, Warehouse
+from ratehouse.sources.tables import RATES_TABLE, Table
+from ratehouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -40,10 +41,10 @@ class Backfill:
 
 def plan_backfill(decoded: DataFrame, stored: DataFrame) -> Backfill:
     """Work out what decoded requests would add to the ``stored`` rates, without adding it."""
-    keys = stored_keys(stored)
     first_quotes = first_by(range_quotes(decoded, *FETCH_ORDER), LOAD_KEY, FETCH_ORDER)
-    new_rows = materialize(first_quotes.join(keys, LOAD_KEY, "anti").select(*RATES, "fetch_id"))
-    return Backfill(new_rows, _metrics(decoded, keys, new_rows))
+    with cached(stored_keys(stored)) as keys:
+        rows = materialize(first_quotes.join(keys, LOAD_KEY, "anti").select(*RATES, "fetch_id"))
+        return Backfill(rows, materialize(_metrics(decoded, keys, rows)))
 
 
 def run_backfill(
@@ -55,15 +56,14 @@ def run_backfill(
     `BACKFILL_LOG`. The marts are not rebuilt.
     """
     with cached(decode_requests(_asking_for(requests, start, end))) as decoded:
-        land_requests(warehouse, decoded)
+        land(warehouse, range_objects(decoded))
         quarantine(warehouse, RANGE_QUARANTINE, decoded)
         stored = warehouse.read_dates_of(RATES_TABLE, range_days(decoded))
         plan = plan_backfill(decoded, stored)
-        metrics = materialize(plan.metrics)
     inserted = 0 if plan.rows.isEmpty() else warehouse.append(RATES_TABLE, plan.rows)
-    warehouse.append(BACKFILL_LOG, metrics.withColumn("run_at", F.current_timestamp()))
+    warehouse.append(BACKFILL_LOG, plan.metrics.withColumn("run_at", F.current_timestamp()))
     log.info("Inserted %d rows; see %s", inserted, warehouse.identifier(BACKFILL_LOG))
-    return Backfill(plan.rows, metrics)
+    return plan
 
 
 def key_collisions(decoded: DataFrame, stored: DataFrame) -> DataFrame:

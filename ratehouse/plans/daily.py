@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import parse_day
-from ratehouse.ingest.landing import land_answers
+from ratehouse.ingest.landing import daily_objects, land
 from ratehouse.ingest.payloads import daily_quotes, decode_answers
 from ratehouse.ingest.validation import DAILY_QUARANTINE, quarantine
 from ratehouse.models.build import build_models
 from ratehouse.models.checks import run_checks
 from ratehouse.operators.rows import cached
 from ratehouse.schemas import RATES
-from ratehouse.sources.warehouse import RATES_TABLE, Table, Warehouse
+from ratehouse.sources.tables import RATES_TABLE, Table
+from ratehouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +45,7 @@ def run_daily(warehouse: Warehouse, answers: DataFrame, ds: str | None = None) -
     if ds is not None:
         answers = answers.where(F.col("ds") == parse_day(ds))
     with cached(decode_answers(answers)) as decoded:
-        land_answers(warehouse, decoded)
+        land(warehouse, daily_objects(decoded))
         run = DailyRun(
             answers_refused=quarantine(warehouse, DAILY_QUARANTINE, decoded),
             rows_appended=warehouse.append(RATES_TABLE, daily_quotes(decoded)),

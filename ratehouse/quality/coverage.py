@@ -8,11 +8,15 @@ from ratehouse.models.pairs import by_date, pair_histories, with_changes
 from ratehouse.operators.groups import Groups
 from ratehouse.schemas import PAIR, RATE_KEY, RATES
 from ratehouse.sources.scratch import materialize
-from ratehouse.sources.warehouse import RATES_TABLE, Warehouse
+from ratehouse.sources.tables import RATES_TABLE
+from ratehouse.sources.warehouse import Warehouse
 
 # A sketch keeps 2**14 hashes: it is exact up to there and has a standard error of 0.8% beyond.
 _SKETCH_BITS = 14
 
+# The sketches of all reading tasks are merged in two steps, so that no task receives them all.
+_MERGERS_PER_MONTH = 256
+
 
 def distinct_rows(rates: DataFrame) -> DataFrame:
     """Each distinct row with its ``copies`` and the number of rates its date and pair have."""
@@ -103,7 +107,9 @@ def distinct_counts(rates: DataFrame) -> DataFrame:
         F.theta_sketch_agg(F.xxhash64(*columns), _SKETCH_BITS).alias(name)
         for name, columns in counted.items()
     ]
-    monthly = rates.groupBy(F.trunc("date", "month").alias("month")).agg(
+    share = F.pmod(F.spark_partition_id(), F.lit(_MERGERS_PER_MONTH))
+    shared_out = rates.withColumns({"month": F.trunc("date", "month"), "share": share})
+    monthly = shared_out.groupBy("month", "share").agg(
         F.count("*").alias("row_count"), *sketches
     )
     periods = [F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all")]

@@ -12,7 +12,8 @@ from ratehouse.schemas import INPUTS
 from ratehouse.sources import files
 from ratehouse.sources.inputs import input_path, read_rates
 from ratehouse.sources.scratch import shared_folder
-from ratehouse.sources.warehouse import RATES_TABLE, Warehouse
+from ratehouse.sources.tables import RATES_TABLE
+from ratehouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 

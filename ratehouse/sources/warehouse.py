@@ -2,58 +2,34 @@
 
 import datetime
 import re
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import among_dates
 from ratehouse.operators.rows import distinct_dates
-from ratehouse.schemas import RATES, ddl
+from ratehouse.schemas import ddl
 from ratehouse.session import set_default
 from ratehouse.sources import files
-
-# For each partition grain, the date fields that lead to the first day of a period.
-GRAINS = {"day": {}, "month": {"day": 1}, "year": {"month": 1, "day": 1}}
-
-# Into how many pieces a partition's rows are cut, before Spark joins or splits those by size.
-_PIECES = {"day": 1, "month": 8, "year": 96}
+from ratehouse.sources.tables import GRAINS, Layout, Table
 
 # Spark's default is a task for each partition folder, which costs more than listing it.
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
-
-
-@dataclass(frozen=True)
-class Table:
-    """A table's name, columns and layout.
-
-    ``required`` columns refuse nulls. ``dated_by`` is the date column that decides a row's
-    partition, and each file is sorted by ``clustered_by``.
-    """
-
-    name: str
-    columns: Mapping[str, str]
-    required: Collection[str] = ()
-    dated_by: str | None = None
-    clustered_by: Sequence[str] = ()
+# How the catalog names the partition of rows without a date.
+_UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
-
-RATES_TABLE = Table(
-    "exchange_rates", RATES, required=RATES, dated_by="date", clustered_by=["target_currency"]
-)
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 class Warehouse:
     """The handle through which a job reads and writes its tables; one job at a time per table.
 
     Tables are external tables of ``database`` in folders under ``root``, so a session without a
-    lasting metastore finds them again. Dated tables get one partition per ``grain``: the date
-    column itself for days, an extra column ``period`` for months and years. A warehouse keeps
-    the grain that it was made with, by default month.
+    lasting metastore finds them again. Dated tables get one partition per ``grain``: day, month
+    or year. A warehouse keeps the grain that it was made with, by default month.
     """
 
     def __init__(
@@ -78,24 +54,19 @@ class Warehouse:
         return files.exists(self.spark, self._folder(table))
 
     def identifier(self, table: Table) -> str:
-        """The table's name for SQL. The table is created, or registered again, if need be."""
-        identifier = f"{self.database}.{table.name}"
+        """The table's name for SQL, once it is registered and no merge into it is half done."""
         if table.name not in self._registered:
-            if not self.spark.catalog.tableExists(identifier):
-                self._register(table, identifier)
+            self._register(table)
             self._registered.add(table.name)
-        return identifier
+        self._finish_stopped_merges(table)
+        return self._name(table)
 
     def read(self, table: Table, days: Collection[datetime.date] | None = None) -> DataFrame:
         """The table's rows, or those of some days only. A missing table is an empty one."""
-        self._finish_stopped_merges(table)
         if not self.exists(table):
-            nulls = [F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items()]
-            return self.spark.range(1).select(*nulls).where(F.lit(False))
+            return self._no_rows(table)
         rows = self._scan(table, days)
-        if days is not None:
-            rows = rows.where(among_dates(table.dated_by, days))
-        return rows
+        return rows if days is None else rows.where(among_dates(table.dated_by, days))
 
     def read_dates_of(self, table: Table, rows: DataFrame) -> DataFrame:
         """The table's rows on the dates that ``rows`` have in the same column."""
@@ -104,22 +75,31 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows and return their number. A null in a required column fails the whole write."""
-        self._finish_stopped_merges(table)
-        return self._insert(table, self._gathered(table, rows), overwrite=False)
+        self.identifier(table)
+        counted, written = _counted(self._layout(table).gathered(rows))
+        self._insert("INTO", table, counted)
+        return written.get["rows"]
 
     def append_missing(self, table: Table, rows: DataFrame, key: Sequence[str]) -> int:
         """Add the rows whose unique ``key`` the table lacks, and return their number."""
         return self.append(table, rows.join(self.read_dates_of(table, rows), list(key), "anti"))
 
     def replace(self, table: Table, rows: DataFrame, gather: bool = True) -> int:
-        """Replace the whole table and return the number of rows.
+        """Replace the whole table and return the number of rows. If they fail, the old ones stay.
 
         ``gather=False`` saves the shuffle that brings each partition's rows together, for rows
         that are already distributed by the table's clustering.
         """
-        self._finish_stopped_merges(table)
-        laid_out = self._gathered(table, rows) if gather else self._conformed(table, rows)
-        return self._insert(table, laid_out, overwrite=True)
+        self.identifier(table)
+        layout = self._layout(table)
+        counted, written = _counted(layout.gathered(rows) if gather else layout.conformed(rows))
+        if not self.exists(table):
+            self._insert("INTO", table, counted)
+        elif layout.partition is None:
+            self._stage_and_publish(table, counted)
+        else:
+            self._overwrite_all_partitions(table, counted)
+        return written.get["rows"]
 
     def merge(self, table: Table, changes: DataFrame, combine: Combine) -> None:
         """Rewrite the partitions that ``changes`` touch as ``combine(stored, changes)``.
@@ -128,29 +108,59 @@ class Warehouse:
         its own before the table is touched, so a merge that stops halfway is finished the next
         time the table is used.
         """
-        self._finish_stopped_merges(table)
         if not self.exists(table):
-            self.append(table, combine(self.read(table), changes))
+            self.append(table, combine(self._no_rows(table), changes))
             return
         days = distinct_dates(changes, table.dated_by) if table.dated_by else None
-        if days == []:
-            return
+        if days != []:
+            merged = combine(self._scan(table, days), changes)
+            self._stage_and_publish(table, self._layout(table).gathered(merged))
+
+    def _scan(self, table: Table, days: Collection[datetime.date] | None) -> DataFrame:
+        rows = self.spark.table(self.identifier(table))
+        if days is not None:
+            rows = rows.where(self._layout(table).holds(days))
+        return rows.select(*table.columns)
+
+    def _no_rows(self, table: Table) -> DataFrame:
+        nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in table.columns.items()]
+        return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+
+    def _insert(self, mode: str, table: Table, rows: DataFrame) -> None:
+        """Each task writes one file per partition, and overwrites only partitions that get rows."""
+        rows.sparkSession.sql(
+            f"INSERT {mode} {self._name(table)} "
+            "WITH ('partitionOverwriteMode' = 'dynamic', 'maxRecordsPerFile' = '0') "
+            "SELECT * FROM {rows}",
+            rows=self._layout(table).clustered(rows),
+        )
+        self.spark.catalog.refreshTable(self._name(table))
+
+    def _overwrite_all_partitions(self, table: Table, rows: DataFrame) -> None:
+        """A static overwrite would empty the table before the first new row is computed."""
+        name, partition, written = self._name(table), self._layout(table).partition, Observation()
+        period = F.coalesce(F.col(partition).cast("string"), F.lit(_UNDATED))
+        self._insert("OVERWRITE", table, rows.observe(written, F.collect_set(period).alias("all")))
+        listed = self.spark.sql(f"SHOW PARTITIONS {name}").collect()
+        for stale in {row[0].split("=")[1] for row in listed} - set(written.get["all"]):
+            value = "NULL" if stale == _UNDATED else _quoted(stale)
+            target = f"{name} PARTITION (`{partition}` = {value})"
+            nothing = self._no_rows(table).drop(partition)
+            self.spark.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=nothing)
+            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (`{partition}` = {value})")
+
+    def _stage_and_publish(self, table: Table, rows: DataFrame) -> None:
         staged = files.NewFolder(self.spark, self._merges_folder(table))
-        merged = self._gathered(table, combine(self._scan(table, days), changes))
-        merged.write.parquet(f"{staged.path}/rows")
-        # A folder, so that it can be taken away before any of the rows are.
+        rows.write.parquet(f"{staged.path}/rows")
+        # The mark of completeness is a folder of its own, so that it goes before any row does.
         ready = files.NewFolder(self.spark, f"{staged.path}/ready")
         self._publish(table, staged.path)
         ready.remove()
         staged.remove()
 
-    def _settle_grain(self, wanted: str | None) -> str:
-        settled = files.names_in(self.spark, f"{self.root}/grain")
-        grain = settled[0] if settled else wanted or "month"
-        if wanted not in (None, grain):
-            raise ValueError(f"{self.root} is partitioned by {grain}, not by {wanted}")
-        files.touch(self.spark, f"{self.root}/grain/{grain}")
-        return grain
+    def _publish(self, table: Table, staged: str) -> None:
+        reader = self.spark.read.schema(ddl(self._layout(table).columns))
+        self._insert("OVERWRITE", table, reader.parquet(f"{staged}/rows"))
 
     def _finish_stopped_merges(self, table: Table) -> None:
         merges = self._merges_folder(table)
@@ -161,78 +171,31 @@ class Warehouse:
                 self._publish(table, staged)
                 files.touch(self.spark, f"{staged}/published")
 
-    def _publish(self, table: Table, staged: str) -> None:
-        rows = self.spark.read.schema(ddl(self._stored_columns(table))).parquet(f"{staged}/rows")
-        self.spark.sql(
-            f"INSERT OVERWRITE {self.identifier(table)} "
-            "WITH ('partitionOverwriteMode' = 'dynamic') SELECT * FROM {rows}",
-            rows=self._clustered(table, rows),
-        )
-        self.spark.catalog.refreshTable(self.identifier(table))
-
-    def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> int:
-        """Write each task's rows of a partition to one file, whatever the session's defaults."""
-        written = Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        rows.sparkSession.sql(
-            f"INSERT {'OVERWRITE' if overwrite else 'INTO'} {self.identifier(table)} "
-            "WITH ('partitionOverwriteMode' = 'static', 'maxRecordsPerFile' = '0') "
-            "SELECT * FROM {rows}",
-            rows=self._clustered(table, counted),
-        )
-        self.spark.catalog.refreshTable(self.identifier(table))
-        return written.get["rows"]
-
-    def _register(self, table: Table, identifier: str) -> None:
-        has_files = self.exists(table)
-        partition = self._partition_column(table)
+    def _register(self, table: Table) -> None:
+        name, layout, has_files = self._name(table), self._layout(table), self.exists(table)
+        if self.spark.catalog.tableExists(name):
+            return
         self.spark.sql(
-            f"CREATE TABLE {identifier} ({ddl(self._stored_columns(table))}) USING parquet "
-            + (f"PARTITIONED BY (`{partition}`) " if partition else "")
+            f"CREATE TABLE {name} ({ddl(layout.columns)}) USING parquet "
+            + (f"PARTITIONED BY (`{layout.partition}`) " if layout.partition else "")
             + f"LOCATION {_quoted(self._folder(table))}"
         )
-        if has_files and partition:
-            self.spark.catalog.recoverPartitions(identifier)
-
-    def _scan(self, table: Table, days: Collection[datetime.date] | None) -> DataFrame:
-        """The whole table, or the whole partitions in which some days fall."""
-        rows = self.spark.table(self.identifier(table))
-        if days is not None:
-            periods = {day.replace(**GRAINS[self.grain]) for day in days}
-            rows = rows.where(among_dates(self._partition_column(table), periods))
-        return rows.select(*table.columns)
+        if has_files and layout.partition:
+            self.spark.catalog.recoverPartitions(name)
 
-    def _conformed(self, table: Table, rows: DataFrame) -> DataFrame:
-        conformed = rows.select(*(_declared(table, name) for name in table.columns))
-        if self._partition_column(table) == "period":
-            conformed = conformed.withColumn("period", F.trunc(table.dated_by, self.grain))
-        return conformed.select(*self._stored_columns(table))
+    def _settle_grain(self, wanted: str | None) -> str:
+        settled = files.names_in(self.spark, f"{self.root}/grain")
+        grain = settled[0] if settled else wanted or "month"
+        if wanted not in (None, grain):
+            raise ValueError(f"{self.root} is partitioned by {grain}, not by {wanted}")
+        files.touch(self.spark, f"{self.root}/grain/{grain}")
+        return grain
 
-    def _gathered(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Rows in tasks of even size: small partitions share one and large ones get many.
+    def _layout(self, table: Table) -> Layout:
+        return Layout(table, self.grain)
 
-        Rows stay together if they come from one task and agree in partition and clustering.
-        """
-        partition = self._partition_column(table)
-        conformed = self._conformed(table, rows)
-        if partition is None:
-            return conformed.hint("rebalance")
-        origin = F.xxhash64(F.spark_partition_id(), *table.clustered_by)
-        pieces = conformed.withColumn("_piece", F.pmod(origin, F.lit(_PIECES[self.grain])))
-        return pieces.hint("rebalance", partition, "_piece").drop("_piece")
-
-    def _clustered(self, table: Table, rows: DataFrame) -> DataFrame:
-        order = [*filter(None, [self._partition_column(table)]), *table.clustered_by]
-        return rows.sortWithinPartitions(*order) if order else rows
-
-    def _partition_column(self, table: Table) -> str | None:
-        return table.dated_by and (table.dated_by if self.grain == "day" else "period")
-
-    def _stored_columns(self, table: Table) -> dict[str, str]:
-        """The columns in the catalog's order, which has the partition column last."""
-        partition = self._partition_column(table)
-        columns = {name: kind for name, kind in table.columns.items() if name != partition}
-        return {**columns, partition: "date"} if partition else columns
+    def _name(self, table: Table) -> str:
+        return f"{self.database}.{table.name}"
 
     def _folder(self, table: Table) -> str:
         return f"{self.root}/{table.name}"
@@ -241,12 +204,9 @@ class Warehouse:
         return f"{self.root}/merges/{table.name}"
 
 
-def _declared(table: Table, name: str) -> Column:
-    """A column in its declared type. Parquet tables ignore NOT NULL, so the plan enforces it."""
-    value = F.col(name).cast(table.columns[name])
-    if name in table.required:
-        value = F.coalesce(value, F.raise_error(f"{table.name}.{name} is required but null"))
-    return value.alias(name)
+def _counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
+    written = Observation()
+    return rows.observe(written, F.count("*").alias("rows")), written
 
 
 def _quoted(text: str) -> str:

@@ -15,7 +15,8 @@ from ratehouse.ingest.inserts import SEND_ORDER, loadable
 from ratehouse.models.marts import AVERAGED_ROWS, MART_ORDER, last_rows
 from ratehouse.operators.rows import last_by, top_by
 from ratehouse.schemas import PAIR, RATE_KEY, RATES
-from ratehouse.sources.warehouse import Table, Warehouse
+from ratehouse.sources.tables import Table
+from ratehouse.sources.warehouse import Warehouse
 from ratehouse.streaming.runner import has_started, maintain, update_summary
 
 ROLLING_BOARD = Table(

@@ -10,7 +10,8 @@ from ratehouse.ingest.payloads import decode_answers, explode_rates, is_ok
 from ratehouse.ingest.validation import DAILY_QUARANTINE, quarantine
 from ratehouse.operators.rows import cached, first_by, last_by, on_dates_of
 from ratehouse.schemas import LOAD_KEY, RATES
-from ratehouse.sources.warehouse import Table, Warehouse
+from ratehouse.sources.tables import Table
+from ratehouse.sources.warehouse import Warehouse
 from ratehouse.streaming.runner import maintain
 
 _FEED_DAY = ["feed_id", "date"]

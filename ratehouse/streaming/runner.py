@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ratehouse.sources import files
-from ratehouse.sources.warehouse import Combine, Table, Warehouse
+from ratehouse.sources.tables import Table
+from ratehouse.sources.warehouse import Combine, Warehouse
 
 
 def has_started(warehouse: Warehouse, table: Table) -> bool:

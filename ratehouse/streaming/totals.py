@@ -16,7 +16,8 @@ from ratehouse.ingest.inserts import loadable
 from ratehouse.models.marts import CURRENCY_MART, combined_stats, currency_stats
 from ratehouse.operators.rows import cached
 from ratehouse.schemas import RATES
-from ratehouse.sources.warehouse import Table, Warehouse
+from ratehouse.sources.tables import Table
+from ratehouse.sources.warehouse import Warehouse
 from ratehouse.streaming.runner import has_started, maintain, update_summary
 
 _INTAKE_COUNTS = ["deliveries", "inserts", "incomplete", "late"]

@@ -7,7 +7,8 @@ import pytest
 
 from ratehouse.schemas import RATES
 from ratehouse.session import GROUP_ROWS_SETTING, session_builder
-from ratehouse.sources.warehouse import RATES_TABLE, Warehouse
+from ratehouse.sources.tables import RATES_TABLE
+from ratehouse.sources.warehouse import Warehouse
 from tests import awkward
 from tests.support import frame, write_inputs
 

@@ -10,7 +10,7 @@ import pytest
 
 from ratehouse.ingest import exports, queries
 from ratehouse.schemas import RATES
-from ratehouse.sources.warehouse import RATES_TABLE
+from ratehouse.sources.tables import RATES_TABLE
 from tests.awkward import ODD_CODES
 from tests.support import day, frame, run_sql, tuples
 

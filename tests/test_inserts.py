@@ -6,7 +6,7 @@ import pytest
 
 from ratehouse.ingest import inserts, uploads
 from ratehouse.schemas import CSV_FILES, RATE_INSERTS, RATE_KEY, RATES
-from ratehouse.sources.warehouse import RATES_TABLE
+from ratehouse.sources.tables import RATES_TABLE
 from tests.awkward import CSV_CONTENTS
 from tests.support import day, frame, moment, tuples
 

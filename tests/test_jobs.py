@@ -15,7 +15,8 @@ from ratehouse.models.marts import CURRENCY_MART, DAILY_MART
 from ratehouse.plans.backfill import BACKFILL_LOG, run_backfill
 from ratehouse.plans.daily import RATES_BY_ANSWER, DailyRun, load_answers_once, run_daily
 from ratehouse.schemas import DAILY_PAYLOADS, RANGE_PAYLOADS
-from ratehouse.sources.warehouse import RATES_TABLE, Warehouse
+from ratehouse.sources.tables import RATES_TABLE
+from ratehouse.sources.warehouse import Warehouse
 from ratehouse.streaming.boards import LATEST_BOARD
 from tests.awkward import HEADER
 from tests.support import day, frame, moment, tuples, write_inputs

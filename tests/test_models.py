@@ -8,7 +8,7 @@ from ratehouse.models import build, checks, marts, pairs, queries, refresh
 from ratehouse.models.marts import CURRENCY_MART, DAILY_MART
 from ratehouse.schemas import RATES
 from ratehouse.sources.inputs import input_identifier, read_rates
-from ratehouse.sources.warehouse import RATES_TABLE
+from ratehouse.sources.tables import RATES_TABLE
 from tests.support import assert_same_table, day, final_plan, frame, tuples, write_inputs
 
 # Ten rates, ten days apart.

@@ -1,5 +1,9 @@
 """Judging, quarantining and landing answers. All answers here are made up for the tests."""
 
+import json
+import math
+import random
+
 from ratehouse.ingest import lake, landing, payloads, validation
 from ratehouse.schemas import DAILY_PAYLOADS, LAKE_OBJECTS, RANGE_PAYLOADS
 from tests.awkward import DAILY_BODIES, RANGE_BODIES
@@ -31,6 +35,35 @@ def test_range_verdicts(spark):
     assert [(RANGE_BODIES[n][0], *result) for n, *result in found] == RANGE_BODIES
 
 
+def rates_by_python(body):
+    """The rates of a valid daily body, or None."""
+    try:
+        document = json.loads(body, parse_int=float, parse_constant=int)
+        rates = dict(document["rates"].items())
+    except (ValueError, TypeError, KeyError, AttributeError):
+        return None
+    are_numbers = all(isinstance(rate, float) and math.isfinite(rate) for rate in rates.values())
+    return rates if are_numbers and (not rates or isinstance(document.get("base"), str)) else None
+
+
+def test_randomly_damaged_bodies_are_read_as_the_json_module_reads_them(spark):
+    chance = random.Random(4)
+    pieces = [*'{}[]",:.-+eE019 \n\t\x00\x0c\\/\'é😀', "", "null", "true", "NaN", "\\u0041"]
+    bodies = []
+    for _ in range(5000):
+        rates = {"A": chance.random(), "B": 10 ** chance.uniform(-30, 30), "": chance.randint(0, 9)}
+        characters = list(json.dumps({"base": "A", "x": [{}], "rates": rates}))
+        for _ in range(chance.randint(0, 2)):
+            at = chance.randint(0, len(characters))
+            characters[at : at + chance.randint(0, 1)] = chance.choice(pieces)
+        bodies.append("".join(characters))
+
+    decoded = answers(spark, bodies).select("body", "verdict", "rates").collect()
+    assert 1000 < sum(row.verdict == "ok" for row in decoded) < 4000
+    for body, verdict, rates in decoded:
+        assert (rates if verdict == "ok" else None) == rates_by_python(body), body
+
+
 def test_bounds_are_judged_before_the_status_and_the_status_before_the_body(spark):
     assert tuples(requests(spark, [""], end="", status=500), "verdict") == [("bad_argument",)]
     assert tuples(requests(spark, [""], status=None), "verdict") == [("http_error",)]
@@ -67,9 +100,9 @@ def test_landing_replaces_its_keys_and_keeps_all_others(spark, warehouse):
     versions = [(*version, moment(99), None, "old") for version in stored]
     landing.import_versions(warehouse, frame(spark, LAKE_OBJECTS, versions))
 
+    objects = landing.daily_objects(answers(spark, [FIRST, SECOND, "{}"]))
     for _ in range(2):
-        landed = landing.land_answers(warehouse, answers(spark, [FIRST, SECOND, "{}"]))
-        assert tuples(landed) == [(1, KEY, 1, SECOND, 2, True)]
+        assert tuples(landing.land_and_list(warehouse, objects)) == [(1, KEY, 1, SECOND, 2, True)]
         assert warehouse.read(landing.RAW_ZONE).count() == 4
     bodies = [landing.read_object(warehouse, feed, key) for _, feed, key in stored]
     assert bodies == [SECOND, "old", "old"]
@@ -77,10 +110,13 @@ def test_landing_replaces_its_keys_and_keeps_all_others(spark, warehouse):
 
 
 def test_what_was_landed_can_be_replayed(spark, warehouse):
-    landing.land_answers(warehouse, answers(spark, [FIRST]))
-    landing.land_answers(warehouse, answers(spark, [SECOND]))
-    landing.land_requests(warehouse, requests(spark, [RANGE_BODIES[1][0]]))
-    landing.land_requests(warehouse, requests(spark, ["[]"], end="2024-1-6"))
+    for objects in [
+        landing.daily_objects(answers(spark, [FIRST])),
+        landing.daily_objects(answers(spark, [SECOND])),
+        landing.range_objects(requests(spark, [RANGE_BODIES[1][0]])),
+        landing.range_objects(requests(spark, ["[]"], end="2024-1-6")),
+    ]:
+        assert landing.land(warehouse, objects) == 1
 
     for _ in range(2):
         replayed = lake.replay(warehouse, warehouse.read(landing.RAW_ZONE))

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 
 from ratehouse.schemas import RATES
 from ratehouse.sources import scratch
-from ratehouse.sources.warehouse import RATES_TABLE, Warehouse
+from ratehouse.sources.tables import RATES_TABLE, Table
+from ratehouse.sources.warehouse import Warehouse
 from tests.support import day, final_plan, frame, tuples
 
 JANUARY = [(day(0), "AAA", "CCC", 1.0), (day(0), "AAA", "BBB", 2.0), (day(1), "AAA", "BBB", 3.0)]
@@ -29,14 +30,28 @@ def test_a_missing_table_is_empty_and_reading_does_not_create_it(warehouse):
 
 
 @pytest.mark.parametrize("grain", ["day", "month", "year"])
-def test_append_adds_and_replace_replaces(spark, new_warehouse, setting, grain):
-    setting("spark.sql.sources.partitionOverwriteMode", "dynamic")
+@pytest.mark.parametrize("session_mode", ["static", "dynamic"])
+def test_append_adds_and_replace_replaces(spark, new_warehouse, setting, grain, session_mode):
+    setting("spark.sql.sources.partitionOverwriteMode", session_mode)
     warehouse = new_warehouse(JANUARY, grain)
     assert warehouse.append(RATES_TABLE, frame(spark, RATES, JANUARY + MARCH)) == 4
     assert tuples(warehouse.read(RATES_TABLE)) == sorted(2 * JANUARY + MARCH)
     assert tuples(warehouse.read(RATES_TABLE, [day(1)])) == 2 * JANUARY[2:]
     assert warehouse.replace(RATES_TABLE, frame(spark, RATES, MARCH)) == 1
     assert tuples(warehouse.read(RATES_TABLE)) == MARCH
+    assert len(data_files(warehouse)) == 1
+
+
+@pytest.mark.parametrize("dated_by", ["date", None])
+def test_old_rows_outlast_a_failed_replacement_but_not_an_empty_one(spark, warehouse, dated_by):
+    table = Table(RATES_TABLE.name, RATES, required=["rate"], dated_by=dated_by)
+    old = [*MARCH, (None, "AAA", "BBB", 1.0)]
+    warehouse.replace(table, frame(spark, RATES, old))
+    with pytest.raises(Exception, match="rate is required"):
+        warehouse.replace(table, frame(spark, RATES, [(*MARCH[0][:3], None)]).repartition(2))
+    assert tuples(warehouse.read(table)) == old
+    assert warehouse.replace(table, frame(spark, RATES, [])) == 0
+    assert Warehouse(spark, warehouse.root, f"{warehouse.database}_again").read(table).isEmpty()
 
 
 @pytest.mark.parametrize("column", RATES)

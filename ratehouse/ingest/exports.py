@@ -34,7 +34,8 @@ def daily_documents(rates: DataFrame) -> DataFrame:
 def export_daily_documents(rates: DataFrame, path: str) -> DataFrame:
     """Write `daily_documents` to a new folder as JSON lines under ``date=YYYY-MM-DD``."""
     documents = materialize(daily_documents(rates))
-    documents.select("date", "body").hint("rebalance", "date").write.partitionBy("date").text(path)
+    by_date = in_even_ranges(documents, ["date", "base_currency"])
+    by_date.select("date", "body").write.partitionBy("date").text(path)
     return documents
 
 

@@ -85,7 +85,7 @@ def load_with_detected_schemas(warehouse: Warehouse, files: DataFrame) -> DataFr
     """Store each file's records and columns, report rejected files, and return the columns."""
     detected = materialize(detect_schemas(files))
     columns = detected.select("file_id", F.inline("columns"))
-    warehouse.append(UPLOADED_RECORDS, _numbered_records(detected, "fields"))
+    warehouse.append(UPLOADED_RECORDS, _numbered_records(detected, "fields"), gather=False)
     warehouse.append(UPLOADED_COLUMNS, columns)
     _report_rejected(warehouse, detected)
     return columns

@@ -15,12 +15,17 @@ from ratehouse.models.pairs import in_date_order
 from ratehouse.schemas import PAIR
 from ratehouse.sources.scratch import materialize
 
-# A step of the level: at least 15% and ten usual moves, and it holds for 20 rates either side.
-_LEAST_STEP, _LEAST_STEP_IN_MOVES, _LEVEL_RATES = np.log(1.15), 10, 20
+# A change is for good if it lasts this many rates, about three months.
+_LASTING_RATES = 60
 
-# A peg begins or ends: the usual move over 60 rates is at most 0.1% on one side of the date, and
-# at least five times as large on the other.
-_PEGGED_MOVE, _LEAST_CONTRAST, _PEG_RATES = 0.001, 5, 60
+# A step is at least 15% and 15 usual moves, between two levels that hold for 20 rates each.
+_LEAST_STEP = np.log(1.15)
+_LEAST_STEP_IN_MOVES = 15
+_LEVEL_RATES = 20
+
+# Under a peg the usual move is at most 0.1%, and without it at least five times as large.
+_PEGGED_MOVE = 0.001
+_LEAST_CONTRAST = 5
 
 # Quotes have about five digits, so smaller moves than this are rounding.
 _ROUNDING = 5e-5
@@ -60,7 +65,8 @@ def _attributed(spans: DataFrame) -> DataFrame:
         breaks = breaks.join(support.toDF(side, "date", f"for_{side}"), [side, "date"])
     # On equal evidence a currency more likely lost value, or dropped zeros, than the opposite.
     base_is_likelier = F.coalesce((F.col("step") < 0) != _is_redenomination(), F.lit(False))
-    lead = F.col("for_base_currency") - F.col("for_target_currency")
+    direction = _direction()
+    lead = F.col("for_base_currency")[-direction] - F.col("for_target_currency")[direction]
     is_base = (lead > 0) | ((lead == 0) & base_is_likelier)
     currency = F.when(is_base, F.col("base_currency")).otherwise(F.col("target_currency"))
     return breaks.select(
@@ -72,19 +78,24 @@ def _attributed(spans: DataFrame) -> DataFrame:
 
 
 def _support(spans: DataFrame, breaks: DataFrame) -> DataFrame:
-    """For each currency and date, its pairs that broke about then less those that did not."""
-    currency = F.explode(F.array(*PAIR)).alias("currency")
-    broken = breaks.select(*PAIR, "date").distinct()
+    """By currency, date and direction, its pairs that broke about then less those that did not."""
+    currency = F.explode(F.array(*PAIR))
+    own_view = F.create_map("base_currency", -_direction(), "target_currency", _direction())
     marks = (
-        broken.select(currency, "date", F.lit(1).alias("broke"), F.lit(0).alias("listed"))
-        .union(spans.select(currency, "first_date", F.lit(0), F.lit(1)))
-        .union(spans.select(currency, F.date_add("last_date", 1), F.lit(0), F.lit(-1)))
-        .groupBy("currency", "date")
-        .agg(F.sum("broke").alias("broke"), F.sum("listed").alias("listed"))
+        breaks.select(F.explode(own_view), "date", F.lit(0))
+        .union(spans.select(currency, F.lit(None), "first_date", F.lit(1)))
+        .union(spans.select(currency, F.lit(None), F.date_add("last_date", 1), F.lit(-1)))
+        .toDF("currency", "direction", "date", "listed")
     )
+    directions = {-1: "down", 0: "peg", 1: "up"}
+    counts = [F.count_if(F.col("direction") == way).alias(name) for way, name in directions.items()]
+    days = marks.groupBy("currency", "date").agg(F.sum("listed").alias("listed"), *counts)
+
     so_far = Window.partitionBy("currency").orderBy(F.unix_date("date"))
-    broke = F.sum("broke").over(so_far.rangeBetween(-_SAME_EVENT_DAYS, _SAME_EVENT_DAYS))
-    return marks.select("currency", "date", 2 * broke - F.sum("listed").over(so_far))
+    nearby = so_far.rangeBetween(-_SAME_EVENT_DAYS, _SAME_EVENT_DAYS)
+    listed = F.sum("listed").over(so_far)
+    margins = F.array(*(2 * F.sum(name).over(nearby) - listed for name in directions.values()))
+    return days.select("currency", "date", F.map_from_arrays(F.lit(list(directions)), margins))
 
 
 def _events(breaks: DataFrame) -> DataFrame:
@@ -115,6 +126,11 @@ def _events(breaks: DataFrame) -> DataFrame:
     )
 
 
+def _direction() -> Column:
+    """1 if a break's ``step`` is up, -1 if it is down, and 0 if it concerns a peg."""
+    return F.coalesce(F.signum("step").cast("int"), F.lit(0))
+
+
 def _is_redenomination() -> Column:
     """Whether ``step`` is close to a power of ten other than 1."""
     digits = F.abs("step") / float(np.log(10))
@@ -127,7 +143,7 @@ def _breaks_of_each(pairs: pd.Series) -> pd.Series:
 
 
 def _level_steps(level: np.ndarray) -> Iterator[dict]:
-    """Jumps that lead from the median level before them to the median level after them."""
+    """Jumps from one steady level to another that no jump in the other direction undoes."""
     moves = np.diff(level)
     for at in np.flatnonzero(np.abs(moves) >= _LEAST_STEP) + 1:
         before, after = level[max(at - _LEVEL_RATES, 0) : at], level[at : at + _LEVEL_RATES]
@@ -136,13 +152,15 @@ def _level_steps(level: np.ndarray) -> Iterator[dict]:
         step = moves[at - 1]
         strayed = abs(before[-1] - np.median(before)) + abs(after[0] - np.median(after))
         usual = np.median(np.abs(np.diff(before)))
-        if strayed < 0.6 * abs(step) and abs(step) >= _LEAST_STEP_IN_MOVES * usual:
+        around = moves[max(at - _LASTING_RATES, 0) : at + _LASTING_RATES] / step
+        lasts = around[np.abs(around) > 0.5].sum() > 0.5
+        if lasts and strayed < 0.6 * abs(step) and abs(step) >= _LEAST_STEP_IN_MOVES * usual:
             yield {"at": at, "kind": "step", "step": step}
 
 
 def _peg_changes(level: np.ndarray) -> Iterator[dict]:
     """The dates at which the sizes of the moves before and after differ most, if by enough."""
-    sizes, span = np.abs(np.diff(level)) + _ROUNDING, _PEG_RATES
+    sizes, span = np.abs(np.diff(level)) + _ROUNDING, _LASTING_RATES
     if len(sizes) < 2 * span:
         return
     contrast = np.abs(np.convolve(np.log(sizes), np.repeat([1, -1], span) / span, "valid"))

@@ -7,7 +7,7 @@ No loop is needed for that: a missing key simply goes to the first request that
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import parse_bounds
@@ -60,9 +60,9 @@ def run_backfill(
         quarantine(warehouse, RANGE_QUARANTINE, decoded)
         stored = warehouse.read_dates_of(RATES_TABLE, range_days(decoded))
         plan = plan_backfill(decoded, stored)
-    inserted = 0 if plan.rows.isEmpty() else warehouse.append(RATES_TABLE, plan.rows)
-    warehouse.append(BACKFILL_LOG, plan.metrics.withColumn("run_at", F.current_timestamp()))
-    log.info("Inserted %d rows; see %s", inserted, warehouse.identifier(BACKFILL_LOG))
+    if not plan.rows.isEmpty():
+        warehouse.append(RATES_TABLE, plan.rows)
+    _report(warehouse, plan.metrics)
     return plan
 
 
@@ -93,6 +93,15 @@ def _asking_for(requests: DataFrame, start: str | None, end: str | None) -> Data
     return with_bounds(requests).where((F.col("start_date") == first) & (F.col("end_date") == last))
 
 
+def _report(warehouse: Warehouse, metrics: DataFrame) -> None:
+    totals = Observation()
+    observed = metrics.observe(totals, *(F.sum(name).alias(name) for name in _FIGURES))
+    if warehouse.append(BACKFILL_LOG, observed.withColumn("run_at", F.current_timestamp())):
+        log.info("Backfilled %s; see %s", totals.get, warehouse.identifier(BACKFILL_LOG))
+    else:
+        log.warning("No valid request was waiting")
+
+
 def _metrics(decoded: DataFrame, keys: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Rows built, keys found on the request's dates before its turn, and rows inserted."""
     built = (

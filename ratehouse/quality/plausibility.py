@@ -17,15 +17,16 @@ from ratehouse.sources.scratch import materialize
 
 
 def jumps(incoming: DataFrame, rates: DataFrame, low: float = 0.9, high: float = 1.1) -> DataFrame:
-    """Compare each incoming rate with its pair's last daily rate from before its date."""
+    """Compare each incoming insert, once, with its pair's last daily rate before its date."""
     ratio = F.col("rate") / F.col("as_of.rate")
-    return with_rate_as_of(incoming, thinned_rates(rates), PAIR, same_day=False).select(
+    compared = with_rate_as_of(incoming, thinned_rates(rates), PAIR, same_day=False).select(
         "insert_id",
         F.col("as_of.date").alias("reference_date"),
         F.col("as_of.rate").alias("reference_rate"),
         ratio.alias("ratio"),
         F.coalesce(outside(ratio, low, high), F.lit(False)).alias("suspect"),
     )
+    return compared.distinct()
 
 
 def spikes(histories: DataFrame, reach: int = 5, low: float = 0.8, high: float = 1.25) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratehouse.ingest.inserts import loadable_once
+from ratehouse.ingest.inserts import loadable
 from ratehouse.ingest.payloads import decode_answers
 from ratehouse.models.pairs import pair_histories
 from ratehouse.quality import coverage, fetches, plausibility
@@ -48,7 +48,7 @@ def carried_forward_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incoming_jump_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the waiting inserts that are over a tenth away from their pair's last stored rate."""
-    incoming = loadable_once(read_input(spark, data_dir, "rate_inserts"))
+    incoming = loadable(read_input(spark, data_dir, "rate_inserts"))
     return plausibility.jumps(incoming, read_rates(spark, data_dir))
 
 

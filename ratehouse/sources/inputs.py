@@ -7,6 +7,9 @@ from ratehouse.sources import files
 
 DEFAULT_BATCH_BYTES = 16 * 1024**3
 
+# Files are split at row groups. With less than this for each core, some cores would get none.
+_BYTES_PER_CORE = 32 * 1024**2
+
 
 def input_path(data_dir: str, name: str) -> str:
     """Where an input table lies."""
@@ -32,12 +35,11 @@ def read_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of JSON or CSV documents, which cost far more to parse than to read.
 
-    A table with fewer splits than the cluster has cores is spread by its id. Larger tables are
-    not shuffled.
+    A table too small to keep all cores busy is spread by its id. Larger ones are not shuffled.
     """
     documents = read_input(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    if documents.rdd.getNumPartitions() >= cores:
+    if files.size(spark, input_path(data_dir, name)) >= cores * _BYTES_PER_CORE:
         return documents
     return documents.repartition(cores, documents.columns[0])
 

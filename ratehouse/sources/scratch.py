@@ -2,22 +2,18 @@
 
 import tempfile
 import uuid
-from weakref import WeakKeyDictionary
+from functools import cache
 
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from ratehouse.sources.files import NewFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_application_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-    configured = configured or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
     if not spark.sparkContext.master.startswith("local"):
@@ -27,12 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the application's own folder, which is removed when it ends."""
-    context = spark.sparkContext
-    if context not in _application_folders:
-        folder = NewFolder(spark, shared_folder(spark))
-        folder.remove_on_exit()
-        _application_folders[context] = folder.path
-    return f"{_application_folders[context]}/{label}-{uuid.uuid4().hex}"
+    return f"{_own_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -48,3 +39,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(scratch_path(rows.sparkSession, "checkpoints"))
     return rows.checkpoint()
+
+
+@cache
+def _own_folder(spark: SparkSession, parent: str) -> str:
+    folder = NewFolder(spark, parent)
+    folder.remove_on_exit()
+    return folder.path

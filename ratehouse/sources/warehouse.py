@@ -55,10 +55,7 @@ class Warehouse:
 
     def identifier(self, table: Table) -> str:
         """The table's name for SQL, once it is registered and no merge into it is half done."""
-        if table.name not in self._registered:
-            self._register(table)
-            self._registered.add(table.name)
-        self._finish_stopped_merges(table)
+        self._prepare(table)
         return self._name(table)
 
     def read(self, table: Table, days: Collection[datetime.date] | None = None) -> DataFrame:
@@ -73,10 +70,14 @@ class Warehouse:
         is_prunable = table.dated_by and self.exists(table)
         return self.read(table, distinct_dates(rows, table.dated_by) if is_prunable else None)
 
-    def append(self, table: Table, rows: DataFrame) -> int:
-        """Add rows and return their number. A null in a required column fails the whole write."""
-        self.identifier(table)
-        counted, written = _counted(self._layout(table).gathered(rows))
+    def append(self, table: Table, rows: DataFrame, gather: bool = True) -> int:
+        """Add rows and return their number. A null in a required column fails the whole write.
+
+        ``gather=False`` saves the shuffle that brings each partition's rows together, for rows
+        that are already distributed by the table's clustering.
+        """
+        self._prepare(table)
+        counted, written = self._counted(table, rows, gather)
         self._insert("INTO", table, counted)
         return written.get["rows"]
 
@@ -85,17 +86,12 @@ class Warehouse:
         return self.append(table, rows.join(self.read_dates_of(table, rows), list(key), "anti"))
 
     def replace(self, table: Table, rows: DataFrame, gather: bool = True) -> int:
-        """Replace the whole table and return the number of rows. If they fail, the old ones stay.
-
-        ``gather=False`` saves the shuffle that brings each partition's rows together, for rows
-        that are already distributed by the table's clustering.
-        """
-        self.identifier(table)
-        layout = self._layout(table)
-        counted, written = _counted(layout.gathered(rows) if gather else layout.conformed(rows))
+        """Like `append`, but in place of all stored rows. If the write fails, those stay."""
+        self._prepare(table)
+        counted, written = self._counted(table, rows, gather)
         if not self.exists(table):
             self._insert("INTO", table, counted)
-        elif layout.partition is None:
+        elif table.dated_by is None:
             self._stage_and_publish(table, counted)
         else:
             self._overwrite_all_partitions(table, counted)
@@ -116,6 +112,12 @@ class Warehouse:
             merged = combine(self._scan(table, days), changes)
             self._stage_and_publish(table, self._layout(table).gathered(merged))
 
+    def _prepare(self, table: Table) -> None:
+        if table.name not in self._registered:
+            self._register(table)
+            self._registered.add(table.name)
+        self._finish_stopped_merges(table)
+
     def _scan(self, table: Table, days: Collection[datetime.date] | None) -> DataFrame:
         rows = self.spark.table(self.identifier(table))
         if days is not None:
@@ -126,6 +128,13 @@ class Warehouse:
         nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in table.columns.items()]
         return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
+    def _counted(
+        self, table: Table, rows: DataFrame, gather: bool
+    ) -> tuple[DataFrame, Observation]:
+        layout, written = self._layout(table), Observation()
+        laid_out = layout.gathered(rows) if gather else layout.conformed(rows)
+        return laid_out.observe(written, F.count("*").alias("rows")), written
+
     def _insert(self, mode: str, table: Table, rows: DataFrame) -> None:
         """Each task writes one file per partition, and overwrites only partitions that get rows."""
         rows.sparkSession.sql(
@@ -204,11 +213,6 @@ class Warehouse:
         return f"{self.root}/merges/{table.name}"
 
 
-def _counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
-    written = Observation()
-    return rows.observe(written, F.count("*").alias("rows")), written
-
-
 def _quoted(text: str) -> str:
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"

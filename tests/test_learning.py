@@ -181,16 +181,20 @@ def test_planted_regime_changes_are_found_and_spikes_are_not(spark):
         "CALM": walk(1),
         "WILD": walk(2, 0.02),
         "FELL": walk(3) * step(100, 1.5),
+        "DIPPED": walk(8) * step(100, 1.4) * step(130, 1 / 1.4),
         "ZEROS": walk(4) * step(150, 0.001),
         "FREED": np.concatenate([np.ones(200), 1.01 * walk(5, length=200)]),
         "TIED": walk(6, 0.01)[np.minimum(np.arange(len(WEEKDAYS)), 249)],
         "SLIPPED": walk(7) * step(120, 10) * step(121, 0.1) * step(300, 2) * step(304, 0.5),
     }
     pairs = [("AAA", code) for code in units] + [("FELL", "CALM"), ("FELL", "SLIPPED")]
+    units["EARLIER"] = units["FELL"] * walk(9) * step(96, 1.3)
+    pairs.append(("FELL", "EARLIER"))
     rows = [row for a, b in pairs for row in quotes(a, b, units[b] / units[a])]
     rows += [(WEEKDAYS[50], "AAA", "CALM", math.nan), (WEEKDAYS[0], "ONE", "ROW", 1.0)]
     found = regimes.currency_regime_changes(weekday_histories(frame(spark, RATES, rows)))
     assert tuples(found) == [
+        ("EARLIER", WEEKDAYS[96], "devaluation", pytest.approx(1.3, rel=0.02), 1),
         ("FELL", WEEKDAYS[100], "devaluation", pytest.approx(1.5, rel=0.02), 3),
         ("FREED", WEEKDAYS[200], "peg_broken", None, 1),
         ("TIED", WEEKDAYS[250], "peg_started", None, 1),

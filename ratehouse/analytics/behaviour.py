@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratehouse.models.pairs import by_date, changes, clipped_changes
+from ratehouse.models.pairs import by_date, changes, clipped_changes, weekday_histories
 from ratehouse.operators.groups import Groups
 from ratehouse.operators.rows import top_by
 from ratehouse.schemas import PAIR, REPORTING_CURRENCY
@@ -63,11 +63,11 @@ def monthly_movers(histories: DataFrame, places: int = 5) -> DataFrame:
 
 
 def betas(
-    histories: DataFrame, benchmark: str = REPORTING_CURRENCY, min_matches: int = 20
+    rates: DataFrame, benchmark: str = REPORTING_CURRENCY, min_matches: int = 20
 ) -> DataFrame:
-    """How each pair's changes follow those of ``benchmark`` against the same base."""
+    """How each pair's weekday changes follow those of ``benchmark`` against the same base."""
     moments = (
-        _beside_benchmark(histories, benchmark)
+        _beside_benchmark(rates, benchmark)
         .groupBy(*PAIR)
         .agg(
             F.count("*").alias("matches"),
@@ -85,19 +85,17 @@ def betas(
     )
 
 
-def strength_index(histories: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
-    """Each base's value against its targets as a whole, chained from 100 by the median ratio.
-
-    Histories that are costly to compute can name the table they come from in ``sized_by``.
-    """
-    ratios = changes(histories).withColumn("ratio", F.col("rate") / F.col("previous_rate"))
-    days = Groups(histories if sized_by is None else sized_by, ["base_currency", "date"])
+def strength_index(rates: DataFrame) -> DataFrame:
+    """Each base's value against all its targets, chained from 100 by the median weekday ratio."""
+    ratio = F.col("rate") / F.col("previous_rate")
+    ratios = changes(weekday_histories(rates)).withColumn("ratio", ratio)
+    days = Groups(rates, ["base_currency", "date"])
     steps = days.median(ratios, "ratio").withColumnsRenamed({"size": "pairs", "median": "step"})
     so_far = Window.partitionBy("base_currency").orderBy("date")
     return steps.withColumn("strength", 100 * F.product("step").over(so_far))
 
 
-def _beside_benchmark(histories: DataFrame, benchmark: str) -> DataFrame:
+def _beside_benchmark(rates: DataFrame, benchmark: str) -> DataFrame:
     """Each pair's ``change`` with the benchmark's ``lead`` between the same two dates.
 
     Whole histories are joined as one row each, so a pair's matches come out next to each other
@@ -105,11 +103,11 @@ def _beside_benchmark(histories: DataFrame, benchmark: str) -> DataFrame:
     """
     both_dates = F.unix_date("date") * 2**32 + F.unix_date("previous_date")
     moves = F.map_from_entries(F.collect_list(F.struct(both_dates, "change")))
-    pairs = clipped_changes(histories).groupBy(*PAIR).agg(moves.alias("moves"))
+    pairs = clipped_changes(weekday_histories(rates)).groupBy(*PAIR).agg(moves.alias("moves"))
     is_benchmark = F.col("target_currency") == benchmark
     leads = pairs.where(is_benchmark).select("base_currency", F.col("moves").alias("leads"))
     side_by_side = F.map_zip_with(
         "moves", "leads", lambda _, own, lead: F.struct(own.alias("change"), lead.alias("lead"))
     )
-    joined = pairs.where(~is_benchmark).join(leads, "base_currency")
+    joined = Groups(rates, ["base_currency"]).join(pairs.where(~is_benchmark), leads, "inner")
     return joined.select(*PAIR, F.inline(F.map_values(side_by_side))).dropna()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ratehouse.analytics import behaviour, conversion, distributions, routes, series
-from ratehouse.models.pairs import daily_rates, pair_histories, weekday_histories, with_changes
+from ratehouse.models.pairs import pair_histories, weekday_histories, with_changes
 from ratehouse.sources.inputs import read_rates
 
 
@@ -64,13 +64,12 @@ def peg_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each currency follows the reporting currency."""
-    return behaviour.betas(weekday_histories(read_rates(spark, data_dir)))
+    return behaviour.betas(read_rates(spark, data_dir))
 
 
 def base_strength_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each base gained or lost against its targets as a whole."""
-    rates = read_rates(spark, data_dir)
-    return behaviour.strength_index(weekday_histories(rates), sized_by=rates)
+    return behaviour.strength_index(read_rates(spark, data_dir))
 
 
 def change_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +89,7 @@ def robust_pair_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebased_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quotes of all bases restated against the reporting currency."""
-    return conversion.rebase(daily_rates(read_rates(spark, data_dir)))
+    return conversion.rebase(read_rates(spark, data_dir))
 
 
 def conversion_routes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ from ratehouse.learning import queries as learning_queries
 from ratehouse.models import queries as model_queries
 from ratehouse.models.build import build_models
 from ratehouse.models.checks import run_checks
+from ratehouse.models.marts import DAILY_MART
+from ratehouse.models.refresh import refresh_daily_mart
 from ratehouse.plans import queries as plan_queries
 from ratehouse.plans.backfill import run_backfill
 from ratehouse.plans.daily import load_answers_once, run_daily
@@ -91,6 +93,15 @@ def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> None:
     run_backfill(warehouse, requests, options.start, options.end)
 
 
+def _append_new(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Append the inserts whose date and target are new, and refresh the daily mart for them."""
+    incoming = inserts.loadable(read_input(warehouse.spark, options.inputs, "rate_inserts"))
+    inserts.append_new(warehouse, incoming)
+    if warehouse.exists(DAILY_MART):
+        # All incoming rows, since a stopped run may have appended some without a refresh.
+        refresh_daily_mart(warehouse, warehouse.read(RATES_TABLE), incoming)
+
+
 def _upsert(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Merge new and corrected rates into the rates table."""
     inserts.upsert(warehouse, read_input(warehouse.spark, options.inputs, "rate_inserts"))
@@ -157,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill = add("backfill", _backfill, inputs)
     backfill.add_argument("--start", type=_day, help="one range; default: all that are waiting")
     backfill.add_argument("--end", type=_day, help="default: today")
+    add("append-new", _append_new, inputs)
     add("upsert", _upsert, inputs)
     add("import-csv", _import_csv, inputs)
     add("build", _build).add_argument("--source", help="default: the warehouse's rates table")

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from ratehouse.functions.dates import parse_bounds
 from ratehouse.functions.numbers import is_finite
 from ratehouse.models.pairs import lowest_rates
-from ratehouse.operators.groups import Groups, in_even_ranges, number_rows
+from ratehouse.operators.groups import Groups
+from ratehouse.operators.ordering import in_even_ranges, number_rows
 from ratehouse.schemas import RATES
 from ratehouse.sources.scratch import materialize
 from ratehouse.sources.tables import RATES_TABLE

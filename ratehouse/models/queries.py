@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ratehouse.ingest.inserts import loadable_once
 from ratehouse.models import build, checks, dashboard, marts, refresh
 from ratehouse.models.marts import CURRENCY_MART, DAILY_MART
-from ratehouse.operators.groups import sorted_evenly
+from ratehouse.operators.ordering import sorted_evenly
 from ratehouse.schemas import RATES
 from ratehouse.sources.inputs import input_identifier, read_input, read_rates
 from ratehouse.sources.scratch import materialize

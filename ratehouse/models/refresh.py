@@ -15,6 +15,8 @@ def refresh_daily_mart(warehouse: Warehouse, rates: DataFrame, added: DataFrame)
     The stretch is each affected target's rows from its earliest added date on. It is computed
     from ``rates``, which already includes the added rows, so a refresh can be repeated.
     """
+    if not warehouse.exists(DAILY_MART):
+        raise RuntimeError(f"{DAILY_MART.name} has to be built before it can be refreshed")
     since = materialize(added.groupBy("target_currency").agg(F.min("date").alias("since")))
     targets = Groups(rates, ["target_currency"])
     stretch = materialize(_stretch(rates, since, targets))

@@ -12,9 +12,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ratehouse.operators.ordering import (
+    number_large_groups,
+    sum_along_large_groups,
+    sum_before,
+    with_summary,
+)
 from ratehouse.operators.rows import Order
 from ratehouse.session import group_rows, shuffle_partitions
-from ratehouse.sources.scratch import checkpoint, materialize
+from ratehouse.sources.scratch import materialize
 
 # Rows that a group at the size limit is expected to contribute to the estimate of its size.
 _ESTIMATE_ROWS = 200
@@ -76,7 +82,7 @@ class Groups:
             return result
         named = [total.alias(name) for name, total in totals.items()]
         summary = oversized.groupBy(*self.keys).agg(*named)
-        return result.unionByName(_attach(oversized, summary, self.keys))
+        return result.unionByName(with_summary(oversized, summary, self.keys))
 
     def with_number(self, rows: DataFrame, order: Order, name: str) -> DataFrame:
         """Number the rows of each group from 1."""
@@ -85,22 +91,15 @@ class Groups:
         result = ordinary.withColumn(name, number.cast("bigint"))
         if oversized is None:
             return result
-        return result.unionByName(self._number_oversized(oversized, order, name))
+        return result.unionByName(number_large_groups(oversized, self.keys, order, name))
 
     def with_total_before(self, rows: DataFrame, order: Order, value: str, name: str) -> DataFrame:
         """Add the sum of ``value`` over the earlier rows of the group, 0 on its first row."""
         ordinary, oversized = self.split(rows)
-        result = ordinary.withColumn(name, _sum_before(value, self.keys, order))
+        result = ordinary.withColumn(name, sum_before(value, self.keys, order))
         if oversized is None:
             return result
-        part = [*self.keys, "_slice"]
-        sliced = materialize(_sorted_slices(oversized, [*self.keys, *order]))
-        totals = sliced.groupBy(*part).agg(F.sum(value).alias(value))
-        carried = totals.select(*part, _sum_before(value, self.keys, ["_slice"]).alias("_carried"))
-        total = F.col("_carried") + _sum_before(value, part, order)
-        return result.unionByName(
-            _attach(sliced, carried, part).select(*rows.columns, total.alias(name))
-        )
+        return result.unionByName(sum_along_large_groups(oversized, self.keys, order, value, name))
 
     def with_trailing(
         self, rows: DataFrame, order: Order, reach: int, **columns: Callable[[WindowSpec], Column]
@@ -118,7 +117,7 @@ class Groups:
         own_block = F.expr(f"(_number - 1) div {block_rows}")
         last_block = F.expr(f"(_number - 1 + {reach}) div {block_rows}")
         blocks = (
-            self._number_oversized(oversized, order, "_number")
+            number_large_groups(oversized, self.keys, order, "_number")
             .withColumn("_block", F.explode(F.sequence(own_block, last_block)))
             .unionByName(ordinary, allowMissingColumns=True)
         )
@@ -136,7 +135,7 @@ class Groups:
         result = ordinary.withColumn(name, rank.cast("bigint"))
         if oversized is None:
             return result
-        numbered = self._number_oversized(oversized, [F.desc(value)], "_number")
+        numbered = number_large_groups(oversized, self.keys, [F.desc(value)], "_number")
         ties = Groups(numbered, [*self.keys, value])
         ranked = ties.with_totals(numbered, **{name: F.min("_number")})
         return result.unionByName(ranked.drop("_number"))
@@ -147,39 +146,14 @@ class Groups:
         ordinary, oversized = self.split(values)
         group = Window.partitionBy(*self.keys)
         number = F.row_number().over(group.orderBy(value))
-        numbered = ordinary.withColumn("_number", number).withColumn(
-            "size", F.count("*").over(group)
-        )
+        numbered = ordinary.withColumns({"_number": number, "size": F.count("*").over(group)})
         if oversized is not None:
-            large = self._number_oversized(oversized, [value], "_number")
+            large = number_large_groups(oversized, self.keys, [value], "_number")
             sizes = large.groupBy(*self.keys).agg(F.count("*").alias("size"))
-            numbered = numbered.unionByName(_attach(large, sizes, self.keys))
+            numbered = numbered.unionByName(with_summary(large, sizes, self.keys))
         middle = numbered.where((F.col("_number") * 2.0 - F.col("size")).between(0, 2))
         return middle.groupBy(*self.keys, "size").agg(F.avg(value).alias("median"))
 
-    def _number_oversized(self, rows: DataFrame, order: Order, name: str) -> DataFrame:
-        sliced = materialize(_sorted_slices(rows, [*self.keys, *order]))
-        return _number_slices(sliced, self.keys, name)
-
-
-def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
-    """Sort a whole table and number its rows from 1, without passing them through one task."""
-    return _number_slices(checkpoint(_sorted_slices(rows, order)), [], name)
-
-
-def sorted_evenly(rows: DataFrame, order: Order) -> DataFrame:
-    """Sort a whole table, also if a large share of its rows are tied."""
-    return _with_reader(rows).orderBy(*order, "_reader").drop("_reader")
-
-
-def in_even_ranges(rows: DataFrame, order: Order) -> DataFrame:
-    """Partition rows into consecutive ranges of about equally many rows, whatever their ties.
-
-    The number is fixed because adaptive execution goes by bytes, and copies take next to none.
-    """
-    tasks = shuffle_partitions(rows.sparkSession)
-    return _with_reader(rows).repartitionByRange(tasks, *order, "_reader").drop("_reader")
-
 
 def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
     """The exact number of rows in the largest group, 0 if there are none."""
@@ -189,8 +163,8 @@ def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
 def _find_oversized(rows: DataFrame, keys: list[str]) -> tuple[int, Column | None]:
     """A task's share of the rows, and a filter for the keys that are estimated to exceed it.
 
-    At most one key per shuffle partition can exceed an even share, which bounds everything
-    that this module collects or broadcasts.
+    The sample serves only this estimate; no result is computed from it. At most one key per
+    shuffle partition can exceed an even share, which bounds all that is collected or broadcast.
     """
     floor, tasks = group_rows(rows.sparkSession), shuffle_partitions(rows.sparkSession)
     fraction = min(1.0, _ESTIMATE_ROWS / floor)
@@ -212,42 +186,3 @@ def _find_oversized(rows: DataFrame, keys: list[str]) -> tuple[int, Column | Non
 def _among(column: str, values: set) -> Column:
     listed = F.col(column).isin(sorted(values - {None}))
     return listed | F.isnull(column) if None in values else listed
-
-
-def _with_reader(rows: DataFrame) -> DataFrame:
-    """Tell equal rows apart by the task that reads them.
-
-    Unlike a random salt, this sends each row to the same place when a lost task is run again.
-    """
-    return rows.withColumn("_reader", F.spark_partition_id())
-
-
-def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
-    """Cut the sorted rows into slices, within which ``_place`` counts up by one.
-
-    The cuts differ from run to run, so the result has to be stored before it is read twice.
-    """
-    places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    return in_even_ranges(rows, order).sortWithinPartitions(*order).withColumns(places)
-
-
-def _number_slices(sliced: DataFrame, keys: list[str], name: str) -> DataFrame:
-    part = [*keys, "_slice"]
-    spans = sliced.groupBy(*part).agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
-    shift = _sum_before("_rows", keys, ["_slice"]) - F.col("_first") + 1
-    return (
-        _attach(sliced, spans.select(*part, shift.alias("_shift")), part)
-        .withColumn(name, F.col("_place") + F.col("_shift"))
-        .drop("_slice", "_place", "_shift")
-    )
-
-
-def _sum_before(value: str, keys: Sequence[str], order: Order) -> Column:
-    earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(value).over(earlier), F.lit(0))
-
-
-def _attach(rows: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
-    """Join a summary with one row per oversized group or slice. Null keys match each other."""
-    packed = summary.withColumn("_key", F.struct(*keys)).drop(*keys)
-    return rows.join(F.broadcast(packed), F.struct(*keys) == F.col("_key")).drop("_key")

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ratehouse.operators.groups import Groups, number_rows
+from ratehouse.operators.groups import Groups
+from ratehouse.operators.ordering import number_rows
 from ratehouse.session import GROUP_ROWS_SETTING
 from tests.support import assert_same_table, frame, tuples
 

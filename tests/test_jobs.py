@@ -142,6 +142,15 @@ def test_the_commands_work_on_one_warehouse(warehouse, tmp_path):
         cli.main(["adopt", *location, "--inputs", data_dir])
 
 
+def test_appending_new_inserts_refreshes_the_daily_mart(new_warehouse, tmp_path):
+    warehouse = new_warehouse([(day(0), "AAA", "BBB", 5.0)])
+    sent = [(n, 1, moment(0), day(n), "AAA", "BBB", 7.0) for n in range(2)]
+    location = ["--warehouse", warehouse.root, "--database", warehouse.database]
+    cli.main(["build", *location])
+    cli.main(["append-new", *location, "--inputs", write_inputs(tmp_path, rate_inserts=sent)])
+    assert tuples(warehouse.read(DAILY_MART), "rate", "rate_7day_avg") == [(5, 5), (7, 6)]
+
+
 def test_the_query_command_writes_its_result(spark, tmp_path):
     data_dir = write_inputs(tmp_path, daily_payloads=ANSWERS[:3])
     output = str(tmp_path / "health")

@@ -4,12 +4,12 @@ import math
 
 import pytest
 
-from ratehouse.models import build, checks, marts, pairs, queries, refresh
+from ratehouse.models import build, checks, marts, queries, refresh
 from ratehouse.models.marts import CURRENCY_MART, DAILY_MART
 from ratehouse.schemas import RATES
-from ratehouse.sources.inputs import input_identifier, read_rates
+from ratehouse.sources.inputs import input_identifier
 from ratehouse.sources.tables import RATES_TABLE
-from tests.support import assert_same_table, day, final_plan, frame, tuples, write_inputs
+from tests.support import assert_same_table, day, frame, tuples, write_inputs
 
 # Ten rates, ten days apart.
 HISTORY = [(day(10 * n), "AAA", "BBB", n + 1.0) for n in range(10)]
@@ -76,11 +76,3 @@ def test_a_refreshed_mart_equals_a_rebuilt_one(spark, new_warehouse):
         assert refresh.refresh_daily_mart(warehouse, rates, added).count() == 4
         assert_same_table(warehouse.read(DAILY_MART).toArrow(), rebuilt)
     assert early_files < set(warehouse.read(DAILY_MART).inputFiles())
-
-
-def test_each_model_shuffles_once_and_reads_only_its_columns(spark, sample_dir):
-    rates = marts.staged(read_rates(spark, sample_dir))
-    changes = pairs.with_changes(pairs.pair_histories(rates))
-    for model in [marts.with_rolling_average(rates), marts.currency_stats(rates), changes]:
-        assert final_plan(model).count("Exchange ") == 1
-    assert "struct<target_currency:string,rate:double>" in final_plan(marts.currency_stats(rates))

@@ -1,4 +1,4 @@
-"""Declared schemas and keys. Nothing that the library reads has its schema inferred."""
+"""The declared schemas of the input tables and of the API's answers, and the keys of a rate."""
 
 from collections.abc import Mapping
 

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ratehouse.schemas import INPUTS, ddl
 from ratehouse.sources import files
 
-DEFAULT_BATCH_BYTES = 16 * 1024**3
+_BATCH_BYTES_PER_CORE = 256 * 1024**2
 
 # Files are split at row groups. With less than this for each core, some cores would get none.
-_BYTES_PER_CORE = 32 * 1024**2
+_LEAST_BYTES_PER_CORE = 32 * 1024**2
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -39,17 +39,20 @@ def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     documents = read_input(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    if files.size(spark, input_path(data_dir, name)) >= cores * _BYTES_PER_CORE:
+    if files.size(spark, input_path(data_dir, name)) >= cores * _LEAST_BYTES_PER_CORE:
         return documents
     return documents.repartition(cores, documents.columns[0])
 
 
 def stream_input(
-    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = DEFAULT_BATCH_BYTES
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None
 ) -> DataFrame:
-    """Read an input table's files as they arrive, about ``batch_bytes`` at a time."""
-    # The file source takes a folder or a pattern. A pattern also matches a single file.
-    pattern = input_path(data_dir, f"{{{name}}}")
+    """Read an input table's files as they arrive, by default in batches that suit the cluster."""
+    path = input_path(data_dir, name)
+    if files.is_file(spark, path):
+        # The file source takes a folder or a pattern, so a single file is named by a pattern.
+        path = input_path(data_dir, f"{{{name}}}")
+    batch_bytes = batch_bytes or spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
     reader = spark.readStream.schema(ddl(INPUTS[name])).option("maxBytesPerTrigger", batch_bytes)
     # By default a file is ignored if it was last modified a week before the newest one.
-    return reader.option("maxFileAge", "36500d").parquet(pattern)
+    return reader.option("maxFileAge", "36500d").parquet(path)

@@ -137,6 +137,7 @@ class Warehouse:
 
     def _insert(self, mode: str, table: Table, rows: DataFrame) -> None:
         """Each task writes one file per partition, and overwrites only partitions that get rows."""
+        files.make_folder(self.spark, self._folder(table))
         rows.sparkSession.sql(
             f"INSERT {mode} {self._name(table)} "
             "WITH ('partitionOverwriteMode' = 'dynamic', 'maxRecordsPerFile' = '0') "

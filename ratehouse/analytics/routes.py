@@ -13,7 +13,7 @@ from ratehouse.models.pairs import usable
 from ratehouse.operators.components import connected_components
 from ratehouse.operators.groups import Groups, largest_group
 from ratehouse.operators.rows import distinct_dates, first_by
-from ratehouse.schemas import PAIR, RATES, REPORTING_CURRENCY
+from ratehouse.schemas import PAIR, RATE_KEY, RATES, REPORTING_CURRENCY
 from ratehouse.session import group_rows
 from ratehouse.sources.scratch import materialize
 
@@ -31,26 +31,67 @@ def monthly_networks(rates: DataFrame) -> DataFrame:
 def shortest_routes(rates: DataFrame, reporting: str = REPORTING_CURRENCY) -> DataFrame:
     """Price every currency on every date over the fewest quotes that lead from ``reporting``.
 
-    A breadth-first search of all dates at once. Each hop is a pair of joins that uses up the
-    links it touches. Once every date's remaining links fit a task, tasks finish the search.
+    Most currencies are quoted by one base and by nothing else, so no route passes through them.
+    In large graphs they are left out of the search and priced by one join after it.
     """
     links = usable(rates)
-    dates = links.select("date").distinct()
-    origins = dates.select(
+    per_date = materialize(links.groupBy("date").count())
+    origins = per_date.select(
         "date",
         F.lit(reporting).alias("currency"),
         F.lit(0).alias("hops"),
         F.lit(reporting).alias("via"),
         F.lit(1.0).alias("price"),
     )
-    frontier, reached = materialize(origins), []
-    while largest_group(links, ["date"]) > group_rows(rates.sparkSession):
+    if per_date.where(F.col("count") > group_rows(rates.sparkSession)).isEmpty():
+        routes = _search_in_tasks(links, origins)
+    else:
+        marked = materialize(_with_dead_ends(links, reporting))
+        inner = materialize(_search(marked.where(~F.col("dead_end")).select(*RATES), origins))
+        outer = _last_steps(marked.where("dead_end"), inner.unionByName(origins))
+        routes = inner.unionByName(outer)
+    return routes.withColumnRenamed("price", f"per_{reporting.lower()}")
+
+
+def _with_dead_ends(links: DataFrame, reporting: str) -> DataFrame:
+    """Add ``dead_end``: whether the link's target occurs in no other pair."""
+    ends = links.select(*PAIR).distinct().select(F.explode(F.array(*PAIR)).alias("target_currency"))
+    is_dead_end = (F.count("*") == 1) & (F.col("target_currency") != reporting)
+    targets = materialize(ends.groupBy("target_currency").agg(is_dead_end.alias("dead_end")))
+    return Groups(links, ["target_currency"]).join(links, targets, "inner")
+
+
+def _last_steps(links: DataFrame, reached: DataFrame) -> DataFrame:
+    """The routes to dead ends, each one step beyond its base."""
+    bases = reached.select("date", F.col("currency").alias("base_currency"), "hops", "price")
+    steps = Groups(links, ["date", "base_currency"]).join(links, bases, "inner")
+    price = F.min(F.col("price") * F.col("rate"))
+    lowest = steps.groupBy(*RATE_KEY, "hops").agg(price.alias("price"))
+    return lowest.select(
+        "date",
+        F.col("target_currency").alias("currency"),
+        (F.col("hops") + 1).alias("hops"),
+        F.col("base_currency").alias("via"),
+        "price",
+    )
+
+
+def _search(links: DataFrame, frontier: DataFrame) -> DataFrame:
+    """A breadth-first search of all dates at once.
+
+    Each hop is a pair of joins that uses up the links it touches. Once the remaining links of
+    every date fit a task, tasks finish the search.
+    """
+    reached = []
+    while largest_group(links, ["date"]) > group_rows(links.sparkSession):
         links, frontier = _hop(links, frontier)
         reached.append(frontier)
+    return reduce(DataFrame.unionByName, reached, _search_in_tasks(links, frontier))
+
+
+def _search_in_tasks(links: DataFrame, frontier: DataFrame) -> DataFrame:
     by_date = links.groupBy("date").cogroup(frontier.groupBy("date"))
-    reached.append(by_date.applyInArrow(_search_small_graph, frontier.schema))
-    routes = reduce(DataFrame.unionByName, reached)
-    return routes.withColumnRenamed("price", f"per_{reporting.lower()}")
+    return by_date.applyInArrow(_search_small_graph, frontier.schema)
 
 
 def _hop(links: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -11,7 +11,10 @@ STAGING_VIEW = "stg_exchange_rates"
 
 
 def create_staging_view(warehouse: Warehouse, source: str | None = None) -> DataFrame:
-    """Create and return the view on table ``source``, by default the warehouse's rates table."""
+    """Create and return the view on table ``source``, by default the warehouse's rates table.
+
+    The view is kept in the catalog, so its source cannot be a temporary view.
+    """
     source = source or warehouse.identifier(RATES_TABLE)
     view = f"{warehouse.database}.{STAGING_VIEW}"
     columns = ", ".join(marts.STAGING_COLUMNS)

@@ -43,7 +43,7 @@ def pair_histories(rates: DataFrame) -> DataFrame:
 
 def weekday_histories(rates: DataFrame) -> DataFrame:
     """`pair_histories` without the weekends, on which daily loads only repeat Friday's rates."""
-    return pair_histories(rates.where(is_weekday("date")))
+    return pair_histories(rates).where(is_weekday("date"))
 
 
 def by_date() -> WindowSpec:

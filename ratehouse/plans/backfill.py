@@ -90,7 +90,10 @@ def _asking_for(requests: DataFrame, start: str | None, end: str | None) -> Data
             raise ValueError("An end needs a start")
         return requests
     first, last = parse_bounds(start, end)
-    return with_bounds(requests).where((F.col("start_date") == first) & (F.col("end_date") == last))
+    has_end = F.col("end_date") == last
+    if end is None:
+        has_end |= F.isnull("end_arg")
+    return with_bounds(requests).where((F.col("start_date") == first) & has_end)
 
 
 def _report(warehouse: Warehouse, metrics: DataFrame) -> None:

@@ -50,7 +50,7 @@ class Warehouse:
         set_default(spark, _LISTING_TASKS_SETTING, max(spark.sparkContext.defaultParallelism, 16))
 
     def exists(self, table: Table) -> bool:
-        """Whether the table has ever been written."""
+        """Whether the table has been created."""
         return files.exists(self.spark, self._folder(table))
 
     def identifier(self, table: Table) -> str:
@@ -87,9 +87,10 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame, gather: bool = True) -> int:
         """Like `append`, but in place of all stored rows. If the write fails, those stay."""
+        is_new = not self.exists(table)
         self._prepare(table)
         counted, written = self._counted(table, rows, gather)
-        if not self.exists(table):
+        if is_new:
             self._insert("INTO", table, counted)
         elif table.dated_by is None:
             self._stage_and_publish(table, counted)
@@ -137,7 +138,6 @@ class Warehouse:
 
     def _insert(self, mode: str, table: Table, rows: DataFrame) -> None:
         """Each task writes one file per partition, and overwrites only partitions that get rows."""
-        files.make_folder(self.spark, self._folder(table))
         rows.sparkSession.sql(
             f"INSERT {mode} {self._name(table)} "
             "WITH ('partitionOverwriteMode' = 'dynamic', 'maxRecordsPerFile' = '0') "
@@ -183,6 +183,7 @@ class Warehouse:
 
     def _register(self, table: Table) -> None:
         name, layout, has_files = self._name(table), self._layout(table), self.exists(table)
+        files.make_folder(self.spark, self._folder(table))
         if self.spark.catalog.tableExists(name):
             return
         self.spark.sql(

@@ -105,10 +105,11 @@ def test_running_a_backfill_again_completes_it(spark, warehouse):
     assert tuples(restarted.read(RATES_TABLE)) == complete
 
 
-def test_a_backfill_without_an_end_takes_the_requests_through_today(spark, warehouse):
+def test_a_backfill_without_an_end_takes_open_requests_and_those_through_today(spark, warehouse):
     through_today = request(5, "AAA", {3: "X"}, end=str(datetime.date.today()))
-    requests = frame(spark, RANGE_PAYLOADS, [*REQUESTS, through_today])
-    assert tuples(run_backfill(warehouse, requests, "2024-1-1").rows, "fetch_id") == [(5,)]
+    open_ended = request(6, "AAA", {4: "X"}, end=None)
+    requests = frame(spark, RANGE_PAYLOADS, [*REQUESTS, through_today, open_ended])
+    assert tuples(run_backfill(warehouse, requests, "2024-1-1").rows, "fetch_id") == [(5,), (6,)]
 
 
 def test_the_commands_work_on_one_warehouse(warehouse, tmp_path):

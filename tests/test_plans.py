@@ -39,6 +39,11 @@ def test_the_currency_mart_reads_two_columns_and_aggregates_before_its_shuffle(s
     assert plan.index("Exchange ") < plan.index("partial_avg")
 
 
+def test_weekends_are_dropped_in_the_scan(spark, sample_dir):
+    plan = final_plan(analytics.peg_periods(spark, sample_dir))
+    assert plan.index("Exchange ") < plan.index("weekday(")
+
+
 def test_top_movers_are_limited_before_a_base_is_brought_together(spark, sample_dir):
     assert "row_number(), 5, Partial" in final_plan(analytics.top_movers(spark, sample_dir))
 

@@ -24,6 +24,8 @@ def random_quotes():
         for _ in range(count)
     ]
     quotes += [(date, target, base, 0.25) for date, base, target, _ in quotes[::4]]
+    quotes += [(day(offset), code, f"end of {code}", 3.0) for offset in [0, 40] for code in codes]
+    quotes += [(day(0), "ONLY A BASE", "A", 4.0)]
     quotes += [(*quote[:3], 2.5) for quote in quotes[::3]]
     return quotes + [(day(70), "ONLY", "ONLY", 1.0)] * 60
 
@@ -79,6 +81,15 @@ def test_routes(spark, setting, task_rows):
     assert tuples(routes.shortest_routes(frame(spark, RATES, quotes))) == expected_routes(quotes)
 
 
+def test_the_reporting_currency_is_never_a_dead_end(spark, setting):
+    setting(GROUP_ROWS_SETTING, 1)
+    quotes = [(day(0), "AAA", "QZD", 2.0), (day(0), "AAA", "BBB", 3.0)]
+    assert tuples(routes.shortest_routes(frame(spark, RATES, quotes))) == [
+        (day(0), "AAA", 1, "QZD", 0.5),
+        (day(0), "BBB", 2, "AAA", 1.5),
+    ]
+
+
 def test_routes_have_no_greatest_length(spark):
     codes = ["QZD", *map(str, range(300))]
     chain = [(day(0), base, target, 1.01) for base, target in zip(codes[1:], codes)]

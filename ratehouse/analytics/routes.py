@@ -151,7 +151,8 @@ def _search_small_graph(key: tuple, links: pa.Table, frontier: pa.Table) -> pa.T
         best = steps[first]
         via[current], hops[current] = source[best], hops[source[best]] + 1
         known = price[source[best]]
-        price[current] = np.where(backwards[best], known / rate[best], known * rate[best])
+        with np.errstate(over="ignore"):
+            price[current] = np.where(backwards[best], known / rate[best], known * rate[best])
 
     found = np.flatnonzero(via >= 0)
     return pa.table(

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 ISO_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 TYPED_DATE = "(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 
+_GREGORIAN_START = datetime.date(1582, 10, 15)
+
 
 def iso_date(text: Column) -> Column:
     """The real date written as YYYY-MM-DD, or null for any other text."""
@@ -36,6 +38,11 @@ def parse_bounds(start: str, end: str | None) -> tuple[datetime.date, datetime.d
     return parse_day(start), datetime.date.today() if end is None else parse_day(end)
 
 
+def date_literal(day: datetime.date | None) -> Column:
+    """A date as a column. `lit` fails on years below 1000, which a slip of the pen can produce."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def is_weekday(day: Column | str) -> Column:
     """Whether a date falls on Monday to Friday."""
     return F.weekday(day) < 5
@@ -45,6 +52,9 @@ def among_dates(column: str, days: Collection[datetime.date]) -> Column:
     """An IN list, which Spark pushes into the scan to skip partitions and row groups."""
     if not days:
         return F.lit(False)
+    if min(days) < _GREGORIAN_START:
+        # Spark's pushed-down date filters miss the ten days that the calendar reform skipped.
+        return F.col(column).cast("string").isin([day.isoformat() for day in days])
     listed = ", ".join(f"DATE'{day.isoformat()}'" for day in sorted(days))
     return F.expr(f"`{column}` IN ({listed})")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratehouse.functions.dates import parse_bounds
+from ratehouse.functions.dates import date_literal, parse_bounds
 from ratehouse.functions.numbers import is_finite
 from ratehouse.models.pairs import lowest_rates
 from ratehouse.operators.groups import Groups
@@ -42,7 +42,7 @@ def export_daily_documents(rates: DataFrame, path: str) -> DataFrame:
 
 def select_range(rates: DataFrame, start: str, end: str | None = None) -> DataFrame:
     """The rows dated from ``start`` through ``end``, or through today. Bad bounds raise at once."""
-    return rates.where(F.col("date").between(*parse_bounds(start, end)))
+    return rates.where(F.col("date").between(*map(date_literal, parse_bounds(start, end))))
 
 
 def numbered_extract(rates: DataFrame, start: str, end: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratehouse.functions.dates import date_literal
 from ratehouse.models.marts import AVERAGED_ROWS, DAILY_MART, last_rows, with_rolling_average
 from ratehouse.operators.groups import Groups
 from ratehouse.sources.scratch import materialize
@@ -32,7 +33,7 @@ def refresh_daily_mart(warehouse: Warehouse, rates: DataFrame, added: DataFrame)
 
 def _stretch(rates: DataFrame, since: DataFrame, targets: Groups) -> DataFrame:
     """The averages from each target's date ``since`` on, which need six earlier rows at most."""
-    is_recent = F.col("date") >= F.lit(since.agg(F.min("since")).first()[0])
+    is_recent = F.col("date") >= date_literal(since.agg(F.min("since")).first()[0])
     # Of the history before the earliest of those dates, only these six reach a shuffle.
     needed = _lead_in(rates.where(~is_recent)).unionByName(rates.where(is_recent))
     marked = targets.join(needed, since, "inner")

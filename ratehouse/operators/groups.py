@@ -5,6 +5,7 @@ whose other side is an aggregate. `Groups` finds the few keys that hold more tha
 of the rows and gives them a plan of their own. All other keys take the plain window or join.
 """
 
+import datetime
 import operator
 from collections.abc import Callable, Sequence
 from functools import reduce
@@ -12,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ratehouse.functions.dates import among_dates
 from ratehouse.operators.ordering import (
     number_large_groups,
     sum_along_large_groups,
@@ -184,5 +186,7 @@ def _find_oversized(rows: DataFrame, keys: list[str]) -> tuple[int, Column | Non
 
 
 def _among(column: str, values: set) -> Column:
-    listed = F.col(column).isin(sorted(values - {None}))
+    present = sorted(values - {None})
+    are_dates = all(type(value) is datetime.date for value in present)
+    listed = among_dates(column, present) if are_dates else F.col(column).isin(present)
     return listed | F.isnull(column) if None in values else listed

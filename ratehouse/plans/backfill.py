@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ratehouse.functions.dates import parse_bounds
+from ratehouse.functions.dates import date_literal, parse_bounds
 from ratehouse.ingest.inserts import stored_keys
 from ratehouse.ingest.landing import FETCH_ORDER, land, range_objects
 from ratehouse.ingest.payloads import decode_requests, is_ok, range_days, range_quotes, with_bounds
@@ -89,7 +89,7 @@ def _asking_for(requests: DataFrame, start: str | None, end: str | None) -> Data
         if end is not None:
             raise ValueError("An end needs a start")
         return requests
-    first, last = parse_bounds(start, end)
+    first, last = map(date_literal, parse_bounds(start, end))
     has_end = F.col("end_date") == last
     if end is None:
         has_end |= F.isnull("end_arg")

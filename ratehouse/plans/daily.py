@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratehouse.functions.dates import parse_day
+from ratehouse.functions.dates import date_literal, parse_day
 from ratehouse.ingest.landing import daily_objects, land
 from ratehouse.ingest.payloads import daily_quotes, decode_answers
 from ratehouse.ingest.validation import DAILY_QUARANTINE, quarantine
@@ -43,7 +43,7 @@ def run_daily(warehouse: Warehouse, answers: DataFrame, ds: str | None = None) -
     `load_answers_once` is the load for which that must not happen.
     """
     if ds is not None:
-        answers = answers.where(F.col("ds") == parse_day(ds))
+        answers = answers.where(F.col("ds") == date_literal(parse_day(ds)))
     with cached(decode_answers(answers)) as decoded:
         land(warehouse, daily_objects(decoded))
         run = DailyRun(

@@ -56,7 +56,7 @@ def tuples(rows, *columns):
 
 def run_sql(data_dir, statement):
     """Run a DuckDB statement over a folder of input tables."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "2GB"}) as connection:
         for path in Path(data_dir).glob("*.parquet"):
             if path.stem in statement:
                 connection.execute(f"CREATE TABLE {path.stem} AS FROM '{path}'")

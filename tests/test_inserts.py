@@ -1,5 +1,6 @@
 """What appends, upserts and uploads leave in the warehouse."""
 
+import datetime
 import math
 
 import pytest
@@ -42,6 +43,11 @@ def test_new_keys_are_appended_with_their_repeats_and_only_once(spark, new_wareh
     assert tuples(inserts.append_new(warehouse, incoming, key=RATE_KEY)) == [OTHER_BASE]
 
 
+def test_keys_with_mistyped_years_are_recognised_as_stored(spark, new_warehouse, small_tasks):
+    rows = [(datetime.date(year, 10, 10), "AAA", "BBB", 1.0) for year in [24, 1582, 9999]]
+    assert inserts.append_new(new_warehouse(rows), frame(spark, RATES, rows * 9)).isEmpty()
+
+
 def test_everything_is_new_to_a_missing_table(spark, warehouse):
     inserts.append_new(warehouse, frame(spark, RATES, [STORED, OTHER_BASE]))
     assert tuples(warehouse.read(RATES_TABLE)) == [STORED, OTHER_BASE]

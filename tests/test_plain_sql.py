@@ -1,5 +1,7 @@
 """Every query whose result SQL can state is compared with that SQL, run by DuckDB."""
 
+import random
+
 import pytest
 
 from ratehouse.analytics import plain_sql as analytics_sql
@@ -14,7 +16,8 @@ from ratehouse.quality import plain_sql as quality_sql
 from ratehouse.quality import queries as quality
 from ratehouse.streaming import plain_sql as streaming_sql
 from ratehouse.streaming import queries as streaming
-from tests.support import assert_same_table, run_sql, write_inputs
+from tests.awkward import CSV_CONTENTS
+from tests.support import assert_same_table, moment, run_sql, write_inputs
 
 STATEMENTS = {
     plans.daily_run: plans_sql.MART_AFTER_DAILY_LOAD,
@@ -107,3 +110,17 @@ def test_on_awkward_tables_with_oversized_groups(spark, small_tasks, awkward_dir
 @each_query
 def test_on_empty_tables(spark, empty_dir, query):
     assert_matches_sql(spark, empty_dir, query)
+
+
+@pytest.mark.parametrize("query", [ingest.csv_autodetect_load, ingest.csv_rate_import])
+def test_on_randomly_damaged_uploads(spark, tmp_path, query):
+    # The files and their damage are made up for the test.
+    chance = random.Random(6)
+    files = []
+    for number in range(1000):
+        characters = list(chance.choice(CSV_CONTENTS[:2] * 5 + CSV_CONTENTS))
+        for _ in range(chance.randint(1, 2)):
+            at = chance.randint(0, len(characters))
+            characters[at : at + chance.randint(0, 2)] = chance.choice([*'",\r\n 0e-.x', "", '""'])
+        files.append((number, "damaged.csv", moment(0), "".join(characters)))
+    assert_matches_sql(spark, write_inputs(tmp_path, csv_files=files), query)

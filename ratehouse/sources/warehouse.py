@@ -2,6 +2,7 @@
 
 import datetime
 import re
+import secrets
 from collections.abc import Callable, Collection, Sequence
 from urllib.parse import unquote
 
@@ -137,11 +138,9 @@ class Warehouse:
         return laid_out.observe(written, F.count("*").alias("rows")), written
 
     def _insert(self, mode: str, table: Table, rows: DataFrame) -> None:
-        """Each task writes one file per partition, and overwrites only partitions that get rows."""
+        """Run INSERT INTO, or an INSERT OVERWRITE of the partitions that get rows."""
         rows.sparkSession.sql(
-            f"INSERT {mode} {self._name(table)} "
-            "WITH ('partitionOverwriteMode' = 'dynamic', 'maxRecordsPerFile' = '0') "
-            "SELECT * FROM {rows}",
+            f"INSERT {mode} {self._name(table)} {_write_options()} SELECT * FROM {{rows}}",
             rows=self._layout(table).clustered(rows),
         )
         self.spark.catalog.refreshTable(self._name(table))
@@ -154,10 +153,12 @@ class Warehouse:
         listed = self.spark.sql(f"SHOW PARTITIONS {name}").collect()
         for stale in {row[0].split("=")[1] for row in listed} - set(written.get["all"]):
             value = "NULL" if stale == _UNDATED else _quoted(stale)
-            target = f"{name} PARTITION (`{partition}` = {value})"
-            nothing = self._no_rows(table).drop(partition)
-            self.spark.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=nothing)
-            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (`{partition}` = {value})")
+            chosen = f"PARTITION (`{partition}` = {value})"
+            self.spark.sql(
+                f"INSERT OVERWRITE {name} {_write_options()} {chosen} SELECT * FROM {{rows}}",
+                rows=self._no_rows(table).drop(partition),
+            )
+            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {chosen}")
 
     def _stage_and_publish(self, table: Table, rows: DataFrame) -> None:
         staged = files.NewFolder(self.spark, self._merges_folder(table))
@@ -184,14 +185,13 @@ class Warehouse:
     def _register(self, table: Table) -> None:
         name, layout, has_files = self._name(table), self._layout(table), self.exists(table)
         files.make_folder(self.spark, self._folder(table))
-        if self.spark.catalog.tableExists(name):
-            return
         self.spark.sql(
-            f"CREATE TABLE {name} ({ddl(layout.columns)}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {name} ({ddl(layout.columns)}) USING parquet "
             + (f"PARTITIONED BY (`{layout.partition}`) " if layout.partition else "")
             + f"LOCATION {_quoted(self._folder(table))}"
         )
         if has_files and layout.partition:
+            # The catalog may be new, or a job was killed before it could list its partitions.
             self.spark.catalog.recoverPartitions(name)
 
     def _settle_grain(self, wanted: str | None) -> str:
@@ -215,6 +215,18 @@ class Warehouse:
         return f"{self.root}/merges/{table.name}"
 
 
+def _write_options() -> str:
+    options = {
+        "partitionOverwriteMode": "dynamic",
+        # A task's rows for a partition make one file, so they appear together or not at all.
+        "maxRecordsPerFile": 0,
+        # By default writes share a work folder, and would commit what a killed one left there.
+        "mapreduce.job.application.attempt.id": secrets.randbits(31),
+    }
+    listed = ", ".join(f"'{name}' = '{value}'" for name, value in options.items())
+    return f"WITH ({listed})"
+
+
 def _quoted(text: str) -> str:
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"

@@ -46,9 +46,12 @@ REQUESTS = [
 ]
 
 
-def lose_a_file(warehouse, table):
-    """Leave a table as a job leaves it that stops amid its commit, and open it again."""
-    Path(urlparse(min(warehouse.read(table).inputFiles())).path).unlink()
+def stop_amid_the_commit(warehouse, table):
+    """Put a file back where a job that is killed amid its commit leaves it, and reopen."""
+    written = Path(urlparse(min(warehouse.read(table).inputFiles())).path)
+    uncommitted = written.parents[1] / "_temporary/0/task_killed" / written.parent.name
+    uncommitted.mkdir(parents=True)
+    written.rename(uncommitted / written.name)
     return Warehouse(warehouse.spark, warehouse.root, f"{warehouse.database}_restarted")
 
 
@@ -72,12 +75,22 @@ def test_a_restarted_load_adds_exactly_the_answers_that_are_missing(spark, wareh
     answers = frame(spark, DAILY_PAYLOADS, ANSWERS)
     assert load_answers_once(warehouse, answers) == 3
     complete = tuples(warehouse.read(RATES_BY_ANSWER))
-    restarted = lose_a_file(warehouse, RATES_BY_ANSWER)
+    restarted = stop_amid_the_commit(warehouse, RATES_BY_ANSWER)
     assert load_answers_once(restarted, answers) == 2
     assert load_answers_once(restarted, answers) == 0
     assert tuples(restarted.read(RATES_BY_ANSWER)) == complete
 
 
+def test_a_restarted_load_sees_files_that_never_reached_the_catalog(spark, warehouse):
+    answers = frame(spark, DAILY_PAYLOADS, ANSWERS)
+    load_answers_once(warehouse, answers)
+    table = warehouse.identifier(RATES_BY_ANSWER)
+    spark.sql(f"ALTER TABLE {table} DROP PARTITION (period = '2024-01-01')")
+    restarted = Warehouse(spark, warehouse.root, warehouse.database)
+    assert load_answers_once(restarted, answers) == 0
+    assert restarted.read(RATES_BY_ANSWER).count() == 3
+
+
 def test_each_backfill_sees_what_the_earlier_ones_added(spark, new_warehouse):
     warehouse = new_warehouse(2 * [(day(0), "OLD", "X", 9.0)])
     requests = frame(spark, RANGE_PAYLOADS, REQUESTS)
@@ -99,7 +112,7 @@ def test_running_a_backfill_again_completes_it(spark, warehouse):
     requests = frame(spark, RANGE_PAYLOADS, REQUESTS)
     run_backfill(warehouse, requests)
     complete = tuples(warehouse.read(RATES_TABLE))
-    restarted = lose_a_file(warehouse, RATES_TABLE)
+    restarted = stop_amid_the_commit(warehouse, RATES_TABLE)
     assert run_backfill(restarted, requests).rows.count() == 4
     assert run_backfill(restarted, requests).rows.isEmpty()
     assert tuples(restarted.read(RATES_TABLE)) == complete

@@ -5,11 +5,12 @@ After Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Loca
 a logarithmic number of passes.
 """
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratehouse.operators.groups import largest_group
+from ratehouse.operators.groups import Groups, largest_group
 from ratehouse.session import group_rows
 from ratehouse.sources.scratch import materialize
 
@@ -50,25 +51,30 @@ def _pick_labels(edges: DataFrame, graph: str, seed: int) -> DataFrame:
 
 def _contract(edges: DataFrame, labels: DataFrame, graph: str) -> DataFrame:
     for end in ["left", "right"]:
-        relabelled = edges.join(labels.withColumnRenamed("node", end), [graph, end])
+        ends = Groups(edges, [graph, end])
+        relabelled = ends.join(edges, labels.withColumnRenamed("node", end), "inner")
         edges = relabelled.drop(end).withColumnRenamed("label", end)
+        if end == "left":
+            edges = materialize(edges)
     between = edges.where(F.col("left") != F.col("right"))
     return between.select(
         graph, F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
     ).distinct()
 
 
-def _label_small_graph(edges: pd.DataFrame) -> pd.DataFrame:
-    parents = {}
+def least_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of ``count`` numbered nodes, the least node that the edges connect it with."""
+    labels = np.arange(count)
+    while len(left):
+        np.minimum.at(labels, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(labels, jumped := labels[labels]):
+            labels = jumped
+        apart = labels[left] != labels[right]
+        left, right = labels[left[apart]], labels[right[apart]]
+    return labels
 
-    def root(node):
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
 
-    for left, right in zip(edges["left"], edges["right"]):
-        parents[root(left)] = root(right)
-    nodes = list(parents)
-    graph = {edges.columns[0]: edges.iat[0, 0]}
-    return pd.DataFrame({**graph, "node": nodes, "label": [root(node) for node in nodes]})
+def _label_small_graph(edges: pd.DataFrame) -> pd.DataFrame:
+    ends, nodes = pd.factorize(pd.concat([edges["left"], edges["right"]]))
+    labels = least_connected(len(nodes), *ends.reshape(2, -1))
+    return pd.DataFrame({edges.columns[0]: edges.iat[0, 0], "node": nodes, "label": nodes[labels]})

@@ -13,7 +13,6 @@ The texts are dealt once into parts of a few megabytes, which then exchange pack
 Fingerprints only route suffixes. Every removal rests on a comparison of the bytes themselves.
 """
 
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -55,13 +54,17 @@ def remove_repeats(
     """
     if not 8 <= window <= 1_024:
         raise ValueError("window must lie between 8 and 1,024 bytes")
-    job = _Job(window, parts_for(documents, part_bytes), crowd, f"_{uuid.uuid4().hex}")
+    job = _Job(window, parts_for(documents, part_bytes), crowd)
     results = StructType.fromDDL(_RESULTS)
-    rows = documents.drop(*results.names).withColumn("text", F.col("text").cast("string"))
     age = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1))
-    part = F.pmod(F.xxhash64(age), F.lit(job.parts)).cast("int")
+    rows = documents.drop(*results.names).select(
+        F.struct("*").withField("text", F.lit("")).alias("row"),
+        F.col("text").cast("string"),
+        age.alias("age"),
+        F.pmod(F.xxhash64(age), F.lit(job.parts)).cast("int").alias("part"),
+    )
     # All three readers of the texts are in one plan, where they share a single shuffle.
-    texts = rows.withColumns({job.age: age, job.part: part}).groupBy(job.part)
+    texts = rows.groupBy("part")
 
     def merge(messages: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from job.merge(pa.Table.from_batches(list(messages)))
@@ -73,9 +76,10 @@ def remove_repeats(
     )
     for _ in range(2):
         messages = messages.groupBy("part").applyInArrow(merge, _MESSAGES)
-    return texts.cogroup(messages.groupBy("part")).applyInArrow(
-        lambda part, spans: job.cut(part, spans), StructType([*rows.schema, *results])
+    cut = texts.cogroup(messages.groupBy("part")).applyInArrow(
+        lambda part, spans: job.cut(part, spans), StructType([*rows.schema[:2], *results])
     )
+    return _with_text(cut, "text").select("row.*", *results.names)
 
 
 def drop_repeats(documents: DataFrame, **options) -> DataFrame:
@@ -86,32 +90,26 @@ def drop_repeats(documents: DataFrame, **options) -> DataFrame:
     row = F.struct("*").withField("text", F.lit("")).alias("row")
     cut = remove_repeats(documents.select("doc_id", "text", row), **options)
     left = cut.where((F.size("spans") == 0) | (F.col("kept_text") != ""))
-    restored = F.col("row").withField("text", F.col("kept_text")).alias("row")
-    return left.select(restored).select("row.*")
+    return _with_text(left, "kept_text").select("row.*")
+
+
+def _with_text(rows: DataFrame, text: str) -> DataFrame:
+    return rows.withColumn("row", F.col("row").withField("text", F.col(text)))
 
 
 @dataclass(frozen=True)
 class _Job:
-    """What a part does at each step. ``tag`` makes the names of two working columns unique."""
+    """What a part does at each step."""
 
     window: int
     parts: int
     crowd: int
-    tag: str
-
-    @property
-    def age(self) -> str:
-        return f"{self.tag}_age"
-
-    @property
-    def part(self) -> str:
-        return f"{self.tag}_part"
 
     def count_beginnings(self, rows: pa.Table) -> pa.Table:
         """Send each fingerprint, with its count, to the part that owns it."""
         sampled = [prints for _, prints in self._sampled(*self._laid_out(rows)[1:])]
         prints, counts = np.unique(_joined(sampled, np.uint64), return_counts=True)
-        return _counts(self._owners(prints), rows[self.part][0].as_py(), prints, counts)
+        return _counts(self._owners(prints), rows["part"][0].as_py(), prints, counts)
 
     def add_counts(self, messages: pa.Table) -> pa.Table:
         """Tell each sender which of its fingerprints occur more than once, and how often."""
@@ -129,8 +127,8 @@ class _Job:
             rows, data, bounds = self._laid_out(rows)
             for entries, prints in self._repeated(data, bounds, replies):
                 owners = np.searchsorted(bounds, entries["place"], "right") - 1
-                entries["doc_id"] = np.asarray(rows[self.age])[owners]
-                entries["part"] = rows[self.part][0].as_py()
+                entries["doc_id"] = np.asarray(rows["age"])[owners]
+                entries["part"] = rows["part"][0].as_py()
                 messages += self._dealt(Suffixes.cut_from(data, entries), prints)
         return pa.Table.from_batches(messages)
 
@@ -177,12 +175,11 @@ class _Job:
             "kept_bytes": pa.array(kept_bytes, pa.binary()),
             "kept_text": pa.array(kept_text, pa.string(), np.asarray(rows["text"].is_null())),
         }
-        rows = rows.drop_columns([self.age, self.part])
-        return pa.table([*rows.columns, *added.values()], [*rows.column_names, *added])
+        return pa.table({"row": rows["row"], "text": rows["text"], **added})
 
     def _laid_out(self, rows: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
         """The rows in an order that does not depend on their arrival, and their bytes."""
-        rows = rows.sort_by([(self.age, "ascending"), ("text", "ascending")])
+        rows = rows.sort_by([("age", "ascending"), ("text", "ascending")])
         return rows, *unpacked(pc.fill_null(rows["text"], ""))
 
     def _sampled(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:

@@ -120,7 +120,11 @@ class PieceModel:
         filled = np.flatnonzero(starts < ends)
         first_visible = np.searchsorted(piece_bounds, starts[filled], "right") - 1
         starts[filled] += self._has_space[ids[first_visible]]
-        texts = [_as_text(data[start:end]) for start, end in zip(starts, ends)]
+        # Control pieces show nothing, but the bytes on their two sides never form one character.
+        breaks, texts = piece_bounds[1:][np.diff(piece_bounds) == 0], []
+        for start, end in zip(starts, ends):
+            cuts = [start, *breaks[slice(*np.searchsorted(breaks, [start, end]))], end]
+            texts.append("".join(_as_text(data[low:high]) for low, high in zip(cuts, cuts[1:])))
         return pa.array(texts, pa.string())
 
 

@@ -252,10 +252,18 @@ def _summarize(
 
 
 def _first_chain(frequencies: np.ndarray, states: int) -> Chain:
-    """States that tend to last, each with its own seeded distortion of the symbol frequencies."""
-    distortion = np.random.default_rng(0).lognormal(size=(len(frequencies), states))
-    emission = frequencies[:, None] * distortion / distortion.mean(axis=1, keepdims=True)
-    transition = 0.9 * np.eye(states) + 0.1 / states
+    """Each state starts from its own seeded distortion of the symbol frequencies.
+
+    Most states tend to last, and so pick up languages and topics. The others take turns from word
+    to word and differ more sharply, which lets them pick up the order of words.
+    """
+    chance, is_brief = np.random.default_rng(0), np.arange(states) >= 0.6 * states
+    distortion = chance.lognormal(sigma=np.where(is_brief, 4, 1), size=(len(frequencies), states))
+    are_alike = is_brief[:, None] == is_brief
+    emission = frequencies[:, None] * distortion / (distortion @ are_alike)
+    turns = are_alike * chance.gamma(4, size=(states, states))
+    moves = np.where(is_brief[:, None], turns, np.eye(states))
+    transition = 0.95 * moves / moves.sum(axis=1, keepdims=True) + 0.05 / states
     return Chain(np.full(states, 1 / states), transition, emission / emission.sum(axis=0))
 
 

@@ -7,10 +7,17 @@ _WORDS = r"""
     FROM documents
 """
 
+# 3988292384 is the polynomial of CRC-32, with its bits reversed.
+_CRC_OF_ID = """xor(4294967295, list_reduce(
+    list_transform(string_split(doc_id::VARCHAR, ''), lambda digit: ascii(digit)::BIGINT),
+    lambda crc, byte: list_reduce(
+        range(8), lambda bits, step: xor(bits >> 1, (bits & 1) * 3988292384), xor(crc, byte)),
+    4294967295))"""
+
 UNIGRAM_SCORES = f"""
 WITH tokens AS (
     SELECT doc_id, held_out, unnest(list_append(words, '')) AS token
-    FROM ({_WORDS}) JOIN folds USING (doc_id)
+    FROM (SELECT *, {_CRC_OF_ID} % 5 = 1 AS held_out FROM ({_WORDS}))
 ),
 counts AS (SELECT token, count(*) AS seen FROM tokens WHERE NOT held_out GROUP BY token),
 corpus AS (SELECT coalesce(sum(seen), 0)::BIGINT AS size, count(*) AS kinds FROM counts)

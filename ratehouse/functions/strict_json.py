@@ -1,52 +1,147 @@
-"""Strict JSON on Spark's variant parser.
+"""Reading members of strict JSON objects, without any text being able to fail a job.
 
 ``from_json`` is too forgiving for validation: it accepts trailing text, keeps repeated names
-and cannot tell a missing member from a null one.
+and cannot tell a missing member from a null one. Spark's variant parser is strict, but it also
+refuses repeated names, deep nesting and very long names, strings and numbers, and it garbles
+unpaired surrogates. So it reads the ordinary texts, and Python decides on the few others.
 """
 
+import json
+import math
+import re
+from dataclasses import dataclass
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import BooleanType, DataType, DoubleType, MapType, StringType, StructType
 
 from ratehouse.functions.numbers import is_finite
 from ratehouse.operators.rows import evaluate_once
+from ratehouse.schemas import ddl
+
+_SURROGATE = r"\\u[dD][89a-fA-F]"
+_STRING_OR_BRACKET = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"?|[\[\]{}]', re.DOTALL)
+
+# Values nested deeper than this are checked, but not kept.
+_KEPT_DEPTH = 8
+
+
+@dataclass(frozen=True)
+class Member:
+    """A member's name, and the type to read it as: string, double or maps of those.
+
+    A value of another JSON type, or a number that is not finite, is read as null. The type
+    boolean tells whether the member is there at all.
+    """
 
-_REPEATED_NAMES_SETTING = "spark.sql.variant.allowDuplicateKeys"
+    name: str
+    kind: str
 
 
-def with_json(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add column ``name``: the variant in column ``text``, or null unless it is one JSON value.
+def with_members(rows: DataFrame, text: str, **members: Member) -> DataFrame:
+    """Add ``is_json``, ``is_object`` and a column for each member of the object in ``text``.
 
-    Of repeated member names the last counts. Spark offers that only as a session setting, so
-    this turns it on for the session.
+    Of repeated names the last counts. An unpaired surrogate is kept as its escape sequence.
     """
-    rows.sparkSession.conf.set(_REPEATED_NAMES_SETTING, "true")
+    kinds = {column: member.kind for column, member in members.items()}
+    schema = StructType.fromDDL(ddl({"is_json": "boolean", "is_object": "boolean", **kinds}))
+    wanted = [(member.name, schema[column].dataType) for column, member in members.items()]
+
     # The parser stops after the first value. Parsing `[text, hash of text]` and finding the hash
     # in second place shows that the text was one value with nothing after it.
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = evaluate_once(rows, _sealed=F.try_parse_json(sealed))
-    intact = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
-    value = F.when(intact, F.variant_get("_sealed", "$[0]", "variant"))
-    return evaluate_once(parsed, **{name: value}).drop("_sealed")
+    plain = F.when(~F.col(text).rlike(_SURROGATE), sealed)
+    is_read = F.try_variant_get("_sealed", "$[1]", "bigint").eqNullSafe(seal)
+    is_object = F.try_variant_get("_sealed", "$[0]", "struct<`?`: variant>").isNotNull()
+    values = [F.lit(True), is_object, *(_member_column(*member) for member in wanted)]
+
+    def read_in_python(texts: pa.Array) -> pa.Array:
+        return pa.array([_read(data, wanted) for data in texts.to_pylist()], to_arrow_type(schema))
+
+    unread = F.when(~is_read, F.col(text).cast("binary"))
+    parsed = evaluate_once(rows, _sealed=F.try_parse_json(plain))
+    both = parsed.withColumn("_other", F.arrow_udf(read_in_python, schema)(unread))
+    chosen = {
+        name: F.when(is_read, value).otherwise(F.col("_other")[name])
+        for name, value in zip(schema.names, values)
+    }
+    return evaluate_once(both, **chosen).drop("_sealed", "_other")
+
+
+def has_null_value(members: Column) -> Column:
+    """Whether any value of a map is null."""
+    return F.exists(F.map_values(members), lambda value: value.isNull())
 
 
-def json_string(value: Column) -> Column:
-    """The text of a variant that is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def _member_column(name: str, kind: DataType) -> Column:
+    # Leaves stay variants until their JSON type is known, as a cast makes numbers of "1" and true.
+    leaves, shape = kind, "variant"
+    while isinstance(leaves, MapType):
+        leaves, shape = leaves.valueType, f"map<string, {shape}>"
+    return _typed_column(F.try_variant_get("_sealed", f"$[0]['{name}']", shape), kind)
 
 
-def json_number(value: Column) -> Column:
-    """The double of a variant that is a finite JSON number, else null."""
+def _typed_column(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, MapType):
+        return F.transform_values(value, lambda _, inner: _typed_column(inner, kind.valueType))
+    if isinstance(kind, BooleanType):
+        return value.isNotNull()
+    found = F.substring_index(F.schema_of_variant(value), "(", 1)
+    if isinstance(kind, StringType):
+        return F.when(found == "STRING", value.cast("string"))
     number = value.try_cast("double")
-    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return F.when(kind.isin("DECIMAL", "BIGINT", "DOUBLE") & is_finite(number), number)
+    return F.when(is_finite(number), F.when(found.isin("DECIMAL", "BIGINT", "DOUBLE"), number))
 
 
-def json_numbers(members: Column) -> Column:
-    """Apply `json_number` to every value of a map."""
-    return F.transform_values(members, lambda _, value: json_number(value))
+def _read(data: bytes | None, wanted: list[tuple[str, DataType]]) -> tuple:
+    try:
+        is_json, document = bool(data), data and _loads(_flattened(data.decode(errors="replace")))
+    except ValueError:
+        is_json, document = False, None
+    held = document if isinstance(document, dict) else {}
+    values = [
+        name in held if isinstance(kind, BooleanType) else _typed(held.get(name), kind)
+        for name, kind in wanted
+    ]
+    return is_json, held is document, *values
 
 
-def has_null_value(members: Column) -> Column:
-    """Whether any value of a map is null."""
-    return F.exists(F.map_values(members), lambda value: value.isNull())
+def _typed(value: object, kind: DataType) -> object:
+    if isinstance(value, dict) and isinstance(kind, MapType):
+        return {_storable(name): _typed(inner, kind.valueType) for name, inner in value.items()}
+    if isinstance(value, str) and isinstance(kind, StringType):
+        return _storable(value)
+    is_number = isinstance(value, float) and isinstance(kind, DoubleType) and math.isfinite(value)
+    return value if is_number else None
+
+
+def _storable(text: str) -> str:
+    return text.encode(errors="backslashreplace").decode()
+
+
+def _loads(text: str) -> object:
+    # `int` refuses NaN and the infinities, which the module would otherwise accept.
+    return json.loads(text, parse_int=float, parse_constant=int)
+
+
+def _flattened(text: str) -> str:
+    """Check the deeply nested values from the inside out, and put empty lists in their place."""
+    open_values, depth, done = [[]], 0, 0
+    for token in _STRING_OR_BRACKET.finditer(text):
+        opens, closes = token[0] in ("[", "{"), token[0] in ("]", "}")
+        depth += opens
+        if opens and depth > _KEPT_DEPTH:
+            open_values[-1].append(text[done : token.start()])
+            open_values.append([])
+            done = token.start()
+        elif closes and depth > _KEPT_DEPTH:
+            _loads("".join(open_values.pop()) + text[done : token.end()])
+            open_values[-1].append("[]")
+            done = token.end()
+        depth -= closes
+    if depth:
+        raise ValueError("unbalanced brackets")
+    return "".join(open_values[0]) + text[done:]

@@ -1,18 +1,21 @@
 """Decoding, judging and flattening the answers of the rates API.
 
-Each body is parsed once, in the task that reads it. Nothing here shuffles.
+Each body is parsed in the task that reads it. Nothing here shuffles.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import iso_date, typed_date
-from ratehouse.functions.strict_json import has_null_value, json_numbers, json_string, with_json
+from ratehouse.functions.strict_json import Member, has_null_value, with_members
 from ratehouse.operators.rows import evaluate_once
-from ratehouse.schemas import DAILY_BODY, RANGE_BODY
 
 OK = "ok"
 
+_BASE = Member("base", "string")
+_DAILY_RATES = Member("rates", "map<string, double>")
+_RANGE_RATES = Member("rates", "map<string, map<string, double>>")
+
 
 def is_ok() -> Column:
     """Whether a decoded answer can be loaded."""
@@ -25,23 +28,23 @@ def decode_daily_bodies(rows: DataFrame) -> DataFrame:
     Adds ``base_currency``, ``published``, ``rates``, ``names_rates`` (the member is there,
     whatever its value) and ``verdict``. An answer without quotes needs no base.
     """
-    typed = evaluate_once(
-        _with_document(rows, F.col("_json").try_cast(DAILY_BODY)),
-        base_currency=json_string(F.col("_document.base")),
-        published=iso_date(json_string(F.col("_document.date"))),
-        rates=json_numbers(F.col("_document.rates")),
+    read = with_members(
+        rows,
+        "body",
+        base_currency=_BASE,
+        published=Member("date", "string"),
+        rates=_DAILY_RATES,
+        names_rates=Member("rates", "boolean"),
     )
-    has_rates = F.col("rates").isNotNull()
     verdict = (
-        F.when(F.col("_document").isNull(), "not_json_object")
-        .when(~has_rates, "no_rates")
+        F.when(~F.col("is_object"), "not_json_object")
+        .when(F.col("rates").isNull(), "no_rates")
         .when((F.size("rates") > 0) & F.col("base_currency").isNull(), "no_base")
         .when(has_null_value(F.col("rates")), "bad_rate")
         .otherwise(OK)
     )
-    names_rates = has_rates | F.variant_get("_json", "$.rates", "variant").isNotNull()
-    judged = typed.withColumns({"names_rates": names_rates, "verdict": verdict})
-    return judged.drop("_json", "_document")
+    judged = read.withColumns({"published": iso_date(F.col("published")), "verdict": verdict})
+    return judged.drop("is_json", "is_object")
 
 
 def decode_range_bodies(rows: DataFrame, single_day: Column | None = None) -> DataFrame:
@@ -50,21 +53,19 @@ def decode_range_bodies(rows: DataFrame, single_day: Column | None = None) -> Da
     Adds ``base_currency``, ``days`` (an array of date and rates), ``is_json`` and ``verdict``.
     Where ``single_day`` gives a date, the body is a daily one and is read as a range of that day.
     """
-    document = F.col("_json").try_cast(RANGE_BODY)
+    members, by_day = {"base_currency": _BASE, "_by_day": _RANGE_RATES}, F.col("_by_day")
     if single_day is not None:
-        document = F.when(single_day.isNull(), document).otherwise(_as_range_of(single_day))
+        members["_of_day"] = _DAILY_RATES
+        as_range = F.create_map(single_day.cast("string"), "_of_day")
+        by_day = F.when(single_day.isNull(), by_day).when(F.isnotnull("_of_day"), as_range)
 
-    def typed_day(entry: Column) -> Column:
-        date, rates = iso_date(entry["key"]), json_numbers(entry["value"])
-        return F.struct(date.alias("date"), rates.alias("rates"))
+    def dated(entry: Column) -> Column:
+        return F.struct(iso_date(entry["key"]).alias("date"), entry["value"].alias("rates"))
 
-    typed = evaluate_once(
-        _with_document(rows, document),
-        base_currency=json_string(F.col("_document.base")),
-        days=F.transform(F.map_entries("_document.rates"), typed_day),
-    )
+    days = F.transform(F.map_entries(by_day), dated)
+    typed = evaluate_once(with_members(rows, "body", **members), days=days)
     verdict = (
-        F.when(F.col("_document").isNull(), "not_json_object")
+        F.when(~F.col("is_object"), "not_json_object")
         .when(F.col("base_currency").isNull(), "no_base")
         .when(F.col("days").isNull(), "no_rates")
         .when(F.exists("days", lambda day: day["date"].isNull()), "bad_date")
@@ -72,8 +73,7 @@ def decode_range_bodies(rows: DataFrame, single_day: Column | None = None) -> Da
         .when(F.exists("days", lambda day: has_null_value(day["rates"])), "bad_rate")
         .otherwise(OK)
     )
-    judged = typed.withColumns({"is_json": F.col("_json").isNotNull(), "verdict": verdict})
-    return judged.drop("_json", "_document")
+    return typed.withColumn("verdict", verdict).drop("is_object", "_by_day", "_of_day")
 
 
 def decode_answers(answers: DataFrame) -> DataFrame:
@@ -105,9 +105,9 @@ def fetch_succeeded() -> Column:
     return F.coalesce(F.col("http_status").between(200, 299), F.lit(False))
 
 
-def explode_rates(outer: bool = False) -> Column:
+def explode_rates() -> Column:
     """One ``target_currency`` and ``rate`` per member of ``rates``."""
-    return (F.explode_outer if outer else F.explode)("rates").alias("target_currency", "rate")
+    return F.explode("rates").alias("target_currency", "rate")
 
 
 def daily_quotes(decoded: DataFrame, *carried: str) -> DataFrame:
@@ -124,18 +124,3 @@ def range_days(decoded: DataFrame, *carried: str) -> DataFrame:
 def range_quotes(decoded: DataFrame, *carried: str) -> DataFrame:
     """The rates rows of the valid range answers, filed under the dates that the body names."""
     return range_days(decoded, *carried).select(*carried, "date", "base_currency", explode_rates())
-
-
-def _with_document(rows: DataFrame, document: Column) -> DataFrame:
-    """Add ``_json`` and its cast ``_document``, in which whatever has the wrong shape is null."""
-    return evaluate_once(with_json(rows, "body", "_json"), _document=document)
-
-
-def _as_range_of(day: Column) -> Column:
-    def reshape(daily: Column) -> Column:
-        rates = F.when(daily["rates"].isNotNull(), F.create_map(day.cast("string"), daily["rates"]))
-        document = F.struct(daily["base"].alias("base"), rates.alias("rates"))
-        return F.when(daily.isNotNull(), document)
-
-    # As the argument of a lambda, the cast is evaluated once rather than at every use.
-    return F.transform(F.array(F.col("_json").try_cast(DAILY_BODY)), reshape)[0]

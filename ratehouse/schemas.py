@@ -59,11 +59,6 @@ INPUTS = {
     "csv_files": CSV_FILES,
 }
 
-# The two shapes of an API answer. Leaves stay variants until their JSON type has been checked,
-# because a cast would turn "1.5" and true into numbers.
-DAILY_BODY = "struct<base: variant, date: variant, rates: map<string, variant>>"
-RANGE_BODY = "struct<base: variant, rates: map<string, map<string, variant>>>"
-
 
 def ddl(columns: Mapping[str, str]) -> str:
     """The schema string that Spark's readers and CREATE TABLE take."""

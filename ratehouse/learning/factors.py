@@ -29,15 +29,14 @@ class FactorModel:
     loadings: DataFrame
 
 
-def fit_factors(profiles: Profiles, width: int | None = None) -> FactorModel:
+def fit_factors(profiles: Profiles, width: int = 32) -> FactorModel:
     """Learn the three series that explain most of the profiles.
 
-    Subspace iteration on ``width`` trial series, by default as many as fit a matrix. If there is
-    one for every date, which holds for some eight years of weekdays, one pass gives the exact
-    result. Only matrices of dates by trial series leave the tasks.
+    Subspace iteration on ``width`` trial series, until a pass explains no more than the last.
+    Only matrices of dates by trial series leave the tasks.
     """
     calendar = profiles.calendar
-    factors = _leading_series(profiles, min(width or matrix_rows(calendar), len(calendar)))
+    factors = _leading_series(profiles, min(width, len(calendar)))
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, matrix_rows(calendar)):
@@ -59,26 +58,25 @@ def _leading_series(profiles: Profiles, width: int) -> np.ndarray:
     factors = np.zeros((dates, len(FACTORS)))
     trial, explained = np.random.default_rng(0).standard_normal((dates, width)), 0.0
     while dates:
-        basis = np.linalg.qr(trial).Q if width < dates else None
+        basis = np.linalg.qr(trial).Q
         trial = _gram_product(profiles, basis)
-        strengths, mixes = np.linalg.eigh(trial if basis is None else basis.T @ trial)
-        leading = mixes[:, ::-1][:, :found]
-        factors[:, :found] = leading if basis is None else basis @ leading
+        strengths, mixes = np.linalg.eigh(basis.T @ trial)
+        factors[:, :found] = basis @ mixes[:, ::-1][:, :found]
         before, explained = explained, strengths[-found:].sum()
-        if basis is None or explained - before <= _LEAST_RELATIVE_GAIN * explained:
+        if explained - before <= _LEAST_RELATIVE_GAIN * explained:
             break
     return factors
 
 
-def _gram_product(profiles: Profiles, basis: np.ndarray | None) -> np.ndarray:
-    """XᵀX times ``basis``, or XᵀX itself, for the matrix X of all profiles."""
+def _gram_product(profiles: Profiles, basis: np.ndarray) -> np.ndarray:
+    """XᵀX times ``basis``, for the matrix X of all profiles."""
     calendar = profiles.calendar
 
     def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(calendar),) * 2 if basis is None else basis.shape)
+        total = np.zeros(basis.shape)
         for chunk in in_chunks(batches, matrix_rows(calendar)):
             matrix = to_matrix(chunk, calendar)
-            total += matrix.T @ (matrix if basis is None else matrix @ basis)
+            total += matrix.T @ (matrix @ basis)
         yield pa.record_batch([[total.tobytes()]], ["total"])
 
     sums = profiles.vectors.select("dates", "weights").mapInArrow(partial_sum, "total binary")

@@ -39,20 +39,19 @@ _MATCHES = "id bigint, other bigint, similarity double"
 def nearest_pairs(profiles: Profiles, places: int = 5, tile_rows: int = 2048) -> DataFrame:
     """For each pair the ``places`` others with the greatest cosine similarity.
 
-    Similarities are exact; which pairs are found is approximate beyond ``tile_rows`` pairs. The
-    search looks into more and more cells until an exact audit finds `GOOD_SHARE` good matches.
+    Similarities are exact; which pairs are found is approximate. The search goes on, keeping
+    what it has found, until an exact audit of some pairs finds `GOOD_SHARE` good matches.
     """
-    search = _Search(profiles, min(tile_rows, matrix_rows(profiles.calendar)))
-    probes = max(_FIRST_PROBES, places + 1)
-    matches = search.neighbours(places, probes)
-    while not search.is_exact(probes):
-        matches = materialize(matches)
-        share = search.audit(matches, places)
-        log.info("With %d cells probed, %.1f%% of audited matches are good", probes, 100 * share)
-        if share >= GOOD_SHARE:
+    search = _Search(profiles, places, min(tile_rows, matrix_rows(profiles.calendar)))
+    bars, matches = materialize(search.audit_bars()), None
+    for found in search.passes():
+        known = found if matches is None else found.unionByName(matches.drop("place"))
+        matches = materialize(_best_others(known, places))
+        is_good = F.col("similarity") >= F.col("bar") - TOLERANCE
+        share = matches.join(bars, "id").agg(F.avg(is_good.cast("double"))).first()[0]
+        log.info("Share of good matches among the audited: %s", share)
+        if share is None or share >= GOOD_SHARE:
             break
-        probes *= 2
-        matches = search.neighbours(places, probes)
 
     names = profiles.vectors.select("id", *PAIR)
     return (
@@ -65,39 +64,55 @@ def nearest_pairs(profiles: Profiles, places: int = 5, tile_rows: int = 2048) ->
 class _Search:
     """Searches among the vectors whose ``draw``, a hash between 0 and 1, is within a share."""
 
-    def __init__(self, profiles: Profiles, tile_rows: int):
+    def __init__(self, profiles: Profiles, places: int, tile_rows: int):
         hashed = profiles.vectors.select("id", "dates", "weights", F.xxhash64(*PAIR).alias("hash"))
         self._vectors = hashed.withColumn("draw", F.col("hash") / 2.0**64 + 0.5)
-        self._calendar, self._tile_rows = profiles.calendar, tile_rows
-        self._size = self._vectors.count()
-
-    def is_exact(self, probes: int) -> bool:
-        """Whether a search with so many probes cannot miss anything."""
-        return self._size <= max(self._tile_rows, probes)
+        self._calendar, self._places, self._tile_rows = profiles.calendar, places, tile_rows
+        size, least_draw = self._vectors.agg(F.count("*"), F.min("draw")).first()
+        self._size, self._least_draw = max(size, 1), least_draw or 0.0
 
-    def neighbours(self, places: int, probes: int) -> DataFrame:
-        """Each vector's best matches other than itself."""
-        return _best_others(self._candidates(1.0, places + 1, probes), places)
+    def passes(self) -> Iterator[DataFrame]:
+        """More and more matches, until every vector has met every other.
 
-    def audit(self, matches: DataFrame, places: int) -> float:
-        """The share of good matches among those of a few vectors that are searched exactly."""
+        The vectors that visit a cell in the first pass are its members. In each later pass a
+        vector visits as many new cells as it has seen, and meets their members.
+        """
+        share = self._leader_share(1.0, self._size)
+        leaders, count = self._within(share).count(), self._places + 1
+        probes = max(_FIRST_PROBES, count)
+        homes = seen = self._nearest(share, probes)
+        yield self._meet_in_cells(homes, homes, count).unionByName(homes)
+        while probes < leaders:
+            probes *= 2
+            new = self._nearest(share, probes).join(seen, ["id", "other"], "anti")
+            yield self._meet_in_cells(new, homes, count)
+            seen = seen.unionByName(new)
+
+    def audit_bars(self) -> DataFrame:
+        """For a few vectors that are searched exactly, the similarity of their last neighbour."""
         audited = min(_AUDITED_VECTORS, self._tile_rows)
-        # The highest draws are never leaders, whose own cells would flatter the search.
-        chosen = self._vectors.where(F.col("draw") >= 1 - audited / self._size)
-        found = self._meet_broadcast(chosen.limit(self._tile_rows), places + 1, they_seek=True)
-        bars = _best_others(found, places).groupBy("id").agg(F.min("similarity").alias("bar"))
-        is_good = F.col("similarity") >= F.col("bar") - TOLERANCE
-        return matches.join(bars, "id").agg(F.avg(is_good.cast("double"))).first()[0] or 0.0
-
-    def _candidates(self, share: float, count: int, probes: int) -> DataFrame:
-        """Matches that include each vector's best ``count`` among a share of the vectors."""
-        within = self._vectors.where(F.col("draw") <= share)
-        size = self._size if share == 1 else within.count()
-        if size <= self._tile_rows:
-            return self._meet_broadcast(within, count, they_seek=False)
-        leader_share = share * max(1 / _VECTORS_PER_LEADER, self._tile_rows / 2 / size)
-        leaders = materialize(_best(self._candidates(leader_share, probes, probes), probes))
-        return self._meet_in_cells(leaders, share, count).unionByName(leaders.drop("place"))
+        # The highest draws are no leaders, whose own cells would flatter the search.
+        likely = self._vectors.where(F.col("draw") >= 1 - 2 * audited / self._size)
+        chosen = likely.orderBy(F.desc("draw")).limit(audited)
+        found = self._meet_broadcast(chosen, self._places + 1, they_seek=True)
+        return _best_others(found, self._places).groupBy("id").agg(F.min("similarity").alias("bar"))
+
+    def _within(self, share: float) -> DataFrame:
+        return self._vectors.where(F.col("draw") <= share)
+
+    def _leader_share(self, share: float, size: int) -> float:
+        return max(share / min(_VECTORS_PER_LEADER, size**0.5), self._least_draw)
+
+    def _nearest(self, share: float, count: int) -> DataFrame:
+        """Each vector's ``count`` nearest leaders. Too many to broadcast have leaders in turn."""
+        leaders = self._within(share)
+        if (size := leaders.count()) <= self._tile_rows:
+            found = self._meet_broadcast(leaders, count, they_seek=False)
+        else:
+            visits = self._nearest(self._leader_share(share, size), count)
+            members = visits.join(leaders, "id", "semi")
+            found = self._meet_in_cells(visits, members, count).unionByName(visits)
+        return materialize(_best(found, count).drop("place"))
 
     def _meet_broadcast(self, few: DataFrame, count: int, they_seek: bool) -> DataFrame:
         """Match all vectors with ``few`` that fit one tile, from either side's point of view."""
@@ -111,32 +126,42 @@ class _Search:
 
         return self._vectors.mapInArrow(meet, _MATCHES)
 
-    def _meet_in_cells(self, leaders: DataFrame, share: float, count: int) -> DataFrame:
-        """Match each cell's visitors with its members: those of them that are within the share.
+    def _meet_in_cells(self, visits: DataFrame, members: DataFrame, count: int) -> DataFrame:
+        """Match the visitors of each cell, named by ``other``, with its members.
 
         A large cell is cut into tiles of some visitors by some members, which cover it exactly.
         """
-        calendar = self._calendar
-        is_member = F.col("draw") <= share
-        visits = leaders.join(self._vectors.select("id", is_member.alias("member")), "id")
-        sized = Groups(leaders, ["other"]).with_totals(
-            visits, visitors=F.count("*"), members=F.count_if("member")
+        calendar, is_visitor, is_member = self._calendar, F.col("visitor"), F.col("member")
+        roles = visits.select("id", "other", F.lit(True).alias("visitor")).union(
+            members.select("id", "other", F.lit(False))
+        )
+        present = materialize(
+            roles.groupBy("id", "other").agg(
+                F.max(is_visitor).alias("visitor"), F.max(~is_visitor).alias("member")
+            )
+        )
+        sized = Groups(present, ["other"]).with_totals(
+            present, visitors=F.count_if(is_visitor), members=F.count_if(is_member)
         )
         rows, columns = (F.ceil(F.col(name) / self._tile_rows) for name in ["visitors", "members"])
         row, column = F.pmod(F.xxhash64("id"), rows), F.pmod(F.xxhash64("id"), columns)
         as_visitor = F.transform(F.sequence(F.lit(0), columns - 1), lambda at: _tile(row, at))
         as_member = F.transform(F.sequence(F.lit(0), rows - 1), lambda at: _tile(at, column))
-        tiles = F.when(F.col("member"), F.array_union(as_visitor, as_member)).otherwise(as_visitor)
+        tiles = (
+            F.when(~is_member, as_visitor)
+            .when(~is_visitor, as_member)
+            .otherwise(F.array_union(as_visitor, as_member))
+        )
         placed = (
-            sized.where(F.col("members") > 0)
+            sized.where(F.least("visitors", "members") > 0)
             .select("*", F.inline(tiles))
             .select(
                 "id",
                 "other",
                 "row",
                 "column",
-                (F.col("row") == row).alias("seeks"),
-                (F.col("member") & (F.col("column") == column)).alias("offered"),
+                (is_visitor & (F.col("row") == row)).alias("seeks"),
+                (is_member & (F.col("column") == column)).alias("offered"),
             )
         )
 

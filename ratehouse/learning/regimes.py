@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratehouse.models.pairs import in_date_order
+from ratehouse.operators.groups import Groups
 from ratehouse.schemas import PAIR
 from ratehouse.sources.scratch import materialize
 
@@ -45,7 +46,7 @@ def currency_regime_changes(histories: DataFrame) -> DataFrame:
     days = pairs.groupBy(*PAIR).agg(in_date_order("rate").alias("days"))
     find = F.pandas_udf(_breaks_of_each, "array<struct<at: int, kind: string, step: double>>")
     spans = materialize(
-        days.withColumn("found", find("days.rate")).select(
+        days.withColumn("found", find("days.rate", F.transform("days.date", F.unix_date))).select(
             *PAIR,
             F.array_min("days.date").alias("first_date"),
             F.array_max("days.date").alias("last_date"),
@@ -61,8 +62,8 @@ def _attributed(spans: DataFrame) -> DataFrame:
     """Each break with the currency that it is put down to, and the step as that currency's."""
     breaks = spans.select(*PAIR, F.inline("breaks"))
     support = _support(spans, breaks)
-    for side in PAIR:
-        breaks = breaks.join(support.toDF(side, "date", f"for_{side}"), [side, "date"])
+    for side in [Groups(breaks, [currency, "date"]) for currency in PAIR]:
+        breaks = side.join(breaks, support.toDF(*side.keys, f"for_{side.keys[0]}"), "inner")
     # On equal evidence a currency more likely lost value, or dropped zeros, than the opposite.
     base_is_likelier = F.coalesce((F.col("step") < 0) != _is_redenomination(), F.lit(False))
     direction = _direction()
@@ -137,24 +138,29 @@ def _is_redenomination() -> Column:
     return (digits > 0.5) & (F.abs(digits - F.round(digits)) < 0.06)
 
 
-def _breaks_of_each(pairs: pd.Series) -> pd.Series:
-    levels = pairs.map(np.log)
-    return levels.map(lambda level: [*_level_steps(level), *_peg_changes(level)])
+def _breaks_of_each(rates: pd.Series, days: pd.Series) -> pd.Series:
+    pairs = zip(rates.map(np.log), days)
+    return pd.Series([[*_level_steps(level, day), *_peg_changes(level)] for level, day in pairs])
 
 
-def _level_steps(level: np.ndarray) -> Iterator[dict]:
-    """Jumps from one steady level to another that no jump in the other direction undoes."""
-    moves = np.diff(level)
+def _level_steps(level: np.ndarray, days: np.ndarray) -> Iterator[dict]:
+    """Jumps from one steady level to another that no jump in the other direction undoes.
+
+    Over a gap of n weekdays a rate wanders sqrt(n) times as far as in one, and drifts n times.
+    """
+    moves, dates = np.diff(level), days.astype("datetime64[D]")
+    gaps = np.busday_count(dates[:-1], dates[1:]).clip(1)
     for at in np.flatnonzero(np.abs(moves) >= _LEAST_STEP) + 1:
         before, after = level[max(at - _LEVEL_RATES, 0) : at], level[at : at + _LEVEL_RATES]
         if min(len(before), len(after)) < _LEVEL_RATES // 2:
             continue
         step = moves[at - 1]
         strayed = abs(before[-1] - np.median(before)) + abs(after[0] - np.median(after))
-        usual = np.median(np.abs(np.diff(before)))
+        usual, drift = np.median(np.abs(np.diff(before))), abs(np.median(np.diff(before)))
+        ordinary = _LEAST_STEP_IN_MOVES * usual * gaps[at - 1] ** 0.5 + drift * (gaps[at - 1] - 1)
         around = moves[max(at - _LASTING_RATES, 0) : at + _LASTING_RATES] / step
         lasts = around[np.abs(around) > 0.5].sum() > 0.5
-        if lasts and strayed < 0.6 * abs(step) and abs(step) >= _LEAST_STEP_IN_MOVES * usual:
+        if lasts and strayed < 0.6 * abs(step) and abs(step) >= ordinary:
             yield {"at": at, "kind": "step", "step": step}
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import among_dates
-from ratehouse.models.pairs import usable
+from ratehouse.models.pairs import lowest_rates, usable
 from ratehouse.operators.components import connected_components
 from ratehouse.operators.groups import Groups, largest_group
 from ratehouse.operators.rows import distinct_dates, first_by
@@ -47,7 +47,8 @@ def shortest_routes(rates: DataFrame, reporting: str = REPORTING_CURRENCY) -> Da
         routes = _search_in_tasks(links, origins)
     else:
         marked = materialize(_with_dead_ends(links, reporting))
-        inner = materialize(_search(marked.where(~F.col("dead_end")).select(*RATES), origins))
+        through = materialize(lowest_rates(marked.where(~F.col("dead_end"))))
+        inner = materialize(_search(through, origins))
         outer = _last_steps(marked.where("dead_end"), inner.unionByName(origins))
         routes = inner.unionByName(outer)
     return routes.withColumnRenamed("price", f"per_{reporting.lower()}")
@@ -97,11 +98,11 @@ def _search_in_tasks(links: DataFrame, frontier: DataFrame) -> DataFrame:
 def _hop(links: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The links that are still of use after one more hop, and the currencies that it reaches."""
     ends = frontier.select("date", "currency", F.struct("hops", "price"))
-    touched = materialize(
-        links.join(ends.toDF("date", "base_currency", "base"), ["date", "base_currency"], "left")
-        .join(ends.toDF("date", "target_currency", "target"), ["date", "target_currency"], "left")
-        .where(F.isnull("base") | F.isnull("target"))
-    )
+    touched = links
+    for side in ["base", "target"]:
+        key = ["date", f"{side}_currency"]
+        touched = Groups(links, key).join(touched, ends.toDF(*key, side), "left")
+    touched = materialize(touched.where(F.isnull("base") | F.isnull("target")))
     backwards = F.col("backwards")
 
     def either(forwards_value: Column, backwards_value: Column) -> Column:

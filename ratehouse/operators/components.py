@@ -31,9 +31,9 @@ def connected_components(edges: DataFrame, graph: str) -> DataFrame:
     labels = edges.groupBy(graph).applyInPandas(_label_small_graph, schema)
     for contraction in reversed(contractions):
         coarser = labels.toDF(graph, "label", "coarser")
-        labels = contraction.join(coarser, [graph, "label"], "left").select(
-            graph, "node", F.coalesce("coarser", "label").alias("label")
-        )
+        groups = Groups(contraction, [graph, "label"])
+        joined = groups.join(contraction, groups.settled(coarser), "left")
+        labels = joined.select(graph, "node", F.coalesce("coarser", "label").alias("label"))
     return labels
 
 

@@ -4,13 +4,14 @@ import math
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.analytics.conversion import anchor_rates
 from ratehouse.functions.numbers import median_of_sorted, outside
-from ratehouse.models.pairs import by_date, thinned_rates, usable
+from ratehouse.models.pairs import by_date, lowest_rates, thinned_rates, usable
 from ratehouse.operators.as_of import with_rate_as_of
+from ratehouse.operators.groups import Groups
 from ratehouse.operators.rows import evaluate_once
 from ratehouse.schemas import PAIR, RATE_KEY, RATES, REPORTING_CURRENCY
 from ratehouse.sources.scratch import materialize
@@ -77,18 +78,20 @@ def inconsistent_quotes(
     """The daily rates that disagree with the two currencies' own quotes against ``vehicle``.
 
     Few targets have such a quote, so that join comes before rows are reduced to daily rates.
+    Only the rows of oversized dates and targets are reduced first.
     """
     base, target = F.col("base_currency"), F.col("target_currency")
-    anchors = anchor_rates(rates, vehicle)
+    anchors = materialize(anchor_rates(rates, vehicle))
+    crosses = usable(rates).where((base != target) & (base != vehicle) & (target != vehicle))
+    targets = Groups(crosses, ["date", "target_currency"])
+    of_target = anchors.toDF("date", "target_currency", "of_target")
+    anchored = targets.join(targets.thinned(crosses, lowest_rates), of_target, "inner")
+    daily = materialize(anchored.groupBy(*RATE_KEY, "of_target").agg(F.min("rate").alias("rate")))
     # An implied rate can only be zero by underflow, and then every rate is infinitely far off.
     ratio = F.coalesce(F.try_divide("rate", "implied_rate"), F.lit(math.inf))
     return (
-        usable(rates)
-        .where((base != target) & (base != vehicle) & (target != vehicle))
-        .join(anchors.toDF("date", "target_currency", "of_target"), ["date", "target_currency"])
-        .groupBy(*RATE_KEY, "of_target")
-        .agg(F.min("rate").alias("rate"))
-        .join(anchors.toDF("date", "base_currency", "of_base"), ["date", "base_currency"])
+        Groups(daily, ["date", "base_currency"])
+        .join(daily, anchors.toDF("date", "base_currency", "of_base"), "inner")
         .select(*RATES, (F.col("of_base") / F.col("of_target")).alias("implied_rate"))
         .withColumn("ratio", ratio)
         .where(outside(F.col("ratio"), low, high))
@@ -106,16 +109,25 @@ def misspelled_codes(rates: DataFrame) -> DataFrame:
             F.max("date").alias("last_date"),
         )
     )
-    normalized = F.pandas_udf(_compatibility_form, "string")("code")
-    suggestion = F.upper(F.regexp_substr(normalized, F.lit("[A-Za-z]+")))
+    is_misspelled = ~F.col("code").rlike(r"\A[A-Z]+\z")
+    odd = materialize(codes.where(is_misspelled).withColumn("suggestion", clean_code("code")))
     in_use = codes.select(F.col("code").alias("suggestion"), F.lit(True).alias("known"))
     return (
-        codes.where(~F.col("code").rlike(r"\A[A-Z]+\z"))
-        .withColumn("suggestion", suggestion)
-        .join(in_use, "suggestion", "left")
+        Groups(odd, ["suggestion"])
+        .join(odd, in_use, "left")
         .select(*codes.columns, "suggestion", F.col("known").isNotNull().alias("known"))
     )
 
 
+def clean_code(code: str) -> Column:
+    """The `first_word` of a code's Unicode compatibility form (NFKC)."""
+    return first_word(F.pandas_udf(_compatibility_form, "string")(code))
+
+
+def first_word(text: Column | str) -> Column:
+    """The first unbroken run of ASCII letters, in capitals; null if there is none."""
+    return F.upper(F.regexp_substr(text, F.lit("[A-Za-z]+")))
+
+
 def _compatibility_form(codes: pd.Series) -> pd.Series:
     return codes.map(lambda code: unicodedata.normalize("NFKC", code))

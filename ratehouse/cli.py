@@ -1,29 +1,33 @@
 """Run the warehouse's jobs, streams and queries on a folder of input tables."""
 
 import argparse
+import datetime
 import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratehouse.analytics import queries as analytics_queries
 from ratehouse.functions.dates import parse_day
-from ratehouse.ingest import inserts, lake, landing, uploads
+from ratehouse.ingest import inserts, lake, landing, retention, uploads
 from ratehouse.ingest import queries as ingest_queries
 from ratehouse.learning import queries as learning_queries
+from ratehouse.models import dashboard
 from ratehouse.models import queries as model_queries
-from ratehouse.models.build import build_models
-from ratehouse.models.checks import run_checks
+from ratehouse.models.build import STAGING_VIEW, build_models
+from ratehouse.models.checks import CURRENT, check_stored, run_checks
 from ratehouse.models.marts import DAILY_MART
 from ratehouse.models.refresh import refresh_daily_mart
 from ratehouse.plans import queries as plan_queries
 from ratehouse.plans.backfill import run_backfill
 from ratehouse.plans.daily import load_answers_once, run_daily
 from ratehouse.quality import queries as quality_queries
+from ratehouse.quality.cleaning import publish_clean_rates
 from ratehouse.session import session_builder
 from ratehouse.sources.inputs import read_documents, read_input, read_rates, stream_input
-from ratehouse.sources.tables import GRAINS, RATES_TABLE
+from ratehouse.sources.tables import RATES_TABLE
 from ratehouse.sources.warehouse import Warehouse
 from ratehouse.streaming import boards, loads, totals
 from ratehouse.streaming import queries as streaming_queries
@@ -55,6 +59,8 @@ _STREAMS = {
     "latest-rates": (boards.start_latest_rates, "rate_inserts", False),
 }
 
+_TILES = {"distribution": dashboard.distribution_tile, "evolution": dashboard.evolution_tile}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Parse the command line, then start Spark and run the command."""
@@ -65,7 +71,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "query":
         _query(spark, options)
     else:
-        options.job(Warehouse(spark, options.warehouse, options.database, options.grain), options)
+        options.job(Warehouse(spark, options.warehouse, options.database), options)
 
 
 def _adopt(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -97,7 +103,7 @@ def _append_new(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Append the inserts whose date and target are new, and refresh the daily mart for them."""
     incoming = inserts.loadable(read_input(warehouse.spark, options.inputs, "rate_inserts"))
     inserts.append_new(warehouse, incoming)
-    if warehouse.exists(DAILY_MART):
+    if warehouse.exists(DAILY_MART) and warehouse.source_of(STAGING_VIEW) == RATES_TABLE.name:
         # All incoming rows, since a stopped run may have appended some without a refresh.
         refresh_daily_mart(warehouse, warehouse.read(RATES_TABLE), incoming)
 
@@ -116,7 +122,33 @@ def _import_csv(warehouse: Warehouse, options: argparse.Namespace) -> None:
 def _build(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Rebuild the staging view and both marts, and check them."""
     build_models(warehouse, options.source)
-    run_checks(warehouse, options.source)
+    run_checks(warehouse)
+
+
+def _check(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Check the stored models without a rebuild, and list the currencies they have left behind."""
+    _deliver(check_stored(warehouse).where(F.col("status") != CURRENT), options)
+
+
+def _tile(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Serve a dashboard tile from the stored marts."""
+    if warehouse.source_of(STAGING_VIEW) is None:
+        raise SystemExit(f"{warehouse.root} has no marts yet; run the command build")
+    tile = _TILES[options.name](warehouse)
+    if options.currency:
+        tile = tile.where(F.col("target_currency").isin(options.currency))
+    _deliver(tile, options)
+
+
+def _clean(warehouse: Warehouse, _: argparse.Namespace) -> None:
+    """Publish the table clean_rates, quarantine all other rows, and build the models from it."""
+    publish_clean_rates(warehouse, warehouse.read(RATES_TABLE))
+    run_checks(warehouse)
+
+
+def _expire(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Remove the raw versions superseded before a cutoff, except each key's last loadable one."""
+    retention.expire_versions(warehouse, options.cutoff)
 
 
 def _replay(warehouse: Warehouse, _: argparse.Namespace) -> None:
@@ -133,7 +165,10 @@ def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = QUERIES[options.name](spark, options.inputs)
+    _deliver(QUERIES[options.name](spark, options.inputs), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -152,10 +187,11 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     inputs = argparse.ArgumentParser(add_help=False)
     inputs.add_argument("--inputs", required=True, help="folder of <table>.parquet input tables")
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--output", help="new folder for the result; default: show the first rows")
     location = argparse.ArgumentParser(add_help=False)
     location.add_argument("--warehouse", required=True, help="folder of the warehouse's tables")
     location.add_argument("--database", default="ratehouse", help="its name in the catalog")
-    location.add_argument("--grain", choices=GRAINS, help="partitions of a new one; default: month")
 
     def add(name: str, job: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=job.__doc__, parents=[location, *parents])
@@ -172,7 +208,15 @@ def _parser() -> argparse.ArgumentParser:
     add("upsert", _upsert, inputs)
     add("import-csv", _import_csv, inputs)
     add("build", _build).add_argument("--source", help="default: the warehouse's rates table")
+    add("check", _check, output)
+    tile = add("tile", _tile, output)
+    tile.add_argument("name", choices=_TILES)
+    tile.add_argument("--currency", action="append", help="may be repeated; default: all")
+    add("clean", _clean)
     add("replay", _replay)
+    add("expire", _expire).add_argument(
+        "--cutoff", required=True, type=datetime.datetime.fromisoformat, help="a UTC date or time"
+    )
     stream = add("stream", _stream, inputs)
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--every", help='such as "5 minutes"; default: catch up, then stop')
@@ -180,10 +224,9 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser(
         "query",
         help="Run a query on the input tables, leaving every warehouse untouched.",
-        parents=[inputs],
+        parents=[inputs, output],
         formatter_class=argparse.RawDescriptionHelpFormatter,
         epilog="\n".join(f"{name}: {function.__doc__}" for name, function in QUERIES.items()),
     )
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
-    query.add_argument("--output", help="new folder for the result; default: show the first rows")
     return parser

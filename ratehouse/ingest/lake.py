@@ -37,16 +37,22 @@ SKIPPED_OBJECTS = Table(
 )
 
 
-def decode_objects(versions: DataFrame) -> DataFrame:
-    """The current objects with their ``verdict``, ``base_currency`` and ``days``.
+def decode_versions(versions: DataFrame) -> DataFrame:
+    """Add each version's ``verdict``, ``base_currency`` and ``days``.
 
     The key decides which shape a body is read in. A daily object becomes a range of one day.
     """
-    keyed = _with_key_parts(current_versions(versions.select(*OBJECT, *VERSION_ORDER, "body")))
     kind = F.col("kind")
-    decoded = decode_range_bodies(keyed, single_day=F.when(kind == "daily", F.col("start")))
-    verdict = F.when(kind == "other", "stray_key").otherwise(F.col("verdict")).alias("verdict")
-    return decoded.select(*OBJECT, *VERSION_ORDER, verdict, "base_currency", "days")
+    single_day = F.when(kind == "daily", F.col("start"))
+    verdict = F.when(kind == "other", "stray_key").otherwise(F.col("verdict"))
+    return decode_range_bodies(_with_key_parts(versions), single_day).withColumn("verdict", verdict)
+
+
+def decode_objects(versions: DataFrame) -> DataFrame:
+    """`decode_versions` for the current version of each object, without its body."""
+    current = current_versions(versions.select(*OBJECT, *VERSION_ORDER, "body"))
+    decoded = decode_versions(current)
+    return decoded.select(*OBJECT, *VERSION_ORDER, "verdict", "base_currency", "days")
 
 
 def latest_quotes(decoded: DataFrame) -> DataFrame:

@@ -347,3 +347,21 @@ CONTENTS_BY_DATE = """
 SELECT date, count(*) AS row_count, count(DISTINCT target_currency) AS currencies,
     min(target_currency) AS first_currency, max(target_currency) AS last_currency
 FROM exchange_rates GROUP BY date"""
+
+VERSION_STATUSES = f"""
+WITH {_VERSION_CTES}, {_documents("versions", "version_id")},
+judged AS (
+    SELECT *, coalesce(base IS NOT NULL AND rates_kind = 'OBJECT' AND CASE key_kind
+        WHEN 'daily' THEN doc NOT IN (SELECT doc FROM entries WHERE rate IS NULL)
+        WHEN 'range' THEN doc NOT IN (SELECT doc FROM leaves WHERE rate IS NULL)
+            AND doc NOT IN (SELECT doc FROM entries WHERE day IS NULL OR entry_kind <> 'OBJECT')
+        END, false) AS loadable
+    FROM versions JOIN heads ON doc = version_id)
+SELECT version_id, feed_id, object_key, strlen(body) AS bytes,
+    lag(written_at) OVER newer AS superseded_at,
+    CASE WHEN is_current THEN 'current'
+        WHEN loadable AND count(*) FILTER (loadable) OVER newer = 1 THEN 'fallback'
+        WHEN lag(written_at) OVER newer >= TIMESTAMP '2024-10-01' THEN 'recent'
+        ELSE 'expired' END AS status
+FROM judged
+WINDOW newer AS (PARTITION BY feed_id, object_key ORDER BY written_at DESC, version_id DESC)"""

@@ -1,8 +1,11 @@
 """The loading steps, run on a folder of input tables. They write to a trial warehouse."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ratehouse.ingest import exports, history, inserts, lake, landing, payloads, uploads, validation
+from ratehouse.ingest.retention import expire_versions
 from ratehouse.operators.rows import cached, on_dates_of
 from ratehouse.schemas import RATES
 from ratehouse.sources.inputs import read_documents, read_input, read_rates
@@ -14,7 +17,7 @@ from ratehouse.sources.trials import trial_folder, trial_warehouse, trial_wareho
 def daily_payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every daily answer and quarantine the refused ones."""
     answers = read_documents(spark, data_dir, "daily_payloads")
-    warehouse = trial_warehouse(spark, data_dir)
+    warehouse = trial_warehouse(spark)
     with cached(payloads.decode_answers(answers)) as decoded:
         validation.quarantine(warehouse, validation.DAILY_QUARANTINE, decoded)
         return materialize(validation.daily_verdicts(decoded))
@@ -23,7 +26,7 @@ def daily_payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def range_payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every backfill request and quarantine the refused ones."""
     requests = read_documents(spark, data_dir, "range_payloads")
-    warehouse = trial_warehouse(spark, data_dir)
+    warehouse = trial_warehouse(spark)
     with cached(payloads.decode_requests(requests)) as decoded:
         validation.quarantine(warehouse, validation.RANGE_QUARANTINE, decoded)
         return materialize(validation.range_verdicts(decoded))
@@ -43,7 +46,7 @@ def range_payload_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_daily_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the daily answers in a copy of the raw zone and list the objects written."""
-    warehouse = trial_warehouse(spark, data_dir)
+    warehouse = trial_warehouse(spark)
     landing.import_versions(warehouse, read_input(spark, data_dir, "lake_objects"))
     answers = read_documents(spark, data_dir, "daily_payloads")
     with cached(payloads.decode_answers(answers)) as decoded:
@@ -53,7 +56,7 @@ def raw_daily_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_range_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the backfill answers in an empty raw zone and list the objects written."""
     requests = read_documents(spark, data_dir, "range_payloads")
-    warehouse = trial_warehouse(spark, data_dir)
+    warehouse = trial_warehouse(spark)
     with cached(payloads.decode_requests(requests)) as decoded:
         return landing.land_and_list(warehouse, landing.range_objects(decoded)).drop("replaced")
 
@@ -61,7 +64,7 @@ def raw_range_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 def required_columns_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the complete insert batches to an empty rates table and report on every batch."""
     waiting = read_input(spark, data_dir, "rate_inserts")
-    return inserts.append_complete_batches(trial_warehouse(spark, data_dir), waiting)
+    return inserts.append_complete_batches(trial_warehouse(spark), waiting)
 
 
 def existing_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +89,7 @@ def rate_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the table of rate versions."""
-    warehouse = trial_warehouse(spark, data_dir)
+    warehouse = trial_warehouse(spark)
     versions = history.rate_versions(read_input(spark, data_dir, "rate_inserts"))
     warehouse.replace(history.RATE_HISTORY, versions)
     return warehouse.read(history.RATE_HISTORY)
@@ -95,19 +98,19 @@ def rate_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_autodetect_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploaded files without a given schema and list the columns detected."""
     files = read_documents(spark, data_dir, "csv_files")
-    return uploads.load_with_detected_schemas(trial_warehouse(spark, data_dir), files)
+    return uploads.load_with_detected_schemas(trial_warehouse(spark), files)
 
 
 def csv_rate_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the faultless uploaded rate files into an empty rates table."""
     files = read_documents(spark, data_dir, "csv_files")
-    return uploads.import_rate_files(trial_warehouse(spark, data_dir), files)
+    return uploads.import_rate_files(trial_warehouse(spark), files)
 
 
 def lake_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild a rates table from the raw zone."""
     versions = read_input(spark, data_dir, "lake_objects")
-    return lake.replay(trial_warehouse(spark, data_dir), versions)
+    return lake.replay(trial_warehouse(spark), versions)
 
 
 def lake_table_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,6 +129,14 @@ def lake_rate_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.rate_revisions(read_documents(spark, data_dir, "lake_objects"))
 
 
+def lake_retention(spark: SparkSession, data_dir: str, cutoff: str = "2024-10-01") -> DataFrame:
+    """Remove long-superseded versions from a copy of the raw zone; return each one's status."""
+    warehouse = trial_warehouse(spark)
+    landing.import_versions(warehouse, read_input(spark, data_dir, "lake_objects"))
+    statuses = expire_versions(warehouse, datetime.datetime.fromisoformat(cutoff)).statuses
+    return statuses.select("version_id", *landing.OBJECT, "bytes", "superseded_at", "status")
+
+
 def daily_payload_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the rates table out as daily JSON documents and return them."""
     return exports.export_daily_documents(read_rates(spark, data_dir), trial_folder(spark))
@@ -140,6 +151,6 @@ def date_range_export(
 
 def partitioned_clustered_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the rates with a partition per date, clustered by currency, and list the partitions."""
-    warehouse = trial_warehouse(spark, data_dir, grain="day")
+    warehouse = trial_warehouse(spark)
     exports.rewrite_clustered(warehouse, read_rates(spark, data_dir))
     return exports.partition_contents(warehouse.read(RATES_TABLE))

@@ -18,7 +18,7 @@ def similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def common_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's loadings on three common movements, which go to a trial warehouse."""
     model = factors.fit_factors(change_profiles(_histories(spark, data_dir)))
-    trial_warehouse(spark, data_dir).replace(factors.FACTOR_SERIES, model.series)
+    trial_warehouse(spark).replace(factors.FACTOR_SERIES, model.series)
     return model.loadings
 
 
@@ -37,7 +37,7 @@ def next_move_forecast(
 ) -> DataFrame:
     """A 90% band for each move from ``test_from`` on. Its coverage and loss are reported."""
     bands = forecast.forecast_bands(_histories(spark, data_dir), parse_day(test_from))
-    forecast.report_scores(trial_warehouse(spark, data_dir), bands)
+    forecast.report_scores(trial_warehouse(spark), bands)
     return bands
 
 

@@ -13,22 +13,15 @@ STAGING_VIEW = "stg_exchange_rates"
 def create_staging_view(warehouse: Warehouse, source: str | None = None) -> DataFrame:
     """Create and return the view on table ``source``, by default the warehouse's rates table.
 
-    The view is kept in the catalog, so its source cannot be a temporary view.
+    The view is kept with the warehouse, so its source cannot be a temporary view.
     """
     source = source or warehouse.identifier(RATES_TABLE)
-    view = f"{warehouse.database}.{STAGING_VIEW}"
-    columns = ", ".join(marts.STAGING_COLUMNS)
-    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {source}")
-    return warehouse.spark.table(view)
+    return warehouse.create_view(STAGING_VIEW, marts.STAGING_COLUMNS, source)
 
 
 def build_daily_mart(warehouse: Warehouse, staged: DataFrame) -> int:
-    """Replace the daily mart and return its number of rows.
-
-    The window has already distributed the rows by currency, and a table keeps no order, so
-    they are written without a second shuffle.
-    """
-    return warehouse.replace(DAILY_MART, marts.with_rolling_average(staged), gather=False)
+    """Replace the daily mart and return its number of rows."""
+    return warehouse.replace(DAILY_MART, marts.with_rolling_average(staged))
 
 
 def build_currency_mart(warehouse: Warehouse, staged: DataFrame) -> int:

@@ -1,21 +1,25 @@
-"""The null checks that follow a model build."""
+"""Checks of the stored models: for nulls, and for currencies that they have left behind."""
 
 import logging
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.models.build import STAGING_VIEW
 from ratehouse.models.marts import CURRENCY_MART, DAILY_MART
 from ratehouse.schemas import RATES
+from ratehouse.sources.scratch import materialize
 from ratehouse.sources.tables import RATES_TABLE, Table
 from ratehouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 WAITING_INSERTS = "rate_inserts"
+CURRENT = "current"
+
+_FIGURES = ["table_rows", "daily_rows", "total_records", "null_values", "listed"]
 
 CHECK_RESULTS = Table(
     "check_results",
@@ -38,26 +42,84 @@ def null_counts(relations: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, (_count_nulls(*relation) for relation in relations.items()))
 
 
-def run_checks(
-    warehouse: Warehouse, source: str | None = None, waiting: DataFrame | None = None
-) -> DataFrame:
-    """Check the source table and the built models, store the results and return them.
+def run_checks(warehouse: Warehouse, waiting: DataFrame | None = None) -> DataFrame:
+    """Check the built models and their source table, store the results and return them.
 
     Raises `CheckFailed` if one of them holds a null. Nulls among the ``waiting`` inserts are only
     reported, as they have not reached the table.
     """
-    spark = warehouse.spark
-    relations = {
-        RATES_TABLE.name: spark.table(source or warehouse.identifier(RATES_TABLE)).select(*RATES),
-        STAGING_VIEW: spark.table(f"{warehouse.database}.{STAGING_VIEW}"),
-        DAILY_MART.name: warehouse.read(DAILY_MART),
-        CURRENCY_MART.name: warehouse.read(CURRENCY_MART),
-    }
+    relations = _stored_relations(warehouse)
     if waiting is not None:
         relations[WAITING_INSERTS] = waiting.select(*RATES)
     warehouse.replace(CHECK_RESULTS, null_counts(relations))
     results = warehouse.read(CHECK_RESULTS)
+    _refuse_nulls(results)
+    return results
+
+
+def check_stored(warehouse: Warehouse) -> DataFrame:
+    """Check a warehouse as it is, changing nothing, and return its `currency_states`.
+
+    Raises `CheckFailed` on a null. Currencies that the marts have left behind are only reported.
+    """
+    relations = _stored_relations(warehouse)
+    tables = [relations[table.name] for table in [RATES_TABLE, DAILY_MART, CURRENCY_MART]]
+    states = materialize(currency_states(*tables))
+    nulls, behind = states.agg(F.sum("null_values"), F.count_if(F.col("status") != CURRENT)).first()
+    if nulls:
+        _refuse_nulls(null_counts(relations))
+    if behind:
+        log.warning("The marts are behind for %d currencies; build them again", behind)
+    return states
+
+
+def currency_states(rates: DataFrame, daily_mart: DataFrame, currency_mart: DataFrame) -> DataFrame:
+    """Each target's rows in the table and both marts, its nulls, and whether the marts keep up.
+
+    ``status`` is missing if a mart lacks the currency, else current if the three counts agree,
+    else stale. ``stale_from`` is the first date on which table and daily mart count differently.
+    """
 
+    def tallied(rows: DataFrame, **figures: Column) -> DataFrame:
+        nulls = sum(F.isnull(column).cast("int") for column in rows.columns)
+        zeros = dict.fromkeys(_FIGURES, F.lit(0))
+        return rows.withColumns(zeros | figures | {"null_values": nulls})
+
+    one = F.lit(1)
+    parts = [
+        tallied(rates, table_rows=one),
+        tallied(daily_mart, daily_rows=one),
+        tallied(currency_mart, total_records=F.zeroifnull("total_records"), listed=one),
+    ]
+    every = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+    sums = [F.sum(name).alias(name) for name in _FIGURES]
+    in_table, in_daily = F.col("table_rows"), F.col("daily_rows")
+    status = (
+        F.when((in_daily == 0) | (F.col("listed") == 0), "missing")
+        .when((in_table == in_daily) & (in_table == F.col("total_records")), CURRENT)
+        .otherwise("stale")
+    )
+    return (
+        every.groupBy("target_currency", "date")
+        .agg(*sums)
+        .groupBy("target_currency")
+        .agg(*sums, F.min(F.when(in_table != in_daily, F.col("date"))).alias("stale_from"))
+        .withColumn("status", status)
+        .drop("listed")
+    )
+
+
+def _stored_relations(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The marts, and the staging view with the table it was built from if there is one."""
+    tables = [RATES_TABLE, DAILY_MART, CURRENCY_MART]
+    relations = {table.name: warehouse.read(table) for table in tables}
+    if source := warehouse.source_of(STAGING_VIEW):
+        relations[RATES_TABLE.name] = warehouse.named(source).select(*RATES)
+        relations[STAGING_VIEW] = warehouse.named(STAGING_VIEW)
+    return relations
+
+
+def _refuse_nulls(results: DataFrame) -> None:
     failures = []
     for check in results.where(~F.col("passed")).collect():
         finding = f"{check.relation}.{check.column_name} has {check.null_count} nulls"
@@ -66,7 +128,6 @@ def run_checks(
             failures.append(finding)
     if failures:
         raise CheckFailed("; ".join(sorted(failures)))
-    return results
 
 
 def _count_nulls(name: str, rows: DataFrame) -> DataFrame:

@@ -3,12 +3,26 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratehouse.models.marts import CURRENCY_MART, DAILY_MART
+from ratehouse.sources.warehouse import Warehouse
+
+
+def distribution_tile(warehouse: Warehouse) -> DataFrame:
+    """The `currency_distribution`, from the stored by-currency mart alone."""
+    return currency_distribution(warehouse.read(CURRENCY_MART))
+
+
+def evolution_tile(warehouse: Warehouse) -> DataFrame:
+    """The `rate_evolution`, from the stored daily mart alone. Filters on it reach the scan."""
+    return rate_evolution(warehouse.read(DAILY_MART))
+
 
 def currency_distribution(currency_mart: DataFrame) -> DataFrame:
     """Each currency's records, their share of all records, and its rank by size.
 
     Ranks and the total are worked out on the distinct sizes, not on the currencies. Distinct
-    sizes add up to at most the n rows of the table, so there are fewer than sqrt(2 n) of them.
+    sizes add up to at most the n rows of the table, so there are fewer than sqrt(2 n) of them,
+    which is few enough to broadcast.
     """
     sizes = currency_mart.select("target_currency", "total_records")
     largest_first = Window.orderBy(F.desc("total_records"))
@@ -24,7 +38,8 @@ def currency_distribution(currency_mart: DataFrame) -> DataFrame:
             (F.coalesce(F.sum("count").over(larger), F.lit(0)) + 1).alias("size_rank"),
         )
     )
-    return sizes.join(standings, "total_records").select(*sizes.columns, "share", "size_rank")
+    ranked = sizes.join(F.broadcast(standings), "total_records")
+    return ranked.select(*sizes.columns, "share", "size_rank")
 
 
 def rate_evolution(daily_mart: DataFrame) -> DataFrame:

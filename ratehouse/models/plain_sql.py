@@ -44,6 +44,15 @@ def _null_counts(relation: str, columns: list[str]) -> list[str]:
     ]
 
 
+def _outline(name: str, rows: str, columns: list[str]) -> str:
+    return f"""
+    SELECT '{name}' AS relation, count(*) AS row_count,
+        count(DISTINCT target_currency) AS currencies,
+        {"max(date)" if "date" in columns else "NULL::DATE"} AS last_date,
+        '{",".join(sorted(columns))}' AS column_names
+    FROM {rows}"""
+
+
 PAIR_WINDOW = "WINDOW pair AS (PARTITION BY base_currency, target_currency ORDER BY date)"
 HISTORY_CTES = _history_of("true")
 WEEKDAY_HISTORY_CTES = _history_of("isodow(date) <= 5")
@@ -87,3 +96,34 @@ RATE_EVOLUTION = f"""
 SELECT date, target_currency, avg(rate) AS rate, avg(rate_7day_avg) AS rate_7day_avg,
     count(*) AS mart_rows
 FROM ({ROLLING_AVERAGES}) GROUP BY date, target_currency"""
+
+TILES_AFTER_LOAD = f"""
+WITH {INSERT_CTES}
+SELECT date, target_currency, count(*) AS mart_rows, avg(rate) AS rate,
+    avg(rate_7day_avg) AS rate_7day_avg,
+    (sum(count(*)) OVER (PARTITION BY target_currency))::BIGINT AS total_records,
+    total_records / sum(count(*)) OVER () AS share
+FROM ({rolling_average_of("appended")}) GROUP BY date, target_currency"""
+
+_OUTLINES = [
+    _outline("exchange_rates", "exchange_rates", _RATE_COLUMNS),
+    _outline("incoming_rates", "inserts", _RATE_COLUMNS),
+    _outline("stg_exchange_rates", "inserts", _RATE_COLUMNS),
+    _outline("exchange_rates_daily", "inserts", [*_RATE_COLUMNS, "rate_7day_avg"]),
+    _outline("exchange_rates_by_currency", f"({currency_stats_of('inserts')})", _STATS_COLUMNS),
+]
+
+RELATION_OUTLINES = f"WITH {INSERT_CTES} {' UNION ALL '.join(_OUTLINES)}"
+
+STATES_AFTER_BACKFILL = f"""
+WITH {INSERT_CTES},
+stored AS (
+    SELECT date, target_currency, true AS built FROM exchange_rates
+    UNION ALL
+    SELECT date, target_currency, false
+    FROM inserts ANTI JOIN exchange_rates USING (date, target_currency))
+SELECT target_currency, count(*) AS table_rows, count(*) FILTER (built) AS daily_rows,
+    daily_rows AS total_records, 0::BIGINT AS null_values,
+    min(date) FILTER (NOT built) AS stale_from,
+    CASE daily_rows WHEN 0 THEN 'missing' WHEN table_rows THEN 'current' ELSE 'stale' END AS status
+FROM stored GROUP BY target_currency"""

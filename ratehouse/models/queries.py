@@ -1,41 +1,44 @@
 """The models, built from a folder of input tables. They write to a trial warehouse."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratehouse.ingest.inserts import loadable_once
+from ratehouse.ingest.inserts import append_new, loadable_once
 from ratehouse.models import build, checks, dashboard, marts, refresh
 from ratehouse.models.marts import CURRENCY_MART, DAILY_MART
 from ratehouse.operators.ordering import sorted_evenly
 from ratehouse.schemas import RATES
 from ratehouse.sources.inputs import input_identifier, read_input, read_rates
 from ratehouse.sources.scratch import materialize
-from ratehouse.sources.trials import trial_warehouse
+from ratehouse.sources.tables import RATES_TABLE, rates_table
+from ratehouse.sources.trials import trial_warehouse, trial_warehouse_with_rates
 
 
 def staging_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the staging view on the rates table and read it."""
     source = input_identifier(spark, data_dir, "exchange_rates")
-    return build.create_staging_view(trial_warehouse(spark, data_dir), source)
+    return build.create_staging_view(trial_warehouse(spark), source)
 
 
 def daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily mart and read it newest date first."""
-    warehouse = trial_warehouse(spark, data_dir)
+    warehouse = trial_warehouse(spark)
     build.build_daily_mart(warehouse, marts.staged(read_rates(spark, data_dir)))
     return sorted_evenly(warehouse.read(DAILY_MART), [F.desc("date")])
 
 
 def by_currency_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the by-currency mart and read it highest average first."""
-    warehouse = trial_warehouse(spark, data_dir)
+    warehouse = trial_warehouse(spark)
     build.build_currency_mart(warehouse, marts.staged(read_rates(spark, data_dir)))
     return sorted_evenly(warehouse.read(CURRENCY_MART), [F.desc("avg_rate")])
 
 
 def model_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all models and set what the two marts hold for each currency side by side."""
-    warehouse = trial_warehouse(spark, data_dir)
+    warehouse = trial_warehouse(spark)
     build.build_models(warehouse, input_identifier(spark, data_dir, "exchange_rates"))
     daily = (
         warehouse.read(DAILY_MART)
@@ -47,18 +50,25 @@ def model_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all models, then check them, the rates table and the waiting inserts for nulls."""
-    warehouse = trial_warehouse(spark, data_dir)
-    source = input_identifier(spark, data_dir, "exchange_rates")
-    build.build_models(warehouse, source)
-    return checks.run_checks(warehouse, source, read_input(spark, data_dir, "rate_inserts"))
+    warehouse = trial_warehouse(spark)
+    build.build_models(warehouse, input_identifier(spark, data_dir, "exchange_rates"))
+    return checks.run_checks(warehouse, read_input(spark, data_dir, "rate_inserts"))
+
+
+def stored_model_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the models, backfill the inserts, and find the currencies that are left behind."""
+    warehouse = trial_warehouse_with_rates(spark, data_dir)
+    build.build_models(warehouse)
+    append_new(warehouse, _waiting_rates(spark, data_dir))
+    return checks.check_stored(warehouse)
 
 
 def incremental_daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily mart, append the inserts, and refresh only the stretch that they affect."""
     rates = read_rates(spark, data_dir)
-    warehouse = trial_warehouse(spark, data_dir)
+    warehouse = trial_warehouse(spark)
     build.build_daily_mart(warehouse, rates)
-    added = materialize(loadable_once(read_input(spark, data_dir, "rate_inserts")).select(*RATES))
+    added = materialize(_waiting_rates(spark, data_dir))
     return refresh.refresh_daily_mart(warehouse, rates.unionByName(added), added)
 
 
@@ -70,3 +80,41 @@ def dashboard_currency_distribution(spark: SparkSession, data_dir: str) -> DataF
 def dashboard_rate_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each currency's rate and rolling average over time."""
     return dashboard.rate_evolution(marts.with_rolling_average(read_rates(spark, data_dir)))
+
+
+def warehouse_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the inserts, build the marts, and serve both tiles side by side from those alone."""
+    warehouse = trial_warehouse_with_rates(spark, data_dir)
+    warehouse.append(RATES_TABLE, _waiting_rates(spark, data_dir))
+    build.build_models(warehouse)
+    points = dashboard.evolution_tile(warehouse)
+    return points.join(dashboard.distribution_tile(warehouse), "target_currency").select(
+        "date", "target_currency", "mart_rows", "rate", "rate_7day_avg", "total_records", "share"
+    )
+
+
+def warehouse_reopen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, build and read in three sittings that share only a folder; describe what is found."""
+    incoming, loading = rates_table("incoming_rates"), trial_warehouse_with_rates(spark, data_dir)
+    loading.append(incoming, _waiting_rates(spark, data_dir))
+    build.build_models(trial_warehouse(spark, loading.root), incoming.name)
+    reading = trial_warehouse(spark, loading.root)
+    names = [table.name for table in [RATES_TABLE, incoming, DAILY_MART, CURRENCY_MART]]
+    outlines = [_outline(name, reading.named(name)) for name in [*names, build.STAGING_VIEW]]
+    return reduce(DataFrame.union, outlines)
+
+
+def _outline(name: str, rows: DataFrame) -> DataFrame:
+    date = F.col("date") if "date" in rows.columns else F.lit(None).cast("date")
+    targets = rows.groupBy("target_currency").agg(F.count("*").alias("n"), F.max(date).alias("on"))
+    return targets.select(
+        F.lit(name).alias("relation"),
+        F.zeroifnull(F.sum("n")).alias("row_count"),
+        F.count("target_currency").alias("currencies"),
+        F.max("on").alias("last_date"),
+        F.lit(",".join(sorted(rows.columns))).alias("column_names"),
+    )
+
+
+def _waiting_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loadable_once(read_input(spark, data_dir, "rate_inserts")).select(*RATES)

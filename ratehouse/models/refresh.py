@@ -1,5 +1,7 @@
 """Bringing the daily mart up to date without rebuilding the history that new rows leave alone."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,41 +9,58 @@ from ratehouse.functions.dates import date_literal
 from ratehouse.models.marts import AVERAGED_ROWS, DAILY_MART, last_rows, with_rolling_average
 from ratehouse.operators.groups import Groups
 from ratehouse.sources.scratch import materialize
-from ratehouse.sources.warehouse import Warehouse
+from ratehouse.sources.warehouse import Warehouse, partitions_of
+
+_TARGET = ["target_currency"]
+
+# How many days back each search for a target's earlier rows reaches. The last has no end.
+_LOOK_BACK_DAYS = [14, 120, None]
 
 
 def refresh_daily_mart(warehouse: Warehouse, rates: DataFrame, added: DataFrame) -> DataFrame:
     """Update the stored mart for the rows ``added`` to ``rates``, and return the new stretch.
 
     The stretch is each affected target's rows from its earliest added date on. It is computed
-    from ``rates``, which already includes the added rows, so a refresh can be repeated.
+    from ``rates``, which already includes the added rows, so a refresh can be repeated. Only the
+    dates of the stretch are rewritten.
     """
     if not warehouse.exists(DAILY_MART):
         raise RuntimeError(f"{DAILY_MART.name} has to be built before it can be refreshed")
-    since = materialize(added.groupBy("target_currency").agg(F.min("date").alias("since")))
-    targets = Groups(rates, ["target_currency"])
-    stretch = materialize(_stretch(rates, since, targets))
-
-    def replace_stretch(stored: DataFrame, refreshed: DataFrame) -> DataFrame:
-        marked = targets.join(stored, since, "left")
-        unaffected = marked.where(F.isnull("since") | (F.col("date") < F.col("since")))
-        return unaffected.drop("since").unionByName(refreshed)
+    since = materialize(added.groupBy(*_TARGET).agg(F.min("date").alias("since")))
+    is_affected = F.col("date") >= F.col("since")
+    recent = rates.where(F.col("date") >= date_literal(since.agg(F.min("since")).first()[0]))
+    targets = Groups(recent, _TARGET)
+    affected = targets.join(recent, since, "inner").where(is_affected)
+    rows = reduce(DataFrame.unionByName, _lead_ins(rates, since), affected)
+    averaged = with_rolling_average(targets.settled(rows), targets).where(is_affected)
+    stretch = materialize(averaged.select(*DAILY_MART.columns))
 
-    warehouse.merge(DAILY_MART, stretch, replace_stretch)
+    if days := partitions_of(DAILY_MART, stretch):
+        stored = targets.join(warehouse.read(DAILY_MART, days), since, "left")
+        others = stored.where(~is_affected.eqNullSafe(True)).drop("since")
+        warehouse.replace(DAILY_MART, others.unionByName(stretch), partitions=days)
     return stretch
 
 
-def _stretch(rates: DataFrame, since: DataFrame, targets: Groups) -> DataFrame:
-    """The averages from each target's date ``since`` on, which need six earlier rows at most."""
-    is_recent = F.col("date") >= date_literal(since.agg(F.min("since")).first()[0])
-    # Of the history before the earliest of those dates, only these six reach a shuffle.
-    needed = _lead_in(rates.where(~is_recent)).unionByName(rates.where(is_recent))
-    marked = targets.join(needed, since, "inner")
-    is_affected = F.col("date") >= F.col("since")
-    rows = _lead_in(marked.where(~is_affected)).unionByName(marked.where(is_recent & is_affected))
-    averaged = with_rolling_average(targets.settled(rows), targets)
-    return averaged.where(is_affected).select(*DAILY_MART.columns)
-
+def _lead_ins(rates: DataFrame, since: DataFrame) -> list[DataFrame]:
+    """Rows that include the six before each target's ``since``.
 
-def _lead_in(rates: DataFrame) -> DataFrame:
-    return last_rows(rates, AVERAGED_ROWS - 1).drop("place")
+    Older dates are read only for the targets whose recent ones hold too few.
+    """
+    needed, found = AVERAGED_ROWS - 1, []
+    waiting = since.withColumn("before", F.col("since"))
+    for days in _LOOK_BACK_DAYS:
+        start = F.date_sub("since", days) if days else F.lit(None).cast("date")
+        waiting = waiting.withColumn("start", F.greatest(start, F.lit("0001-01-01").cast("date")))
+        first, end = waiting.agg(F.min("start"), F.max("before")).first()
+        if end is None:
+            break
+        date = F.col("date")
+        scanned = rates.where((date >= date_literal(first)) & (date < date_literal(end)))
+        joined = Groups(scanned, _TARGET).join(scanned, waiting, "inner")
+        within = joined.where((date >= F.col("start")) & (date < F.col("before")))
+        last = materialize(last_rows(within.drop("start", "before"), needed))
+        found.append(last.drop("place"))
+        waiting = waiting.join(last.where(F.col("place") == needed), _TARGET, "anti")
+        waiting = waiting.withColumn("before", F.col("start"))
+    return found

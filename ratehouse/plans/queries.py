@@ -24,7 +24,7 @@ def daily_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the earlier half of the days and stop, then restart over all; return the table."""
     answers = read_documents(spark, data_dir, "daily_payloads")
     days = distinct_dates(answers, "ds")
-    stopped = trial_warehouse(spark, data_dir)
+    stopped = trial_warehouse(spark)
     daily.load_answers_once(stopped, answers.where(among_dates("ds", days[: len(days) // 2])))
     restarted = Warehouse(spark, stopped.root, stopped.database)
     daily.load_answers_once(restarted, answers)

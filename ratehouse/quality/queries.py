@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ratehouse.ingest.inserts import loadable
 from ratehouse.ingest.payloads import decode_answers
 from ratehouse.models.pairs import pair_histories
-from ratehouse.quality import coverage, fetches, plausibility
+from ratehouse.quality import cleaning, coverage, fetches, plausibility
 from ratehouse.sources.inputs import read_documents, read_input, read_rates
 from ratehouse.sources.trials import trial_warehouse
 
 
 def table_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the distinct rows as a trial warehouse's rates table, and mark conflicts."""
-    return coverage.deduplicate(trial_warehouse(spark, data_dir), read_rates(spark, data_dir))
+    return coverage.deduplicate(trial_warehouse(spark), read_rates(spark, data_dir))
 
 
 def missing_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +70,8 @@ def triangular_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 def currency_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The misspelled codes that split a currency in the marts."""
     return plausibility.misspelled_codes(read_rates(spark, data_dir))
+
+
+def clean_rates_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a clean rates table and its marts in a trial warehouse; return each row's outcome."""
+    return cleaning.publish_clean_rates(trial_warehouse(spark), read_rates(spark, data_dir))

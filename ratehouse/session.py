@@ -1,5 +1,8 @@
 """The Spark session that the jobs run in, and the library's own settings."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 GROUP_ROWS_SETTING = "spark.ratehouse.groupRows"
@@ -34,3 +37,15 @@ def set_default(spark: SparkSession, name: str, value: int | str) -> None:
     """Give a setting a value unless the session has one of its own."""
     if spark.conf.get(name, None) is None:
         spark.conf.set(name, value)
+
+
+@contextmanager
+def default_within(spark: SparkSession, name: str, value: int | str) -> Iterator[None]:
+    """Like `set_default`, but only for the jobs of a block."""
+    is_unset = spark.conf.get(name, None) is None
+    set_default(spark, name, value)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(name)

@@ -53,6 +53,13 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         return bytes(stream.readAllBytes())
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Give a small file this content."""
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.create(hadoop_path)) as stream:
+        stream.write(content)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless it is there."""
     file_system, hadoop_path = _resolve(spark, path)

@@ -10,19 +10,19 @@ from pyspark.sql import functions as F
 from ratehouse.functions.dates import among_dates
 from ratehouse.schemas import RATES
 
-# For each partition grain, the date fields that lead to the first day of a period.
-GRAINS = {"day": {}, "month": {"day": 1}, "year": {"month": 1, "day": 1}}
+BUCKET = "bucket"
 
-# Into how many pieces a partition's rows are cut, before Spark joins or splits those by size.
-_PIECES = {"day": 1, "month": 8, "year": 96}
+# A date or the number of a bucket. None stands for the rows without a date.
+Partition = datetime.date | int | None
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and columns.
+    """A table's name and columns. Its layout is the same at every size.
 
-    ``required`` columns refuse nulls. ``dated_by`` is the date column that decides a row's
-    partition, and each file is sorted by ``clustered_by``.
+    ``required`` columns refuse nulls, and each file is sorted by ``clustered_by``. There is a
+    partition for each value of the date column ``dated_by``. A table that is updated by key has
+    ``buckets`` instead, over which a hash of the clustering columns spreads the rows.
     """
 
     name: str
@@ -30,60 +30,61 @@ class Table:
     required: Collection[str] = ()
     dated_by: str | None = None
     clustered_by: Sequence[str] = ()
-
-
-RATES_TABLE = Table(
-    "exchange_rates", RATES, required=RATES, dated_by="date", clustered_by=["target_currency"]
-)
-
-
-@dataclass(frozen=True)
-class Layout:
-    """A table with one partition per ``grain``, if it is dated."""
-
-    table: Table
-    grain: str
+    buckets: int = 0
 
     @property
     def partition(self) -> str | None:
-        """The partition column: the date itself for days, an extra one for months and years."""
-        if self.table.dated_by is None or self.grain == "day":
-            return self.table.dated_by
-        return "period"
+        """The name of the partition column."""
+        return BUCKET if self.buckets else self.dated_by
 
     @property
-    def columns(self) -> dict[str, str]:
+    def stored_columns(self) -> dict[str, str]:
         """The columns in the catalog's order, which has the partition column last."""
-        data = {name: kind for name, kind in self.table.columns.items() if name != self.partition}
-        return {**data, self.partition: "date"} if self.partition else data
-
-    def holds(self, days: Collection[datetime.date]) -> Column:
-        """A filter for the whole partitions in which some days fall."""
-        return among_dates(self.partition, {day.replace(**GRAINS[self.grain]) for day in days})
+        data = {name: kind for name, kind in self.columns.items() if name != self.partition}
+        if self.partition is None:
+            return data
+        return {**data, self.partition: "int" if self.buckets else "date"}
+
+    def partition_of_row(self) -> Column:
+        """The partition that a row belongs in."""
+        if not self.buckets:
+            return F.col(self.dated_by)
+        key = (F.col(name).cast(self.columns[name]) for name in self.clustered_by)
+        return F.pmod(F.xxhash64(*key), F.lit(self.buckets)).cast("int")
+
+    def holds(self, partitions: Collection[Partition]) -> Column:
+        """A filter on the stored columns for some whole partitions."""
+        named, column = set(partitions) - {None}, F.col(self.partition)
+        listed = column.isin(*named) if self.buckets else among_dates(self.partition, named)
+        return listed | column.isNull() if None in partitions else listed
 
     def conformed(self, rows: DataFrame) -> DataFrame:
         """Rows in the stored columns. Parquet tables ignore NOT NULL, so the plan enforces it."""
-        values = {name: F.col(name).cast(kind) for name, kind in self.table.columns.items()}
-        for name in self.table.required:
-            refusal = F.raise_error(f"{self.table.name}.{name} is required but null")
+        values = {name: F.col(name).cast(kind) for name, kind in self.columns.items()}
+        for name in self.required:
+            refusal = F.raise_error(f"{self.name}.{name} is required but null")
             values[name] = F.coalesce(values[name], refusal)
-        if self.partition == "period":
-            values["period"] = F.trunc(self.table.dated_by, self.grain)
-        return rows.select(*(values[name].alias(name) for name in self.columns))
+        if self.buckets:
+            values[BUCKET] = self.partition_of_row()
+        return rows.select(*(values[name].alias(name) for name in self.stored_columns))
 
     def gathered(self, rows: DataFrame) -> DataFrame:
         """`conformed` rows in even tasks: small partitions share one and large ones get many.
 
-        Rows stay together if they come from one task and agree in partition and clustering.
+        So a partition's files follow its size, not the number of tasks that made its rows.
+        Rows stay together if they come from one task and belong in one partition.
         """
-        if self.partition is None:
-            return self.conformed(rows).hint("rebalance")
-        origin = F.xxhash64(F.spark_partition_id(), *self.table.clustered_by)
-        piece = F.pmod(origin, F.lit(_PIECES[self.grain]))
-        pieces = self.conformed(rows).withColumn("_piece", piece)
-        return pieces.hint("rebalance", self.partition, "_piece").drop("_piece")
+        return self.conformed(rows).hint("rebalance", *filter(None, [self.partition]))
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Each task's `conformed` rows in the order in which they are written."""
-        order = [*filter(None, [self.partition]), *self.table.clustered_by]
+        order = [*filter(None, [self.partition]), *self.clustered_by]
         return rows.sortWithinPartitions(*order) if order else rows
+
+
+def rates_table(name: str) -> Table:
+    """A table of rates with all four columns required."""
+    return Table(name, RATES, required=RATES, dated_by="date", clustered_by=["target_currency"])
+
+
+RATES_TABLE = rates_table("exchange_rates")

@@ -1,6 +1,6 @@
 """Places for a job to write to when it is tried on input tables that must stay as they are.
 
-Each trial gets a new folder in the cluster's shared folder, which is kept for inspection.
+Each trial gets a new folder in the cluster's shared folder, which lasts as long as the application.
 """
 
 import logging
@@ -8,10 +8,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-from ratehouse.schemas import INPUTS
-from ratehouse.sources import files
-from ratehouse.sources.inputs import input_path, read_rates
-from ratehouse.sources.scratch import shared_folder
+from ratehouse.sources.inputs import read_rates
+from ratehouse.sources.scratch import scratch_path
 from ratehouse.sources.tables import RATES_TABLE
 from ratehouse.sources.warehouse import Warehouse
 
@@ -20,26 +18,18 @@ log = logging.getLogger(__name__)
 
 def trial_folder(spark: SparkSession) -> str:
     """An unused path for a trial's output."""
-    path = f"{shared_folder(spark).rstrip('/')}/ratehouse-trials/{uuid.uuid4().hex}"
+    path = scratch_path(spark, "trial")
     log.info("Writing to %s", path)
     return path
 
 
-def trial_warehouse(spark: SparkSession, data_dir: str, grain: str | None = None) -> Warehouse:
-    """An empty warehouse, by default with partitions that suit the size of the input tables."""
-    if grain is None:
-        grain = grain_for(sum(files.size(spark, input_path(data_dir, name)) for name in INPUTS))
-    return Warehouse(spark, trial_folder(spark), f"trial_{uuid.uuid4().hex}", grain)
+def trial_warehouse(spark: SparkSession, root: str | None = None) -> Warehouse:
+    """An empty warehouse, or the one in ``root``, as a database that the catalog has not seen."""
+    return Warehouse(spark, root or trial_folder(spark), f"trial_{uuid.uuid4().hex}")
 
 
 def trial_warehouse_with_rates(spark: SparkSession, data_dir: str) -> Warehouse:
     """A `trial_warehouse` that holds a copy of the input rates table."""
-    warehouse = trial_warehouse(spark, data_dir)
+    warehouse = trial_warehouse(spark)
     warehouse.append(RATES_TABLE, read_rates(spark, data_dir))
     return warehouse
-
-
-def grain_for(size: int) -> str:
-    """The finest grain at which some years of data, ``size`` bytes in all, fill whole files."""
-    gigabytes = size / 1024**3
-    return "day" if gigabytes >= 128 else "month" if gigabytes >= 4 else "year"

@@ -1,6 +1,6 @@
 """A catalog database of Parquet tables under one folder."""
 
-import datetime
+import json
 import re
 import secrets
 from collections.abc import Callable, Collection, Sequence
@@ -9,16 +9,17 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ratehouse.functions.dates import among_dates
-from ratehouse.operators.rows import distinct_dates
 from ratehouse.schemas import ddl
-from ratehouse.session import set_default
+from ratehouse.session import default_within, set_default
 from ratehouse.sources import files
-from ratehouse.sources.tables import GRAINS, Layout, Table
+from ratehouse.sources.tables import Partition, Table
 
 # Spark's default is a task for each partition folder, which costs more than listing it.
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# Every partition costs a file, so even a few rows are worth spreading over all cores.
+_LEAST_TASK_SETTING = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
 # How the catalog names the partition of rows without a date.
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
@@ -28,57 +29,80 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 class Warehouse:
     """The handle through which a job reads and writes its tables; one job at a time per table.
 
-    Tables are external tables of ``database`` in folders under ``root``, so a session without a
-    lasting metastore finds them again. Dated tables get one partition per ``grain``: day, month
-    or year. A warehouse keeps the grain that it was made with, by default month.
+    Tables are external tables of ``database`` in folders under ``root``, which also holds their
+    definitions and those of the views. Opening a warehouse changes no file, and makes all of them
+    available by name, also in a session without a lasting metastore.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, database: str = "ratehouse", grain: str | None = None
-    ):
-        if grain is not None and grain not in GRAINS:
-            raise ValueError(f"grain must be one of {', '.join(GRAINS)}, not {grain!r}")
+    def __init__(self, spark: SparkSession, root: str, database: str = "ratehouse"):
         if not re.fullmatch(r"\w+", database):
             raise ValueError(f"{database!r} is not a database name")
         self.spark, self.database = spark, database
         self.root = files.qualified(spark, root)
-        self._registered: set[str] = set()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(self.root)}")
         location = unquote(spark.catalog.getDatabase(database).locationUri)
         if files.qualified(spark, location) != self.root:
             raise ValueError(f"Database {database} lies in {location}, not in {self.root}")
-        self.grain = self._settle_grain(grain)
         set_default(spark, _LISTING_TASKS_SETTING, max(spark.sparkContext.defaultParallelism, 16))
 
+        self._tables, self._views = map(self._stored_definitions, ["tables", "views"])
+        for name in self._tables:
+            self._register_table(name)
+        for name in self._views:
+            if self.source_of(name) in self._tables:
+                self._register_view(name, **self._views[name])
+
     def exists(self, table: Table) -> bool:
         """Whether the table has been created."""
-        return files.exists(self.spark, self._folder(table))
+        return files.exists(self.spark, f"{self.root}/{table.name}")
 
     def identifier(self, table: Table) -> str:
         """The table's name for SQL, once it is registered and no merge into it is half done."""
         self._prepare(table)
         return self._name(table)
 
-    def read(self, table: Table, days: Collection[datetime.date] | None = None) -> DataFrame:
-        """The table's rows, or those of some days only. A missing table is an empty one."""
+    def create_view(self, name: str, columns: Sequence[str], source: str) -> DataFrame:
+        """Create, or replace, a view of some expressions on ``source`` and return it.
+
+        ``source`` names a table of the warehouse, or another that the catalog can find. A view
+        on such an outside table comes back in a later session only through a lasting metastore.
+        """
+        bare = source.removeprefix(f"{self.database}.")
+        view = {"columns": list(columns), "source": bare if bare in self._tables else source}
+        self._register_view(name, **view)
+        self._views[name] = view
+        self._store_definition("views", name, view)
+        return self.spark.table(f"{self.database}.{name}")
+
+    def source_of(self, view: str) -> str | None:
+        """The name of the table that a view was created on, or None if there is no such view."""
+        return self._views.get(view, {}).get("source")
+
+    def named(self, name: str) -> DataFrame:
+        """A table or view of the warehouse, or else of the catalog, by its name."""
+        return self.spark.table(self._resolved(name))
+
+    def read(self, table: Table, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The table's rows, or those of some days or buckets. A missing table is an empty one."""
         if not self.exists(table):
             return self._no_rows(table)
-        rows = self._scan(table, days)
-        return rows if days is None else rows.where(among_dates(table.dated_by, days))
+        rows = self.spark.table(self.identifier(table))
+        if partitions is not None:
+            rows = rows.where(table.holds(partitions))
+        return rows.select(*table.columns)
 
     def read_dates_of(self, table: Table, rows: DataFrame) -> DataFrame:
         """The table's rows on the dates that ``rows`` have in the same column."""
-        is_prunable = table.dated_by and self.exists(table)
-        return self.read(table, distinct_dates(rows, table.dated_by) if is_prunable else None)
+        return self.read(table, partitions_of(table, rows) if self.exists(table) else None)
 
     def append(self, table: Table, rows: DataFrame, gather: bool = True) -> int:
         """Add rows and return their number. A null in a required column fails the whole write.
 
         ``gather=False`` saves the shuffle that brings each partition's rows together, for rows
-        that are already distributed by the table's clustering.
+        that lie together already.
         """
         self._prepare(table)
-        counted, written = self._counted(table, rows, gather)
+        counted, written = _counted(table, rows, gather)
         self._insert("INTO", table, counted)
         return written.get["rows"]
 
@@ -86,17 +110,26 @@ class Warehouse:
         """Add the rows whose unique ``key`` the table lacks, and return their number."""
         return self.append(table, rows.join(self.read_dates_of(table, rows), list(key), "anti"))
 
-    def replace(self, table: Table, rows: DataFrame, gather: bool = True) -> int:
-        """Like `append`, but in place of all stored rows. If the write fails, those stay."""
+    def replace(
+        self,
+        table: Table,
+        rows: DataFrame,
+        gather: bool = True,
+        partitions: Collection[Partition] | None = None,
+    ) -> int:
+        """Like `append`, but in place of all stored rows, or of those in some ``partitions``.
+
+        If the rows cannot be computed, the stored ones stay.
+        """
         is_new = not self.exists(table)
         self._prepare(table)
-        counted, written = self._counted(table, rows, gather)
+        counted, written = _counted(table, rows, gather)
         if is_new:
             self._insert("INTO", table, counted)
-        elif table.dated_by is None:
+        elif table.partition is None:
             self._stage_and_publish(table, counted)
         else:
-            self._overwrite_all_partitions(table, counted)
+            self._overwrite(table, counted, partitions)
         return written.get["rows"]
 
     def merge(self, table: Table, changes: DataFrame, combine: Combine) -> None:
@@ -108,61 +141,53 @@ class Warehouse:
         """
         if not self.exists(table):
             self.append(table, combine(self._no_rows(table), changes))
-            return
-        days = distinct_dates(changes, table.dated_by) if table.dated_by else None
-        if days != []:
-            merged = combine(self._scan(table, days), changes)
-            self._stage_and_publish(table, self._layout(table).gathered(merged))
+        elif (touched := partitions_of(table, changes)) != []:
+            merged = combine(self.read(table, touched), changes)
+            self._stage_and_publish(table, table.gathered(merged))
 
     def _prepare(self, table: Table) -> None:
-        if table.name not in self._registered:
-            self._register(table)
-            self._registered.add(table.name)
+        if table.name not in self._tables:
+            definition = {"columns": table.stored_columns, "partition": table.partition}
+            self._tables[table.name] = definition
+            self._register_table(table.name)
+            self._store_definition("tables", table.name, definition)
         self._finish_stopped_merges(table)
 
-    def _scan(self, table: Table, days: Collection[datetime.date] | None) -> DataFrame:
-        rows = self.spark.table(self.identifier(table))
-        if days is not None:
-            rows = rows.where(self._layout(table).holds(days))
-        return rows.select(*table.columns)
-
     def _no_rows(self, table: Table) -> DataFrame:
         nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in table.columns.items()]
         return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
-    def _counted(
-        self, table: Table, rows: DataFrame, gather: bool
-    ) -> tuple[DataFrame, Observation]:
-        layout, written = self._layout(table), Observation()
-        laid_out = layout.gathered(rows) if gather else layout.conformed(rows)
-        return laid_out.observe(written, F.count("*").alias("rows")), written
-
     def _insert(self, mode: str, table: Table, rows: DataFrame) -> None:
         """Run INSERT INTO, or an INSERT OVERWRITE of the partitions that get rows."""
-        rows.sparkSession.sql(
-            f"INSERT {mode} {self._name(table)} {_write_options()} SELECT * FROM {{rows}}",
-            rows=self._layout(table).clustered(rows),
-        )
+        statement = f"INSERT {mode} {self._name(table)} {_write_options()} SELECT * FROM {{rows}}"
+        with default_within(rows.sparkSession, _LEAST_TASK_SETTING, "1k"):
+            rows.sparkSession.sql(statement, rows=table.clustered(rows))
         self.spark.catalog.refreshTable(self._name(table))
 
-    def _overwrite_all_partitions(self, table: Table, rows: DataFrame) -> None:
+    def _overwrite(
+        self, table: Table, rows: DataFrame, partitions: Collection[Partition] | None
+    ) -> None:
         """A static overwrite would empty the table before the first new row is computed."""
-        name, partition, written = self._name(table), self._layout(table).partition, Observation()
-        period = F.coalesce(F.col(partition).cast("string"), F.lit(_UNDATED))
-        self._insert("OVERWRITE", table, rows.observe(written, F.collect_set(period).alias("all")))
+        name, written = self._name(table), Observation()
+        label = F.coalesce(F.col(table.partition).cast("string"), F.lit(_UNDATED))
+        self._insert("OVERWRITE", table, rows.observe(written, F.collect_set(label).alias("all")))
         listed = self.spark.sql(f"SHOW PARTITIONS {name}").collect()
-        for stale in {row[0].split("=")[1] for row in listed} - set(written.get["all"]):
-            value = "NULL" if stale == _UNDATED else _quoted(stale)
-            chosen = f"PARTITION (`{partition}` = {value})"
+        stale = {row[0].split("=")[1] for row in listed} - set(written.get["all"])
+        if partitions is not None:
+            stale &= {_UNDATED if value is None else str(value) for value in partitions}
+        nothing = table.conformed(self._no_rows(table)).drop(table.partition)
+        for value in stale:
+            literal = "NULL" if value == _UNDATED else _quoted(value)
+            chosen = f"PARTITION (`{table.partition}` = {literal})"
             self.spark.sql(
                 f"INSERT OVERWRITE {name} {_write_options()} {chosen} SELECT * FROM {{rows}}",
-                rows=self._no_rows(table).drop(partition),
+                rows=nothing,
             )
             self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {chosen}")
 
     def _stage_and_publish(self, table: Table, rows: DataFrame) -> None:
         staged = files.NewFolder(self.spark, self._merges_folder(table))
-        rows.write.parquet(f"{staged.path}/rows")
+        table.clustered(rows).write.parquet(f"{staged.path}/rows")
         # The mark of completeness is a folder of its own, so that it goes before any row does.
         ready = files.NewFolder(self.spark, f"{staged.path}/ready")
         self._publish(table, staged.path)
@@ -170,7 +195,7 @@ class Warehouse:
         staged.remove()
 
     def _publish(self, table: Table, staged: str) -> None:
-        reader = self.spark.read.schema(ddl(self._layout(table).columns))
+        reader = self.spark.read.schema(ddl(table.stored_columns))
         self._insert("OVERWRITE", table, reader.parquet(f"{staged}/rows"))
 
     def _finish_stopped_merges(self, table: Table) -> None:
@@ -182,39 +207,61 @@ class Warehouse:
                 self._publish(table, staged)
                 files.touch(self.spark, f"{staged}/published")
 
-    def _register(self, table: Table) -> None:
-        name, layout, has_files = self._name(table), self._layout(table), self.exists(table)
-        files.make_folder(self.spark, self._folder(table))
+    def _register_table(self, name: str) -> None:
+        columns, partition = self._tables[name]["columns"], self._tables[name]["partition"]
+        folder = f"{self.root}/{name}"
+        has_files = files.exists(self.spark, folder)
+        files.make_folder(self.spark, folder)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({ddl(layout.columns)}) USING parquet "
-            + (f"PARTITIONED BY (`{layout.partition}`) " if layout.partition else "")
-            + f"LOCATION {_quoted(self._folder(table))}"
+            f"CREATE TABLE IF NOT EXISTS {self._resolved(name)} ({ddl(columns)}) USING parquet "
+            + (f"PARTITIONED BY (`{partition}`) " if partition else "")
+            + f"LOCATION {_quoted(folder)}"
         )
-        if has_files and layout.partition:
+        if has_files and partition:
             # The catalog may be new, or a job was killed before it could list its partitions.
-            self.spark.catalog.recoverPartitions(name)
+            self.spark.catalog.recoverPartitions(self._resolved(name))
+
+    def _register_view(self, name: str, columns: Sequence[str], source: str) -> None:
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.database}.{name} "
+            f"AS SELECT {', '.join(columns)} FROM {self._resolved(source)}"
+        )
+
+    def _store_definition(self, kind: str, name: str, definition: dict) -> None:
+        path = f"{self.root}/definitions/{kind}/{name}"
+        files.write_bytes(self.spark, path, json.dumps(definition).encode())
 
-    def _settle_grain(self, wanted: str | None) -> str:
-        settled = files.names_in(self.spark, f"{self.root}/grain")
-        grain = settled[0] if settled else wanted or "month"
-        if wanted not in (None, grain):
-            raise ValueError(f"{self.root} is partitioned by {grain}, not by {wanted}")
-        files.touch(self.spark, f"{self.root}/grain/{grain}")
-        return grain
+    def _stored_definitions(self, kind: str) -> dict[str, dict]:
+        """A job that is killed while it writes one leaves an empty file, and writes it again."""
+        folder = f"{self.root}/definitions/{kind}"
+        return {
+            name: json.loads(content)
+            for name in files.names_in(self.spark, folder)
+            if (content := files.read_bytes(self.spark, f"{folder}/{name}"))
+        }
 
-    def _layout(self, table: Table) -> Layout:
-        return Layout(table, self.grain)
+    def _resolved(self, name: str) -> str:
+        return f"{self.database}.{name}" if name in self._tables | self._views else name
 
     def _name(self, table: Table) -> str:
         return f"{self.database}.{table.name}"
 
-    def _folder(self, table: Table) -> str:
-        return f"{self.root}/{table.name}"
-
     def _merges_folder(self, table: Table) -> str:
         return f"{self.root}/merges/{table.name}"
 
 
+def partitions_of(table: Table, rows: DataFrame) -> list[Partition] | None:
+    """The partitions that rows belong in, if the table has any: few enough to be collected."""
+    if table.partition is None:
+        return None
+    return [row[0] for row in rows.select(table.partition_of_row()).distinct().collect()]
+
+
+def _counted(table: Table, rows: DataFrame, gather: bool) -> tuple[DataFrame, Observation]:
+    laid_out, written = table.gathered(rows) if gather else table.conformed(rows), Observation()
+    return laid_out.observe(written, F.count("*").alias("rows")), written
+
+
 def _write_options() -> str:
     options = {
         "partitionOverwriteMode": "dynamic",

@@ -17,7 +17,7 @@ from ratehouse.operators.rows import last_by, top_by
 from ratehouse.schemas import PAIR, RATE_KEY, RATES
 from ratehouse.sources.tables import Table
 from ratehouse.sources.warehouse import Warehouse
-from ratehouse.streaming.runner import has_started, maintain, update_summary
+from ratehouse.streaming.runner import STATE_BUCKETS, has_started, maintain, update_summary
 
 ROLLING_BOARD = Table(
     "rolling_average_board",
@@ -28,6 +28,7 @@ ROLLING_BOARD = Table(
         "recent": "array<struct<date date, base_currency string, rate double, row_id string>>",
     },
     clustered_by=["target_currency"],
+    buckets=STATE_BUCKETS,
 )
 LATEST_BOARD = Table(
     "latest_rates_board",
@@ -39,6 +40,7 @@ LATEST_BOARD = Table(
         "recent": "array<struct<date date, rate double, sent_at timestamp_ntz, insert_id bigint>>",
     },
     clustered_by=PAIR,
+    buckets=STATE_BUCKETS,
 )
 
 
@@ -52,7 +54,7 @@ def start_rolling_average(
     if not has_started(warehouse, ROLLING_BOARD):
         stored = last_rows(rates.select(*RATES), AVERAGED_ROWS)
         named = stored.withColumn("row_id", F.concat(F.lit("stored "), "place"))
-        warehouse.replace(ROLLING_BOARD, _averages(named), gather=False)
+        warehouse.replace(ROLLING_BOARD, _averages(named))
 
     def summarize(rows: DataFrame) -> DataFrame:
         return _averages(last_rows(rows.distinct(), AVERAGED_ROWS))

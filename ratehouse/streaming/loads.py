@@ -1,7 +1,6 @@
-"""Continuous loading. The stored table is the only state, and a batch rewrites only its dates."""
+"""Continuous loading. Stored tables are the only state, and a batch rewrites only its dates."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ratehouse.ingest.inserts import SEND_ORDER, loadable, stored_keys
@@ -11,19 +10,32 @@ from ratehouse.ingest.validation import DAILY_QUARANTINE, quarantine
 from ratehouse.operators.rows import cached, first_by, last_by, on_dates_of
 from ratehouse.schemas import LOAD_KEY, RATES
 from ratehouse.sources.tables import Table
-from ratehouse.sources.warehouse import Warehouse
+from ratehouse.sources.warehouse import Warehouse, partitions_of
 from ratehouse.streaming.runner import maintain
 
 _FEED_DAY = ["feed_id", "date"]
 
-# An answer without quotes is kept as one row without a target, so that it goes on outranking
-# older answers that arrive after it. `feed_rates` leaves those rows out.
+# An answer without quotes stays here too, so that it outranks older ones that arrive after it.
+FEED_ANSWERS = Table(
+    "feed_answers",
+    {
+        "feed_id": "bigint",
+        "date": "date",
+        "fetched_at": "timestamp_ntz",
+        "fetch_id": "bigint",
+        "base_currency": "string",
+        "rates": "map<string, double>",
+    },
+    required=[*_FEED_DAY, *FETCH_ORDER],
+    dated_by="date",
+    clustered_by=["feed_id"],
+)
 FEED_RATES = Table(
     "feed_rates",
-    {"feed_id": "bigint", **RATES, "fetch_id": "bigint", "fetched_at": "timestamp_ntz"},
-    required=[*_FEED_DAY, *FETCH_ORDER],
+    {"feed_id": "bigint", **RATES, "fetch_id": "bigint"},
+    required=["feed_id", *RATES, "fetch_id"],
     dated_by="date",
-    clustered_by=_FEED_DAY,
+    clustered_by=["target_currency"],
 )
 NEW_KEYS = Table(
     "new_keys",
@@ -37,24 +49,21 @@ NEW_KEYS = Table(
 def start_daily_load(
     warehouse: Warehouse, answers: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the rows of each feed's last valid answer for each day in `FEED_RATES`."""
+    """Keep each feed's last valid answer for each day, and its rows as the table `FEED_RATES`."""
 
     def load(batch: DataFrame, _: int) -> None:
         with cached(decode_answers(batch)) as decoded:
             quarantine(warehouse, DAILY_QUARANTINE, decoded)
-            valid = decoded.where(is_ok()).select(
-                "feed_id", F.col("ds").alias("date"), *FETCH_ORDER, "base_currency", "rates"
-            )
-            warehouse.merge(FEED_RATES, valid, _keep_last_answers)
+            dated = decoded.where(is_ok()).withColumnRenamed("ds", "date")
+            valid = dated.select(*FEED_ANSWERS.columns)
+            warehouse.merge(FEED_ANSWERS, valid, _keep_last_answers)
+            days = partitions_of(FEED_ANSWERS, valid)
+        rows = warehouse.read(FEED_ANSWERS, days).select("*", explode_rates())
+        warehouse.replace(FEED_RATES, rows, partitions=days)
 
     return maintain(warehouse, FEED_RATES, answers, load, every)
 
 
-def feed_rates(warehouse: Warehouse) -> DataFrame:
-    """The current rates of each feed and day, with the ``fetch_id`` they come from."""
-    return warehouse.read(FEED_RATES).where(F.col("rate").isNotNull()).drop("fetched_at")
-
-
 def start_new_keys(
     warehouse: Warehouse, inserts: DataFrame, rates: DataFrame, every: str | None = None
 ) -> StreamingQuery:
@@ -69,13 +78,7 @@ def start_new_keys(
 
 
 def _keep_last_answers(stored: DataFrame, answers: DataFrame) -> DataFrame:
-    """A feed's day is compared as at most two answers: the stored one and the batch's last."""
-    arrived = last_by(answers, _FEED_DAY, FETCH_ORDER).select("*", explode_rates(outer=True))
-    both = stored.withColumn("stored", F.lit(True)).unionByName(
-        arrived.drop("rates").withColumn("stored", F.lit(False))
-    )
-    last_first = Window.partitionBy(*_FEED_DAY).orderBy(*map(F.desc, [*FETCH_ORDER, "stored"]))
-    return both.withColumn("rank", F.rank().over(last_first)).where(F.col("rank") == 1)
+    return last_by(stored.unionByName(answers), _FEED_DAY, FETCH_ORDER)
 
 
 def _keep_first_inserts(stored: DataFrame, inserts: DataFrame) -> DataFrame:

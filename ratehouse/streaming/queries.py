@@ -9,15 +9,15 @@ from ratehouse.streaming import boards, loads, totals
 
 def stream_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each feed's last valid answer for each day."""
-    warehouse = trial_warehouse(spark, data_dir)
+    warehouse = trial_warehouse(spark)
     answers = stream_input(spark, data_dir, "daily_payloads")
     loads.start_daily_load(warehouse, answers).awaitTermination()
-    return loads.feed_rates(warehouse)
+    return warehouse.read(loads.FEED_RATES)
 
 
 def stream_new_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first insert sent for each date and target that the rates table lacks."""
-    warehouse = trial_warehouse(spark, data_dir)
+    warehouse = trial_warehouse(spark)
     inserts = stream_input(spark, data_dir, "rate_inserts")
     loads.start_new_keys(warehouse, inserts, read_rates(spark, data_dir)).awaitTermination()
     return warehouse.read(loads.NEW_KEYS).drop("sent_at")
@@ -25,7 +25,7 @@ def stream_new_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_currency_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The by-currency mart over the rates table and all inserts."""
-    warehouse = trial_warehouse(spark, data_dir)
+    warehouse = trial_warehouse(spark)
     inserts = stream_input(spark, data_dir, "rate_inserts")
     totals.start_currency_stats(warehouse, inserts, read_rates(spark, data_dir)).awaitTermination()
     return totals.read_totals(warehouse, totals.LIVE_CURRENCY_MART)
@@ -33,7 +33,7 @@ def stream_currency_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_rolling_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each currency's newest seven-row average over the rates table and all inserts."""
-    warehouse = trial_warehouse(spark, data_dir)
+    warehouse = trial_warehouse(spark)
     inserts = stream_input(spark, data_dir, "rate_inserts")
     boards.start_rolling_average(warehouse, inserts, read_rates(spark, data_dir)).awaitTermination()
     return boards.read_board(warehouse, boards.ROLLING_BOARD)
@@ -41,7 +41,7 @@ def stream_rolling_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's newest inserted rate and its move since the date before."""
-    warehouse = trial_warehouse(spark, data_dir)
+    warehouse = trial_warehouse(spark)
     inserts = stream_input(spark, data_dir, "rate_inserts")
     boards.start_latest_rates(warehouse, inserts).awaitTermination()
     return boards.read_board(warehouse, boards.LATEST_BOARD)
@@ -49,7 +49,7 @@ def stream_latest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows delivered, distinct, incomplete and late in each hour."""
-    warehouse = trial_warehouse(spark, data_dir)
+    warehouse = trial_warehouse(spark)
     inserts = stream_input(spark, data_dir, "rate_inserts")
     totals.start_hourly_intake(warehouse, inserts).awaitTermination()
     return totals.read_totals(warehouse, totals.HOURLY_INTAKE)

@@ -15,6 +15,9 @@ from ratehouse.sources import files
 from ratehouse.sources.tables import Table
 from ratehouse.sources.warehouse import Combine, Warehouse
 
+# A batch rewrites only the buckets that hold its keys.
+STATE_BUCKETS = 64
+
 
 def has_started(warehouse: Warehouse, table: Table) -> bool:
     """Whether the stream that maintains a table has ever been started."""

@@ -18,7 +18,7 @@ from ratehouse.operators.rows import cached
 from ratehouse.schemas import RATES
 from ratehouse.sources.tables import Table
 from ratehouse.sources.warehouse import Warehouse
-from ratehouse.streaming.runner import has_started, maintain, update_summary
+from ratehouse.streaming.runner import STATE_BUCKETS, has_started, maintain, update_summary
 
 _INTAKE_COUNTS = ["deliveries", "inserts", "incomplete", "late"]
 
@@ -26,11 +26,13 @@ LIVE_CURRENCY_MART = Table(
     f"{CURRENCY_MART.name}_live",
     {**CURRENCY_MART.columns, "last_batch": "bigint"},
     clustered_by=["target_currency"],
+    buckets=STATE_BUCKETS,
 )
 HOURLY_INTAKE = Table(
     "hourly_intake",
     {"hour_start": "timestamp_ntz", **dict.fromkeys([*_INTAKE_COUNTS, "last_batch"], "bigint")},
     clustered_by=["hour_start"],
+    buckets=STATE_BUCKETS,
 )
 
 
@@ -43,7 +45,7 @@ def start_currency_stats(
     """
     if not has_started(warehouse, LIVE_CURRENCY_MART):
         at_start = currency_stats(rates).withColumn("last_batch", F.lit(-1))
-        warehouse.replace(LIVE_CURRENCY_MART, at_start, gather=False)
+        warehouse.replace(LIVE_CURRENCY_MART, at_start)
     arriving = loadable(inserts).select("insert_id", "sent_at", "target_currency", "rate")
     return _start(warehouse, LIVE_CURRENCY_MART, arriving, _stats_of_new, combined_stats, every)
 

@@ -35,9 +35,9 @@ def spark(tmp_path_factory):
 def new_warehouse(spark, tmp_path_factory):
     """Make a warehouse whose rates table holds the given rows."""
 
-    def make(rates=None, grain=None):
+    def make(rates=None):
         root = str(tmp_path_factory.mktemp("warehouse"))
-        made = Warehouse(spark, root, f"test_{uuid.uuid4().hex}", grain)
+        made = Warehouse(spark, root, f"test_{uuid.uuid4().hex}")
         if rates:
             made.append(RATES_TABLE, frame(spark, RATES, rates))
         return made

@@ -2,6 +2,7 @@
 
 import datetime
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import numpy as np
@@ -80,6 +81,12 @@ def assert_same_table(actual, expected):
             assert got.to_pylist() == wanted.to_pylist(), field.name
 
 
+def stored_files(warehouse):
+    """Every file of a warehouse, with the time at which it was last written."""
+    paths = Path(urlparse(warehouse.root).path).rglob("*")
+    return {path: path.stat().st_mtime_ns for path in paths if path.is_file()}
+
+
 def final_plan(rows):
     """The physical plan with which a DataFrame was run."""
     rows.collect()

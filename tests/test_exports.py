@@ -65,7 +65,7 @@ def test_a_large_date_is_cut_into_files_of_separate_currencies(spark, new_wareho
     setting("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = [(day(0), "AAA", f"{n * 37 % 200:03}", 1.0) for n in range(400)]
     rows.append((day(1), "AAA", "BBB", 1.0))
-    warehouse = new_warehouse(grain="day")
+    warehouse = new_warehouse()
     for _ in range(2):
         exports.rewrite_clustered(warehouse, frame(spark, RATES, rows))
         assert tuples(warehouse.read(RATES_TABLE)) == sorted(rows)

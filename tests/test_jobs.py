@@ -1,6 +1,7 @@
 """The daily and the backfill job, and the command line. All answers are made up for the tests."""
 
 import datetime
+import itertools
 import json
 from pathlib import Path
 from urllib.parse import urlparse
@@ -85,7 +86,7 @@ def test_a_restarted_load_sees_files_that_never_reached_the_catalog(spark, wareh
     answers = frame(spark, DAILY_PAYLOADS, ANSWERS)
     load_answers_once(warehouse, answers)
     table = warehouse.identifier(RATES_BY_ANSWER)
-    spark.sql(f"ALTER TABLE {table} DROP PARTITION (period = '2024-01-01')")
+    spark.sql(f"ALTER TABLE {table} DROP PARTITION (date = '2024-01-01')")
     restarted = Warehouse(spark, warehouse.root, warehouse.database)
     assert load_answers_once(restarted, answers) == 0
     assert restarted.read(RATES_BY_ANSWER).count() == 3
@@ -113,7 +114,7 @@ def test_running_a_backfill_again_completes_it(spark, warehouse):
     run_backfill(warehouse, requests)
     complete = tuples(warehouse.read(RATES_TABLE))
     restarted = stop_amid_the_commit(warehouse, RATES_TABLE)
-    assert run_backfill(restarted, requests).rows.count() == 4
+    assert run_backfill(restarted, requests).rows.count() == 2
     assert run_backfill(restarted, requests).rows.isEmpty()
     assert tuples(restarted.read(RATES_TABLE)) == complete
 
@@ -165,6 +166,38 @@ def test_appending_new_inserts_refreshes_the_daily_mart(new_warehouse, tmp_path)
     assert tuples(warehouse.read(DAILY_MART), "rate", "rate_7day_avg") == [(5, 5), (7, 6)]
 
 
+def test_each_command_finds_the_stored_tables_in_a_fresh_catalog(spark, warehouse, tmp_path):
+    numbers = itertools.count()
+
+    def run(*command):
+        database = f"{warehouse.database}_{next(numbers)}"
+        words = [word.format(database) for word in command]
+        cli.main([*words, "--warehouse", warehouse.root, "--database", database])
+
+    def shown(*command):
+        output = str(tmp_path / f"output_{next(numbers)}")
+        run(*command, "--output", output)
+        return spark.read.parquet(output)
+
+    data_dir = write_inputs(tmp_path, daily_payloads=ANSWERS, range_payloads=REQUESTS[3:])
+    with pytest.raises(SystemExit, match="no marts"):
+        run("tile", "evolution")
+    run("daily", "--inputs", data_dir)
+    run("backfill", "--inputs", data_dir)
+    assert tuples(shown("check"), "target_currency", "status") == [("X", "missing")]
+    shares = [("BBB", 2, 2 / 3, 1), ("CCC", 1, 1 / 3, 2)]
+    assert tuples(shown("tile", "distribution")) == shares
+
+    run("expire", "--cutoff", "2030-01-01")
+    run("replay")
+    run("build", "--source", "{}.replayed_rates")
+    assert shown("check").isEmpty()
+    assert tuples(shown("tile", "evolution", "--currency", "X")) == [(day(40), "X", 4.0, 4.0, 1)]
+    run("clean")
+    # Both rates of BBB are far from their median.
+    assert tuples(shown("tile", "distribution"), "target_currency") == [("CCC",), ("X",)]
+
+
 def test_the_query_command_writes_its_result(spark, tmp_path):
     data_dir = write_inputs(tmp_path, daily_payloads=ANSWERS[:3])
     output = str(tmp_path / "health")

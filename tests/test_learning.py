@@ -53,6 +53,13 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def trial(warehouse, monkeypatch):
+    """The warehouse that the queries write to."""
+    monkeypatch.setattr(queries, "trial_warehouse", lambda _: warehouse)
+    return warehouse
+
+
 def share_of_good_matches(found, data_dir, tolerance):
     profiles = unit_profiles(data_dir)
     cosines = profiles.values @ profiles.values.T
@@ -69,13 +76,22 @@ def share_of_good_matches(found, data_dir, tolerance):
     return np.mean(similarity >= fifth[own] - tolerance)
 
 
-def test_few_pairs_get_their_exact_neighbours(spark, data_dir):
-    assert share_of_good_matches(queries.similar_pairs(spark, data_dir), data_dir, 1e-9) == 1
+def test_the_search_through_cells_finds_good_neighbours(spark, data_dir):
+    assert share_of_good_matches(queries.similar_pairs(spark, data_dir), data_dir, 0.05) >= 0.9
+
+
+def test_a_failed_audit_keeps_matches_and_adds_new_cells(spark, larger_sample_dir, monkeypatch):
+    visits, meet = [], neighbours._Search._meet_in_cells
 
+    def noting(search, new, *others):
+        visits.append(tuples(new, "id", "other"))
+        return meet(search, new, *others)
 
-def test_a_search_through_cells_finds_good_neighbours(spark, larger_sample_dir):
+    monkeypatch.setattr(neighbours, "GOOD_SHARE", 2)
+    monkeypatch.setattr(neighbours._Search, "_meet_in_cells", noting)
     found = neighbours.nearest_pairs(profiles_of(spark, larger_sample_dir), tile_rows=64)
-    assert share_of_good_matches(found, larger_sample_dir, 0.05) >= 0.9
+    assert len(visits) > 1 and len(set().union(*visits)) == sum(map(len, visits))
+    assert share_of_good_matches(found, larger_sample_dir, 1e-9) == 1
 
 
 def test_a_third_of_the_pairs_may_move_exactly_alike(spark, small_tasks, tmp_path):
@@ -84,14 +100,13 @@ def test_a_third_of_the_pairs_may_move_exactly_alike(spark, small_tasks, tmp_pat
         own = walk(n % 20, length=30) * walk(n + 20, 0.002, 30)
         rows += quotes("AAA", str(n), walk(0, length=30) if n % 3 == 0 else own)
     data_dir = write_inputs(tmp_path, exchange_rates=rows)
-    found = neighbours.nearest_pairs(profiles_of(spark, data_dir), tile_rows=32)
+    found = neighbours.nearest_pairs(profiles_of(spark, data_dir), tile_rows=16)
     assert share_of_good_matches(found, data_dir, 0.05) >= 0.9
 
 
-@pytest.mark.parametrize("width", [None, 12])
-def test_factors_explain_nearly_all_that_three_series_can(spark, data_dir, width):
-    model = factors.fit_factors(profiles_of(spark, data_dir), width)
-    series, loadings = model.series.toPandas().set_index("date"), by_pair(model.loadings)
+def test_factors_explain_nearly_all_that_three_series_can(spark, data_dir, trial):
+    loadings = by_pair(queries.common_factors(spark, data_dir))
+    series = trial.read(factors.FACTOR_SERIES).toPandas().set_index("date")
     profiles = unit_profiles(data_dir)
     expected = profiles[series.index].values @ series.values
     np.testing.assert_allclose(series.values.T @ series.values, np.eye(3), atol=1e-12)
@@ -142,7 +157,7 @@ def test_models_cope_with_too_few_pairs(spark, tmp_path, pairs):
     assert queries.regime_changes(spark, data_dir).isEmpty()
 
 
-def test_bands_hold_on_later_dates_and_beat_a_constant_band(spark, larger_sample_dir):
+def test_bands_hold_on_later_dates_and_beat_a_constant_band(spark, larger_sample_dir, trial):
     def mean_loss(change, low, high):
         return np.mean(high - low + 20 * np.maximum(0, np.maximum(low - change, change - high)))
 
@@ -157,7 +172,7 @@ def test_bands_hold_on_later_dates_and_beat_a_constant_band(spark, larger_sample
     assert len(change) == is_forecast.loc[:, is_test].values.sum() and (low <= high).all()
     assert coverage >= 0.85
     assert loss <= 0.95 * mean_loss(change, -constant, constant)
-    scores = tuple(forecast.score_bands(bands).first())
+    (scores,) = tuples(trial.read(forecast.FORECAST_SCORES))
     assert scores == pytest.approx((len(change), coverage, loss))
 
 
@@ -200,3 +215,12 @@ def test_planted_regime_changes_are_found_and_spikes_are_not(spark):
         ("TIED", WEEKDAYS[250], "peg_started", None, 1),
         ("ZEROS", WEEKDAYS[150], "redenomination", pytest.approx(0.001, rel=0.02), 1),
     ]
+
+
+def test_a_move_across_a_gap_is_measured_against_the_days_that_passed(spark):
+    rows = []
+    for code, factor in {"DRIFTED": 1.25, "FELL": 3}.items():
+        rates = quotes("AAA", code, walk(1, 0.008) * np.repeat([1, factor], 200))
+        rows += rates[:170] + rates[200:]
+    found = regimes.currency_regime_changes(weekday_histories(frame(spark, RATES, rows)))
+    assert tuples(found, "currency", "date") == [("FELL", WEEKDAYS[200])]

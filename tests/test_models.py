@@ -1,15 +1,18 @@
 """The staging view, the marts and their checks."""
 
 import math
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
-from ratehouse.models import build, checks, marts, queries, refresh
+from ratehouse.models import build, checks, dashboard, marts, queries, refresh
 from ratehouse.models.marts import CURRENCY_MART, DAILY_MART
 from ratehouse.schemas import RATES
 from ratehouse.sources.inputs import input_identifier
 from ratehouse.sources.tables import RATES_TABLE
-from tests.support import assert_same_table, day, frame, tuples, write_inputs
+from ratehouse.sources.warehouse import Warehouse
+from tests.support import assert_same_table, day, frame, stored_files, tuples, write_inputs
 
 # Ten rates, ten days apart.
 HISTORY = [(day(10 * n), "AAA", "BBB", n + 1.0) for n in range(10)]
@@ -58,8 +61,57 @@ def test_a_null_in_the_source_fails_the_checks(spark, warehouse, tmp_path):
     source = input_identifier(spark, data_dir, "exchange_rates")
     build.build_models(warehouse, source)
     with pytest.raises(checks.CheckFailed, match="exchange_rates_daily.base_currency has 1 nulls"):
-        checks.run_checks(warehouse, source)
+        checks.run_checks(warehouse)
     assert warehouse.read(checks.CHECK_RESULTS).where("NOT passed").count() == 3
+    with pytest.raises(checks.CheckFailed, match="exchange_rates.base_currency has 1 nulls"):
+        checks.check_stored(warehouse)
+
+
+def test_opening_checking_and_serving_tiles_change_no_file(spark, new_warehouse):
+    made = new_warehouse([*HISTORY[:2], (day(0), "AAA", "CCC", 1.0)])
+    build.build_models(made)
+    made.append(RATES_TABLE, frame(spark, RATES, [*HISTORY[1:3], (day(5), "AAA", "NEW", 1.0)]))
+    before = stored_files(made)
+    reopened = Warehouse(spark, made.root, f"{made.database}_again")
+    assert tuples(checks.check_stored(reopened)) == [
+        ("BBB", 4, 2, 2, 0, day(10), "stale"),
+        ("CCC", 1, 1, 1, 0, None, "current"),
+        ("NEW", 1, 0, 0, 0, day(5), "missing"),
+    ]
+    assert tuples(dashboard.distribution_tile(reopened), "total_records") == [(1,), (2,)]
+    assert dashboard.evolution_tile(reopened).count() == 3
+    assert stored_files(made) == before
+
+
+@pytest.mark.parametrize("tasks", [8, 32])
+def test_the_mart_has_one_file_per_small_date_however_many_tasks(spark, warehouse, setting, tasks):
+    setting("spark.sql.shuffle.partitions", tasks)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rates = frame(spark, RATES, [(day(n % 5), "AAA", str(n % 101), n + 0.5) for n in range(2_000)])
+    build.build_daily_mart(warehouse, rates)
+    mart = warehouse.read(DAILY_MART)
+    assert len(mart.inputFiles()) == 5
+    assert_same_table(mart.toArrow(), marts.with_rolling_average(rates).toArrow())
+
+
+def test_a_refresh_reads_and_averages_only_what_it_needs(spark, new_warehouse, monkeypatch):
+    warehouse = new_warehouse([(day(n), "AAA", code, n + 1.0) for n in range(24) for code in "XY"])
+    build.build_models(warehouse)
+    added = frame(spark, RATES, [(day(22), "ZZZ", "X", 50.0)])
+    warehouse.append(RATES_TABLE, added)
+    rates = warehouse.read(RATES_TABLE)
+    rebuilt, averaged = marts.with_rolling_average(rates).toArrow(), []
+    # Damaged on purpose, so that any read of the oldest day fails.
+    Path(urlparse(min(rates.inputFiles())).path).write_bytes(b"not Parquet")
+
+    def noting(rows, targets):
+        averaged.extend(tuples(rows, "target_currency", "date"))
+        return marts.with_rolling_average(rows, targets)
+
+    monkeypatch.setattr(refresh, "with_rolling_average", noting)
+    refresh.refresh_daily_mart(warehouse, rates, added)
+    assert set(averaged) == {("X", day(n)) for n in range(16, 24)}
+    assert_same_table(warehouse.read(DAILY_MART).toArrow(), rebuilt)
 
 
 def test_a_refreshed_mart_equals_a_rebuilt_one(spark, new_warehouse):

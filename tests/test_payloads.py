@@ -4,10 +4,17 @@ import json
 import math
 import random
 
-from ratehouse.ingest import lake, landing, payloads, validation
-from ratehouse.schemas import DAILY_PAYLOADS, LAKE_OBJECTS, RANGE_PAYLOADS
+import pytest
+
+from ratehouse.functions import strict_json
+from ratehouse.ingest import lake, landing, payloads, retention, validation
+from ratehouse.ingest.queries import lake_replay
+from ratehouse.plans.queries import backfill_run, daily_run
+from ratehouse.schemas import DAILY_PAYLOADS, LAKE_OBJECTS, RANGE_PAYLOADS, RATES
+from ratehouse.sources.warehouse import Warehouse
+from ratehouse.streaming.queries import stream_daily_load
 from tests.awkward import DAILY_BODIES, RANGE_BODIES
-from tests.support import day, final_plan, frame, moment, tuples
+from tests.support import day, final_plan, frame, moment, tuples, write_inputs
 
 KEY = "raw/exchange_rates/2024-01-06.json"
 FIRST, SECOND = (f'{{"base":"AAA",\n"rates":{{"BBB":{rate}}}}}' for rate in [1, 2])
@@ -81,10 +88,53 @@ def test_range_rows_keep_their_own_dates_even_outside_the_bounds(spark):
     assert tuples(validation.range_verdicts(decoded), "quotes_outside") == [(1,)]
 
 
-def test_a_body_is_parsed_once_without_a_shuffle_or_python(spark):
+def test_an_ordinary_body_is_parsed_once_without_a_shuffle_or_python(spark, monkeypatch):
+    def never(text):
+        raise AssertionError(f"{text} reached Python")
+
+    monkeypatch.setattr(strict_json, "_flattened", never)
     plan = final_plan(payloads.range_quotes(requests(spark, [RANGE_BODIES[0][0]])))
-    assert plan.count("parseJson") == 1
-    assert "Exchange" not in plan and "Python" not in plan
+    assert plan.count("parseJson") == 1 and "Exchange" not in plan
+
+
+def test_no_ignored_member_stops_a_job_or_costs_its_rates(spark, tmp_path):
+    notes = [
+        "0",
+        r'{"\ud83d":1,"\ud83c":2}',
+        '[{"]":' * 20_000 + "0" + "}]" * 20_000,
+        "9" * 1_200,
+        f'{{"{"n" * 60_000}":1}}',
+        f'"{"s" * 21_000_000}"',
+    ]
+    daily, ranges, objects = [], [], []
+    for n, note in enumerate(notes):
+        of_day, of_range = (
+            f'{{"base":"A","rates":{rates},"note":{note}}}'
+            for rates in [f'{{"{n}":1.5}}', f'{{"{day(5)}":{{"{n}":1.5}}}}']
+        )
+        daily.append((n, n, day(5), moment(0), 200, of_day))
+        ranges.append((n, n, "2024-1-1", "2024-1-9", moment(0), 200, of_range))
+        objects.append((n, n, KEY, moment(0), None, of_day))
+    data_dir = write_inputs(
+        tmp_path, daily_payloads=daily, range_payloads=ranges, lake_objects=objects
+    )
+    expected = [(day(5), "A", str(n), 1.5) for n in range(len(notes))]
+    for query in [daily_run, backfill_run, lake_replay, stream_daily_load]:
+        assert tuples(query(spark, data_dir), *RATES) == expected
+
+
+def test_extreme_bodies_are_judged_as_strictly_as_others(spark):
+    deep, long = "[" * 2_000 + "%s" + "]" * 2_000, "n" * 60_000
+    faults = [deep % "1,", deep % "NaN", deep % "{]", deep[1:] % "", deep[:-1] % "", deep % '"']
+    faulty = answers(spark, [f'{{"base":"A","rates":{{}},"note":{note}}}' for note in faults])
+    assert set(tuples(faulty, "verdict")) == {("not_json_object",)}
+    members = [r'"\ud83d":1,"\ud83c":2,"\ud83d\ude00":3', f'"{long}":4', f'"B":{"9" * 1_200}']
+    found = answers(spark, [f'{{"base":"A","rates":{{{member}}}}}' for member in members])
+    assert tuples(found, "fetch_id", "verdict", "rates") == [
+        (0, "ok", {r"\ud83d": 1, r"\ud83c": 2, "😀": 3}),
+        (1, "ok", {long: 4}),
+        (2, "bad_rate", {"B": None}),
+    ]
 
 
 def test_refused_answers_are_quarantined_once(spark, warehouse):
@@ -125,3 +175,25 @@ def test_what_was_landed_can_be_replayed(spark, warehouse):
     assert skipped == [
         ("raw/exchange_rates/backfill_2024-01-01_2024-01-06.json", "not_json_object")
     ]
+
+
+@pytest.mark.parametrize("is_stopped", [False, True])
+def test_retention_removes_only_expired_versions(spark, warehouse, monkeypatch, is_stopped):
+    history = [(KEY, FIRST), (KEY, SECOND), (KEY, "cut"), (KEY, "off"), ("x", "é"), ("x", "")]
+    versions = [(n, 1, key, moment(n), None, body) for n, (key, body) in enumerate(history)]
+    versions.append((9, 1, KEY, moment(9), None, "faulty"))
+    landing.import_versions(warehouse, frame(spark, LAKE_OBJECTS, versions))
+    if is_stopped:
+        monkeypatch.setattr(warehouse, "_publish", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            retention.expire_versions(warehouse, moment(9))
+    else:
+        expiry = retention.expire_versions(warehouse, moment(9))
+        assert (expiry.versions_freed, expiry.bytes_freed) == (3, len(FIRST) + 3 + 2)
+
+    restarted = Warehouse(spark, warehouse.root, warehouse.database)
+    statuses = retention.expire_versions(restarted, moment(9)).statuses
+    kept = {1: "fallback", 3: "recent", 5: "current", 9: "current"}
+    assert dict(tuples(statuses, "version_id", "status")) == kept
+    stored = tuples(restarted.read(landing.RAW_ZONE), *LAKE_OBJECTS)
+    assert stored == [version for version in versions if version[0] in kept]

@@ -33,6 +33,9 @@ STATEMENTS = {
     models.incremental_daily_mart: models_sql.REFRESHED_ROLLING_AVERAGES,
     models.dashboard_currency_distribution: models_sql.CURRENCY_DISTRIBUTION,
     models.dashboard_rate_evolution: models_sql.RATE_EVOLUTION,
+    models.warehouse_dashboard: models_sql.TILES_AFTER_LOAD,
+    models.warehouse_reopen: models_sql.RELATION_OUTLINES,
+    models.stored_model_checks: models_sql.STATES_AFTER_BACKFILL,
     ingest.daily_payload_validation: ingest_sql.DAILY_VERDICTS,
     ingest.range_payload_validation: ingest_sql.RANGE_VERDICTS,
     ingest.daily_payload_flatten: ingest_sql.DAILY_QUOTES,
@@ -50,6 +53,7 @@ STATEMENTS = {
     ingest.lake_table_reconciliation: ingest_sql.UNMATCHED_LAKE_QUOTES,
     ingest.lake_inventory: ingest_sql.LAKE_INVENTORY,
     ingest.lake_rate_revisions: ingest_sql.RATE_REVISIONS,
+    ingest.lake_retention: ingest_sql.VERSION_STATUSES,
     ingest.date_range_export: ingest_sql.NUMBERED_DATE_RANGE,
     ingest.partitioned_clustered_layout: ingest_sql.CONTENTS_BY_DATE,
     quality.table_deduplication: quality_sql.DISTINCT_ROWS,

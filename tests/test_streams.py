@@ -10,12 +10,14 @@ from pyspark.errors import StreamingQueryException
 
 from ratehouse.ingest.plain_sql import DAILY_VERDICTS
 from ratehouse.ingest.validation import DAILY_QUARANTINE
-from ratehouse.schemas import INPUTS
+from ratehouse.models.build import build_models
+from ratehouse.models.checks import run_checks
+from ratehouse.schemas import INPUTS, RATES
 from ratehouse.sources.inputs import read_rates, stream_input
 from ratehouse.sources.warehouse import Warehouse
 from ratehouse.streaming import boards, loads, plain_sql, totals
 from tests import awkward
-from tests.support import arrow_table, assert_same_table, run_sql
+from tests.support import arrow_table, assert_same_table, day, frame, moment, run_sql
 
 
 class StopsAfterMerging(Warehouse):
@@ -75,7 +77,10 @@ def assert_holds(rows, awkward_dir, statement):
 
 def test_daily_load(warehouse, awkward_dir, run_in_sittings):
     run_in_sittings(loads.start_daily_load, "daily_payloads")
-    assert_holds(loads.feed_rates(warehouse), awkward_dir, plain_sql.RATES_OF_LAST_ANSWERS)
+    published = warehouse.spark.table(warehouse.identifier(loads.FEED_RATES))
+    assert_holds(published, awkward_dir, plain_sql.RATES_OF_LAST_ANSWERS)
+    build_models(warehouse, loads.FEED_RATES.name)
+    assert run_checks(warehouse).where("NOT passed").isEmpty()
     refused = f"SELECT fetch_id, verdict FROM ({DAILY_VERDICTS}) WHERE verdict <> 'ok'"
     assert_holds(warehouse.read(DAILY_QUARANTINE), awkward_dir, refused)
 
@@ -105,3 +110,40 @@ def test_rolling_average(warehouse, awkward_dir, rates, run_in_sittings):
 def test_latest_rates(warehouse, awkward_dir, run_in_sittings):
     run_in_sittings(boards.start_latest_rates, "rate_inserts")
     assert_holds(warehouse.read(boards.LATEST_BOARD), awkward_dir, plain_sql.LATEST_MOVES)
+
+
+@pytest.mark.parametrize(
+    "start, table, takes_rates",
+    [
+        (totals.start_currency_stats, totals.LIVE_CURRENCY_MART, True),
+        (boards.start_rolling_average, boards.ROLLING_BOARD, True),
+        (boards.start_latest_rates, boards.LATEST_BOARD, False),
+        (loads.start_new_keys, loads.NEW_KEYS, True),
+    ],
+)
+def test_a_one_key_batch_rewrites_one_file(spark, warehouse, tmp_path, start, table, takes_rates):
+    folder, rates = tmp_path / "rate_inserts.parquet", [frame(spark, RATES, [])] * takes_rates
+    folder.mkdir()
+
+    def deliver(ids):
+        rows = [(n, 1, moment(0), day(n % 12), "AAA", str(n % 12), n + 1.0) for n in ids]
+        pq.write_table(arrow_table(INPUTS["rate_inserts"], rows), folder / f"{ids[0]}.parquet")
+        arriving = stream_input(spark, str(tmp_path), "rate_inserts")
+        start(warehouse, arriving, *rates).awaitTermination()
+        return set(warehouse.read(table).inputFiles())
+
+    before, after = deliver(range(12)), deliver([12])
+    assert len(before) > 8 and len(before - after) == len(after - before) == 1
+
+
+def test_an_empty_answer_clears_its_day_and_outranks_a_late_one(spark, warehouse, tmp_path):
+    folder, counts = tmp_path / "daily_payloads.parquet", []
+    folder.mkdir()
+    # The answers are made up for the test.
+    for hour, rates in [(1, '{"BBB":1}'), (3, "{}"), (2, '{"BBB":2}')]:
+        row = (hour, 1, day(0), moment(hour), 200, f'{{"base":"AAA","rates":{rates}}}')
+        pq.write_table(arrow_table(INPUTS["daily_payloads"], [row]), folder / f"{hour}.parquet")
+        answers = stream_input(spark, str(tmp_path), "daily_payloads")
+        loads.start_daily_load(warehouse, answers).awaitTermination()
+        counts.append(warehouse.read(loads.FEED_RATES).count())
+    assert counts == [1, 0, 0]

@@ -1,5 +1,6 @@
 """Tables, their layout, and what survives a stop."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -8,6 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from ratehouse.models.build import STAGING_VIEW, build_models
+from ratehouse.models.marts import DAILY_MART
 from ratehouse.schemas import RATES
 from ratehouse.sources import scratch
 from ratehouse.sources.tables import RATES_TABLE, Table
@@ -16,7 +19,7 @@ from tests.support import day, final_plan, frame, tuples
 
 JANUARY = [(day(0), "AAA", "CCC", 1.0), (day(0), "AAA", "BBB", 2.0), (day(1), "AAA", "BBB", 3.0)]
 MARCH = [(day(70), "AAA", "BBB", 4.0)]
-LATER_IN_MARCH = [(day(71), "AAA", "BBB", 5.0)]
+LATER_IN_MARCH = [(day(70), "AAA", "CCC", 6.0), (day(71), "AAA", "BBB", 5.0)]
 
 
 def data_files(warehouse):
@@ -29,11 +32,10 @@ def test_a_missing_table_is_empty_and_reading_does_not_create_it(warehouse):
     assert not warehouse.exists(RATES_TABLE)
 
 
-@pytest.mark.parametrize("grain", ["day", "month", "year"])
 @pytest.mark.parametrize("session_mode", ["static", "dynamic"])
-def test_append_adds_and_replace_replaces(spark, new_warehouse, setting, grain, session_mode):
+def test_append_adds_and_replace_replaces(spark, new_warehouse, setting, session_mode):
     setting("spark.sql.sources.partitionOverwriteMode", session_mode)
-    warehouse = new_warehouse(JANUARY, grain)
+    warehouse = new_warehouse(JANUARY)
     assert warehouse.append(RATES_TABLE, frame(spark, RATES, JANUARY + MARCH)) == 4
     assert tuples(warehouse.read(RATES_TABLE)) == sorted(2 * JANUARY + MARCH)
     assert tuples(warehouse.read(RATES_TABLE, [day(1)])) == 2 * JANUARY[2:]
@@ -65,11 +67,10 @@ def test_a_null_in_a_required_column_fails_the_whole_write(spark, warehouse, col
 def test_reading_a_day_skips_other_partitions(new_warehouse):
     warehouse = new_warehouse(JANUARY + MARCH)
     (january,) = (path for path in data_files(warehouse) if "2024-01-01" in path.parent.name)
-    assert pq.read_table(january)["target_currency"].to_pylist() == ["BBB", "BBB", "CCC"]
+    assert pq.read_table(january)["target_currency"].to_pylist() == ["BBB", "CCC"]
     # Damaged on purpose, so that any read of the file fails.
     january.write_bytes(b"not Parquet")
     assert tuples(warehouse.read(RATES_TABLE, [day(70)])) == MARCH
-    assert "EqualTo(date,2024-03-11)" in final_plan(warehouse.read(RATES_TABLE, [day(70)]))
 
 
 def test_a_new_catalog_finds_the_tables_again(spark, tmp_path):
@@ -80,11 +81,24 @@ def test_a_new_catalog_finds_the_tables_again(spark, tmp_path):
         Warehouse(spark, str(tmp_path / "elsewhere"), "first_catalog")
 
 
-def test_a_warehouse_keeps_the_grain_it_was_made_with(spark, new_warehouse):
-    made = new_warehouse(MARCH, grain="year")
-    assert tuples(Warehouse(spark, made.root, made.database).read(RATES_TABLE, [day(70)])) == MARCH
-    with pytest.raises(ValueError, match="by year"):
-        Warehouse(spark, made.root, made.database, grain="month")
+def test_names_show_the_declared_columns_and_prune_by_date(spark, new_warehouse):
+    made = new_warehouse(JANUARY + MARCH)
+    build_models(made)
+    reopened = Warehouse(spark, made.root, f"{made.database}_again")
+    declared = {RATES_TABLE.name: RATES, STAGING_VIEW: RATES, DAILY_MART.name: DAILY_MART.columns}
+    for name, columns in declared.items():
+        rows = spark.table(f"{reopened.database}.{name}")
+        assert dict(rows.dtypes) == columns
+        for condition in ["=", ">="]:
+            plan = final_plan(rows.where(f"date {condition} DATE'2024-03-11'"))
+            assert re.search(rf"PartitionFilters: \[[^]]*date#\d+ {condition} 2024-03-11", plan)
+
+
+def test_replacing_some_dates_empties_those_without_new_rows(spark, new_warehouse):
+    warehouse = new_warehouse(JANUARY + MARCH)
+    days = [day(0), day(70), day(71)]
+    warehouse.replace(RATES_TABLE, frame(spark, RATES, LATER_IN_MARCH), partitions=days)
+    assert tuples(warehouse.read(RATES_TABLE)) == JANUARY[2:] + LATER_IN_MARCH
 
 
 def test_a_merge_rewrites_only_the_partitions_it_touches(spark, new_warehouse):
@@ -92,7 +106,7 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, new_warehouse):
     before = data_files(warehouse)
     warehouse.merge(RATES_TABLE, frame(spark, RATES, LATER_IN_MARCH), DataFrame.unionByName)
     assert tuples(warehouse.read(RATES_TABLE)) == sorted(JANUARY + MARCH + LATER_IN_MARCH)
-    assert [path.parent.name for path in before & data_files(warehouse)] == ["period=2024-01-01"]
+    assert [path.parent.name for path in before - data_files(warehouse)] == ["date=2024-03-11"]
 
 
 def test_a_merge_stopped_amid_its_commit_is_finished_once(spark, new_warehouse, monkeypatch):

@@ -32,6 +32,11 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(values[1:] != values[:-1]) + 1, [len(values)]])
 
 
+def ended(values: np.ndarray, bounds: np.ndarray, last: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows with one more value at the end of each."""
+    return np.insert(values, bounds[1:], last), bounds + np.arange(len(bounds))
+
+
 def mix(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Extend 64-bit hashes by one more value each."""
     mixed = (hashes + values) * GOLDEN

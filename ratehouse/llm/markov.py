@@ -17,7 +17,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratehouse.llm.arrays import bounds_of, fields, listed, packed, slices, split_words, unpacked
+from ratehouse.llm.arrays import (
+    bounds_of,
+    ended,
+    fields,
+    listed,
+    packed,
+    slices,
+    split_words,
+    unpacked,
+)
 from ratehouse.llm.frames import apply_kernel, text_bytes, total
 from ratehouse.operators.groups import Groups
 from ratehouse.sources.scratch import materialize
@@ -146,7 +155,7 @@ def train_markov_model(
 
     def encode(batch: pa.Array) -> pa.Array:
         words, bounds = split_words(batch)
-        return packed(*_with_ends(vocabulary.look_up(words)[0], bounds))
+        return packed(*ended(vocabulary.look_up(words)[0], bounds, END))
 
     symbols = apply_kernel(F.col("text"), lambda: encode, "binary").alias("symbols")
     sequences = materialize(texts.select(symbols))
@@ -283,7 +292,7 @@ def _score_listed(texts: pa.Array, vocabulary: Vocabulary, chain: Chain) -> pa.A
     sharing = np.flatnonzero(symbols < END)
     wholes = vocabulary.symbol_counts[:END] + 0.5 * (vocabulary.sharers + 1)
     shares = np.log10((counts[sharing] + 0.5) / wholes[symbols[sharing]])
-    likelihoods = chain.log10_likelihoods(*_with_ends(symbols, bounds))
+    likelihoods = chain.log10_likelihoods(*ended(symbols, bounds, END))
 
     ends = vocabulary.symbol_counts[END]
     numerators = np.bincount(owners, np.log10(counts + 0.5), len(texts)) + np.log10(ends + 0.5)
@@ -298,10 +307,6 @@ def _score_listed(texts: pa.Array, vocabulary: Vocabulary, chain: Chain) -> pa.A
     )
 
 
-def _with_ends(symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.insert(symbols, bounds[1:], END), bounds + np.arange(len(bounds))
-
-
 def _by_step(bounds: np.ndarray) -> tuple[np.ndarray, list[int]]:
     """Order the tokens so that all sequences advance together, and bound each step's tokens.
 

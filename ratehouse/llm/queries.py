@@ -1,14 +1,11 @@
 """The corpus operators, applied to a folder of input tables."""
 
-import zlib
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratehouse.llm.arrays import unlisted
-from ratehouse.llm.frames import apply_kernel, read_table, read_texts, text_bytes
+from ratehouse.llm.frames import Kernel, read_table, read_texts, text_bytes
 from ratehouse.llm.grid_join import embedding_groups
 from ratehouse.llm.impact_search import build_index, search
 from ratehouse.llm.language import identify_languages, page_evidence, train_language_model
@@ -18,7 +15,7 @@ from ratehouse.llm.packing import plan_batches
 from ratehouse.llm.pieces import round_trip_pieces
 from ratehouse.llm.repeats import remove_repeats
 from ratehouse.llm.token_files import read_token_files, write_token_files
-from ratehouse.llm.tokenizing import token_ids, tokenizer_file
+from ratehouse.llm.tokenizing import read_encoder, token_count, tokenizer_file
 from ratehouse.llm.toxicity import Lexicon, learn_lexicon, score_toxicity
 from ratehouse.sources.scratch import scratch_path
 
@@ -78,12 +75,12 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the tokenized documents as token files, and describe what is read back from them."""
     folder = scratch_path(spark, "tokens")
-    write_token_files(read_table(spark, data_dir, "documents"), _ids_with_end(spark), folder)
-    return read_token_files(spark, folder).select(
+    write_token_files(read_table(spark, data_dir, "documents"), _word_encoder(spark), folder)
+    return read_token_files(spark, folder, as_bytes=True).select(
         "doc_id",
         "start",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        apply_kernel(F.col("ids"), lambda: _checksums, "bigint").alias("ids_crc32"),
+        F.expr("length(ids) div 4").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
     )
 
 
@@ -124,7 +121,7 @@ def labelled_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
 
 def batches_of(documents: DataFrame) -> DataFrame:
     """Plan the batches for documents' tokens. A null or empty text is the end id alone."""
-    n_tokens = F.size(_ids_with_end(documents.sparkSession)).alias("n_tokens")
+    n_tokens = token_count(_word_encoder(documents.sparkSession)).alias("n_tokens")
     return plan_batches(documents.select("doc_id", n_tokens))
 
 
@@ -133,10 +130,5 @@ def in_fold(fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(fold)
 
 
-def _ids_with_end(spark: SparkSession) -> Column:
-    return F.array_append(token_ids(spark, tokenizer_file(WORD_TOKENIZER)), END_ID)
-
-
-def _checksums(rows: pa.Array) -> pa.Array:
-    ids, bounds = unlisted(rows)
-    return pa.array(map(zlib.crc32, np.split(ids.astype("<u4"), bounds[1:-1])), pa.int64())
+def _word_encoder(spark: SparkSession) -> Callable[[], Kernel]:
+    return read_encoder(spark, tokenizer_file(WORD_TOKENIZER), END_ID)

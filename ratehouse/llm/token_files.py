@@ -18,7 +18,7 @@ import re
 import struct
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain, groupby
 from operator import itemgetter
 from urllib.parse import quote
@@ -28,12 +28,12 @@ import pyarrow as pa
 import zstandard
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ratehouse.llm.arrays import bounds_of, listed, unlisted
-from ratehouse.llm.frames import parts_for
+from ratehouse.llm.arrays import bounds_of, listed, packed, slices, unlisted
+from ratehouse.llm.frames import Kernel, parts_for, valid_text_bytes
 from ratehouse.operators.ordering import sum_before
 from ratehouse.sources import files
 from ratehouse.sources.scratch import materialize
@@ -58,17 +58,17 @@ _CHUNK = pa.schema(
 
 def write_token_files(
     documents: DataFrame,
-    ids: Column,
+    make_encoder: Callable[[], Kernel],
     folder: str,
     chunk_ids: int = 262_144,
     plane_bits: int = 8,
     shard_bytes: int = 160 * 1024**2,
 ) -> None:
-    """Write each document's ``ids``, an array expression, into a folder that has no index yet.
+    """Encode each document's ``text``, and write the ids into a folder that has no index yet.
 
-    The documents are sorted into shards of about ``shard_bytes`` of ``text`` before ``ids`` is
-    computed. Null ids come first, and rows with the same id are ordered by text. A null array is
-    an empty document; a null or negative id in it fails the write.
+    The texts are sorted into shards of about ``shard_bytes``, and encoded by the task that writes
+    them. A null text is an empty one. Rows without a ``doc_id`` come first, and those with the
+    same one are ordered by text. A negative token id fails the write.
     """
     spark = documents.sparkSession
     if plane_bits not in (1, 8) or chunk_ids < 1:
@@ -80,14 +80,15 @@ def write_token_files(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is not None:
-            chunks = _write_shard(chain([first], batches), shards, chunk_ids, plane_bits)
+            encoded = _encoded(chain([first], batches), make_encoder())
+            chunks = _write_shard(_chunks(encoded, chunk_ids), shards, plane_bits)
             yield from (pa.RecordBatch.from_pylist([chunk], _CHUNK) for chunk in chunks)
 
     doc_id = F.col("doc_id").cast("bigint")
     chunks = materialize(
         documents.repartitionByRange(parts_for(documents, shard_bytes), doc_id)
         .sortWithinPartitions(doc_id, "text")
-        .select(doc_id, F.coalesce(ids, F.array()).alias("ids"))
+        .select(doc_id, valid_text_bytes().alias("text"))
         .mapInArrow(write, from_arrow_schema(_CHUNK))
     )
     sizes = chunks.groupBy("shard").agg(F.sum("n_ids").alias("size"))
@@ -97,11 +98,12 @@ def write_token_files(
 
 
 def read_token_files(
-    spark: SparkSession, folder: str, first: int = 0, last: int = 2**63 - 1
+    spark: SparkSession, folder: str, first: int = 0, last: int = 2**63 - 1, as_bytes: bool = False
 ) -> DataFrame:
     """The ``doc_id``, ``start`` and ``ids`` of the documents that start from first to last.
 
-    Only their chunks are read. One that does not match its checksum fails the read.
+    ``ids`` is an array, or ``as_bytes`` the same as unsigned 32-bit numbers. Only the chunks of
+    these documents are read. One that does not match its checksum fails the read.
     """
     shards = files.qualified(spark, f"{folder}/shards")
 
@@ -110,15 +112,16 @@ def read_token_files(
         for name, chunks in groupby((row.to_pylist()[0] for row in rows), itemgetter("file")):
             file_system, path = _located(f"{shards}/{name}")
             with file_system.open_input_file(path) as file:
-                yield from _read_documents(file, chunks)
+                yield from _read_documents(file, chunks, packed if as_bytes else listed)
 
+    kind = "binary" if as_bytes else "array<int>"
     overlaps = (F.col("start") <= last) & (F.col("start") + F.col("n_ids") >= first)
     chunks = spark.read.parquet(f"{folder}/index").where(overlaps & (F.size("documents") > 0))
     tasks = max(chunks.select("file").distinct().count(), spark.sparkContext.defaultParallelism)
     return (
         chunks.repartitionByRange(tasks, "start")
         .sortWithinPartitions("file", "offset")
-        .mapInArrow(read, "doc_id bigint, start bigint, ids array<int>")
+        .mapInArrow(read, f"doc_id bigint, start bigint, ids {kind}")
         .where(F.col("start").between(first, last))
     )
 
@@ -154,41 +157,46 @@ def _read_numbers(file: pa.NativeFile, layout: str) -> tuple[int, ...]:
     return struct.unpack(layout, file.read(struct.calcsize(layout)))
 
 
-def _write_shard(
-    batches: Iterator[pa.RecordBatch], folder: str, chunk_ids: int, plane_bits: int
-) -> Iterator[dict]:
+def _write_shard(chunks: Iterator[tuple], folder: str, plane_bits: int) -> Iterator[dict]:
     """Write one file and yield its rows of the index, with starts that count from the file's."""
     shard, start = TaskContext.get().partitionId(), 0
     name = f"{shard:06}-{uuid.uuid4().hex}.planes"
     file_system, path = _located(f"{folder}/{name}")
     with file_system.open_output_stream(path) as file:
         offset = file.write(MAGIC)
-        for ids, documents in _chunks(batches, chunk_ids):
+        for ids, documents in chunks:
             yield dict(zip(_CHUNK.names, [shard, name, offset, start, len(ids), documents]))
             offset += file.write(encode_chunk(ids, plane_bits))
             start += len(ids)
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[np.ndarray, list]]:
+def _encoded(batches: Iterator[pa.RecordBatch], encode: Kernel) -> Iterator[tuple]:
+    for batch in batches:
+        doc_ids = iter(batch["doc_id"].to_pylist())
+        for values, bounds in map(unlisted, map(encode, slices(batch["text"]))):
+            if not 0 <= values.min(initial=0) <= values.max(initial=0) < 2**31:
+                raise ValueError("token ids must lie between 0 and 2**31 - 1")
+            yield from ((next(doc_ids), ids) for ids in np.split(values, bounds[1:-1]))
+
+
+def _chunks(encoded: Iterator[tuple], size: int) -> Iterator[tuple[np.ndarray, list]]:
     """Cut the stream of ids into chunks, each with the documents that begin in it."""
     chunk, filled, documents = np.empty(size, _ID), 0, []
-    for batch in batches:
-        values, bounds = unlisted(batch["ids"])
-        if not 0 <= values.min(initial=0) <= values.max(initial=0) < 2**31:
-            raise ValueError("token ids must lie between 0 and 2**31 - 1")
-        for doc_id, ids in zip(batch["doc_id"].to_pylist(), np.split(values, bounds[1:-1])):
-            documents.append((doc_id, filled, len(ids)))
-            while filled + len(ids) >= size:
-                chunk[filled:], ids = np.split(ids, [size - filled])
-                yield chunk, documents
-                filled, documents = 0, []
-            chunk[filled : filled + len(ids)] = ids
-            filled += len(ids)
+    for doc_id, ids in encoded:
+        documents.append((doc_id, filled, len(ids)))
+        while filled + len(ids) >= size:
+            chunk[filled:], ids = np.split(ids, [size - filled])
+            yield chunk, documents
+            filled, documents = 0, []
+        chunk[filled : filled + len(ids)] = ids
+        filled += len(ids)
     if filled or documents:
         yield chunk[:filled], documents
 
 
-def _read_documents(file: pa.NativeFile, chunks: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+def _read_documents(
+    file: pa.NativeFile, chunks: Iterator[dict], as_column: Callable
+) -> Iterator[pa.RecordBatch]:
     """The documents of some chunks of a file. A chunk's last one may go on in the next chunks."""
     if file.read(len(MAGIC)) != MAGIC:
         raise ValueError("not a file of token planes")
@@ -201,12 +209,12 @@ def _read_documents(file: pa.NativeFile, chunks: Iterator[dict]) -> Iterator[pa.
         while sum(map(len, held)) < bounds[-1]:
             offset, ids = file.tell(), decode_chunk(file)
             held.append(ids)
-        values = np.concatenate(held)[bounds[0] : bounds[-1]].astype(np.int32)
+        values = np.concatenate(held)[bounds[0] : bounds[-1]].astype("<i4")
         yield pa.record_batch(
             {
                 "doc_id": pa.array(doc_ids, pa.int64()),
                 "start": chunk["start"] + bounds[:-1],
-                "ids": listed(values, bounds - bounds[0]),
+                "ids": as_column(values, bounds - bounds[0]),
             }
         )
 

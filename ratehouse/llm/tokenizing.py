@@ -9,15 +9,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
-from ratehouse.llm.arrays import bounds_of, listed, packed, unpacked
-from ratehouse.llm.frames import apply_kernel, valid_text_bytes
+from ratehouse.llm.arrays import bounds_of, ended, listed, packed, unlisted, unpacked
+from ratehouse.llm.frames import Kernel, apply_kernel, valid_text_bytes
 from ratehouse.sources import files
 
 IDS = pa.list_(pa.int32())
 
-# Every word is looked up once per slice, so larger slices than usual pay off.
-ENCODING_BYTES = 8 * 1024**2
-
 # What a task may spend on remembering words and their ids.
 _MEMO_BYTES = 64 * 1024**2
 
@@ -34,10 +31,28 @@ def tokenizer_file(name: str) -> str:
     return f"{folder if ':/' in folder else 'file:' + os.path.abspath(folder)}/{name}"
 
 
-def token_ids(spark: SparkSession, path: str, text: Column | str = "text") -> Column:
-    """The ids that the tokenizer at ``path`` gives a text, without added ones; none for null."""
-    definition, texts = files.read_bytes(spark, path), valid_text_bytes(text)
-    return apply_kernel(texts, lambda: _Encoder(definition).encode, "array<int>", ENCODING_BYTES)
+def read_encoder(spark: SparkSession, path: str, end_id: int | None = None) -> Callable[[], Kernel]:
+    """What a task calls to get a function from texts to the ids of the tokenizer at ``path``.
+
+    No special ids are added, other than ``end_id`` after each text.
+    """
+    definition = files.read_bytes(spark, path)
+    return lambda: _Encoder(definition, end_id).encode
+
+
+def token_ids(make_encoder: Callable[[], Kernel], text: Column | str = "text") -> Column:
+    """The ids of a text. Null counts as an empty one."""
+    return apply_kernel(valid_text_bytes(text), make_encoder, "array<int>")
+
+
+def token_count(make_encoder: Callable[[], Kernel], text: Column | str = "text") -> Column:
+    """The number of `token_ids`, which saves handing the ids themselves to Spark."""
+
+    def make_counter() -> Kernel:
+        encode = make_encoder()
+        return lambda texts: encode(texts).value_lengths()
+
+    return apply_kernel(valid_text_bytes(text), make_counter, "int")
 
 
 class WordMemo:
@@ -75,14 +90,17 @@ class WordMemo:
 class _Encoder:
     """Goes by words if that gives the library's ids for the probe, and else by whole texts."""
 
-    def __init__(self, definition: bytes):
+    def __init__(self, definition: bytes, end_id: int | None):
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo = WordMemo(self._encode_words)
+        self._memo, self._end_id = WordMemo(self._encode_words), end_id
         probe = pa.array([_PROBE.encode()])
-        agrees = self._by_words(probe).equals(self._by_texts(probe))
-        self.encode = self._by_words if agrees else self._by_texts
+        self._goes_by_words = self._by_words(probe).equals(self._by_texts(probe))
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        rows = self._by_words(texts) if self._goes_by_words else self._by_texts(texts)
+        return rows if self._end_id is None else listed(*ended(*unlisted(rows), self._end_id))
 
     def _by_texts(self, texts: pa.Array) -> pa.Array:
         strings, encode = texts.cast(pa.string()).to_pylist(), self._tokenizer.encode

@@ -1,16 +1,16 @@
 """Token ids against the library, and their way through the files."""
 
+import json
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ratehouse.llm import queries, token_files, tokenizing
 from ratehouse.llm.token_files import read_token_files, write_token_files
-from ratehouse.llm.tokenizing import token_ids, tokenizer_file
+from ratehouse.llm.tokenizing import IDS, read_encoder, token_ids, tokenizer_file
 from ratehouse.sources.files import read_bytes
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_texts
 from tests.support import tuples
@@ -23,8 +23,12 @@ def library_encoder(spark, name):
 
 def write_numbers(spark, rows, folder, **options):
     """Store documents whose texts are their ids as JSON."""
+
+    def encode(texts):
+        return pa.array([json.loads(text or "[]") for text in texts.to_pylist()], IDS)
+
     corpus = documents(spark, [(doc_id, None if ids is None else str(ids)) for doc_id, ids in rows])
-    write_token_files(corpus, F.from_json("text", "array<int>"), str(folder), **options)
+    write_token_files(corpus, lambda: encode, str(folder), **options)
 
 
 def test_on_the_sample_documents(spark, sample_dir):
@@ -41,14 +45,14 @@ def test_odd_texts_get_the_ids_of_the_library(spark, name):
     parts = [*"aZé.,' \n\t1-̸́<Σ ", "'s", "'ll", "<|endoftext|>"]
     mixed = ["".join(row) for row in np.random.default_rng(1).choice(parts, (3_000, 12))]
     corpus = documents(spark, list(enumerate([*ODD_TEXTS, *mixed, prose(1, 30_000)])))
-    encode = library_encoder(spark, name)
-    for text, ids in corpus.select("text", token_ids(spark, tokenizer_file(name))).collect():
+    encode, encoder = library_encoder(spark, name), read_encoder(spark, tokenizer_file(name))
+    for text, ids in corpus.select("text", token_ids(encoder)).collect():
         assert ids == encode(text), text
 
 
 def test_a_full_memo_forgets_words_without_changing_ids(monkeypatch):
     monkeypatch.setattr(tokenizing, "_MEMO_BYTES", 100)
-    memo = tokenizing.WordMemo(lambda words: pa.array([[int(w)] for w in words], tokenizing.IDS))
+    memo = tokenizing.WordMemo(lambda words: pa.array([[int(w)] for w in words], IDS))
     for numbers in np.random.default_rng(1).integers(30, size=(20, 10)).tolist():
         data = np.frombuffer(" ".join(map(str, numbers)).encode(), np.uint8)
         assert memo.encode(data, np.array([0, len(data)]), data == 32).to_pylist() == [numbers]

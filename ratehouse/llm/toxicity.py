@@ -68,8 +68,14 @@ HARMLESS_PHRASES = (
     "trash can",
 )
 
-# The evidence of a text is divided by sqrt(1 + words / this).
-PIVOT_WORDS = 1_000
+# The lengths among which learning chooses a lexicon's pivot.
+_PIVOTS = [100, 400, 1_600, 6_400]
+
+# The log loss that a unit of weight costs.
+_PENALTY = 0.25
+
+# The log loss per half squared weight, which shares weight among terms that occur together.
+_RIDGE = 0.03
 
 # Lengths of the word beginnings that are tried as entries.
 _STEM_LENGTHS = range(4, 8)
@@ -83,19 +89,20 @@ class Lexicon:
     """Entries with weights in log odds, and the log odds of a text that has none of them.
 
     An entry is a word or phrase; a final ``*`` lets its last word go on. A match that lies within
-    one of the ``exceptions`` does not count.
+    one of the ``exceptions`` does not count. An entry that matches n times adds its weight times
+    sqrt(n), and a text's sum is divided by sqrt(1 + words / ``pivot``).
     """
 
     weights: Mapping[str, float]
     bias: float = -4.0
+    pivot: float = 1_000
     exceptions: Collection[str] = HARMLESS_PHRASES
 
 
 def score_toxicity(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add, or replace, ``score``: from 0 to 1, how likely the whole ``text`` is toxic.
 
-    An entry that matches n times adds its weight times sqrt(n). The sum is normalised by the
-    text's length. Null and empty texts get the score of the bias alone.
+    Null and empty texts get the score of the bias alone. No other column is looked at.
     """
     return documents.withColumn("score", _scores(lexicon))
 
@@ -124,13 +131,17 @@ def learn_lexicon(
     texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     examples = materialize(texts.select(valid_text_bytes().alias("text"), "toxic").distinct())
 
-    unweighted = Lexicon(dict.fromkeys(_telling_terms(examples, max_entries), 0.0), 0.0, exceptions)
-    kind = "entries array<int>, strengths array<double>"
-    evidence = apply_kernel(F.col("text"), lambda: Matcher(unweighted).evidence, kind)
-    table = examples.select("toxic", F.xxhash64("text").alias("key"), evidence.alias("evidence"))
-    bias, weights = _fit(table.toArrow().sort_by("key"), len(unweighted.weights))
-    chosen = {term: float(weight) for term, weight in zip(unweighted.weights, weights) if weight}
-    return Lexicon(chosen, bias, exceptions)
+    terms = _telling_terms(examples, max_entries)
+    unweighted = Lexicon(dict.fromkeys(terms, 0.0), exceptions=exceptions)
+    kind = "words bigint, entries array<bigint>, counts array<bigint>"
+    found = apply_kernel(F.col("text"), lambda: Matcher(unweighted).matches, kind).alias("found")
+    keyed = examples.select("toxic", F.xxhash64("text").alias("key"), found)
+    table = keyed.toArrow().sort_by("key")
+    toxic = np.asarray(table["toxic"], float)
+    fits = {pivot: _fit(toxic, *_strengths(table["found"], pivot), len(terms)) for pivot in _PIVOTS}
+    pivot, (_, bias, weights) = min(fits.items(), key=lambda fit: fit[1][0])
+    chosen = {term: float(weight) for term, weight in zip(terms, weights) if weight}
+    return Lexicon(chosen, bias, pivot, exceptions)
 
 
 class Folding(dict):
@@ -156,7 +167,7 @@ class Matcher:
     """A task's automaton of a lexicon's entries and exceptions."""
 
     def __init__(self, lexicon: Lexicon):
-        self._bias, self._weights = lexicon.bias, list(lexicon.weights.values())
+        self._lexicon, self._weights = lexicon, np.fromiter(lexicon.weights.values(), float)
         self._folding, self._automaton = Folding(), ahocorasick.Automaton()
         excepted = [(None, phrase) for phrase in lexicon.exceptions]
         for entry, phrase in [*enumerate(lexicon.weights), *excepted]:
@@ -165,34 +176,32 @@ class Matcher:
                 self._automaton.add_word(pattern, (entry, len(pattern)))
         self._automaton.make_automaton()
 
-    def strengths(self, text: bytes) -> dict[int, float]:
-        """By how much the weight of each matching entry is multiplied."""
-        if not len(self._automaton):
-            return {}
-        words, counts, excused_from = self._folding.words(text.decode()), Counter(), math.inf
-        matches = self._automaton.iter(f" {' '.join(words)} ")
+    def scores(self, texts: pa.Array) -> pa.Array:
+        """The probability that each text is toxic."""
+        rows, entries, strengths = _strengths(self.matches(texts), self._lexicon.pivot)
+        evidence = np.bincount(rows, self._weights[entries] * strengths, len(texts))
+        return pa.array(_sigmoid(self._lexicon.bias + evidence))
+
+    def matches(self, texts: pa.Array) -> pa.Array:
+        """Each text's number of ``words``, its matching ``entries`` and their ``counts``."""
+        numbers, found = pa.list_(pa.int64()), []
+        for text in texts.to_pylist():
+            words = self._folding.words(text.decode())
+            counts = self._count(f" {' '.join(words)} ")
+            found.append((len(words), list(counts), list(counts.values())))
+        kind = pa.struct({"words": pa.int64(), "entries": numbers, "counts": numbers})
+        return pa.array(found, kind)
+
+    def _count(self, folded: str) -> Counter:
+        matches = self._automaton.iter(folded) if len(self._automaton) else []
+        counts, excused_from = Counter(), math.inf
         # From the right and longest first, so that an exception comes before all that it holds.
         for end, (entry, length) in sorted(matches, key=lambda match: (-match[0], -match[1][1])):
             if entry is None:
                 excused_from = min(excused_from, end - length)
             elif end - length < excused_from:
                 counts[entry] += 1
-        size = 1 + len(words) / PIVOT_WORDS
-        return {entry: math.sqrt(count / size) for entry, count in counts.items()}
-
-    def evidence(self, texts: pa.Array) -> pa.Array:
-        """The `strengths` of each text, as two lists."""
-        kind = pa.struct({"entries": pa.list_(pa.int32()), "strengths": pa.list_(pa.float64())})
-        found = map(self.strengths, texts.to_pylist())
-        return pa.array([(list(each), list(each.values())) for each in found], kind)
-
-    def scores(self, texts: pa.Array) -> pa.Array:
-        """The probability that each text is toxic."""
-        evidence = [
-            sum(self._weights[entry] * strength for entry, strength in self.strengths(text).items())
-            for text in texts.to_pylist()
-        ]
-        return pa.array(_sigmoid(self._bias + np.array(evidence, float)))
+        return counts
 
 
 def _scores(lexicon: Lexicon) -> Column:
@@ -221,28 +230,44 @@ def _telling_terms(examples: DataFrame, limit: int) -> list[str]:
     texts, toxic = F.col("texts"), F.col("toxic")
     telling = terms.where((toxic >= 2) & (toxic > texts * (rate + (1 - rate) / 3)))
     surprise = (toxic - rate * texts) / F.sqrt(texts)
-    return [row["term"] for row in telling.orderBy(F.desc(surprise), "term").take(limit)]
-
-
-def _fit(examples: pa.Table, size: int, penalty: float = 0.5, sweeps: int = 60) -> tuple:
-    """Logistic regression by coordinate descent, with non-negative weights and an L1 penalty.
-
-    The penalty drops terms that merely occur beside telling ones.
+    best = [tuple(row) for row in telling.orderBy(F.desc(surprise), "term").take(limit)]
+    # A stem that finds no more texts than a longer term would only match by accident.
+    needless = {
+        (term[:size] + "*", *counts)
+        for term, *counts in best
+        for size in _STEM_LENGTHS
+        if term[size:] != "*"
+    }
+    return [term for term, *counts in best if (term, *counts) not in needless]
+
+
+def _strengths(matches: pa.Array, pivot: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row and entry of every match, and by how much the entry's weight is multiplied."""
+    entries, bounds = unlisted(pc.struct_field(matches, "entries"))
+    rows = np.repeat(np.arange(len(matches)), np.diff(bounds))
+    sizes = 1 + np.asarray(pc.struct_field(matches, "words"))[rows] / pivot
+    return rows, entries, np.sqrt(unlisted(pc.struct_field(matches, "counts"))[0] / sizes)
+
+
+def _fit(
+    toxic: np.ndarray, owners: np.ndarray, entries: np.ndarray, strengths: np.ndarray, size: int
+) -> tuple[float, float, np.ndarray]:
+    """The loss, bias and weights of a logistic regression, by coordinate descent.
+
+    Weights are never negative, and their penalty drops terms that merely occur beside telling ones.
     """
-    toxic = np.asarray(examples["toxic"], float)
-    entries, bounds = unlisted(pc.struct_field(examples["evidence"], "entries"))
-    strengths = unlisted(pc.struct_field(examples["evidence"], "strengths"))[0]
     order = np.argsort(entries, kind="stable")
     cuts = np.searchsorted(entries[order], np.arange(1, size))
-    owners = np.repeat(np.arange(len(toxic)), np.diff(bounds))
-    columns = list(zip(np.split(owners[order], cuts), np.split(strengths[order], cuts)))[:size]
+    columns = list(zip(np.split(owners[order], cuts), np.split(strengths[order], cuts)))
 
     bias, weights, evidence = -2.0, np.zeros(size), np.zeros(len(toxic))
-    for _ in range(sweeps):
-        for entry, (rows, values) in enumerate(columns):
+    for sweep in range(60):
+        # An entry that has lost its weight rarely regains it, so most sweeps pass over it.
+        for entry in np.flatnonzero(weights) if sweep % 10 else range(size):
+            rows, values = columns[entry]
             chances = _sigmoid(bias + evidence[rows])
-            slope = values @ (toxic[rows] - chances) - penalty
-            step = slope / (values**2 @ (chances * (1 - chances)) + 0.1)
+            slope = values @ (toxic[rows] - chances) - _PENALTY - _RIDGE * weights[entry]
+            step = slope / (values**2 @ (chances * (1 - chances)) + _RIDGE)
             step = max(min(step, 1.0), -1.0, -weights[entry])
             weights[entry] += step
             evidence[rows] += step * values
@@ -250,7 +275,8 @@ def _fit(examples: pa.Table, size: int, penalty: float = 0.5, sweeps: int = 60)
         step = (toxic.sum() - chances.sum()) / (chances @ (1 - chances) + 1)
         # A text without any entry is never toxic.
         bias = min(bias + float(np.clip(step, -1, 1)), -0.5)
-    return bias, weights
+    log_loss = np.logaddexp(0, (bias + evidence) * (1 - 2 * toxic)).sum()
+    return log_loss + (_PENALTY + _RIDGE * weights / 2) @ weights, bias, weights
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:

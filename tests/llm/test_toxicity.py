@@ -1,6 +1,7 @@
 """Toxicity scores. The insults and their disguises are made up for the tests."""
 
 import math
+import os
 
 import pyarrow as pa
 import pytest
@@ -50,8 +51,8 @@ def test_evidence_grows_with_matches_and_thins_with_length():
     assert score("word " * 200_000 + "idiot") > score("word " * 200_000)
 
 
-def test_the_learned_lexicon_holds_on_unseen_labels(spark, sample_dir):
-    data_dir = sample_dir.replace("sf0.001", "sf0.1")
+def test_the_learned_lexicon_holds_on_unseen_labels(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     scores = queries.toxicity_scores(spark, data_dir).where("held_out")
     held_out = scores.join(read_table(spark, data_dir, "labels"), "doc_id").toPandas()
     found = held_out.groupby("toxic")["predicted"].mean()

@@ -7,7 +7,8 @@ the components matter, so links are looked for in two passes, and no bucket is t
 1. Every node joins a block around the most central node of its buckets. Comparing each block
    with itself and that node connects nearly all copies in linear time.
 2. Buckets that still span several blocks and components are searched exhaustively, in tiles of
-   signatures. Texts travel only to the pairs of blocks in which a close pair turned up.
+   signatures. Nodes that are not connected with their centre move into blocks of their own, and
+   texts travel only to the pairs of blocks in which they have a close partner.
 
 The components are thus exactly those of all close and similar pairs.
 """
@@ -59,16 +60,17 @@ def near_duplicate_groups(
 
     members = _bucket_members(nodes, scheme)
     buckets = Groups(members, ["bucket"])
-    blocks = _blocks(nodes, members, buckets, block_size)
+    blocks = _in_blocks(_with_homes(nodes, members, buckets), ["home"], block_size)
     candidates = materialize(blocks.join(texts.withColumnRenamed("doc_id", "node"), "node"))
     rule = _LinkRule(shingle_words, Fraction(similarity).limit_denominator(10**6), scheme)
 
     alone = candidates.withColumn("component_id", F.col("node"))
     links = _confirmed(_own_tiles(candidates), alone, rule)
     components = smallest_reachable(links)
-    joined = _with_components(candidates, components)
-    crossing = _crossing_tiles(members, buckets, joined, scheme, block_size)
-    late_links = _confirmed(crossing, joined, rule)
+    regrouped = _regrouped(candidates.drop("text"), components, block_size)
+    crossing = _crossing_blocks(members, buckets, regrouped, scheme, block_size)
+    tiles = _crossing_tiles(crossing, regrouped, scheme)
+    late_links = _confirmed(tiles, candidates.select("node", "text"), rule)
     if not late_links.isEmpty():
         components = smallest_reachable(links.union(late_links))
 
@@ -158,8 +160,8 @@ def _bucket_members(nodes: DataFrame, scheme: SignatureScheme) -> DataFrame:
     return materialize(shared.groupBy("bucket", "node").agg(weight))
 
 
-def _blocks(nodes: DataFrame, members: DataFrame, buckets: Groups, block_size: int) -> DataFrame:
-    """Give each node in a bucket a ``home``, and a ``block`` among the nodes with that home.
+def _with_homes(nodes: DataFrame, members: DataFrame, buckets: Groups) -> DataFrame:
+    """The nodes that are in a bucket, each with the most central one of these as its ``home``.
 
     An original meets more nodes than any of its altered copies, so it tends to be their home.
     """
@@ -167,12 +169,27 @@ def _blocks(nodes: DataFrame, members: DataFrame, buckets: Groups, block_size: i
     ranked = members.withColumn("rank", F.struct(meetings.alias("meetings"), "node"))
     leaders = ranked.groupBy("bucket").agg(F.max("rank").alias("leader"))
     offers = buckets.join(members, leaders, "inner").groupBy("node")
-    homes = materialize(offers.agg(F.max("leader")["node"].alias("home")).join(nodes, "node"))
-    places = F.sum(1 + F.col("n_shingles") / _SHINGLES_PER_PLACE)
-    sizes = homes.groupBy("home").agg(F.ceil(places / block_size).alias("slices"))
-    block = F.xxhash64("home", _slice_among(F.col("slices"))).alias("block")
-    sized = Groups(homes, ["home"]).join(homes, sizes, "inner")
-    return sized.select("node", "home", block, "signature")
+    return offers.agg(F.max("leader")["node"].alias("home")).join(nodes.drop("digest"), "node")
+
+
+def _in_blocks(nodes: DataFrame, keys: list[str], block_size: int) -> DataFrame:
+    """Add a ``block`` of bounded size, which a node shares with others that have its keys."""
+    nodes, places = materialize(nodes), F.sum(1 + F.col("n_shingles") / _SHINGLES_PER_PLACE)
+    sizes = nodes.groupBy(*keys).agg(F.ceil(places / block_size).alias("slices"))
+    block = F.xxhash64(*keys, _slice_among(F.col("slices")))
+    return Groups(nodes, keys).join(nodes, sizes, "inner").withColumn("block", block).drop("slices")
+
+
+def _regrouped(nodes: DataFrame, components: DataFrame, block_size: int) -> DataFrame:
+    """New blocks that part stragglers from the nodes connected with their home.
+
+    ``met_in`` is the old block, within which all pairs have been looked at.
+    """
+    joined = _with_components(nodes, components).withColumnRenamed("block", "met_in")
+    both = Groups(nodes, ["home"]).join(joined, components.toDF("home", "of_home"), "left")
+    marked = both.withColumn("is_home", F.equal_null("component_id", "of_home"))
+    blocks = _in_blocks(marked, ["home", "is_home"], block_size)
+    return materialize(blocks.select("node", "block", "met_in", "component_id", "signature"))
 
 
 def _own_tiles(candidates: DataFrame) -> DataFrame:
@@ -181,19 +198,19 @@ def _own_tiles(candidates: DataFrame) -> DataFrame:
     return candidates.select("block", "block", node).toDF("first", "second", "node").distinct()
 
 
-def _crossing_tiles(
+def _crossing_blocks(
     members: DataFrame, buckets: Groups, nodes: DataFrame, scheme: SignatureScheme, size: int
 ) -> DataFrame:
-    """A tile for each pair of blocks, with the nodes that are close across blocks and components.
+    """The pairs of blocks with close nodes that share a bucket, but have not met or connected.
 
     A bucket is cut into slices, those of its largest component last. These need not meet each
     other, so a mass of connected copies costs only as much as the stragglers around it.
     """
-    placed = members.join(nodes.select("node", "block", "component_id"), "node")
-    extent = [F.count("*").alias("size"), F.min("block").alias("low"), F.max("block").alias("high")]
+    placed = members.join(nodes.drop("signature"), "node")
+    extent = [F.min("met_in").alias("low"), F.max("met_in").alias("high")]
     unsettled = (
         placed.groupBy("bucket", "component_id")
-        .agg(*extent)
+        .agg(F.count("*").alias("size"), *extent)
         .groupBy("bucket")
         .agg(
             F.max(F.struct("size", "component_id"))["component_id"].alias("largest"),
@@ -211,30 +228,47 @@ def _crossing_tiles(
         .join(nodes.select("node", "signature"), "node")
         .withColumns({"slice": own, "other": F.explode(others)})
         .withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
-        .select("bucket", "low", "high", "slice", "node", "block", "component_id", "signature")
+        .select("bucket", "low", "high", "slice", *nodes.columns)
     )
 
     def search(tile: pa.Table) -> pa.Table:
-        return _close_across_blocks(tile, scheme)
+        found, partners = _partner_blocks(tile, scheme)
+        first, second = np.unique(np.sort([tile["block"].take(found), partners], axis=0), axis=1)
+        return pa.table({"first": first, "second": second})
 
     tiles = meetings.groupBy("bucket", "low", "high")
-    return tiles.applyInArrow(search, "first bigint, second bigint, node bigint").distinct()
+    return tiles.applyInArrow(search, "first bigint, second bigint").distinct()
+
+
+def _crossing_tiles(pairs: DataFrame, nodes: DataFrame, scheme: SignatureScheme) -> DataFrame:
+    """A tile for each pair of blocks, with those of their nodes that have a close partner in it."""
+
+    def choose(tile: pa.Table) -> pa.Table:
+        return tile.take(_partner_blocks(tile, scheme)[0])
+
+    block = F.explode(F.array_distinct(F.array("low", "high")))
+    filled = pairs.toDF("low", "high").withColumn("block", block).join(nodes, "block")
+    sliced = filled.withColumn("slice", F.col("block"))
+    chosen = sliced.groupBy("low", "high").applyInArrow(choose, sliced.schema)
+    return chosen.withColumnsRenamed({"low": "first", "high": "second"})
 
 
-def _close_across_blocks(tile: pa.Table, scheme: SignatureScheme) -> pa.Table:
-    signatures, components = matrix(tile["signature"]), np.asarray(tile["component_id"])
+def _partner_blocks(tile: pa.Table, scheme: SignatureScheme) -> tuple[np.ndarray, np.ndarray]:
+    """Compare the slices ``low`` and ``high``: rows, and blocks in which they have a partner."""
+    signatures = matrix(tile["signature"])
+    components, met_in = np.asarray(tile["component_id"]), np.asarray(tile["met_in"])
     blocks, block_of = np.unique(tile["block"], return_inverse=True)
-    is_low, is_high = (np.equal(tile["slice"], tile[side]) for side in ["low", "high"])
+    sides = [np.equal(tile["slice"], tile[side]) for side in ["low", "high"]]
+    askers, is_open = sorted(sides, key=np.sum)
     needed = np.zeros((len(tile), len(blocks)), bool)
-    for member in np.flatnonzero(is_low):
-        is_high[member] = False
-        is_apart = (components != components[member]) & (block_of != block_of[member])
-        others = np.flatnonzero(is_high & is_apart)
+    for member in np.flatnonzero(askers):
+        is_open[member] = False
+        is_apart = (components != components[member]) & (met_in != met_in[member])
+        others = np.flatnonzero(is_open & is_apart)
         close = others[scheme.are_close(signatures[member], signatures[others])]
         needed[member, block_of[close]] = needed[close, block_of[member]] = True
     found, wanted = np.nonzero(needed)
-    first, second = np.sort([blocks[block_of[found]], blocks[wanted]], axis=0)
-    return pa.table({"first": first, "second": second, "node": tile["node"].take(found)})
+    return found, blocks[wanted]
 
 
 def _confirmed(tiles: DataFrame, nodes: DataFrame, rule: _LinkRule) -> DataFrame:

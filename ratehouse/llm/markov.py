@@ -37,6 +37,9 @@ END = 256
 # Tokens, spread like those of the whole corpus, that every state's counts start from per symbol.
 _PRIOR_TOKENS = 2.0
 
+# Longer words are never listed, which bounds the bytes that travel to the tasks.
+_LISTED_BYTES = 64
+
 # A task adds up word counts until they take this many bytes.
 _COUNT_BYTES = 24 * 1024**2
 
@@ -240,11 +243,12 @@ def _summarize(
     for ending, ending_tokens, ending_types in by_ending.collect():
         tokens[ending], types[ending] = ending_tokens, ending_types
 
+    short = word_counts.where(F.length("word") <= _LISTED_BYTES)
     level = F.floor(8 * F.log2("count")).alias("level")
-    histogram = sorted(word_counts.groupBy(level).count().collect(), reverse=True)
+    histogram = sorted(short.groupBy(level).count().collect(), reverse=True)
     fitting = np.searchsorted(np.cumsum([size for _, size in histogram]), listed_words, "right")
     too_low = histogram[fitting]["level"] if fitting < len(histogram) else 0
-    frequent = word_counts.where(level > too_low).toArrow()
+    frequent = short.where(level > too_low).toArrow()
     frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
 
     own, counts = min(own_symbols, len(frequent)), np.asarray(frequent["count"])

@@ -77,8 +77,9 @@ _PENALTY = 0.25
 # The log loss per half squared weight, which shares weight among terms that occur together.
 _RIDGE = 0.03
 
-# Lengths of the word beginnings that are tried as entries.
+# Lengths of the word beginnings that are tried as entries, and of the longest word that is.
 _STEM_LENGTHS = range(4, 8)
+_LONGEST_TERM = 64
 
 _LATIN = {other: letter for letter, others in LOOK_ALIKES.items() for other in others}
 _SIGN = re.compile(r"[@$](?=[@$]?\w)")
@@ -228,7 +229,8 @@ def _telling_terms(examples: DataFrame, limit: int) -> list[str]:
     partial = examples.mapInArrow(count, "term string, texts bigint, toxic bigint")
     terms = partial.groupBy("term").sum("texts", "toxic").toDF("term", "texts", "toxic")
     texts, toxic = F.col("texts"), F.col("toxic")
-    telling = terms.where((toxic >= 2) & (toxic > texts * (rate + (1 - rate) / 3)))
+    stands_out = (toxic >= 2) & (toxic > texts * (rate + (1 - rate) / 3))
+    telling = terms.where(stands_out & (F.length("term") <= _LONGEST_TERM))
     surprise = (toxic - rate * texts) / F.sqrt(texts)
     best = [tuple(row) for row in telling.orderBy(F.desc(surprise), "term").take(limit)]
     # A stem that finds no more texts than a longer term would only match by accident.

@@ -49,8 +49,10 @@ def remove_repeats(
     ``kept_text``, the same without any character that a span cuts into.
 
     A null text has no bytes and its ``kept_text`` is null. Null ids come last. Rows with the same
-    id are ordered by text, so of two equal rows one is a repeat. At most about ``crowd`` suffixes
-    that begin alike are merged in one place. Neither this nor ``part_bytes`` affects the result.
+    id are ordered by a hash of their text, and of two equal rows one is a repeat.
+
+    At most about ``crowd`` suffixes that begin alike are merged in one place. Neither this nor
+    ``part_bytes`` affects the result.
     """
     if not 8 <= window <= 1_024:
         raise ValueError("window must lie between 8 and 1,024 bytes")
@@ -61,23 +63,24 @@ def remove_repeats(
         F.struct("*").withField("text", F.lit("")).alias("row"),
         F.col("text").cast("string"),
         age.alias("age"),
-        F.pmod(F.xxhash64(age), F.lit(job.parts)).cast("int").alias("part"),
+        F.hash("text").alias("tie"),
     )
+    part = F.pmod(F.xxhash64("age", "tie"), F.lit(job.parts)).cast("int")
     # All three readers of the texts are in one plan, where they share a single shuffle.
-    texts = rows.groupBy("part")
+    texts = rows.withColumn("part", part).groupBy("part")
 
     def merge(messages: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from job.merge(pa.Table.from_batches(list(messages)))
 
-    counts = texts.applyInArrow(lambda part: job.count_beginnings(part), _COUNTS)
-    repeated = counts.groupBy("part").applyInArrow(lambda part: job.add_counts(part), _COUNTS)
+    counts = texts.applyInArrow(lambda held: job.count_beginnings(held), _COUNTS)
+    repeated = counts.groupBy("part").applyInArrow(lambda sent: job.add_counts(sent), _COUNTS)
     messages = texts.cogroup(repeated.groupBy("part")).applyInArrow(
-        lambda part, replies: job.sort(part, replies), _MESSAGES
+        lambda held, replies: job.sort(held, replies), _MESSAGES
     )
     for _ in range(2):
         messages = messages.groupBy("part").applyInArrow(merge, _MESSAGES)
     cut = texts.cogroup(messages.groupBy("part")).applyInArrow(
-        lambda part, spans: job.cut(part, spans), StructType([*rows.schema[:2], *results])
+        lambda held, spans: job.cut(held, spans), StructType([*rows.schema[:2], *results])
     )
     return _with_text(cut, "text").select("row.*", *results.names)
 
@@ -127,8 +130,8 @@ class _Job:
             rows, data, bounds = self._laid_out(rows)
             for entries, prints in self._repeated(data, bounds, replies):
                 owners = np.searchsorted(bounds, entries["place"], "right") - 1
-                entries["doc_id"] = np.asarray(rows["age"])[owners]
-                entries["part"] = rows["part"][0].as_py()
+                for name in ["age", "tie", "part"]:
+                    entries[name] = np.asarray(rows[name])[owners]
                 messages += self._dealt(Suffixes.cut_from(data, entries), prints)
         return pa.Table.from_batches(messages)
 
@@ -179,7 +182,7 @@ class _Job:
 
     def _laid_out(self, rows: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
         """The rows in an order that does not depend on their arrival, and their bytes."""
-        rows = rows.sort_by([("age", "ascending"), ("text", "ascending")])
+        rows = rows.sort_by([(name, "ascending") for name in ["age", "tie", "text"]])
         return rows, *unpacked(pc.fill_null(rows["text"], ""))
 
     def _sampled(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:

@@ -18,9 +18,11 @@ from ratehouse.llm.arrays import GOLDEN, bounds_of, mix, run_bounds
 # A suffix starts at `place` in the texts of `part`. It stands for the windows that lie within its
 # `reach` bytes to the left and `length` bytes to the right, of which it has `shared` in common
 # with the one before it in its run. Suffixes that begin alike are merged in `ways` places.
+# Texts are ordered by `age` and then `tie`; those that agree in both lie in one part.
 ENTRY = np.dtype(
     [
-        ("doc_id", "<i8"),
+        ("age", "<i8"),
+        ("tie", "<i4"),
         ("part", "<i4"),
         ("place", "<u4"),
         ("ways", "<u4"),
@@ -155,7 +157,7 @@ class Runs:
         right_order, right_common = self.merge()
         left_order = np.argsort(_as_strings(left), kind="stable")
         left_common = _common_with_previous(left[left_order])
-        by_age = np.lexsort((entries["place"], entries["doc_id"]))
+        by_age = np.lexsort((entries["place"], entries["tie"], entries["age"]))
         right_rank, left_rank = np.argsort(right_order)[by_age], np.argsort(left_order)[by_age]
         nearest, farthest = window - entries["length"][by_age], entries["reach"][by_age]
         for distance in range(int(farthest.max(initial=0)) + 1):

@@ -13,7 +13,11 @@ from ratehouse.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 DAILY_QUARANTINE = Table("daily_quarantine", {**DAILY_PAYLOADS, "verdict": "string"}, dated_by="ds")
-RANGE_QUARANTINE = Table("range_quarantine", {**RANGE_PAYLOADS, "verdict": "string"})
+RANGE_QUARANTINE = Table(
+    "range_quarantine",
+    {**RANGE_PAYLOADS, "verdict": "string", "fetched_on": "date"},
+    dated_by="fetched_on",
+)
 
 
 def daily_verdicts(decoded: DataFrame) -> DataFrame:
@@ -39,7 +43,8 @@ def range_verdicts(decoded: DataFrame) -> DataFrame:
 
 def quarantine(warehouse: Warehouse, table: Table, decoded: DataFrame) -> int:
     """Keep each refused answer once, with its body and verdict. Returns how many are new."""
-    refused = warehouse.append_missing(table, decoded.where(~is_ok()), ["fetch_id"])
+    dated = decoded.withColumn("fetched_on", F.col("fetched_at").cast("date"))
+    refused = warehouse.append_missing(table, dated.where(~is_ok()), ["fetch_id"])
     if refused:
         log.warning("Refused %d answers; see %s", refused, warehouse.identifier(table))
     return refused

@@ -269,6 +269,9 @@ def _write_options() -> str:
         "maxRecordsPerFile": 0,
         # By default writes share a work folder, and would commit what a killed one left there.
         "mapreduce.job.application.attempt.id": secrets.randbits(31),
+        # Parquet has checksums of its own, so a mounted folder need not get a second file for each.
+        "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "fs.file.impl.disable.cache": "true",
     }
     listed = ", ".join(f"'{name}' = '{value}'" for name, value in options.items())
     return f"WITH ({listed})"

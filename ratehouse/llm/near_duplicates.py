@@ -6,9 +6,9 @@ the components matter, so links are looked for in two passes, and no bucket is t
 
 1. Every node joins a block around the most central node of its buckets. Comparing each block
    with itself and that node connects nearly all copies in linear time.
-2. Buckets that still span several blocks and components are searched exhaustively, in tiles of
-   signatures. Nodes that are not connected with their centre move into blocks of their own, and
-   texts travel only to the pairs of blocks in which they have a close partner.
+2. Nodes that are not connected with their centre move into blocks of their own. The buckets that
+   still span several components then tell which pairs of blocks have to meet. These compare their
+   signatures first, and a text travels only to where it has a close partner.
 
 The components are thus exactly those of all close and similar pairs.
 """
@@ -32,6 +32,9 @@ from ratehouse.sources.scratch import materialize
 # A node with this many shingles takes the room of one more node in a block.
 _SHINGLES_PER_PLACE = 256
 
+# Whole blocks stand in for a bucket if they are at most this many times as large, and as many.
+_TOLERATED_WASTE = 8
+
 
 def near_duplicate_groups(
     documents: DataFrame,
@@ -61,7 +64,7 @@ def near_duplicate_groups(
     members = _bucket_members(nodes, scheme)
     buckets = Groups(members, ["bucket"])
     blocks = _in_blocks(_with_homes(nodes, members, buckets), ["home"], block_size)
-    candidates = materialize(blocks.join(texts.withColumnRenamed("doc_id", "node"), "node"))
+    candidates = materialize(blocks.join(texts.toDF("node", "text"), "node").distinct())
     rule = _LinkRule(shingle_words, Fraction(similarity).limit_denominator(10**6), scheme)
 
     alone = candidates.withColumn("component_id", F.col("node"))
@@ -167,8 +170,7 @@ def _with_homes(nodes: DataFrame, members: DataFrame, buckets: Groups) -> DataFr
     """
     meetings = F.sum("weight").over(Window.partitionBy("node"))
     ranked = members.withColumn("rank", F.struct(meetings.alias("meetings"), "node"))
-    leaders = ranked.groupBy("bucket").agg(F.max("rank").alias("leader"))
-    offers = buckets.join(members, leaders, "inner").groupBy("node")
+    offers = buckets.with_totals(ranked, leader=F.max("rank")).groupBy("node")
     return offers.agg(F.max("leader")["node"].alias("home")).join(nodes.drop("digest"), "node")
 
 
@@ -201,31 +203,70 @@ def _own_tiles(candidates: DataFrame) -> DataFrame:
 def _crossing_blocks(
     members: DataFrame, buckets: Groups, nodes: DataFrame, scheme: SignatureScheme, size: int
 ) -> DataFrame:
-    """The pairs of blocks with close nodes that share a bucket, but have not met or connected.
+    """Pairs of blocks that cover all close nodes of a bucket which have not met or connected.
 
-    A bucket is cut into slices, those of its largest component last. These need not meet each
-    other, so a mass of connected copies costs only as much as the stragglers around it.
+    A mass of copies fills the same blocks in bucket after bucket, so such a bucket just pairs its
+    blocks. One that holds only a small part of its blocks is searched by itself first.
+    """
+    block_nodes = F.count("*").over(Window.partitionBy("block"))
+    placed = members.join(nodes.drop("signature").withColumn("block_nodes", block_nodes), "node")
+    cells = _unsettled_cells(placed, buckets, size)
+    dense = cells.where("is_dense").select("bucket", "block", "is_firm")
+    paired = dense.where("NOT is_firm").join(dense.toDF("bucket", "other", "_"), "bucket")
+    direct = paired.select(F.least("block", "other"), F.greatest("block", "other"))
+    sparse = placed.join(cells.where("NOT is_dense"), ["bucket", "block"])
+    return _close_blocks(sparse, nodes, scheme).union(direct).distinct()
+
+
+def _unsettled_cells(placed: DataFrame, buckets: Groups, size: int) -> DataFrame:
+    """One row per block of each bucket that may still hold a link.
+
+    A cell ``is_firm`` if it lies wholly in the bucket's main component. Firm cells need not meet
+    each other, so connected copies cost only as much as the stragglers around them. ``loose`` and
+    ``firm`` count the slices of ``size`` nodes that the bucket's two kinds of cell fill.
     """
-    placed = members.join(nodes.drop("signature"), "node")
-    extent = [F.min("met_in").alias("low"), F.max("met_in").alias("high")]
-    unsettled = (
-        placed.groupBy("bucket", "component_id")
-        .agg(F.count("*").alias("size"), *extent)
-        .groupBy("bucket")
-        .agg(
-            F.max(F.struct("size", "component_id"))["component_id"].alias("largest"),
-            F.ceil((F.sum("size") - F.max("size")) / size).alias("loose"),
-            F.ceil(F.max("size") / size).alias("firm"),
-            (F.min("low") < F.max("high")).alias("is_spread"),
+    extent = [end(name) for name in ["component_id", "met_in"] for end in [F.min, F.max]]
+    cells = materialize(
+        placed.groupBy("bucket", "block", "block_nodes")
+        .agg(F.count("*"), *extent)
+        .toDF("bucket", "block", "block_nodes", "nodes", "least", "most", "first_met", "last_met")
+    )
+    only_component, nodes = F.when(F.col("least") == F.col("most"), F.col("least")), F.col("nodes")
+    spanning = buckets.with_totals(
+        cells,
+        main=F.max(F.struct(F.isnotnull(only_component), nodes, only_component.alias("id"))),
+        **{f"bucket_{name}": F.min(name) for name in ["least", "first_met"]},
+        **{f"bucket_{name}": F.max(name) for name in ["most", "last_met"]},
+    ).where("bucket_least < bucket_most AND bucket_first_met < bucket_last_met")
+    is_firm = F.coalesce(only_component == F.col("main.id"), F.lit(False))
+    counted = buckets.with_totals(
+        spanning.withColumn("is_firm", is_firm),
+        in_bucket=F.sum(nodes),
+        in_firm=F.sum(nodes * F.col("is_firm").cast("int")),
+        in_blocks=F.sum("block_nodes"),
+        blocks=F.count("*"),
+    )
+    held, in_firm = F.col("in_bucket"), F.col("in_firm")
+    waste = F.greatest(F.col("in_blocks") / held, F.col("blocks") / F.ceil(held / size))
+    return materialize(
+        counted.select(
+            "bucket",
+            "block",
+            "is_firm",
+            (waste <= _TOLERATED_WASTE).alias("is_dense"),
+            F.ceil((held - in_firm) / size).alias("loose"),
+            F.ceil(in_firm / size).alias("firm"),
         )
-        .where(F.col("is_spread") & (F.col("loose") > 0))
     )
-    is_firm, loose, firm = F.col("component_id") == F.col("largest"), F.col("loose"), F.col("firm")
+
+
+def _close_blocks(members: DataFrame, nodes: DataFrame, scheme: SignatureScheme) -> DataFrame:
+    """Compare each loose slice of a bucket with all its slices, and name the blocks that match."""
+    is_firm, loose, firm = F.col("is_firm"), F.col("loose"), F.col("firm")
     own = F.when(is_firm, loose + _slice_among(firm)).otherwise(_slice_among(loose))
     others = F.sequence(F.lit(0), F.when(is_firm, loose).otherwise(loose + firm) - 1)
     meetings = (
-        buckets.join(placed, materialize(unsettled), "inner")
-        .join(nodes.select("node", "signature"), "node")
+        members.join(nodes.select("node", "signature"), "node")
         .withColumns({"slice": own, "other": F.explode(others)})
         .withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
         .select("bucket", "low", "high", "slice", *nodes.columns)
@@ -237,7 +278,7 @@ def _crossing_blocks(
         return pa.table({"first": first, "second": second})
 
     tiles = meetings.groupBy("bucket", "low", "high")
-    return tiles.applyInArrow(search, "first bigint, second bigint").distinct()
+    return tiles.applyInArrow(search, "first bigint, second bigint")
 
 
 def _crossing_tiles(pairs: DataFrame, nodes: DataFrame, scheme: SignatureScheme) -> DataFrame:

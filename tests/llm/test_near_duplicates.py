@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from ratehouse.llm import plain_sql, queries
+from ratehouse.llm import near_duplicates, plain_sql, queries
 from ratehouse.llm.frames import text_bytes
 from ratehouse.llm.minhash import SignatureScheme, sketch
 from ratehouse.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -41,9 +41,12 @@ def test_on_the_sample_documents(spark, sample_dir):
     assert_same_table(groups, run_sql(sample_dir, plain_sql.SHINGLE_COMPONENTS))
 
 
-@pytest.mark.parametrize("width, percent, block_size", [(3, 85, 8), (5, 80, 1_024)])
-def test_crowds_and_chains_lose_no_link(spark, setting, width, percent, block_size):
-    setting(GROUP_ROWS_SETTING, 8 * block_size)
+@pytest.mark.parametrize(
+    "width, percent, size, waste", [(3, 85, 8, 0), (3, 85, 16, 10**6), (5, 80, 1_024, 8)]
+)
+def test_crowds_and_chains_lose_no_link(spark, setting, monkeypatch, width, percent, size, waste):
+    setting(GROUP_ROWS_SETTING, 8 * size)
+    monkeypatch.setattr(near_duplicates, "_TOLERATED_WASTE", waste)
     chance, original, chain = random.Random(2), prose(1, 120), [prose(2, 120)]
     for _ in range(40):
         chain.append(edited(chain[-1], 2, chance))
@@ -57,7 +60,7 @@ def test_crowds_and_chains_lose_no_link(spark, setting, width, percent, block_si
     ]
     chance.shuffle(texts)
     corpus = documents(spark, list(enumerate(texts)))
-    groups = near_duplicate_groups(corpus, width, percent / 100, block_size=block_size)
+    groups = near_duplicate_groups(corpus, width, percent / 100, block_size=size)
     assert tuples(groups) == by_all_pairs(texts, width, percent)
 
 

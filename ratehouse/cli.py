@@ -127,6 +127,8 @@ def _build(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _check(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Check the stored models without a rebuild, and list the currencies they have left behind."""
+    if not warehouse.exists(RATES_TABLE) and not warehouse.exists(DAILY_MART):
+        raise SystemExit(f"{warehouse.root} has nothing to check")
     _deliver(check_stored(warehouse).where(F.col("status") != CURRENT), options)
 
 

@@ -1,11 +1,13 @@
 """A catalog database of Parquet tables under one folder."""
 
 import json
+import logging
 import re
 import secrets
 from collections.abc import Callable, Collection, Sequence
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from ratehouse.session import default_within, set_default
 from ratehouse.sources import files
 from ratehouse.sources.tables import Partition, Table
 
+log = logging.getLogger(__name__)
+
 # Spark's default is a task for each partition folder, which costs more than listing it.
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -48,9 +52,11 @@ class Warehouse:
         self._tables, self._views = map(self._stored_definitions, ["tables", "views"])
         for name in self._tables:
             self._register_table(name)
-        for name in self._views:
-            if self.source_of(name) in self._tables:
-                self._register_view(name, **self._views[name])
+        for name, view in self._views.items():
+            try:
+                self._register_view(name, **view)
+            except AnalysisException:
+                log.warning("The view %s lacks its source %s", name, view["source"])
 
     def exists(self, table: Table) -> bool:
         """Whether the table has been created."""
@@ -65,7 +71,7 @@ class Warehouse:
         """Create, or replace, a view of some expressions on ``source`` and return it.
 
         ``source`` names a table of the warehouse, or another that the catalog can find. A view
-        on such an outside table comes back in a later session only through a lasting metastore.
+        on such an outside table comes back only in those later sessions that can find it too.
         """
         bare = source.removeprefix(f"{self.database}.")
         view = {"columns": list(columns), "source": bare if bare in self._tables else source}

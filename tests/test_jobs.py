@@ -182,6 +182,8 @@ def test_each_command_finds_the_stored_tables_in_a_fresh_catalog(spark, warehous
     data_dir = write_inputs(tmp_path, daily_payloads=ANSWERS, range_payloads=REQUESTS[3:])
     with pytest.raises(SystemExit, match="no marts"):
         run("tile", "evolution")
+    with pytest.raises(SystemExit, match="nothing to check"):
+        run("check")
     run("daily", "--inputs", data_dir)
     run("backfill", "--inputs", data_dir)
     assert tuples(shown("check"), "target_currency", "status") == [("X", "missing")]

@@ -94,6 +94,16 @@ def test_names_show_the_declared_columns_and_prune_by_date(spark, new_warehouse)
             assert re.search(rf"PartitionFilters: \[[^]]*date#\d+ {condition} 2024-03-11", plan)
 
 
+def test_a_view_on_an_outside_table_comes_back_while_that_exists(spark, warehouse, new_warehouse):
+    outside = new_warehouse(MARCH).identifier(RATES_TABLE)
+    warehouse.create_view("rates", ["rate"], outside)
+    again = Warehouse(spark, warehouse.root, f"{warehouse.database}_again")
+    assert tuples(again.named("rates")) == [(4.0,)]
+    spark.sql(f"DROP TABLE {outside}")
+    later = Warehouse(spark, warehouse.root, f"{warehouse.database}_later")
+    assert not spark.catalog.tableExists(f"{later.database}.rates")
+
+
 def test_replacing_some_dates_empties_those_without_new_rows(spark, new_warehouse):
     warehouse = new_warehouse(JANUARY + MARCH)
     days = [day(0), day(70), day(71)]

@@ -5,7 +5,7 @@ neighbours gives those two back (Berglund and van der Merwe, "Formalizing BPE To
 2023). So the encoder tries the longest piece that fits its left neighbour, and steps back when it
 is stuck. Each prefix has one valid encoding, so a position that failed once is never tried again.
 
-The `sentencepiece` package only reads the model file.
+The `sentencepiece` package only reads the model file, and confirms that it is of this type.
 """
 
 import math
@@ -27,6 +27,9 @@ from ratehouse.sources import files
 # How pieces spell a space.
 SPACE = "▁"
 
+# A text that models of other types would hardly split the way merging does.
+_PROBE = "Unbelievably overinternationalised thermodynamicists misinterpret thesesentences"
+
 # Pairs of pieces whose compatibility a task remembers.
 _REMEMBERED_PAIRS = 2**18
 
@@ -96,6 +99,8 @@ class PieceModel:
                 self.ids[text], self.scores[text] = number, source.get_score(number)
                 self._has_space[number] = text.startswith(" ")
         self._surfaces = pa.array(surfaces, pa.binary())
+        if list(map(self.ids.get, self.merged(f" {_PROBE}"))) != source.encode(_PROBE):
+            raise ValueError("only models that merge pairs of pieces are supported")
 
     def merged(self, text: str) -> list[str]:
         """Merge characters into pieces: always the pair with the best score, leftmost first."""

@@ -36,6 +36,9 @@ _AXIS_COMPONENTS = 1_024
 # Added to epsilon, so that rounding never prunes a pair.
 _SLACK = 1e-7
 
+# The two halves of the 128-bit hash that tells distinct vectors apart.
+_DIGEST = ["hash", "check"]
+
 
 def embedding_groups(
     embeddings: DataFrame, cosine: float = 0.93, axes: int = 8, block_size: int = 4_096
@@ -45,6 +48,7 @@ def embedding_groups(
     Two rows are linked if they agree in ``label`` and in the length of ``embedding``, and their
     cosine is at least ``cosine``. ``component_id`` is the least id reachable by links, and that
     vector is ``kept``. Equal vectors are joined once, and link with each other, also under one id.
+    Different vectors under one id count their own links, and share a component.
 
     A row links with nothing if its id or label is null, or if its vector is null, zero or holds
     a null or non-finite component. A row without an id has no component, and is kept.
@@ -57,14 +61,14 @@ def embedding_groups(
     rows = embeddings.select(
         F.col("vec_id").cast("bigint"),
         (is_usable & F.isnotnull("label") & F.isnotnull("vec_id")).alias("can_link"),
-        *(F.xxhash64(F.lit(half), group, vector).alias(half) for half in ["hash", "check"]),
+        *(F.xxhash64(F.lit(half), group, vector).alias(half) for half in _DIGEST),
         group.alias("group"),
         vector.alias("vector"),
     )
     members = rows.where("can_link")
     alike = [F.first(name).alias(name) for name in ["group", "vector"]]
     copies = [F.min("vec_id").alias("node"), F.count("*").alias("copies")]
-    nodes = materialize(members.groupBy("hash", "check").agg(*copies, *alike))
+    nodes = materialize(members.groupBy(*_DIGEST).agg(*copies, *alike))
 
     epsilon = math.sqrt(2 - 2 * cosine) + _SLACK
     sequence = _in_grid_order(nodes, epsilon, axes, block_size)
@@ -72,15 +76,15 @@ def embedding_groups(
     found = materialize(_join_blocks(sequence, pairs, cosine, epsilon))
     links = found.where(F.col("node") != F.col("root")).select("node", "root").toDF("left", "right")
     results = (
-        nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        nodes.join(found.groupBy(*_DIGEST).agg(F.sum("links").alias("links")), _DIGEST, "left")
         .join(smallest_reachable(links), "node", "left")
         .withColumn("n_links", F.zeroifnull("links") + F.col("copies") - 1)
         .withColumn("component_id", F.coalesce("component_id", "node"))
-        .select("hash", "check", "n_links", "component_id")
+        .select(*_DIGEST, "n_links", "component_id")
     )
-    ids = materialize(members.select("vec_id", "hash", "check"))
+    ids = materialize(members.select("vec_id", *_DIGEST))
     return (
-        Groups(ids, ["hash", "check"])
+        Groups(ids, _DIGEST)
         .join(ids, results, "inner")
         .select("vec_id", "n_links", "component_id")
         .union(rows.where(~F.col("can_link")).select("vec_id", F.lit(0), "vec_id"))
@@ -148,7 +152,7 @@ def _in_grid_order(nodes: DataFrame, epsilon: float, axes: int, block_size: int)
         return listed(points.ravel(), np.arange(len(points) + 1) * axes)
 
     point = apply_kernel(F.col("vector"), lambda: project, "array<double>").alias("point")
-    placed = nodes.select("node", "copies", "group", "vector", point)
+    placed = nodes.select(*_DIGEST, "node", "copies", "group", "vector", point)
     cell = F.array(*(F.floor(F.col("point")[axis] / epsilon) for axis in range(axes)))
     ranked = number_rows(placed, ["group", cell, "point", "node"], "rank")
     return ranked.withColumn("block", F.expr(f"(rank - 1) div {block_size}"))
@@ -198,12 +202,14 @@ def _join_blocks(sequence: DataFrame, pairs: DataFrame, cosine: float, epsilon:
                 links[other] += copies[one] @ is_linked
                 left, right = np.nonzero(is_linked & (roots[one, None] != roots[other]))
                 roots = least_connected(size, roots[one][left], roots[other][right])[roots]
-        found = pa.table({"node": tile["node"], "links": links, "root": tile["node"].take(roots)})
+        names = {name: tile[name] for name in [*_DIGEST, "node"]}
+        found = pa.table({**names, "links": links, "root": tile["node"].take(roots)})
         return found.filter(links > 0)
 
     sides = pairs.withColumn("block", F.explode(F.array_distinct(F.array("first", "second"))))
     tiles = sides.join(sequence, "block").groupBy("first", "second", "group")
-    return tiles.applyInArrow(join, "node bigint, links bigint, root bigint")
+    schema = "hash bigint, check bigint, node bigint, links bigint, root bigint"
+    return tiles.applyInArrow(join, schema)
 
 
 def _units(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -68,5 +68,13 @@ def test_lengths_magnitudes_and_ids(spark):
     ]
 
 
+def test_different_vectors_under_one_id_count_their_own_links(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, [0.0, 1.0], 0), (1, [-1.0, 0.0], 0)]
+    rows += [(2, [1.0, 0.1], 0), (3, [0.1, 1.0], 0), (4, [0.2, 1.0], 0)]
+    found = grid_join.embedding_groups(vectors(spark, rows))
+    assert tuples(found, "vec_id", "n_links") == [(1, 0), (1, 1), (1, 2), (2, 1), (3, 2), (4, 2)]
+    assert set(tuples(found, "component_id")) == {(1,)}
+
+
 def test_no_vectors(spark):
     assert grid_join.embedding_groups(vectors(spark, [])).isEmpty()

@@ -15,6 +15,14 @@ from ratehouse.sources.files import read_bytes
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_texts
 from tests.support import tuples
 
+# Protocol buffer fields, made up for the test, that override a model file's own when appended.
+CHANGED_SETTINGS = {
+    "unigram": b"\x12\x02\x18\x01",
+    "characters": b"\x12\x02\x18\x04",
+    "no leading space": b"\x1a\x02\x18\x00",
+    "collapsed spaces": b"\x1a\x02\x20\x01",
+}
+
 
 @pytest.fixture(scope="module")
 def path():
@@ -77,6 +85,12 @@ def test_odd_rows_go_there_and_back(spark, path, library):
         assert ids == library.encode(text or "") and decoded == library.decode(ids)
 
 
+@pytest.mark.parametrize("change", CHANGED_SETTINGS)
+def test_models_of_other_kinds_are_refused(spark, path, change):
+    with pytest.raises(ValueError, match="supported"):
+        pieces.PieceModel(read_bytes(spark, path) + CHANGED_SETTINGS[change])
+
+
 def test_missing_and_foreign_ids(spark, path, library):
     rows = spark.createDataFrame([(None,), ([None, -5, 10**6],)], "ids array<int>")
     unknown = library.decode([0] * 3)

@@ -4,6 +4,7 @@ Requests take turns in the order they were fetched, and each sees what the earli
 No loop is needed for that: a missing key simply goes to the first request that quotes it.
 """
 
+import datetime
 import logging
 from dataclasses import dataclass
 
@@ -40,11 +41,16 @@ class Backfill:
 
 
 def plan_backfill(decoded: DataFrame, stored: DataFrame) -> Backfill:
-    """Work out what decoded requests would add to the ``stored`` rates, without adding it."""
+    """Work out what decoded requests would add to the ``stored`` rates, without adding it.
+
+    ``stored`` is read now, so the plan stays the same once its rows have been appended.
+    """
     first_quotes = first_by(range_quotes(decoded, *FETCH_ORDER), LOAD_KEY, FETCH_ORDER)
     with cached(stored_keys(stored)) as keys:
         rows = materialize(first_quotes.join(keys, LOAD_KEY, "anti").select(*RATES, "fetch_id"))
-        return Backfill(rows, materialize(_metrics(decoded, keys, rows)))
+        # One count per date, so the calendar bounds what is collected and later broadcast.
+        at_start = keys.groupBy("date").agg(F.count("*").alias("at_start")).toArrow()
+    return Backfill(rows, _metrics(decoded, decoded.sparkSession.createDataFrame(at_start), rows))
 
 
 def run_backfill(
@@ -60,10 +66,9 @@ def run_backfill(
         quarantine(warehouse, RANGE_QUARANTINE, decoded)
         stored = warehouse.read_dates_of(RATES_TABLE, range_days(decoded))
         plan = plan_backfill(decoded, stored)
-    if not plan.rows.isEmpty():
-        warehouse.append(RATES_TABLE, plan.rows)
-    _report(warehouse, plan.metrics)
-    return plan
+        if not plan.rows.isEmpty():
+            warehouse.append(RATES_TABLE, plan.rows)
+        return Backfill(plan.rows, _logged(warehouse, plan.metrics))
 
 
 def key_collisions(decoded: DataFrame, stored: DataFrame) -> DataFrame:
@@ -96,16 +101,18 @@ def _asking_for(requests: DataFrame, start: str | None, end: str | None) -> Data
     return with_bounds(requests).where((F.col("start_date") == first) & has_end)
 
 
-def _report(warehouse: Warehouse, metrics: DataFrame) -> None:
-    totals = Observation()
+def _logged(warehouse: Warehouse, metrics: DataFrame) -> DataFrame:
+    """Compute the metrics straight into the log, and return this run's rows of it."""
+    totals, run_at = Observation(), F.lit(datetime.datetime.now(datetime.timezone.utc))
     observed = metrics.observe(totals, *(F.sum(name).alias(name) for name in _FIGURES))
-    if warehouse.append(BACKFILL_LOG, observed.withColumn("run_at", F.current_timestamp())):
+    if warehouse.append(BACKFILL_LOG, observed.withColumn("run_at", run_at)):
         log.info("Backfilled %s; see %s", totals.get, warehouse.identifier(BACKFILL_LOG))
     else:
         log.warning("No valid request was waiting")
+    return warehouse.read(BACKFILL_LOG).where(F.col("run_at") == run_at).drop("run_at")
 
 
-def _metrics(decoded: DataFrame, keys: DataFrame, new_rows: DataFrame) -> DataFrame:
+def _metrics(decoded: DataFrame, at_start: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Rows built, keys found on the request's dates before its turn, and rows inserted."""
     built = (
         range_days(decoded, *FETCH_ORDER)
@@ -113,9 +120,7 @@ def _metrics(decoded: DataFrame, keys: DataFrame, new_rows: DataFrame) -> DataFr
         .where(F.col("rows_built") > 0)
     )
     inserted = new_rows.groupBy("fetch_id", "date").agg(F.count("*").alias("rows_inserted"))
-    at_start = keys.groupBy("date").agg(F.count("*").alias("at_start"))
     turns = built.join(inserted, ["fetch_id", "date"], "left")
-    # The broadcast side has one count per date, so the calendar bounds it.
     turns = turns.join(F.broadcast(at_start), "date", "left").fillna(0)
     totals = (
         Groups(built, ["date"])

@@ -114,8 +114,11 @@ def test_running_a_backfill_again_completes_it(spark, warehouse):
     run_backfill(warehouse, requests)
     complete = tuples(warehouse.read(RATES_TABLE))
     restarted = stop_amid_the_commit(warehouse, RATES_TABLE)
-    assert run_backfill(restarted, requests).rows.count() == 2
-    assert run_backfill(restarted, requests).rows.isEmpty()
+    second, third = run_backfill(restarted, requests), run_backfill(restarted, requests)
+    assert second.rows.count() == 2
+    assert third.rows.isEmpty()
+    for run, inserted in [(second, 2), (third, 0)]:
+        assert tuples(run.metrics.groupBy().sum("rows_inserted")) == [(inserted,)]
     assert tuples(restarted.read(RATES_TABLE)) == complete
 
 

@@ -88,8 +88,8 @@ def betas(
 def strength_index(rates: DataFrame) -> DataFrame:
     """Each base's value against all its targets, chained from 100 by the median weekday ratio."""
     ratio = F.col("rate") / F.col("previous_rate")
-    ratios = changes(weekday_histories(rates)).withColumn("ratio", ratio)
-    days = Groups(rates, ["base_currency", "date"])
+    by_pair, days = Groups.by_each(rates, PAIR, ["base_currency", "date"])
+    ratios = changes(weekday_histories(rates, by_pair)).withColumn("ratio", ratio)
     steps = days.median(ratios, "ratio").withColumnsRenamed({"size": "pairs", "median": "step"})
     so_far = Window.partitionBy("base_currency").orderBy("date")
     return steps.withColumn("strength", 100 * F.product("step").over(so_far))
@@ -103,11 +103,13 @@ def _beside_benchmark(rates: DataFrame, benchmark: str) -> DataFrame:
     """
     both_dates = F.unix_date("date") * 2**32 + F.unix_date("previous_date")
     moves = F.map_from_entries(F.collect_list(F.struct(both_dates, "change")))
-    pairs = clipped_changes(weekday_histories(rates)).groupBy(*PAIR).agg(moves.alias("moves"))
+    by_pair, by_base = Groups.by_each(rates, PAIR, ["base_currency"])
+    histories = weekday_histories(rates, by_pair)
+    pairs = clipped_changes(histories).groupBy(*PAIR).agg(moves.alias("moves"))
     is_benchmark = F.col("target_currency") == benchmark
     leads = pairs.where(is_benchmark).select("base_currency", F.col("moves").alias("leads"))
     side_by_side = F.map_zip_with(
         "moves", "leads", lambda _, own, lead: F.struct(own.alias("change"), lead.alias("lead"))
     )
-    joined = Groups(rates, ["base_currency"]).join(pairs.where(~is_benchmark), leads, "inner")
+    joined = by_base.join(pairs.where(~is_benchmark), leads, "inner")
     return joined.select(*PAIR, F.inline(F.map_values(side_by_side))).dropna()

@@ -31,19 +31,22 @@ def daily_rates(rates: DataFrame) -> DataFrame:
     return lowest_rates(usable(rates))
 
 
-def thinned_rates(rates: DataFrame) -> DataFrame:
-    """The usable rows, but only the daily rates of pairs with more rows than a task should get."""
-    return Groups(rates, PAIR).thinned(usable(rates), lowest_rates)
+def thinned_rates(rates: DataFrame, by_pair: Groups | None = None) -> DataFrame:
+    """The usable rows, but only the daily rates of pairs with more rows than a task should get.
 
+    A caller that has sized the rates ``by_pair`` already saves a scan by passing that on.
+    """
+    return (by_pair or Groups(rates, PAIR)).thinned(usable(rates), lowest_rates)
 
-def pair_histories(rates: DataFrame) -> DataFrame:
+
+def pair_histories(rates: DataFrame, by_pair: Groups | None = None) -> DataFrame:
     """`daily_rates` distributed by pair, so that no later step per pair has to shuffle again."""
-    return lowest_rates(thinned_rates(rates).repartition(*PAIR))
+    return lowest_rates(thinned_rates(rates, by_pair).repartition(*PAIR))
 
 
-def weekday_histories(rates: DataFrame) -> DataFrame:
+def weekday_histories(rates: DataFrame, by_pair: Groups | None = None) -> DataFrame:
     """`pair_histories` without the weekends, on which daily loads only repeat Friday's rates."""
-    return pair_histories(rates).where(is_weekday("date"))
+    return pair_histories(rates, by_pair).where(is_weekday("date"))
 
 
 def by_date() -> WindowSpec:

@@ -10,7 +10,7 @@ import operator
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import among_dates
@@ -20,7 +20,7 @@ from ratehouse.operators.ordering import (
     sum_before,
     with_summary,
 )
-from ratehouse.operators.rows import Order
+from ratehouse.operators.rows import Order, cached
 from ratehouse.session import group_rows, shuffle_partitions
 from ratehouse.sources.scratch import materialize
 
@@ -39,9 +39,17 @@ class Groups:
     plan: every operation returns the same rows whichever keys count as oversized.
     """
 
-    def __init__(self, sized_by: DataFrame, keys: Sequence[str]):
+    def __init__(self, sized_by: DataFrame, keys: Sequence[str], *, is_sampled: bool = False):
         self.keys = list(keys)
-        self._task_rows, self._is_oversized = _find_oversized(sized_by, self.keys)
+        sample = sized_by if is_sampled else _sampled(sized_by.select(*keys))
+        self._task_rows, self._is_oversized = _find_oversized(sample, self.keys)
+
+    @classmethod
+    def by_each(cls, sized_by: DataFrame, *key_lists: Sequence[str]) -> list["Groups"]:
+        """The groups by each of several lists of keys, from a single scan."""
+        columns = dict.fromkeys(key for keys in key_lists for key in keys)
+        with cached(_sampled(sized_by.select(*columns))) as sample:
+            return [cls(sample, keys, is_sampled=True) for keys in key_lists]
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The rows of ordinary groups, and those of oversized groups if there are any."""
@@ -162,16 +170,24 @@ def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
     return rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
 
 
-def _find_oversized(rows: DataFrame, keys: list[str]) -> tuple[int, Column | None]:
+def _sampled(rows: DataFrame) -> DataFrame:
+    return rows.sample(_sampled_share(rows.sparkSession), seed=0)
+
+
+def _sampled_share(spark: SparkSession) -> float:
+    return min(1.0, _ESTIMATE_ROWS / group_rows(spark))
+
+
+def _find_oversized(sample: DataFrame, keys: list[str]) -> tuple[int, Column | None]:
     """A task's share of the rows, and a filter for the keys that are estimated to exceed it.
 
     The sample serves only this estimate; no result is computed from it. At most one key per
     shuffle partition can exceed an even share, which bounds all that is collected or broadcast.
     """
-    floor, tasks = group_rows(rows.sparkSession), shuffle_partitions(rows.sparkSession)
-    fraction = min(1.0, _ESTIMATE_ROWS / floor)
-    size, table = (F.count("*") / fraction).alias("_size"), Observation()
-    probe = rows.select(*keys).sample(fraction, seed=0).observe(table, size)
+    spark = sample.sparkSession
+    floor, tasks = group_rows(spark), shuffle_partitions(spark)
+    size, table = (F.count("*") / _sampled_share(spark)).alias("_size"), Observation()
+    probe = sample.select(*keys).observe(table, size)
     key_hash = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in probe.schema))
     sizes = probe.groupBy(*keys).agg(size, key_hash.alias("_hash"))
     largest = sizes.where(F.col("_size") > floor).orderBy(F.desc("_size")).take(tasks)

@@ -43,6 +43,22 @@ def test_only_keys_above_a_tasks_share_are_oversized(groups, rows):
     assert ordinary.count() == 100
 
 
+def test_several_groupings_are_sized_by_one_scan(spark, small_tasks, rows):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    key_lists = [["key"], ["value", "key"]]
+    groupings = Groups.by_each(rows.mapInArrow(count, rows.schema), *key_lists)
+    assert scanned.value == rows.count()
+    for keys, groups in zip(key_lists, groupings):
+        expected = Groups(rows, keys).split(rows)[1]
+        assert tuples(groups.split(rows)[1], "id") == tuples(expected, "id")
+
+
 def test_small_tables_have_no_oversized_groups(rows):
     assert Groups(rows, ["key"]).split(rows) == (rows, None)
 

@@ -133,12 +133,14 @@ class Shard:
     @classmethod
     def from_bytes(cls, content: bytes) -> "Shard":
         """Read what `to_bytes` wrote."""
-        return cls(**np.load(io.BytesIO(content)))
+        stored = dict(np.load(io.BytesIO(content)))
+        return cls(vectors=stored.pop("vectors").astype(np.float64), **stored)
 
     def to_bytes(self) -> bytes:
-        """The shard as a NumPy archive."""
-        archive = io.BytesIO()
-        np.savez(archive, **vars(self))
+        """The shard as a NumPy archive, with the narrowest type that holds its components."""
+        archive, greatest = io.BytesIO(), np.abs(self.vectors).max(initial=0)
+        fitting = (kind for kind in [np.int8, np.int16, np.int32] if greatest <= np.iinfo(kind).max)
+        np.savez(archive, **vars(self) | {"vectors": self.vectors.astype(next(fitting, float))})
         return archive.getvalue()
 
     def top(self, query: np.ndarray, k: int, skipped: int | None) -> tuple[np.ndarray, np.ndarray]:

@@ -49,6 +49,16 @@ def test_a_query_stops_as_soon_as_it_has_proof():
     assert len(members) <= 160 and read < 0.25 * len(shard.postings)
 
 
+@pytest.mark.parametrize("bits, size", [(7, 1), (15, 2), (31, 4), (100, 8)])
+def test_stored_components_are_narrow_and_exact(bits, size):
+    points = np.zeros((100, 1_000))
+    for excess in [1, 0]:
+        points[:2, 0] = np.array([1.0, -1.0]) * (2.0**bits - 1 + excess)
+        content = Shard.of(np.arange(100), points).to_bytes()
+        np.testing.assert_array_equal(Shard.from_bytes(content).vectors, points, strict=True)
+    assert len(content) // points.size == size
+
+
 def test_fewer_rows_than_wanted(spark):
     table = vectors(spark, [(1, [1.0], 0), (2, [-1.0], None)])
     assert tuples(search(build_index(table), asking(table, [1]))) == [(1, 1, 2, -(1024**2))]

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from ratehouse.models import marts
 from ratehouse.models.marts import CURRENCY_MART, DAILY_MART
+from ratehouse.operators.quarters import QuarterlyGroups
 from ratehouse.sources.tables import RATES_TABLE
 from ratehouse.sources.warehouse import Warehouse
 
@@ -21,7 +22,9 @@ def create_staging_view(warehouse: Warehouse, source: str | None = None) -> Data
 
 def build_daily_mart(warehouse: Warehouse, staged: DataFrame) -> int:
     """Replace the daily mart and return its number of rows."""
-    return warehouse.replace(DAILY_MART, marts.with_rolling_average(staged))
+    targets = QuarterlyGroups(staged, ["target_currency"])
+    averaged = marts.with_rolling_average(staged, targets)
+    return warehouse.replace(DAILY_MART, averaged, gather=not targets.keeps_dates_together)
 
 
 def build_currency_mart(warehouse: Warehouse, staged: DataFrame) -> int:

@@ -10,7 +10,7 @@ import operator
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import among_dates
@@ -20,13 +20,16 @@ from ratehouse.operators.ordering import (
     sum_before,
     with_summary,
 )
-from ratehouse.operators.rows import Order, cached
+from ratehouse.operators.rows import Order, cached, spread_by, tasks_needed
 from ratehouse.session import group_rows, shuffle_partitions
 from ratehouse.sources.scratch import materialize
 
 # Rows that a group at the size limit is expected to contribute to the estimate of its size.
 _ESTIMATE_ROWS = 200
 
+# How many of the largest keys can be named in a plan, unless a shuffle has more partitions.
+_NAMED_KEYS = 1000
+
 # An aggregation by keys that include those of the groups.
 Aggregate = Callable[[DataFrame], DataFrame]
 
@@ -37,18 +40,21 @@ class Groups:
     ``sized_by`` is scanned when the object is made. It can be the rows to be processed, or any
     table that is cheaper to read and whose groups are at least as large. Sizes only choose the
     plan: every operation returns the same rows whichever keys count as oversized.
+    ``size`` is the estimated number of its rows, or 0 if a single task may take them all.
     """
 
     def __init__(self, sized_by: DataFrame, keys: Sequence[str], *, is_sampled: bool = False):
         self.keys = list(keys)
-        sample = sized_by if is_sampled else _sampled(sized_by.select(*keys))
-        self._task_rows, self._is_oversized = _find_oversized(sample, self.keys)
+        sample = sized_by if is_sampled else sampled(sized_by.select(*keys))
+        self.size, self._task_rows, oversized = _find_oversized(sample, self.keys)
+        self._oversized_rows = int(sum(group["_size"] for group in oversized))
+        self._is_oversized = _is_one_of(oversized, sample, self.keys) if oversized else None
 
     @classmethod
     def by_each(cls, sized_by: DataFrame, *key_lists: Sequence[str]) -> list["Groups"]:
         """The groups by each of several lists of keys, from a single scan."""
         columns = dict.fromkeys(key for keys in key_lists for key in keys)
-        with cached(_sampled(sized_by.select(*columns))) as sample:
+        with cached(sampled(sized_by.select(*columns))) as sample:
             return [cls(sample, keys, is_sampled=True) for keys in key_lists]
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
@@ -57,6 +63,10 @@ class Groups:
             return rows, None
         return rows.where(~self._is_oversized.eqNullSafe(True)), rows.where(self._is_oversized)
 
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Prepare rows of ordinary groups for a step by the keys, in tasks of a bounded size."""
+        return spread_by(rows, self.keys, self.size)
+
     def thinned(self, rows: DataFrame, aggregate: Aggregate) -> DataFrame:
         """The rows, with those of oversized groups replaced by their ``aggregate``."""
         ordinary, oversized = self.split(rows)
@@ -98,10 +108,10 @@ class Groups:
         """Number the rows of each group from 1."""
         ordinary, oversized = self.split(rows)
         number = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*order))
-        result = ordinary.withColumn(name, number.cast("bigint"))
+        result = self.spread(ordinary).withColumn(name, number.cast("bigint"))
         if oversized is None:
             return result
-        return result.unionByName(number_large_groups(oversized, self.keys, order, name))
+        return result.unionByName(self._number_oversized(oversized, order, name))
 
     def with_total_before(self, rows: DataFrame, order: Order, value: str, name: str) -> DataFrame:
         """Add the sum of ``value`` over the earlier rows of the group, 0 on its first row."""
@@ -122,18 +132,20 @@ class Groups:
         ordinary, oversized = self.split(rows)
         if oversized is None:
             window = Window.partitionBy(*self.keys).orderBy(*order)
-            return rows.withColumns({name: over(window) for name, over in columns.items()})
+            trailing = {name: over(window) for name, over in columns.items()}
+            return self.spread(rows).withColumns(trailing)
         block_rows = max(self._task_rows // 4, reach, 1)
         own_block = F.expr(f"(_number - 1) div {block_rows}")
         last_block = F.expr(f"(_number - 1 + {reach}) div {block_rows}")
         blocks = (
-            number_large_groups(oversized, self.keys, order, "_number")
+            self._number_oversized(oversized, order, "_number")
             .withColumn("_block", F.explode(F.sequence(own_block, last_block)))
             .unionByName(ordinary, allowMissingColumns=True)
         )
         window = Window.partitionBy(*self.keys, "_block").orderBy(*order, "_number")
         return (
-            blocks.withColumns({name: over(window) for name, over in columns.items()})
+            spread_by(blocks, [*self.keys, "_block"], self.size)
+            .withColumns({name: over(window) for name, over in columns.items()})
             .where(F.col("_block").eqNullSafe(own_block))
             .drop("_block", "_number")
         )
@@ -164,13 +176,17 @@ class Groups:
         middle = numbered.where((F.col("_number") * 2.0 - F.col("size")).between(0, 2))
         return middle.groupBy(*self.keys, "size").agg(F.avg(value).alias("median"))
 
+    def _number_oversized(self, oversized: DataFrame, order: Order, name: str) -> DataFrame:
+        return number_large_groups(oversized, self.keys, order, name, self._oversized_rows)
+
 
 def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
     """The exact number of rows in the largest group, 0 if there are none."""
     return rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
 
 
-def _sampled(rows: DataFrame) -> DataFrame:
+def sampled(rows: DataFrame) -> DataFrame:
+    """The sample from which `Groups` estimates sizes."""
     return rows.sample(_sampled_share(rows.sparkSession), seed=0)
 
 
@@ -178,27 +194,36 @@ def _sampled_share(spark: SparkSession) -> float:
     return min(1.0, _ESTIMATE_ROWS / group_rows(spark))
 
 
-def _find_oversized(sample: DataFrame, keys: list[str]) -> tuple[int, Column | None]:
-    """A task's share of the rows, and a filter for the keys that are estimated to exceed it.
+def _find_oversized(sample: DataFrame, keys: list[str]) -> tuple[int, int, list[Row]]:
+    """The estimated number of rows, a task's share of them, and the groups that exceed it.
 
     The sample serves only this estimate; no result is computed from it. At most one key per
-    shuffle partition can exceed an even share, which bounds all that is collected or broadcast.
+    task can exceed an even share, which bounds all that is collected or broadcast.
     """
     spark = sample.sparkSession
-    floor, tasks = group_rows(spark), shuffle_partitions(spark)
-    size, table = (F.count("*") / _sampled_share(spark)).alias("_size"), Observation()
-    probe = sample.select(*keys).observe(table, size)
-    key_hash = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in probe.schema))
-    sizes = probe.groupBy(*keys).agg(size, key_hash.alias("_hash"))
-    largest = sizes.where(F.col("_size") > floor).orderBy(F.desc("_size")).take(tasks)
-    task_rows = max(floor, int(table.get["_size"] / tasks)) if largest else floor
-    oversized = [group for group in largest if group["_size"] > task_rows]
-    if not oversized:
-        return task_rows, None
+    floor, partitions = group_rows(spark), shuffle_partitions(spark)
+    sizes = sample.groupingSets([keys, []], *keys).agg(
+        (F.count("*") / _sampled_share(spark)).alias("_size"), F.grouping_id().alias("_level")
+    )
+    large = sizes.where(F.col("_size") > floor).withColumn("_hash", _key_hash(sample, keys))
+    found = large.orderBy(F.desc("_level"), F.desc("_size")).take(max(partitions, _NAMED_KEYS) + 1)
+    if not found:
+        return 0, floor, []
+    table, *largest = found
+    size = int(table["_size"])
+    share = max(floor, size // max(partitions, tasks_needed(spark, size)))
+    return size, share, [group for group in largest if group["_size"] > share]
+
+
+def _is_one_of(groups: list[Row], sample: DataFrame, keys: list[str]) -> Column:
     # The hashes pick the keys. The lists for each column let the scan skip row groups.
-    listed = [_among(key, {group[key] for group in oversized}) for key in keys]
-    hashed = key_hash.isin([group["_hash"] for group in oversized])
-    return task_rows, reduce(operator.and_, [*listed, hashed])
+    listed = [_among(key, {group[key] for group in groups}) for key in keys]
+    hashed = _key_hash(sample, keys).isin([group["_hash"] for group in groups])
+    return reduce(operator.and_, [*listed, hashed])
+
+
+def _key_hash(sample: DataFrame, keys: list[str]) -> Column:
+    return F.xxhash64(*(F.col(key).cast(sample.schema[key].dataType) for key in keys))
 
 
 def _among(column: str, values: set) -> Column:

@@ -2,7 +2,7 @@
 
 The sorted rows are cut into slices. Each slice is worked on by itself, and a summary with one
 row per slice and group carries over what came before. The callers pass at most one group per
-shuffle partition, so that summary is small enough to broadcast at any size of table.
+task, so that summary is small enough to broadcast at any size of table.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratehouse.operators.rows import Order
+from ratehouse.operators.rows import Order, tasks_needed
 from ratehouse.session import shuffle_partitions
 from ratehouse.sources.scratch import checkpoint, materialize
 
@@ -20,12 +20,13 @@ def sorted_evenly(rows: DataFrame, order: Order) -> DataFrame:
     return _with_reader(rows).orderBy(*order, "_reader").drop("_reader")
 
 
-def in_even_ranges(rows: DataFrame, order: Order) -> DataFrame:
+def in_even_ranges(rows: DataFrame, order: Order, size: int = 0) -> DataFrame:
     """Partition rows into consecutive ranges of about equally many rows, whatever their ties.
 
     The number is fixed because adaptive execution goes by bytes, and copies take next to none.
+    It grows with ``size``, the number of rows, for callers that know it.
     """
-    tasks = shuffle_partitions(rows.sparkSession)
+    tasks = max(shuffle_partitions(rows.sparkSession), tasks_needed(rows.sparkSession, size))
     return _with_reader(rows).repartitionByRange(tasks, *order, "_reader").drop("_reader")
 
 
@@ -34,9 +35,11 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     return _number_slices(checkpoint(_sorted_slices(rows, order)), [], name)
 
 
-def number_large_groups(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
+def number_large_groups(
+    rows: DataFrame, keys: Sequence[str], order: Order, name: str, size: int = 0
+) -> DataFrame:
     """Number the rows of each of a few large groups from 1."""
-    return _number_slices(materialize(_sorted_slices(rows, [*keys, *order])), keys, name)
+    return _number_slices(materialize(_sorted_slices(rows, [*keys, *order], size)), keys, name)
 
 
 def sum_along_large_groups(
@@ -71,13 +74,13 @@ def _with_reader(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_reader", F.spark_partition_id())
 
 
-def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
+def _sorted_slices(rows: DataFrame, order: Order, size: int = 0) -> DataFrame:
     """Cut the sorted rows into slices, within which ``_place`` counts up by one.
 
     The cuts differ from run to run, so the result has to be stored before it is read twice.
     """
     places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    return in_even_ranges(rows, order).sortWithinPartitions(*order).withColumns(places)
+    return in_even_ranges(rows, order, size).sortWithinPartitions(*order).withColumns(places)
 
 
 def _number_slices(sliced: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

@@ -1,13 +1,15 @@
 """Small building blocks for choosing and reusing rows."""
 
 import datetime
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import among_dates
+from ratehouse.session import shuffle_partitions, task_rows
 
 Order = Sequence[Column | str]
 
@@ -32,6 +34,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def tasks_needed(spark: SparkSession, size: int) -> int:
+    """How many tasks ``size`` rows need, in full waves; 0 if any shuffle has enough of them."""
+    wave = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    waves = math.ceil(size / task_rows(spark) / wave)
+    return waves * wave if waves > 1 else 0
+
+
+def spread_by(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """Prepare about ``size`` rows for a step by ``keys``: more rows get more tasks, not larger.
+
+    Adaptive execution merges the partitions of a window or an aggregate, but never splits them.
+    """
+    tasks = tasks_needed(rows.sparkSession, size)
+    return rows.repartition(tasks, *keys) if tasks else rows
+
+
 def first_by(rows: DataFrame, keys: Sequence[str], order: Order, **totals: Column) -> DataFrame:
     """The first row of each key in ``order``, with any aggregates over all of the key's rows."""
     return _choose(rows, keys, order, F.min_by, totals)

@@ -2,13 +2,13 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratehouse.functions.numbers import is_finite
 from ratehouse.models.build import build_models
 from ratehouse.operators.groups import Groups
-from ratehouse.quality.plausibility import clean_code, first_word, spikes
+from ratehouse.quality.plausibility import clean_code, first_word, mark_spikes
 from ratehouse.schemas import PAIR, RATE_KEY, RATES
 from ratehouse.sources.scratch import materialize
 from ratehouse.sources.tables import Table, rates_table
@@ -18,6 +18,10 @@ log = logging.getLogger(__name__)
 
 KEPT = "kept"
 
+# The sound rows of a date and pair compete with each other, and the first in this order stays.
+_RIVALS = [*RATE_KEY, "outcome"]
+_PRECEDENCE = ["rate", "original"]
+
 CLEAN_RATES = rates_table("clean_rates")
 RATE_QUARANTINE = Table(
     "rate_quarantine",
@@ -36,19 +40,17 @@ def judge_rates(rates: DataFrame) -> DataFrame:
     fault = F.when(F.isnull(PAIR[0]) | F.isnull(PAIR[1]), "bad_code").when(
         ~(is_finite("rate") & (F.col("rate") > 0)), "bad_rate"
     )
-    coded = materialize(_with_clean_codes(rates).withColumn("outcome", fault))
-    sound = coded.where(F.isnull("outcome"))
-    order = ["rate", "original"]
-    numbered = materialize(Groups(sound, RATE_KEY).with_number(sound, order, "place"))
-    lowest = numbered.where(F.col("place") == 1)
-    spiking = spikes(lowest.select(*RATES)).select(*RATE_KEY, F.lit("spike").alias("finding"))
-    judged = [
-        coded.where(F.isnotnull("outcome")),
-        numbered.where(F.col("place") > 1).withColumn("outcome", F.lit("surplus")),
-        lowest.join(spiking, RATE_KEY, "left").withColumn("outcome", F.nvl("finding", F.lit(KEPT))),
-    ]
-    faulty, surplus, daily = (rows.select(*RATES, "outcome", "original") for rows in judged)
-    return faulty.union(surplus).union(daily)
+    coded = _with_clean_codes(rates).withColumn("outcome", fault)
+    by_pair = Groups(coded, PAIR)
+    rows, oversized = by_pair.split(coded)
+    if oversized is None:
+        return _judge_pairs(rows, by_pair)
+    # Of a pair with masses of repeats, only the one row per day that can be kept goes on.
+    oversized = materialize(oversized)
+    numbered = Groups(oversized, _RIVALS).with_number(oversized, _PRECEDENCE, "place")
+    thinned = materialize(_with_surplus(numbered, F.col("place")).drop("place"))
+    judged = _judge_pairs(rows.unionByName(thinned.where(F.isnull("outcome"))), by_pair)
+    return judged.unionByName(thinned.where(F.isnotnull("outcome")))
 
 
 def publish_clean_rates(warehouse: Warehouse, rates: DataFrame) -> DataFrame:
@@ -64,6 +66,23 @@ def publish_clean_rates(warehouse: Warehouse, rates: DataFrame) -> DataFrame:
     return judged.drop("original")
 
 
+def _judge_pairs(coded: DataFrame, by_pair: Groups) -> DataFrame:
+    """Give every row an ``outcome`` in one shuffle, which carries only originals that differ."""
+    pair = F.struct(*PAIR)
+    original = F.when(F.col("original") != pair, F.col("original")).alias("original")
+    dealt = by_pair.spread(coded.select(original, "outcome", *RATES).repartition(*PAIR))
+    place = F.row_number().over(Window.partitionBy(*_RIVALS).orderBy(*_PRECEDENCE))
+    rows = _with_surplus(dealt.withColumn("original", F.coalesce("original", pair)), place)
+    marked = mark_spikes(rows, Window.partitionBy(*PAIR, "outcome").orderBy("date"))
+    spike = F.when(F.col("is_spike") & F.isnotnull("date"), "spike")
+    outcome = F.coalesce("outcome", spike, F.lit(KEPT))
+    return marked.select(*RATES, outcome.alias("outcome"), "original")
+
+
+def _with_surplus(rows: DataFrame, place: Column) -> DataFrame:
+    return rows.withColumn("outcome", F.coalesce("outcome", F.when(place > 1, "surplus")))
+
+
 def _with_clean_codes(rates: DataFrame) -> DataFrame:
     """ASCII is its own normal form, so only the few other rows have to pass through Python."""
     rows = rates.select(*RATES, F.struct(*PAIR).alias("original"))

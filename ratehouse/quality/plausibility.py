@@ -4,7 +4,7 @@ import math
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from ratehouse.analytics.conversion import anchor_rates
@@ -35,17 +35,28 @@ def spikes(histories: DataFrame, reach: int = 5, low: float = 0.8, high: float =
 
     A median follows a lasting step, so only isolated rates stand out.
     """
-    around = F.array(*(F.lag("rate", step).over(by_date()) for step in range(-reach, reach + 1)))
-    rate = F.col("rate")
+    marked = mark_spikes(histories, by_date(), reach, low, high)
+    return marked.where("is_spike").select(*RATES, "local_median", "ratio")
+
+
+def mark_spikes(
+    rows: DataFrame, history: WindowSpec, reach: int = 5, low: float = 0.8, high: float = 1.25
+) -> DataFrame:
+    """Add ``is_spike`` to every row, and ``local_median`` and ``ratio`` at least to the `spikes`.
+
+    ``history`` says which rows are each other's neighbours, and in which order.
+    """
+    around = F.array(*(F.lag("rate", step).over(history) for step in range(-reach, reach + 1)))
     # The median lies between the extremes, which rules out nearly every row without a sort.
-    candidates = histories.withColumn("around", around).where(
-        (rate / F.array_min("around") > high) | (rate / F.array_max("around") < low)
+    is_candidate = (F.try_divide("rate", F.array_min("around")) > high) | (
+        F.try_divide("rate", F.array_max("around")) < low
     )
-    ordered = evaluate_once(candidates, ordered=F.sort_array(F.array_compact("around")))
+    ordered = F.when(is_candidate, F.sort_array(F.array_compact("around")))
     return (
-        ordered.select(*RATES, median_of_sorted("ordered").alias("local_median"))
-        .withColumn("ratio", rate / F.col("local_median"))
-        .where(outside(F.col("ratio"), low, high))
+        evaluate_once(rows.withColumn("around", around), ordered=ordered)
+        .select(*rows.columns, median_of_sorted("ordered").alias("local_median"))
+        .withColumn("ratio", F.try_divide("rate", "local_median"))
+        .withColumn("is_spike", outside(F.col("ratio"), low, high).eqNullSafe(True))
     )
 
 

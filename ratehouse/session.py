@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 GROUP_ROWS_SETTING = "spark.ratehouse.groupRows"
 DEFAULT_GROUP_ROWS = 200_000
 
+TASK_ROWS_SETTING = "spark.ratehouse.taskRows"
+DEFAULT_TASK_ROWS = 1_000_000
+
 
 def session_builder(app_name: str = "ratehouse") -> SparkSession.Builder:
     """A builder with the settings the jobs are tuned for. Sizing is left to the deployment."""
@@ -27,6 +30,11 @@ def group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """About how many narrow rows a task should sort or aggregate, however large the table."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

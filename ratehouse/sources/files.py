@@ -5,6 +5,9 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# For Parquet files. Snappy, the default, hardly shrinks rates or codes that occur once per file.
+COMPRESSION = "zstd"
+
 
 def _resolve(spark: SparkSession, path: str):
     context = spark.sparkContext

@@ -271,6 +271,7 @@ def _counted(table: Table, rows: DataFrame, gather: bool) -> tuple[DataFrame, Ob
 def _write_options() -> str:
     options = {
         "partitionOverwriteMode": "dynamic",
+        "compression": files.COMPRESSION,
         # A task's rows for a partition make one file, so they appear together or not at all.
         "maxRecordsPerFile": 0,
         # By default writes share a work folder, and would commit what a killed one left there.

@@ -6,6 +6,7 @@ Every function takes pair histories and works within a pair, so none adds a shuf
 import math
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,9 +73,11 @@ def with_smoothed(histories: DataFrame, span: int = 7) -> DataFrame:
     Each value depends on the one before, which no window function can express.
     """
 
-    @F.pandas_udf("array<double>")
-    def smooth(pairs: pd.Series) -> pd.Series:
-        return pairs.map(lambda rates: pd.Series(rates).ewm(span=span, adjust=False).mean().values)
+    @F.arrow_udf("array<double>")
+    def smooth(pairs: pa.Array) -> pa.Array:
+        series = (pd.Series(rates.values.to_numpy(zero_copy_only=False)) for rates in pairs)
+        means = [rates.ewm(span=span, adjust=False).mean().values for rates in series]
+        return pa.array(means, pa.list_(pa.float64()), from_pandas=True)
 
     pairs = histories.groupBy(*PAIR).agg(in_date_order("rate").alias("day"))
     days = pairs.withColumn("smoothed", smooth("day.rate")).select(

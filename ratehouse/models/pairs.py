@@ -41,7 +41,8 @@ def thinned_rates(rates: DataFrame, by_pair: Groups | None = None) -> DataFrame:
 
 def pair_histories(rates: DataFrame, by_pair: Groups | None = None) -> DataFrame:
     """`daily_rates` distributed by pair, so that no later step per pair has to shuffle again."""
-    return lowest_rates(thinned_rates(rates, by_pair).repartition(*PAIR))
+    by_pair = by_pair or Groups(rates, PAIR)
+    return lowest_rates(by_pair.spread(thinned_rates(rates, by_pair).repartition(*PAIR)))
 
 
 def weekday_histories(rates: DataFrame, by_pair: Groups | None = None) -> DataFrame:

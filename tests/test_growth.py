@@ -2,12 +2,14 @@
 
 import math
 import random
+import re
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ratehouse.analytics import queries as analytics
 from ratehouse.models import build, marts
 from ratehouse.models.marts import DAILY_MART
 from ratehouse.operators.quarters import QuarterlyGroups
@@ -17,6 +19,10 @@ from ratehouse.session import GROUP_ROWS_SETTING, TASK_ROWS_SETTING
 from ratehouse.sources.inputs import read_rates
 from tests.support import assert_same_table, day, final_plan, frame
 
+BY_PAIR = [
+    analytics.smoothed_rates,
+]
+
 
 @pytest.fixture
 def many_tasks(setting):
@@ -26,6 +32,28 @@ def many_tasks(setting):
     setting(GROUP_ROWS_SETTING, 100)
 
 
+@pytest.fixture
+def outgrown(spark, sample_dir, setting):
+    """Run a query on rates that need six tasks, and check it against a run in the session's two."""
+
+    def run(query):
+        setting("spark.sql.shuffle.partitions", 2)
+        setting("spark.sql.autoBroadcastJoinThreshold", -1)
+        expected, size = query(spark, sample_dir).toArrow(), read_rates(spark, sample_dir).count()
+        setting(TASK_ROWS_SETTING, size // 5)
+        setting(GROUP_ROWS_SETTING, size // 5)
+        result = query(spark, sample_dir)
+        assert_same_table(result.toArrow(), expected)
+        return result
+
+    return run
+
+
+def task_counts(rows):
+    """The numbers of tasks that the shuffles by key of a DataFrame's plan lead to."""
+    return set(map(int, re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\)", final_plan(rows))))
+
+
 def rates_over_quarters():
     """Dense, sparse and oversized targets around the turns of quarters, with repeats and a NaN."""
     chance = random.Random(5)
@@ -65,3 +93,8 @@ def test_a_large_mart_is_shuffled_in_full_only_once(spark, sample_dir, setting):
     assert "ReusedExchange" in plan and "hashpartitioning(_quarter" not in plan
     tasks = averaged.select("date", F.spark_partition_id()).distinct().groupBy("date").count()
     assert tasks.agg(F.max("count")).first()[0] <= 4
+
+
+@pytest.mark.parametrize("query", BY_PAIR, ids=lambda query: query.__name__)
+def test_more_rates_get_more_tasks(outgrown, query):
+    assert task_counts(outgrown(query)) == {6}

@@ -111,5 +111,5 @@ def _beside_benchmark(rates: DataFrame, benchmark: str) -> DataFrame:
     side_by_side = F.map_zip_with(
         "moves", "leads", lambda _, own, lead: F.struct(own.alias("change"), lead.alias("lead"))
     )
-    joined = by_base.join(pairs.where(~is_benchmark), leads, "inner")
+    joined = by_base.join(pairs.where(~is_benchmark), leads, "inner", spread=True)
     return joined.select(*PAIR, F.inline(F.map_values(side_by_side))).dropna()

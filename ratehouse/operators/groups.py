@@ -76,10 +76,15 @@ class Groups:
         """One operation's result made ready for the next: stored, if that would read it twice."""
         return rows if self._is_oversized is None else materialize(rows)
 
-    def join(self, rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
-        """An inner, left, semi or anti join with ``lookup``, which has one row per key."""
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str, spread: bool = False) -> DataFrame:
+        """An inner, left, semi or anti join with ``lookup``, which has one row per key.
+
+        Both sides can be ``spread`` first, which suits a lookup that is too large to broadcast.
+        """
         ordinary, oversized = self.split(rows)
         ordinary_lookup, oversized_lookup = self.split(lookup)
+        if spread:
+            ordinary, ordinary_lookup = self.spread(ordinary), self.spread(ordinary_lookup)
         joined = ordinary.join(ordinary_lookup, self.keys, how)
         if oversized is None:
             return joined

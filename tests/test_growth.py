@@ -21,6 +21,7 @@ from tests.support import assert_same_table, day, final_plan, frame
 
 BY_PAIR = [
     analytics.smoothed_rates,
+    analytics.benchmark_beta,
 ]
 
 

@@ -4,6 +4,9 @@ The search is recursive cluster pruning (Chierichetti and others, "Finding Near
 Cluster Pruning", 2007). Some vectors are drawn as leaders, every vector joins the cells of its
 few nearest leaders, and only vectors that share a cell are compared. Finding the nearest leaders
 is the same problem on fewer vectors, down to a set that is small enough to broadcast.
+
+A vector visits many cells, so it travels there as a sketch with one byte per date. The few
+candidates that come out best are then compared on the vectors themselves.
 """
 
 import logging
@@ -11,12 +14,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratehouse.learning.profiles import Profiles, in_chunks, matrix_rows, to_matrix
+from ratehouse.learning.profiles import MATRIX_CELLS, Profiles, in_chunks, matrix_rows, to_matrix
 from ratehouse.operators.groups import Groups
-from ratehouse.operators.rows import top_by
+from ratehouse.operators.ordering import number_rows
+from ratehouse.operators.rows import spread_by, top_by
 from ratehouse.schemas import PAIR
 from ratehouse.sources.scratch import materialize
 
@@ -33,6 +38,16 @@ _FIRST_PROBES = 8
 # Enough to measure the share of good matches with a standard error below 0.01.
 _AUDITED_VECTORS = 1000
 
+# Rounding moves a similarity by about 0.001. Candidates this close to the last place stay in.
+_SKETCH_MARGIN = 0.01
+
+# How many tiles of vectors may be broadcast, or be sent to one task from either side of a cell.
+_TILES_PER_BLOCK = 4
+
+# What a row of rates takes in a sort, which is the unit that tasks are sized in.
+_ROW_BYTES = 64
+
+_SKETCHES = "id bigint, hash bigint, sketch binary"
 _MATCHES = "id bigint, other bigint, similarity double"
 
 
@@ -40,22 +55,24 @@ def nearest_pairs(profiles: Profiles, places: int = 5, tile_rows: int = 2048) ->
     """For each pair the ``places`` others with the greatest cosine similarity.
 
     Similarities are exact; which pairs are found is approximate. The search goes on, keeping
-    what it has found, until an exact audit of some pairs finds `GOOD_SHARE` good matches.
+    what it has found, until some pairs that are also searched exactly have `GOOD_SHARE` good ones.
     """
     search = _Search(profiles, places, min(tile_rows, matrix_rows(profiles.calendar)))
     bars, matches = materialize(search.audit_bars()), None
-    for found in search.passes():
+    for found, per_vector in search.passes():
         known = found if matches is None else found.unionByName(matches.drop("place"))
-        matches = materialize(_best_others(known, places))
+        matches = materialize(_contenders(search.by_seeker(known, per_vector), places))
         is_good = F.col("similarity") >= F.col("bar") - TOLERANCE
-        share = matches.join(bars, "id").agg(F.avg(is_good.cast("double"))).first()[0]
+        audited = matches.where(F.col("place") <= places).join(bars, "id")
+        share = audited.agg(F.avg(is_good.cast("double"))).first()[0]
         log.info("Share of good matches among the audited: %s", share)
         if share is None or share >= GOOD_SHARE:
             break
 
     names = profiles.vectors.select("id", *PAIR)
     return (
-        matches.join(names, "id")
+        _best(search.measured_exactly(matches), places)
+        .join(names, "id")
         .join(names.toDF("other", "other_base", "other_target"), "other")
         .select(*PAIR, "place", "other_base", "other_target", "similarity")
     )
@@ -70,24 +87,31 @@ class _Search:
         self._calendar, self._places, self._tile_rows = profiles.calendar, places, tile_rows
         size, least_draw = self._vectors.agg(F.count("*"), F.min("draw")).first()
         self._size, self._least_draw = max(size, 1), least_draw or 0.0
+        self._block_rows = tile_rows * _TILES_PER_BLOCK
+        self._names = profiles.vectors.select("id", *PAIR)
+        self._sketches = materialize(_sketched(hashed, self._calendar, tile_rows))
 
-    def passes(self) -> Iterator[DataFrame]:
-        """More and more matches, until every vector has met every other.
+    def passes(self) -> Iterator[tuple[DataFrame, int]]:
+        """More and more matches, with about how many per vector, until all vectors have met.
 
         The vectors that visit a cell in the first pass are its members. In each later pass a
         vector visits as many new cells as it has seen, and meets their members.
         """
         share = self._leader_share(1.0, self._size)
-        leaders, count = self._within(share).count(), self._places + 1
-        probes = max(_FIRST_PROBES, count)
+        leaders, count = self._within(share).count(), 2 * self._places + 1
+        probes = max(_FIRST_PROBES, self._places + 1)
         homes = seen = self._nearest(share, probes)
-        yield self._meet_in_cells(homes, homes, count).unionByName(homes)
+        yield self._meet_in_cells(homes, homes, count).unionByName(homes), probes * count
         while probes < leaders:
             probes *= 2
             new = self._nearest(share, probes).join(seen, ["id", "other"], "anti")
-            yield self._meet_in_cells(new, homes, count)
+            yield self._meet_in_cells(new, homes, count), probes // 2 * count
             seen = seen.unionByName(new)
 
+    def by_seeker(self, matches: DataFrame, per_vector: int) -> DataFrame:
+        """Prepare about ``per_vector`` matches of each vector for choosing the best."""
+        return spread_by(matches, ["id"], self._size * per_vector)
+
     def audit_bars(self) -> DataFrame:
         """For a few vectors that are searched exactly, the similarity of their last neighbour."""
         audited = min(_AUDITED_VECTORS, self._tile_rows)
@@ -97,6 +121,32 @@ class _Search:
         found = self._meet_broadcast(chosen, self._places + 1, they_seek=True)
         return _best_others(found, self._places).groupBy("id").agg(F.min("similarity").alias("bar"))
 
+    def measured_exactly(self, matches: DataFrame) -> DataFrame:
+        """The matches with the similarity of the vectors themselves.
+
+        Seekers are taken in bundles, to which each vector that they need is sent once. Pairs of
+        one base tend to need the same ones, so bundles follow the order of the names.
+        """
+        calendar, bundle_rows = self._calendar, max(self._tile_rows // 2, 1)
+        bundles = number_rows(self._names, PAIR, "number").select(
+            "id", F.expr(f"number div {bundle_rows}").alias("bundle")
+        )
+        lists = matches.groupBy("id").agg(F.collect_list("other").alias("others"))
+        seekers = lists.join(bundles, "id").withColumnRenamed("id", "seeker")
+        needed = materialize(
+            seekers.withColumn("id", F.explode(F.array_append("others", F.col("seeker"))))
+            .groupBy("bundle", "id")
+            .agg(F.max(F.when(F.col("id") == F.col("seeker"), F.col("others"))).alias("others"))
+        )
+
+        def measure(bundle: pa.Table) -> pa.Table:
+            return _similarities(bundle, calendar)
+
+        vectors, weight = self._vectors.drop("hash", "draw"), 12 * len(calendar) // _ROW_BYTES + 1
+        sent = needed.join(spread_by(vectors, ["id"], self._size * weight), "id")
+        bundled = spread_by(sent, ["bundle"], needed.count() * weight)
+        return bundled.groupBy("bundle").applyInArrow(measure, _MATCHES)
+
     def _within(self, share: float) -> DataFrame:
         return self._vectors.where(F.col("draw") <= share)
 
@@ -106,16 +156,17 @@ class _Search:
     def _nearest(self, share: float, count: int) -> DataFrame:
         """Each vector's ``count`` nearest leaders. Too many to broadcast have leaders in turn."""
         leaders = self._within(share)
-        if (size := leaders.count()) <= self._tile_rows:
-            found = self._meet_broadcast(leaders, count, they_seek=False)
+        if (size := leaders.count()) <= self._block_rows:
+            found, per_vector = self._meet_broadcast(leaders, count, they_seek=False), count
         else:
             visits = self._nearest(self._leader_share(share, size), count)
             members = visits.join(leaders, "id", "semi")
             found = self._meet_in_cells(visits, members, count).unionByName(visits)
-        return materialize(_best(found, count).drop("place"))
+            per_vector = count * count
+        return materialize(_best(self.by_seeker(found, per_vector), count).drop("place"))
 
     def _meet_broadcast(self, few: DataFrame, count: int, they_seek: bool) -> DataFrame:
-        """Match all vectors with ``few`` that fit one tile, from either side's point of view."""
+        """Match all vectors with ``few`` that fit one block, from either side's point of view."""
         calendar, tile_rows = self._calendar, self._tile_rows
         shared = few.sparkSession.sparkContext.broadcast(few.toArrow())
 
@@ -143,7 +194,7 @@ class _Search:
         sized = Groups(present, ["other"]).with_totals(
             present, visitors=F.count_if(is_visitor), members=F.count_if(is_member)
         )
-        rows, columns = (F.ceil(F.col(name) / self._tile_rows) for name in ["visitors", "members"])
+        rows, columns = (F.ceil(F.col(n) / self._block_rows) for n in ["visitors", "members"])
         row, column = F.pmod(F.xxhash64("id"), rows), F.pmod(F.xxhash64("id"), columns)
         as_visitor = F.transform(F.sequence(F.lit(0), columns - 1), lambda at: _tile(row, at))
         as_member = F.transform(F.sequence(F.lit(0), rows - 1), lambda at: _tile(at, column))
@@ -169,8 +220,10 @@ class _Search:
             seekers, offered = tile.filter(tile["seeks"]), tile.filter(tile["offered"])
             return _closest(seekers, offered, calendar, count)
 
-        with_vectors = placed.join(self._vectors.drop("draw"), "id")
-        return with_vectors.groupBy("other", "row", "column").applyInArrow(meet, _MATCHES)
+        keys, size = ["other", "row", "column"], present.count()
+        sent = spread_by(placed, ["id"], size).join(self._sketches, "id")
+        tiled = spread_by(sent, keys, size * (len(calendar) // _ROW_BYTES + 1))
+        return tiled.groupBy(*keys).applyInArrow(meet, _MATCHES)
 
 
 def _tile(row: Column, column: Column) -> Column:
@@ -186,18 +239,65 @@ def _best_others(matches: DataFrame, count: int) -> DataFrame:
     return _best(matches.where(F.col("id") != F.col("other")), count)
 
 
+def _contenders(matches: DataFrame, places: int) -> DataFrame:
+    """The best matches by sketch, and up to as many again that rounding may have put behind."""
+    last = F.min(F.when(F.col("place") <= places, F.col("similarity")))
+    best = _best_others(matches, 2 * places).withColumn("last", last.over(Window.partitionBy("id")))
+    return best.where(F.col("similarity") >= F.col("last") - _SKETCH_MARGIN).drop("last")
+
+
+def _sketched(vectors: DataFrame, calendar: pa.Array, tile_rows: int) -> DataFrame:
+    """Each vector as one signed byte per date, scaled so that its largest weight just fits."""
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches, tile_rows):
+            matrix = to_matrix(chunk, calendar)
+            levels = np.rint(matrix / np.abs(matrix).max(axis=1, keepdims=True) * 127)
+            sketches = pa.array([row.tobytes() for row in levels.astype(np.int8)])
+            yield chunk.select(["id", "hash"]).append_column("sketch", sketches)
+
+    return vectors.mapInArrow(sketch, _SKETCHES)
+
+
+def _unit_rows(vectors: pa.Table | pa.RecordBatch, calendar: pa.Array) -> np.ndarray:
+    """Vectors or sketches as the rows of a dense matrix, each of length 1."""
+    if "sketch" not in vectors.column_names:
+        return to_matrix(vectors, calendar)
+    levels = np.frombuffer(b"".join(vectors["sketch"].to_pylist()), np.int8)
+    matrix = levels.reshape(-1, len(calendar)).astype(float)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
 def _closest(seekers: pa.Table, offered: pa.Table, calendar: pa.Array, count: int) -> pa.Table:
     """For each seeker, the ``count`` most similar offered vectors."""
-    ids, others = seekers["id"].to_numpy(), offered["id"].to_numpy()
-    similarity = to_matrix(seekers, calendar) @ to_matrix(offered, calendar).T
-    # Ties fall differently for each seeker, so that equal vectors do not all crowd into one cell.
-    nudge = np.bitwise_xor.outer(seekers["hash"].to_numpy(), offered["hash"].to_numpy()) * 1e-31
-    count = min(count, len(others))
-    best = np.argpartition(nudge - similarity, count - 1, axis=1)[:, :count]
-    return pa.table(
-        {
-            "id": np.repeat(ids, count),
-            "other": others[best].ravel(),
-            "similarity": np.take_along_axis(similarity, best, axis=1).ravel().clip(-1, 1),
-        }
-    )
+    others, hashes = offered["id"].to_numpy(), offered["hash"].to_numpy()
+    matrix, count = _unit_rows(offered, calendar), min(count, len(others))
+
+    def closest(some: pa.Table) -> pa.Table:
+        similarity = _unit_rows(some, calendar) @ matrix.T
+        # Ties fall differently for each seeker, so that equal vectors do not crowd into one cell.
+        nudge = np.bitwise_xor.outer(some["hash"].to_numpy(), hashes) * 1e-31
+        best = np.argpartition(nudge - similarity, count - 1, axis=1)[:, :count]
+        return pa.table(
+            {
+                "id": np.repeat(some["id"].to_numpy(), count),
+                "other": others[best].ravel(),
+                "similarity": np.take_along_axis(similarity, best, axis=1).ravel().clip(-1, 1),
+            }
+        )
+
+    step = max(MATRIX_CELLS // max(matrix.shape), 1)
+    starts = range(0, max(seekers.num_rows, 1), step)
+    return pa.concat_tables(closest(seekers.slice(start, step)) for start in starts)
+
+
+def _similarities(bundle: pa.Table, calendar: pa.Array) -> pa.Table:
+    """The similarity of each vector with those that its ``others`` name, all in the bundle."""
+    ids, lists = bundle["id"].combine_chunks(), bundle["others"].combine_chunks()
+    matrix, others = to_matrix(bundle, calendar), pc.list_flatten(lists)
+    own, theirs = pc.list_parent_indices(lists).to_numpy(), pc.index_in(others, ids).to_numpy()
+    similarity, step = np.empty(len(own)), matrix_rows(calendar)
+    for start in range(0, len(own), step):
+        part = slice(start, start + step)
+        similarity[part] = np.vecdot(matrix[own[part]], matrix[theirs[part]])
+    return pa.table({"id": ids.take(own), "other": others, "similarity": similarity.clip(-1, 1)})

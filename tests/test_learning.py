@@ -6,6 +6,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import GroupedData
 
 from ratehouse.learning import factors, forecast, neighbours, queries, regimes
 from ratehouse.learning.kinds import FEATURES
@@ -104,6 +105,23 @@ def test_a_third_of_the_pairs_may_move_exactly_alike(spark, small_tasks, tmp_pat
     assert share_of_good_matches(found, data_dir, 0.05) >= 0.9
 
 
+def test_only_sketches_travel_to_the_cells(spark, tmp_path, monkeypatch):
+    rows, sent, apply = [], [], GroupedData.applyInArrow
+    for n in range(150):
+        rows += quotes(f"B{n % 10}", str(n), walk(n % 10, length=30) * walk(n + 10, 0.002, 30))
+    data_dir = write_inputs(tmp_path, exchange_rates=rows)
+
+    def noting(grouped, *others):
+        sent.append("weights" in grouped._df.columns)
+        return apply(grouped, *others)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", noting)
+    # So few fit a broadcast that the leaders are searched through cells too.
+    found = neighbours.nearest_pairs(profiles_of(spark, data_dir), tile_rows=2)
+    assert len(sent) > 2 and sent == [False] * (len(sent) - 1) + [True]
+    assert share_of_good_matches(found, data_dir, 1e-9) == 1
+
+
 def test_factors_explain_nearly_all_that_three_series_can(spark, data_dir, trial):
     loadings = by_pair(queries.common_factors(spark, data_dir))
     series = trial.read(factors.FACTOR_SERIES).toPandas().set_index("date")

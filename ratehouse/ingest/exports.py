@@ -58,15 +58,16 @@ def rewrite_clustered(warehouse: Warehouse, rates: DataFrame) -> int:
     Range partitioning cuts a large date into files with separate currency ranges, which lets a
     reader of one currency skip the others by their statistics.
     """
-    ranged = in_even_ranges(rates, ["date", "target_currency", "base_currency"])
+    ranged = in_even_ranges(rates, ["date", "target_currency", "base_currency"], rates.count())
     return warehouse.replace(RATES_TABLE, ranged, gather=False)
 
 
 def partition_contents(rates: DataFrame) -> DataFrame:
     """The rows and the span of target currencies that each date holds."""
+    key = ["date", "target_currency"]
     return (
-        rates.groupBy("date", "target_currency")
-        .count()
+        Groups(rates, key)
+        .aggregated(rates, lambda rows: rows.groupBy(*key).count())
         .groupBy("date")
         .agg(
             F.sum("count").alias("row_count"),

@@ -72,6 +72,17 @@ class Groups:
         ordinary, oversized = self.split(rows)
         return ordinary if oversized is None else ordinary.unionByName(aggregate(oversized))
 
+    def aggregated(self, rows: DataFrame, aggregate: Aggregate) -> DataFrame:
+        """The rows' ``aggregate``, where most groups are too small to be reduced as they are read.
+
+        A reading task would otherwise hold an entry for nearly every row of its files.
+        """
+        if not tasks_needed(rows.sparkSession, self.size):
+            return aggregate(rows)
+        ordinary, oversized = self.split(rows)
+        result = aggregate(self.spread(ordinary))
+        return result if oversized is None else result.unionByName(aggregate(oversized))
+
     def settled(self, rows: DataFrame) -> DataFrame:
         """One operation's result made ready for the next: stored, if that would read it twice."""
         return rows if self._is_oversized is None else materialize(rows)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratehouse.analytics import queries as analytics
+from ratehouse.ingest import queries as ingest
 from ratehouse.models import build, marts
 from ratehouse.models.marts import DAILY_MART
 from ratehouse.operators.quarters import QuarterlyGroups
@@ -100,3 +101,9 @@ def test_a_large_mart_is_shuffled_in_full_only_once(spark, sample_dir, setting):
 @pytest.mark.parametrize("query", BY_PAIR, ids=lambda query: query.__name__)
 def test_more_rates_get_more_tasks(outgrown, query):
     assert task_counts(outgrown(query)) == {6}
+
+
+def test_a_larger_layout_is_written_and_listed_by_more_tasks(outgrown):
+    contents = outgrown(ingest.partitioned_clustered_layout)
+    assert len({re.search(r"part-(\d+)", path)[1] for path in contents.inputFiles()}) == 6
+    assert 6 in task_counts(contents)

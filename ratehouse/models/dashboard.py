@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratehouse.models.marts import CURRENCY_MART, DAILY_MART
+from ratehouse.operators.groups import Groups
 from ratehouse.sources.warehouse import Warehouse
 
 
@@ -12,9 +13,15 @@ def distribution_tile(warehouse: Warehouse) -> DataFrame:
     return currency_distribution(warehouse.read(CURRENCY_MART))
 
 
-def evolution_tile(warehouse: Warehouse) -> DataFrame:
-    """The `rate_evolution`, from the stored daily mart alone. Filters on it reach the scan."""
-    return rate_evolution(warehouse.read(DAILY_MART))
+def evolution_tile(warehouse: Warehouse, in_full: bool = False) -> DataFrame:
+    """The `rate_evolution`, from the stored daily mart alone. Filters on it reach the scan.
+
+    For a tile that will be read ``in_full``, the mart is sized first to keep its tasks small.
+    """
+    mart = warehouse.read(DAILY_MART)
+    if in_full:
+        return Groups(mart, ["date", "target_currency"]).aggregated(mart, rate_evolution)
+    return rate_evolution(mart)
 
 
 def currency_distribution(currency_mart: DataFrame) -> DataFrame:

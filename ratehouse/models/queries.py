@@ -9,6 +9,7 @@ from ratehouse.ingest.inserts import append_new, loadable_once
 from ratehouse.models import build, checks, dashboard, marts, refresh
 from ratehouse.models.marts import CURRENCY_MART, DAILY_MART
 from ratehouse.operators.ordering import sorted_evenly
+from ratehouse.operators.rows import broadcast_if_few
 from ratehouse.schemas import RATES
 from ratehouse.sources.inputs import input_identifier, read_input, read_rates
 from ratehouse.sources.scratch import materialize
@@ -87,8 +88,9 @@ def warehouse_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = trial_warehouse_with_rates(spark, data_dir)
     warehouse.append(RATES_TABLE, _waiting_rates(spark, data_dir))
     build.build_models(warehouse)
-    points = dashboard.evolution_tile(warehouse)
-    return points.join(dashboard.distribution_tile(warehouse), "target_currency").select(
+    points = dashboard.evolution_tile(warehouse, in_full=True)
+    currencies = broadcast_if_few(dashboard.distribution_tile(warehouse))
+    return points.join(currencies, "target_currency").select(
         "date", "target_currency", "mart_rows", "rate", "rate_7day_avg", "total_records", "share"
     )
 

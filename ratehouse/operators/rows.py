@@ -50,6 +50,11 @@ def spread_by(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     return rows.repartition(tasks, *keys) if tasks else rows
 
 
+def broadcast_if_few(lookup: DataFrame) -> DataFrame:
+    """Mark narrow rows for broadcast if one task could take them all. They are counted for that."""
+    return F.broadcast(lookup) if lookup.count() <= task_rows(lookup.sparkSession) else lookup
+
+
 def first_by(rows: DataFrame, keys: Sequence[str], order: Order, **totals: Column) -> DataFrame:
     """The first row of each key in ``order``, with any aggregates over all of the key's rows."""
     return _choose(rows, keys, order, F.min_by, totals)

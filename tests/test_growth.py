@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ratehouse.analytics import queries as analytics
 from ratehouse.ingest import queries as ingest
 from ratehouse.models import build, marts
+from ratehouse.models import queries as models
 from ratehouse.models.marts import DAILY_MART
 from ratehouse.operators.quarters import QuarterlyGroups
 from ratehouse.quality import cleaning
@@ -108,3 +109,8 @@ def test_a_larger_layout_is_written_and_listed_by_more_tasks(outgrown):
     contents = outgrown(ingest.partitioned_clustered_layout)
     assert len({re.search(r"part-(\d+)", path)[1] for path in contents.inputFiles()}) == 6
     assert 6 in task_counts(contents)
+
+
+def test_the_dashboards_points_are_shuffled_once_into_enough_tasks(outgrown):
+    tiles = outgrown(models.warehouse_dashboard)
+    assert 6 in task_counts(tiles) and "SortMergeJoin" not in final_plan(tiles)

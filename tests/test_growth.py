@@ -30,6 +30,7 @@ BY_PAIR = [
     analytics.calendar_filled_rates,
     analytics.daily_changes,
     quality.rate_spikes,
+    quality.spike_repairs,
 ]
 
 

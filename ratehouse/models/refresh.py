@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from ratehouse.functions.dates import date_literal
 from ratehouse.models.marts import AVERAGED_ROWS, DAILY_MART, last_rows, with_rolling_average
 from ratehouse.operators.groups import Groups
+from ratehouse.operators.quarters import QuarterlyGroups
+from ratehouse.operators.rows import broadcast_if_few
+from ratehouse.session import task_rows
 from ratehouse.sources.scratch import materialize
 from ratehouse.sources.warehouse import Warehouse, partitions_of
 
@@ -16,30 +19,47 @@ _TARGET = ["target_currency"]
 # How many days back each search for a target's earlier rows reaches. The last has no end.
 _LOOK_BACK_DAYS = [14, 120, None]
 
+# Files count as small when one task's worth of rows lies in more than this many.
+_MOST_FILES_PER_TASK = 200
+
 
 def refresh_daily_mart(warehouse: Warehouse, rates: DataFrame, added: DataFrame) -> DataFrame:
     """Update the stored mart for the rows ``added`` to ``rates``, and return the new stretch.
 
     The stretch is each affected target's rows from its earliest added date on. It is computed
     from ``rates``, which already includes the added rows, so a refresh can be repeated. Only the
-    dates of the stretch are rewritten.
+    dates of the stretch are rewritten, and what is returned reads them from the mart.
     """
     if not warehouse.exists(DAILY_MART):
         raise RuntimeError(f"{DAILY_MART.name} has to be built before it can be refreshed")
-    since = materialize(added.groupBy(*_TARGET).agg(F.min("date").alias("since")))
+    since = broadcast_if_few(materialize(added.groupBy(*_TARGET).agg(F.min("date").alias("since"))))
     is_affected = F.col("date") >= F.col("since")
     recent = rates.where(F.col("date") >= date_literal(since.agg(F.min("since")).first()[0]))
-    targets = Groups(recent, _TARGET)
+    targets = QuarterlyGroups(recent, _TARGET)
     affected = targets.join(recent, since, "inner").where(is_affected)
-    rows = reduce(DataFrame.unionByName, _lead_ins(rates, since), affected)
-    averaged = with_rolling_average(targets.settled(rows), targets).where(is_affected)
-    stretch = materialize(averaged.select(*DAILY_MART.columns))
-
-    if days := partitions_of(DAILY_MART, stretch):
-        stored = targets.join(warehouse.read(DAILY_MART, days), since, "left")
-        others = stored.where(~is_affected.eqNullSafe(True)).drop("since")
-        warehouse.replace(DAILY_MART, others.unionByName(stretch), partitions=days)
-    return stretch
+
+    if days := partitions_of(DAILY_MART, affected):
+        rows = reduce(DataFrame.unionByName, _lead_ins(rates, since), affected)
+        stretch = with_rolling_average(targets.settled(rows), targets).where(is_affected)
+        stored = warehouse.read(DAILY_MART, days)
+        others = targets.join(stored, since, "left").where(~is_affected.eqNullSafe(True))
+        gather = not (targets.keeps_dates_together and _can_stay_together(stored, since))
+        warehouse.replace(DAILY_MART, others.unionByName(stretch), gather, days)
+    refreshed = targets.join(warehouse.read(DAILY_MART, days), since, "inner")
+    return refreshed.where(is_affected).select(*DAILY_MART.columns)
+
+
+def _can_stay_together(stored: DataFrame, since: DataFrame) -> bool:
+    """Whether unaffected rows can be copied from file to file, without a shuffle.
+
+    That adds files with every refresh, so once they have become small they are gathered again.
+    """
+    limit = task_rows(stored.sparkSession)
+    if since.count() > limit:
+        return False
+    files = stored.select(F.input_file_name().alias("file")).groupBy("file").count()
+    file_rows = files.agg(F.avg("count")).first()[0]
+    return file_rows is None or file_rows >= limit / _MOST_FILES_PER_TASK
 
 
 def _lead_ins(rates: DataFrame, since: DataFrame) -> list[DataFrame]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ratehouse.analytics import queries as analytics
 from ratehouse.ingest import queries as ingest
-from ratehouse.models import build, marts
+from ratehouse.models import build, marts, refresh
 from ratehouse.models import queries as models
 from ratehouse.models.marts import DAILY_MART
 from ratehouse.operators.quarters import QuarterlyGroups
@@ -20,6 +20,7 @@ from ratehouse.quality import queries as quality
 from ratehouse.schemas import RATES
 from ratehouse.session import GROUP_ROWS_SETTING, TASK_ROWS_SETTING
 from ratehouse.sources.inputs import read_rates
+from ratehouse.sources.tables import Table
 from tests.support import assert_same_table, day, final_plan, frame
 
 BY_PAIR = [
@@ -119,3 +120,16 @@ def test_a_larger_layout_is_written_and_listed_by_more_tasks(outgrown):
 def test_the_dashboards_points_are_shuffled_once_into_enough_tasks(outgrown):
     tiles = outgrown(models.warehouse_dashboard)
     assert 6 in task_counts(tiles) and "SortMergeJoin" not in final_plan(tiles)
+
+
+def test_a_large_refresh_does_not_gather_the_mart_again(spark, warehouse, request, monkeypatch):
+    late = [(day(-150), "ZZZ", code, 5.0) for code in ["HOT", "RARE", "T2", "NEW"]]
+    rates, added = frame(spark, RATES, rates_over_quarters()), frame(spark, RATES, late)
+    rebuilt = marts.with_rolling_average(rates.union(added))
+    is_late = F.col("target_currency").isin([row[2] for row in late]) & (F.col("date") >= day(-150))
+    request.getfixturevalue("many_tasks")
+    build.build_daily_mart(warehouse, rates)
+    monkeypatch.delattr(Table, "gathered")
+    stretch = refresh.refresh_daily_mart(warehouse, rates.union(added), added)
+    assert_same_table(stretch.toArrow(), rebuilt.where(is_late).toArrow())
+    assert_same_table(warehouse.read(DAILY_MART).toArrow(), rebuilt.toArrow())

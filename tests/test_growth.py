@@ -32,6 +32,7 @@ BY_PAIR = [
     analytics.daily_changes,
     quality.rate_spikes,
     quality.spike_repairs,
+    quality.latest_rates_freshness,
 ]
 
 

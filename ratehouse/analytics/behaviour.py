@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ratehouse.models.pairs import by_date, changes, clipped_changes, weekday_histories
 from ratehouse.operators.groups import Groups
-from ratehouse.operators.rows import top_by
+from ratehouse.operators.rows import spread_by, top_by
 from ratehouse.schemas import PAIR, REPORTING_CURRENCY
 from ratehouse.sources.scratch import materialize
 
@@ -92,7 +92,8 @@ def strength_index(rates: DataFrame) -> DataFrame:
     ratios = changes(weekday_histories(rates, by_pair)).withColumn("ratio", ratio)
     steps = days.median(ratios, "ratio").withColumnsRenamed({"size": "pairs", "median": "step"})
     so_far = Window.partitionBy("base_currency").orderBy("date")
-    return steps.withColumn("strength", 100 * F.product("step").over(so_far))
+    by_base = spread_by(steps, ["base_currency"], days.size)
+    return by_base.withColumn("strength", 100 * F.product("step").over(so_far))
 
 
 def _beside_benchmark(rates: DataFrame, benchmark: str) -> DataFrame:

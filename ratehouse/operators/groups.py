@@ -184,12 +184,15 @@ class Groups:
         ordinary, oversized = self.split(values)
         group = Window.partitionBy(*self.keys)
         number = F.row_number().over(group.orderBy(value))
-        numbered = ordinary.withColumns({"_number": number, "size": F.count("*").over(group)})
+        places = {"_number": number, "size": F.count("*").over(group)}
+        numbered = self.spread(ordinary).withColumns(places)
         if oversized is not None:
-            large = number_large_groups(oversized, self.keys, [value], "_number")
+            large = self._number_oversized(oversized, [value], "_number")
             sizes = large.groupBy(*self.keys).agg(F.count("*").alias("size"))
             numbered = numbered.unionByName(with_summary(large, sizes, self.keys))
         middle = numbered.where((F.col("_number") * 2.0 - F.col("size")).between(0, 2))
+        if oversized is not None:
+            middle = self.spread(middle)
         return middle.groupBy(*self.keys, "size").agg(F.avg(value).alias("median"))
 
     def _number_oversized(self, oversized: DataFrame, order: Order, name: str) -> DataFrame:

@@ -34,6 +34,7 @@ BY_PAIR = [
     quality.spike_repairs,
     quality.latest_rates_freshness,
     analytics.max_drawdown,
+    analytics.base_strength_index,
 ]
 
 

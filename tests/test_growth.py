@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ratehouse.analytics import behaviour
 from ratehouse.analytics import queries as analytics
 from ratehouse.ingest import queries as ingest
 from ratehouse.models import build, marts, refresh
@@ -136,3 +137,22 @@ def test_a_large_refresh_does_not_gather_the_mart_again(spark, warehouse, reques
     stretch = refresh.refresh_daily_mart(warehouse, rates.union(added), added)
     assert_same_table(stretch.toArrow(), rebuilt.where(is_late).toArrow())
     assert_same_table(warehouse.read(DAILY_MART).toArrow(), rebuilt.toArrow())
+
+
+@pytest.mark.parametrize(
+    "query, module",
+    [
+        (analytics.behaviour_profile, behaviour),
+    ],
+    ids=lambda value: value.__name__,
+)
+def test_stored_steps_get_more_tasks_too(outgrown, monkeypatch, query, module):
+    stored, materialize = [], module.materialize
+
+    def noting(rows):
+        stored.append(rows)
+        return materialize(rows)
+
+    monkeypatch.setattr(module, "materialize", noting)
+    outgrown(query)
+    assert task_counts(stored[-1]) == {6}

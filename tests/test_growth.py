@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ratehouse.analytics import behaviour
 from ratehouse.analytics import queries as analytics
 from ratehouse.ingest import queries as ingest
-from ratehouse.learning import profiles
+from ratehouse.learning import forecast, profiles
 from ratehouse.learning import queries as learning
 from ratehouse.models import build, marts, refresh
 from ratehouse.models import queries as models
@@ -146,6 +146,7 @@ def test_a_large_refresh_does_not_gather_the_mart_again(spark, warehouse, reques
     [
         (analytics.behaviour_profile, behaviour),
         (learning.common_factors, profiles),
+        (learning.next_move_forecast, forecast),
     ],
     ids=lambda value: value.__name__,
 )

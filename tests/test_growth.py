@@ -69,7 +69,10 @@ def outgrown(spark, sample_dir, setting):
 
 def task_counts(rows):
     """The numbers of tasks that the shuffles by key of a DataFrame's plan lead to."""
-    return set(map(int, re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\)", final_plan(rows))))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    # A subquery has an initial plan of its own, which is indented.
+    final = plan.split("\n+- == Initial Plan ==")[0]
+    return set(map(int, re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\)", final)))
 
 
 def rates_over_quarters():

@@ -159,7 +159,8 @@ def test_stored_steps_get_more_tasks_too(outgrown, monkeypatch, query, module):
 
     def noting(rows):
         stored.append(rows)
-        return materialize(rows)
+        # Approximate percentiles depend on the order of their input, so both runs get the same.
+        return materialize(rows.repartition(1).sortWithinPartitions(*rows.columns))
 
     monkeypatch.setattr(module, "materialize", noting)
     outgrown(query)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ratehouse.functions.dates import is_weekday
 from ratehouse.functions.numbers import clip, is_finite
 from ratehouse.operators.groups import Groups
+from ratehouse.operators.rows import limit_splits
 from ratehouse.schemas import PAIR, RATE_KEY, RATES
 
 # Models see no move larger than this, so that a few bad quotes cannot dominate them.
@@ -42,6 +43,7 @@ def thinned_rates(rates: DataFrame, by_pair: Groups | None = None) -> DataFrame:
 def pair_histories(rates: DataFrame, by_pair: Groups | None = None) -> DataFrame:
     """`daily_rates` distributed by pair, so that no later step per pair has to shuffle again."""
     by_pair = by_pair or Groups(rates, PAIR)
+    limit_splits(rates.sparkSession, by_pair.size)
     return lowest_rates(by_pair.spread(thinned_rates(rates, by_pair).repartition(*PAIR)))
 
 

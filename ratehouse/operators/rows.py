@@ -9,10 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import among_dates
-from ratehouse.session import shuffle_partitions, task_rows
+from ratehouse.session import SPLIT_BYTES_SETTING, set_default, shuffle_partitions, task_rows
 
 Order = Sequence[Column | str]
 
+# Narrow rows take over ten times as much memory in a shuffle as they take space in Parquet.
+_SORTED_SPLIT_BYTES = 16 * 1024**2
+
 
 def evaluate_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
     """Add costly columns so that each is computed once per row.
@@ -50,6 +53,17 @@ def spread_by(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     return rows.repartition(tasks, *keys) if tasks else rows
 
 
+def limit_splits(spark: SparkSession, size: int) -> None:
+    """Keep the reading tasks small if they have to sort their part of a shuffle of ``size`` rows.
+
+    Rows are streamed to a few partitions, but for many a task holds all that it reads. Files are
+    split only when a job runs, so the session keeps the smaller splits, unless it has set a size.
+    """
+    most_streamed = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    if tasks_needed(spark, size) > most_streamed:
+        set_default(spark, SPLIT_BYTES_SETTING, _SORTED_SPLIT_BYTES)
+
+
 def broadcast_if_few(lookup: DataFrame) -> DataFrame:
     """Mark narrow rows for broadcast if one task could take them all. They are counted for that."""
     return F.broadcast(lookup) if lookup.count() <= task_rows(lookup.sparkSession) else lookup

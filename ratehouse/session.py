@@ -11,6 +11,8 @@ DEFAULT_GROUP_ROWS = 200_000
 TASK_ROWS_SETTING = "spark.ratehouse.taskRows"
 DEFAULT_TASK_ROWS = 1_000_000
 
+SPLIT_BYTES_SETTING = "spark.sql.files.maxPartitionBytes"
+
 
 def session_builder(app_name: str = "ratehouse") -> SparkSession.Builder:
     """A builder with the settings the jobs are tuned for. Sizing is left to the deployment."""

@@ -17,14 +17,15 @@ from ratehouse.learning import queries as learning
 from ratehouse.models import build, marts, refresh
 from ratehouse.models import queries as models
 from ratehouse.models.marts import DAILY_MART
+from ratehouse.models.pairs import daily_rates, pair_histories
 from ratehouse.operators.quarters import QuarterlyGroups
 from ratehouse.quality import cleaning
 from ratehouse.quality import queries as quality
 from ratehouse.schemas import RATES
-from ratehouse.session import GROUP_ROWS_SETTING, TASK_ROWS_SETTING
+from ratehouse.session import GROUP_ROWS_SETTING, SPLIT_BYTES_SETTING, TASK_ROWS_SETTING
 from ratehouse.sources.inputs import read_rates
 from ratehouse.sources.tables import Table
-from tests.support import assert_same_table, day, final_plan, frame
+from tests.support import arrow_table, assert_same_table, day, final_plan, frame
 
 BY_PAIR = [
     analytics.smoothed_rates,
@@ -67,6 +68,25 @@ def outgrown(spark, sample_dir, setting):
     return run
 
 
+@pytest.fixture
+def filed_rates(spark, tmp_path, setting):
+    """Thirty files of twenty rates. Each counts as 4 MB, so all fit one split of the usual size."""
+    for n in range(30):
+        rows = [(day(n), "AAA", f"T{k % 10}", 1.0 + n + k) for k in range(20)]
+        pq.write_table(arrow_table(RATES, rows), tmp_path / f"{n}.parquet")
+    setting("spark.sql.files.minPartitionNum", 1)
+    setting(GROUP_ROWS_SETTING, 100)
+    # Set first, so that whatever a test leaves in it is undone.
+    setting(SPLIT_BYTES_SETTING, "128m")
+    spark.conf.unset(SPLIT_BYTES_SETTING)
+    return spark.read.parquet(str(tmp_path))
+
+
+def most_rows_read(rows):
+    """The most rows that one task reads of a table."""
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
 def task_counts(rows):
     """The numbers of tasks that the shuffles by key of a DataFrame's plan lead to."""
     plan = rows._jdf.queryExecution().executedPlan().toString()
@@ -121,6 +141,23 @@ def test_more_rates_get_more_tasks(outgrown, query):
     assert task_counts(outgrown(query)) == {6}
 
 
+def test_rates_bound_for_hundreds_of_tasks_are_read_in_small_splits(filed_rates, setting):
+    expected = daily_rates(filed_rates).toArrow()
+    assert most_rows_read(filed_rates) == 600
+    setting(TASK_ROWS_SETTING, 2)
+    assert_same_table(pair_histories(filed_rates).toArrow(), expected)
+    assert most_rows_read(filed_rates) == 80
+
+
+@pytest.mark.parametrize("task_rows, own_size", [(100, None), (2, "256m")])
+def test_splits_stay_for_few_tasks_or_if_chosen(spark, filed_rates, setting, task_rows, own_size):
+    setting(TASK_ROWS_SETTING, task_rows)
+    if own_size:
+        setting(SPLIT_BYTES_SETTING, own_size)
+    pair_histories(filed_rates)
+    assert spark.conf.get(SPLIT_BYTES_SETTING, None) == own_size
+
+
 def test_a_larger_layout_is_written_and_listed_by_more_tasks(outgrown):
     contents = outgrown(ingest.partitioned_clustered_layout)
     assert len({re.search(r"part-(\d+)", path)[1] for path in contents.inputFiles()}) == 6
